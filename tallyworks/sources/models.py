@@ -1,0 +1,18 @@
+"""Fitted models, kept beside the tables of the job that made them."""
+
+from pyspark.ml import PipelineModel
+
+from tallyworks.sources import storage
+from tallyworks.sources.store import TableStore
+
+
+def save_model(model: PipelineModel, store: TableStore, name: str) -> None:
+    """Make ``model`` the current one of that name. Earlier ones stay under ``models/_earlier``."""
+    folder = f"{store.root}/models"
+    draft = storage.draft_folder(folder)
+    model.save(draft)
+    storage.publish_folder(store.spark, draft, folder, name)
+
+
+def load_model(store: TableStore, name: str) -> PipelineModel:
+    return PipelineModel.load(f"{store.root}/models/{name}")

@@ -14,30 +14,32 @@ def encode_object(fields: Mapping[str, Column]) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def decode_object(text: Column, names: Sequence[str]) -> Column:
-    """The named top-level fields as a struct of variants; null unless ``text`` is one JSON object.
+def parse_sealed(text: Column, names: Sequence[str]) -> Column:
+    """Parse the named top-level fields of ``text``. Compute this once and give it to ``sole_object``.
 
     ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the
     first of two array elements, so that trailing content spoils the array. The second element
     carries the text's hash, which keeps the text from supplying that element itself.
     """
-    seal = F.xxhash64(text)
-    pair = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"`{name}` variant" for name in [*names, "_seal"])
-    parsed = F.from_json(pair, f"array<struct<{fields}>>", _STRICT)
+    pair = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]'))
+    fields = ", ".join(f"`{name}` variant" for name in names)
+    return F.from_json(pair, f"array<struct<{fields}, _seal string>>", _STRICT)
 
-    def first_if_sealed(elements: Column) -> Column:
-        sealed = F.try_variant_get(F.get(elements, 1)["_seal"], "$", "bigint") == seal
-        return F.when(sealed, F.get(elements, 0).dropFields("_seal"))
 
-    return F.get(F.transform(F.array(parsed), first_if_sealed), 0)
+def sole_object(parsed: Column, text: Column) -> Column:
+    """The parsed fields as a struct of variants; null unless ``text`` is exactly one JSON object."""
+    return F.when(F.get(parsed, 1)["_seal"] == _seal(text), F.get(parsed, 0))
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def json_string(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
-    return F.when(F.to_json(value).startswith('"'), value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def json_number(value: Column) -> Column:
     """A variant as a double if it is a JSON number, else null. Quoted digits aren't a number."""
-    return F.to_json(value).try_cast("double")
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))

@@ -1,8 +1,8 @@
 """Cohorts by first day of activity, and how many of each come back.
 
 A member's ``day_0`` is their first active day. They have returned if they are active on any of
-the ``horizon`` days after it. The input is reduced to one row per member and day before anything
-else, so even the busiest member brings no more rows than the calendar has days.
+the ``horizon`` days after it. Before the first shuffle a member's events are folded into one bitmap
+of active days per month-long stretch, so even the busiest member brings a dozen rows a year.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,9 @@ from tallyworks.operators.joins import lookup_join
 
 WEEK = 7
 
+# The days in one bitmap. Two neighbouring bitmaps fit a signed long and hold any horizon up to this.
+_STRETCH = 31
+
 
 def first_seen(events: DataFrame, member: str, time: str) -> DataFrame:
     firsts = events.groupBy(member).agg(F.min(time).alias("first_event_time"))
@@ -32,12 +35,32 @@ def opening_days(events: DataFrame, member: str, time: str, horizon: int = WEEK)
     That is all retention needs to know of a member, even if earlier events turn up afterwards:
     an earlier ``day_0`` only moves the horizon back.
     """
-    if not 1 <= horizon <= 62:
-        raise ValueError("the horizon must be from 1 to 62 days")
-    days = events.select(member, F.col(time).cast("date").alias("day")).dropna().distinct()
-    offsets = days.withColumn("day_0", F.min("day").over(Window.partitionBy(member)))
-    offsets = offsets.withColumn("day_offset", F.datediff("day", "day_0")).where(F.col("day_offset") <= horizon)
-    return offsets.groupBy(member, "day_0").agg(F.bit_or(F.expr("shiftleft(1L, day_offset)")).alias("active"))
+    if not 1 <= horizon <= _STRETCH:
+        raise ValueError(f"the horizon must be from 1 to {_STRETCH} days")
+    day, bits = F.unix_date(F.col(time).cast("date")), F.col("bits")
+    slot = F.pmod(day, F.lit(_STRETCH))
+    stretches = (
+        events.dropna(subset=[member, time])
+        .groupBy(member, (day - slot).alias("start"))
+        .agg(F.bit_or(_shifted(F.lit(1).cast("long"), slot)).alias("bits"))
+    )
+    lead = F.col("start") - F.col("first_start")
+    opening = (
+        stretches.withColumn("first_start", F.min("start").over(Window.partitionBy(member)))
+        .where(lead <= _STRETCH)
+        .groupBy(member, "first_start")
+        .agg(F.bit_or(_shifted(bits, lead)).alias("bits"))
+    )
+    idle_days = F.bit_count(bits.bitwiseAND(-bits) - 1)
+    return opening.select(
+        member,
+        F.date_from_unix_date(F.col("first_start") + idle_days).alias("day_0"),
+        F.call_function("shiftright", bits, idle_days).bitwiseAND(2 ** (horizon + 1) - 1).alias("active"),
+    )
+
+
+def _shifted(bits: Column, places: Column) -> Column:
+    return F.call_function("shiftleft", bits, places)
 
 
 def active_days(members: DataFrame, member: str, horizon: int = WEEK) -> DataFrame:

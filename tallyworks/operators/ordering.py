@@ -1,16 +1,20 @@
 """Numbering, ranking and neighbouring rows, without ever giving one task a whole key.
 
 A window over a key sorts all of that key's rows in one task, and a window over no key sorts the
-whole table there. Here the sort order is cut into blocks at sampled rows. Windows run inside the
-blocks, and a summary with at most two rows per cut carries counts and values across them.
+whole table there. Here the rows of each hot key are cut into blocks at sampled places. Windows run
+inside the blocks, and a summary with one row per block carries counts and values across them.
+The number of cuts is capped, which bounds both the sample and the broadcast summary.
 
-A row's block depends on nothing but its own values, so a retried task gives the same result.
+The sample decides only how the work is divided, never the result. A row's block depends on nothing
+but its own values, so a retried task finds the same one.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyworks.operators.joins import lookup_join
 from tallyworks.session import shuffle_partitions
@@ -45,8 +49,7 @@ def scan_in_order(
     """
     total_before, previous, following = total_before or {}, previous or {}, following or {}
     names = [*total_before, *previous, *following]
-    blocked, key_is_cut = _cut_into_blocks(rows, keys, order)
-    blocked = blocked.withColumns({**total_before, **previous, **following})
+    followed = rows.withColumns({**total_before, **previous, **following})
 
     def looks(partition: Sequence[str], sort: Sequence[str]) -> dict[str, Column]:
         def frame(downward: bool):
@@ -64,8 +67,13 @@ def scan_in_order(
         pick = F.max_by if highest else F.min_by
         return pick(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
 
+    blocks = _blocks(rows, keys, order)
+    if blocks is None:
+        return followed.withColumns(looks(keys, order))
+    is_hot, block = blocks
+    blocked = followed.withColumn(_BLOCK, F.when(is_hot, block).otherwise(0))
     summary = (
-        blocked.where(key_is_cut)
+        blocked.where(is_hot)
         .groupBy(*keys, _BLOCK)
         .agg(
             *[F.sum(name).alias(name) for name in total_before],
@@ -84,26 +92,27 @@ def scan_in_order(
     )
 
 
-def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column]:
-    """Number each row's block; also give a test for the keys that may lie in more than one."""
-    position = F.struct(*keys, *order)
-    positions = rows.select(position.alias("cut"))
+def _blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
+    """A test for the hot keys, and the number of the block that a row of one lies in; None if no key is hot.
+
+    A key counts as hot if the sample hits it twice. The sample expects sixteen hits for a task's fair
+    share of the rows, so a key that it misses is a small part of that share.
+    """
+    position, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
     wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_CUTS)
-    sample = positions.sample(wanted / max(rows.count(), wanted), seed=0)
-    texts = {row[0] for row in sample.select(F.to_json("cut", _MICROSECONDS)).collect()}
-    cut_type = f"array<{positions.schema['cut'].dataType.simpleString()}>"
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(sorted(texts))}]"), cut_type, _MICROSECONDS))
+    sampled = rows.select(*keys, *order).sample(wanted / max(rows.count(), wanted), seed=0)
+    sample = sampled.select(key_hash, F.to_json(position, _MICROSECONDS)).collect()
+    hot = {key for key, hits in Counter(key for key, _ in sample).items() if hits > 1}
+    if not hot:
+        return None
+    texts = sorted({text for key, text in sample if key in hot})
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(sampled.schema), _MICROSECONDS))
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
 
-    halving_steps = F.lit([2**power for power in reversed(range(max(len(texts).bit_length(), 1)))])
-    blocked = rows.withColumn(_BLOCK, F.aggregate(halving_steps, F.lit(0), advance))
-
-    def has_key_of(cut: Column) -> Column:
-        return F.struct(*keys) == F.struct(*[cut[key].alias(key) for key in keys]) if keys else F.lit(True)
-
-    return blocked, has_key_of(F.get(cuts, F.col(_BLOCK) - 1)) | has_key_of(F.get(cuts, F.col(_BLOCK)))
+    halving_steps = F.lit([2**power for power in reversed(range(len(texts).bit_length()))])
+    return key_hash.isin(hot), F.aggregate(halving_steps, F.lit(0), advance)
 
 
 def number_rows(

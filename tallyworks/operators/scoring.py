@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.sources.scratch import materialize
 
 _FEATURE_SLOTS = 2**12
-_PRIOR_PRECISION = 4.0
+_RIDGE_PENALTY = 0.01
 _SCORE_BINS = 10_000
 
 
@@ -25,7 +25,6 @@ def fit_probability_model(rows: DataFrame, features: Mapping[str, Column], outco
     """
     examples = rows.select(*[value.alias(name) for name, value in features.items()], outcome.cast("int").alias("label"))
     examples = materialize(examples.dropna(subset="label").groupBy(*examples.columns).count())
-    total = examples.agg(F.sum("count")).first()[0] or 1
     # Laplace smoothing: one featureless example per outcome keeps a one-sided or empty fit finite.
     smoothing = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("count"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=_FEATURE_SLOTS)
@@ -35,9 +34,8 @@ def fit_probability_model(rows: DataFrame, features: Mapping[str, Column], outco
         probabilityCol="_chances",
         predictionCol="_prediction",
         rawPredictionCol="_margins",
-        regParam=_PRIOR_PRECISION / total,
-        standardization=False,
-        tol=1e-4,
+        regParam=_RIDGE_PENALTY,
+        tol=1e-3,
     )
     fitted = regression.fit(hasher.transform(examples.unionByName(smoothing, allowMissingColumns=True)))
     return PipelineModel([hasher, fitted])

@@ -65,9 +65,9 @@ def _logged(store: TableStore, changes: DataFrame) -> Write:
 
 
 def unapplied(store: TableStore, ledger: str, statements: DataFrame) -> DataFrame:
-    """The statements whose ids aren't in the table ``ledger`` yet."""
+    """The statements whose ids aren't in the table ``ledger`` yet, each once."""
     store.create(ledger, "update_id bigint")
-    return without_known_keys(statements, store.read(ledger), "update_id")
+    return materialize(without_known_keys(statements.dropDuplicates(["update_id"]), store.read(ledger), "update_id"))
 
 
 def run_id_statements(store: TableStore, statements: DataFrame) -> None:
@@ -78,7 +78,7 @@ def run_id_statements(store: TableStore, statements: DataFrame) -> None:
             store.commit(
                 replace(ACCOUNTS, apply_updates(accounts, fresh)),
                 _logged(store, field_changes(accounts, fresh)),
-                append(APPLIED_BY_ID, fresh.select("update_id").distinct()),
+                append(APPLIED_BY_ID, fresh.select("update_id")),
             )
 
 

@@ -27,7 +27,7 @@ from tallyworks.plans.accounts.updates import (
     successive_assignments,
     with_assignments,
 )
-from tallyworks.sources.scratch import materialize, materialize_counting
+from tallyworks.sources.scratch import materialize
 
 _ASSIGNMENTS = [f"set_{field}" for field in FIELDS]
 
@@ -48,13 +48,13 @@ class Trails:
 
 def follow_statements(statements: DataFrame) -> Trails:
     goes_on = F.isnotnull("next_id")
-    linked, unfinished = materialize_counting(_link(statements), goes_on)
+    linked = materialize(_link(statements))
     spans, leaps, finished = linked, [], []
-    while unfinished:
+    while not spans.where(goes_on).isEmpty():
         leaps.append(spans.where(goes_on))
         doubled = _extend(leaps[-1], reduce(DataFrame.unionByName, [spans, *finished]))
         finished.append(spans.where(~goes_on))
-        spans, unfinished = materialize_counting(doubled, goes_on)
+        spans = materialize(doubled)
     return Trails(linked, leaps, reduce(DataFrame.unionByName, [spans, *finished]))
 
 

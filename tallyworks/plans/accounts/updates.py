@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import differs
 from tallyworks.operators.columns import one_row_each
-from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import scan_in_order
-from tallyworks.sources.scratch import materialize
 
 # The audited fields, in the order in which one statement's changes are logged.
 FIELDS = ["name", "email", "role"]
@@ -44,15 +42,16 @@ def apply_updates(accounts: DataFrame, statements: DataFrame) -> DataFrame:
     return updated.select("id", *assigned_fields(), F.coalesce("last_at", "updated_at").alias("updated_at"))
 
 
-def successive_assignments(assignments: DataFrame, key: str) -> DataFrame:
+def successive_assignments(assignments: DataFrame, key: str, **carried: Column) -> DataFrame:
     """One row per statement and field that it sets to something other than the key's last assignment.
 
     ``before`` is that last assignment, null if there is none, and ``after`` is the statement's own.
+    Each of the ``carried`` columns holds its nearest earlier value that isn't null.
     """
     earlier = {f"before_{f}": F.col(f"set_{f}") for f in FIELDS}
     steps = {f: {"before": F.col(f"before_{f}"), "after": F.col(f"set_{f}")} for f in FIELDS}
-    scanned = scan_in_order(assignments, [key], STATEMENT_ORDER, previous=earlier)
-    rows = scanned.select(key, *STATEMENT_ORDER, "executed_by", one_row_each("field_changed", steps))
+    scanned = scan_in_order(assignments, [key], STATEMENT_ORDER, previous=earlier | carried)
+    rows = scanned.select(key, *STATEMENT_ORDER, "executed_by", *carried, one_row_each("field_changed", steps))
     return rows.where(F.isnotnull("after") & differs(F.col("before"), F.col("after")))
 
 
@@ -73,10 +72,10 @@ def field_changes(accounts: DataFrame, statements: DataFrame) -> DataFrame:
     """One row per statement and field whose value it really changes, even if that is undone later.
 
     An account enters as an undated statement that sets every field. It sorts first, and so
-    supplies the old values of the first real statement.
+    supplies the old values of the first real statement. A statement's copy sorts next to it and
+    changes nothing.
     """
-    delivered = with_assignments(statements).dropDuplicates(["update_id"])
-    known = materialize(lookup_join(delivered, accounts.select(F.col("id").alias("user_id")), ["user_id"], "left_semi"))
     openings = accounts.select(F.col("id").alias("user_id"), *[assignment(F.col(f)).alias(f"set_{f}") for f in FIELDS])
-    steps = successive_assignments(known.unionByName(openings, allowMissingColumns=True), "user_id")
-    return steps.where(F.isnotnull("before")).select(*change_columns())
+    timeline = with_assignments(statements).unionByName(openings, allowMissingColumns=True)
+    steps = successive_assignments(timeline, "user_id", known_account=F.when(F.isnull("update_id"), True))
+    return steps.where("known_account").select(*change_columns())

@@ -77,8 +77,8 @@ def forecast_returns(events: DataFrame, store: TableStore, score_from: date, tod
     """
     users = materialize(first_days(events))
     week_end, returned = F.date_add("day_0", WEEK), F.col("returned")
-    model = fit_probability_model(users.where(week_end < score_from), return_features(), returned)
-    save_model(model, store, "return_model")
+    fitted = fit_probability_model(users.where(week_end < score_from), return_features(), returned)
+    model = save_model(fitted, store, "return_model")
     scored = with_probability(users.where(F.col("day_0") >= score_from), return_features(), model, "return_probability")
     quality = prediction_quality(scored.where(week_end < today), F.col("return_probability"), returned)
     store.commit(replace("return_quality", quality))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import EPOCH, naive_utc
 from tallyworks.operators.ordering import last_per_key, number_rows
 from tallyworks.plans.archive.dormancy import STANDARD, Dormancy, archive_changes
+from tallyworks.session import concurrently
 from tallyworks.sources import storage
 from tallyworks.sources.documents import scan_documents, write_json_once
 from tallyworks.sources.scratch import materialize, scratch_scope
@@ -74,9 +75,12 @@ def _seconds(time: datetime) -> int:
 
 def write_reports(store: TableStore, reports: str, days: Sequence[date]) -> None:
     """Write the missing reports. They come from the stored changes, so a stop can't lose one."""
-    for day in days:
-        if not storage.is_complete(store.spark, f"{reports}/{day}"):
-            write_json_once(report_lines(store.read(CHANGES, days={day}.__contains__), day), reports, str(day))
+    changes = store.read(CHANGES)
+
+    def write(day: date) -> None:
+        write_json_once(report_lines(changes.where(F.col("run_date") == day), day), reports, str(day))
+
+    concurrently(store.spark, write, [day for day in days if not storage.is_complete(store.spark, f"{reports}/{day}")])
 
 
 def report_lines(changes: DataFrame, day: date, ids_per_line: int = IDS_PER_REPORT_LINE) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import epoch_seconds, from_epoch
-from tallyworks.functions.json_text import decode_object, encode_object, json_number, json_string
+from tallyworks.functions.json_text import encode_object, json_number, json_string, parse_sealed, sole_object
 from tallyworks.operators.columns import with_costly_columns
 
 # The analytics table holds times as unsigned 32-bit seconds.
@@ -28,8 +28,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     value, body, seconds = F.col("msg_value"), F.col("body"), F.col("epoch_seconds")
     text = F.try_validate_utf8(value.cast("string"))
+    parsed = with_costly_columns(messages, parsed=parse_sealed(text, ["user", "event", "timestamp"]))
     decoded = with_costly_columns(
-        with_costly_columns(messages, body=decode_object(text, ["user", "event", "timestamp"])),
+        parsed.withColumn("body", sole_object(F.col("parsed"), value)).drop("parsed"),
         username=json_string(body["user"]),
         event_type=json_string(body["event"]),
         epoch_seconds=json_number(body["timestamp"]),

@@ -96,6 +96,12 @@ def rejected_sales(sales: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
+def row_counts(sales: DataFrame) -> DataFrame:
+    """How many sales there are before and after the unusable ones are dropped."""
+    usable = F.count_if(rejection_reason().isNull())
+    return repair_amounts(sales).select(F.count("*").alias("rows_before"), usable.alias("rows_after"))
+
+
 def missing_patterns(sales: DataFrame) -> DataFrame:
     """Count the raw sales whose gaps the other columns can fill, and those whose gaps they can't."""
     price, quantity, total = (amount.isNotNull() for amount in _amounts())

@@ -8,11 +8,11 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, StringType, Str
 
 from tallyworks.operators.columns import snake_case_columns
 from tallyworks.operators.profiling import missing_profile
-from tallyworks.plans.retail.cleaning import clean_sales, rejected_sales
+from tallyworks.plans.retail.cleaning import clean_amounts, clean_sales, rejected_sales, row_counts
 from tallyworks.plans.retail.reports import report_lines
 from tallyworks.sources.csv_files import scan_csv, stream_csv
 from tallyworks.sources.scratch import materialize, scratch_scope
-from tallyworks.sources.store import TableStore, replace
+from tallyworks.sources.store import TableStore, Write, replace
 
 log = logging.getLogger(__name__)
 
@@ -41,19 +41,14 @@ def stream_sales_exports(spark: SparkSession, folder: str) -> DataFrame:
     return snake_case_columns(stream_csv(spark, folder, EXPORT_SCHEMA))
 
 
-def store_clean_sales(raw: DataFrame, store: TableStore) -> DataFrame:
-    """Replace the table ``clean_sales`` and return it. ``row_counts`` says how many rows were dropped."""
-    store.commit(replace("clean_sales", clean_sales(raw)))
-    clean = store.read("clean_sales")
-    before, after = raw.count(), clean.count()
-    log.info("cleaning kept %d of %d sales", after, before)
-    counts = [F.lit(before).cast("long").alias("rows_before"), F.lit(after).cast("long").alias("rows_after")]
-    store.commit(replace("row_counts", store.spark.range(1, numPartitions=1).select(*counts)))
-    return clean
+def store_clean_sales(raw: DataFrame, clean: DataFrame, store: TableStore, *along_with: Write) -> None:
+    """Replace the table ``clean_sales``. The table ``row_counts`` and the log say how many rows were dropped."""
+    store.commit(replace("clean_sales", clean), replace("row_counts", row_counts(raw)), *along_with)
+    log.info("cleaning took %d sales and kept %d", *store.read("row_counts").first())
 
 
 def run_retail_job(spark: SparkSession, exports: str, output: str, quoted_line_breaks: bool = True) -> TableStore:
-    """Clean the CSV files under ``exports`` and replace the tables of the store at ``output``.
+    """Clean the CSV files under ``exports`` and replace the tables of the store at ``output``, all at once.
 
     ``clean_sales`` and ``rejected_sales`` hold every input row between them, ``missing_values``
     profiles each column before and after cleaning, and ``reports`` holds the six reports. The
@@ -62,12 +57,15 @@ def run_retail_job(spark: SparkSession, exports: str, output: str, quoted_line_b
     store = TableStore(spark, output)
     with scratch_scope(spark):
         raw = materialize(read_sales_exports(spark, exports, quoted_line_breaks))
-        clean = store_clean_sales(raw, store)
+        clean = clean_sales(raw)
         before = missing_profile(raw).select(F.lit("raw").alias("stage"), "*")
         after = missing_profile(clean).select(F.lit("clean").alias("stage"), "*")
-        store.commit(
+        store_clean_sales(
+            raw,
+            clean,
+            store,
             replace("rejected_sales", rejected_sales(raw)),
             replace("missing_values", before.union(after)),
-            replace("reports", report_lines(clean)),
+            replace("reports", report_lines(clean_amounts(raw))),
         )
     return store

@@ -47,8 +47,8 @@ def impute_discounts(sales: DataFrame, store: TableStore, train_before: date) ->
     as ``discount_model``, and the table ``discount_quality`` judges it on the later ones.
     """
     flag, day, probability = F.col("discount_applied"), F.col("transaction_date"), F.col("discount_probability")
-    model = fit_probability_model(sales.where(day < train_before), discount_features(), flag)
-    save_model(model, store, "discount_model")
+    fitted = fit_probability_model(sales.where(day < train_before), discount_features(), flag)
+    model = save_model(fitted, store, "discount_model")
     scored = with_probability(sales, discount_features(), model, "discount_probability")
     store.commit(replace("discount_quality", prediction_quality(scored.where(day >= train_before), probability, flag)))
     return scored.withColumn("discount_filled", F.coalesce(flag, probability >= 0.5))

@@ -54,7 +54,9 @@ def retail_price_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def retail_clean(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Repair the sales, drop those beyond repair, and return the stored result."""
-    return store_clean_sales(_raw(spark, folder), open_store(spark, output, "retail"))
+    store, raw = open_store(spark, output, "retail"), _raw(spark, folder)
+    store_clean_sales(raw, cleaning.clean_sales(raw), store)
+    return store.read("clean_sales")
 
 
 def retail_repair_report(spark: SparkSession, folder: str) -> DataFrame:

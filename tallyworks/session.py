@@ -1,7 +1,10 @@
-"""The Spark session that the command line and the tests use."""
+"""Starting a Spark session, and getting the most out of one that somebody else started."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -14,6 +17,9 @@ DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MOST_CONCURRENT_JOBS = 8
+
 
 def build_session(name: str = "tallyworks", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources are left to ``spark-submit``."""
@@ -22,3 +28,41 @@ def build_session(name: str = "tallyworks", settings: Mapping[str, str] | None =
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently[Item, Result](spark: SparkSession, act: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle.
+
+    The jobs stay in the caller's job group, and stopping a stream still cancels them.
+    """
+    if len(items) < 2:
+        return [act(item) for item in items]
+    with ThreadPoolExecutor(_MOST_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(act), item) for item in items]
+        return [job.result() for job in running]
+
+
+def _listing_tasks(spark: SparkSession) -> str:
+    return spark.conf.get(_LISTING_TASKS, None) or str(shuffle_partitions(spark))
+
+
+@contextmanager
+def bulk_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a reader of many paths lists several per task. Spark's default is a task for each."""
+    if spark.conf.get(_LISTING_TASKS, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, _listing_tasks(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
+def bulk_listing_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` in which ``bulk_listing`` always holds, for a stream of many small files."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, _LISTING_TASKS: _listing_tasks(spark)}.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling

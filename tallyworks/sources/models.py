@@ -6,12 +6,17 @@ from tallyworks.sources import storage
 from tallyworks.sources.store import TableStore
 
 
-def save_model(model: PipelineModel, store: TableStore, name: str) -> None:
-    """Make ``model`` the current one of that name. Earlier ones stay under ``models/_earlier``."""
+def save_model(model: PipelineModel, store: TableStore, name: str) -> PipelineModel:
+    """Make ``model`` the current one of that name; earlier ones stay under ``models/_earlier``.
+
+    Returns the saved copy, which is the one to score with. A freshly fitted model carries its
+    training summary, and with it the whole session, into every task.
+    """
     folder = f"{store.root}/models"
     draft = storage.draft_folder(folder)
     model.save(draft)
     storage.publish_folder(store.spark, draft, folder, name)
+    return load_model(store, name)
 
 
 def load_model(store: TableStore, name: str) -> PipelineModel:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.session import bulk_listing, concurrently
 from tallyworks.sources import storage
 from tallyworks.sources.scratch import new_folder
 
@@ -97,7 +98,8 @@ class TableStore:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*folders).select(*schema.names)
+        with bulk_listing(self.spark):
+            return reader.parquet(*folders).select(*schema.names)
 
     def create(self, table: str, schema: StructType | str, day_column: str | None = None, anew: bool = False) -> None:
         """Create an empty table if it is absent or, with ``anew``, in place of the one that exists."""
@@ -110,19 +112,20 @@ class TableStore:
         """Apply all ``writes`` or none. Returns false, writing nothing, if ``step`` is done."""
         if step is not None and self.is_done(step, number):
             return False
-        tables, superseded = dict(self._current()["tables"]), []
-        base = self._version
+        stored, base = self._current()["tables"], self._version
+        tables, superseded = {}, []
         for write in writes:
-            earlier = tables.get(write.table, {"folders": []})
+            if write.table in tables:
+                raise ValueError(f"one commit can't write {write.table} twice")
+            earlier = stored.get(write.table, {"folders": []})
             kept = [folder for folder in earlier["folders"] if not write.replaces(_day_of(folder))]
             superseded += sorted(set(earlier["folders"]) - set(kept))
             if kept:
                 _require_same_layout(write, earlier)
-            tables[write.table] = {
-                "schema": earlier["schema"] if kept else write.rows.schema.jsonValue(),
-                "day_column": write.day_column,
-                "folders": kept + self._write(write),
-            }
+            schema = earlier["schema"] if kept else write.rows.schema.jsonValue()
+            tables[write.table] = {"schema": schema, "day_column": write.day_column, "folders": kept}
+        for write, folders in zip(writes, concurrently(self.spark, self._write, writes), strict=True):
+            tables[write.table]["folders"] += folders
         self._publish(base, tables, {} if step is None else {step: number}, superseded)
         return True
 

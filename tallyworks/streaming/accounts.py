@@ -32,13 +32,13 @@ def start_auditing(
         return append(REVISIONS, rows.withColumn("revision", F.lit(store.version()).cast("long")))
 
     def audit(batch: DataFrame) -> list[Write]:
-        fresh = materialize(unapplied(store, APPLIED_BY_ID, batch))
+        fresh = unapplied(store, APPLIED_BY_ID, batch)
         touched = fresh.select(F.col("user_id").alias("id")).distinct()
         before = materialize(_newest(store.read(REVISIONS).join(touched, "id", "left_semi")))
         return [
             append(CHANGES, field_changes(before, fresh)),
             revised(apply_updates(before, fresh)),
-            append(APPLIED_BY_ID, fresh.select("update_id").distinct()),
+            append(APPLIED_BY_ID, fresh.select("update_id")),
         ]
 
     store.commit(revised(accounts), step="starting accounts")

@@ -62,7 +62,7 @@ def increments(rows: DataFrame, column: str, count: int = 3) -> list[DataFrame]:
     return [rows.where(low & ~high) for low, high in pairwise([F.lit(True), *beyond, F.lit(False)])]
 
 
-def replay(rows: DataFrame, column: str, count: int = 3) -> Iterator[DataFrame]:
+def replay(rows: DataFrame, column: str, count: int = 2) -> Iterator[DataFrame]:
     """Feed a stored table to a streaming job in the order of ``column``, as a backfill must.
 
     A file stream follows the age of files, which says nothing about a table's rows. This yields

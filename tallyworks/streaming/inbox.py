@@ -9,6 +9,7 @@ from tallyworks.functions.numbers import exact_sum
 from tallyworks.functions.text import file_name
 from tallyworks.plans.inbox.files import WANTED_PRODUCTS, inspect, orders, sales_files
 from tallyworks.plans.inbox.publishing import publish
+from tallyworks.session import bulk_listing_session
 from tallyworks.sources import storage
 from tallyworks.sources.csv_files import COLONS_IN_NAMES
 from tallyworks.sources.objects import fetch_objects, list_objects, move_objects
@@ -63,7 +64,7 @@ def start_ingest(inbox: str, destination: str, store: TableStore, every: str | N
 
 
 def _watch(spark: SparkSession, inbox: str) -> DataFrame:
-    reader = spark.readStream.format("binaryFile")
+    reader = bulk_listing_session(spark).readStream.format("binaryFile")
     reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
     files = reader.options(pathGlobFilter="sales_*.csv", **COLONS_IN_NAMES, **ANY_FILE_AGE).load(inbox)
     named = files.select(

@@ -1,4 +1,4 @@
-"""Tables that are laid out by day: writing them in time order, expiring and compacting them."""
+"""The upkeep of stored tables: writing them in time order, expiring and compacting them."""
 
 from collections import Counter
 from datetime import date, datetime, time, timedelta
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import at, days_before, naive_utc
-from tallyworks.sources.store import TableStore, Write
+from tallyworks.operators.ordering import last_per_key
+from tallyworks.sources.store import TableStore, Write, replace
 
 
 def in_time_order(rows: DataFrame, day_column: str, time_column: str, *tie_breakers: str) -> DataFrame:
@@ -62,3 +63,16 @@ def compact_days(store: TableStore, table: str, time_column: str, *tie_breakers:
         rows = in_time_order(store.read(table, days=scattered.__contains__), day_column, time_column, *tie_breakers)
         store.commit(Write(table, rows, day_column, scattered.__contains__))
         store.purge(table)
+
+
+def compact_table(store: TableStore, table: str, key: str) -> None:
+    """Rewrite a table that many small appends have built as a few files in order of ``key``.
+
+    A table with a ``revision`` column keeps only each key's newest row.
+    """
+    rows = store.read(table)
+    if "revision" in rows.columns:
+        rows = last_per_key(rows, [key], ["revision"])
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(key, "_origin").drop("_origin")
+    store.commit(replace(table, spread.sortWithinPartitions(key), store.day_column(table)))
+    store.purge(table)

@@ -63,6 +63,16 @@ def users_update_by_name(spark: SparkSession, folder: str, output: str | None =
     return store.read("renamed_accounts")
 
 
+def users_update_where(spark: SparkSession, folder: str, as_of: datetime = NOW, actor: str = "cleanup") -> DataFrame:
+    """Trim padded names and clear empty addresses in one audited update, and return the whole log."""
+    tidy = {"name": F.trim("name"), "email": F.nullif("email", F.lit(""))}
+    untidy = (F.col("name") != F.trim("name")) | (F.col("email") == "")
+    store = open_store(spark, None, "accounts")
+    job.import_tables(store, _accounts(spark, folder), _log(spark, folder))
+    job.run_update(store, untidy, tidy, as_of, actor)
+    return store.read(job.LOG)
+
+
 def stream_audit_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the statements by id as a stream and return the log of their changes."""
     store = open_store(spark, None, "audit-stream")

@@ -89,6 +89,15 @@ YESTERDAYS_LOG = f"""
 FROM (FROM users_audit UNION ALL BY NAME {_numbered(_CHANGES_BY_NAME)}) WHERE changed_at::date = DATE '2025-10-30'
 """
 
+_TIDYING_CHANGES = """
+SELECT 0 AS update_id, TIMESTAMP '2025-10-31 03:00:00' AS changed_at, 'cleanup' AS changed_by, *
+FROM (SELECT id AS user_id, 'name' AS field_changed, name AS old_value, trim(name, ' ') AS new_value
+      FROM app_users WHERE name <> trim(name, ' ')
+      UNION ALL SELECT id, 'email', email, NULL FROM app_users WHERE email = '')
+"""
+
+LOG_AFTER_TIDYING = f"FROM users_audit UNION ALL BY NAME {_numbered(_TIDYING_CHANGES)}"
+
 DAILY_EXPORTS = """
 SELECT strftime(changed_at::date + 1, 'users_audit_export_%Y%m%d_0300') AS export_name, *
 FROM users_audit WHERE changed_at < DATE '2025-10-31'

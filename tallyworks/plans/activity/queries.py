@@ -93,6 +93,15 @@ def events_time_ordered(spark: SparkSession, folder: str, output: str | None = N
     return store.read(job.EVENTS).drop("insert_batch")
 
 
+def events_compact_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the events in increments, merge the days that late events left in pieces, and read them back."""
+    store = open_store(spark, None, "activity")
+    for part in increments(_events(spark, folder), "insert_batch"):
+        store.commit(job.appended_events(part))
+    job.compact_events(store)
+    return store.read(job.EVENTS).drop("insert_batch")
+
+
 def events_expire_ttl(spark: SparkSession, folder: str, as_of: datetime = NOW) -> DataFrame:
     """Put the events in a new store, expire those older than 30 days, and read back the rest."""
     store = open_store(spark, None, "activity")
@@ -124,6 +133,11 @@ def rolling_active_users(spark: SparkSession, folder: str, output: str | None =
     return rollup.rolling_report(_store_states(spark, folder, output).read(job.STATES))
 
 
+def rollup_weekly_retention(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """How many users each week kept from the one before, answered from stored daily states."""
+    return rollup.weekly_retention(_store_states(spark, folder, output).read(job.STATES))
+
+
 def stream_event_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the events into stored states and return the daily report once all have arrived."""
     store = open_store(spark, output, "activity")

@@ -73,6 +73,24 @@ def rolling_report(states: DataFrame, periods: Sequence[int] = (1, 7, 30), actio
     return totals.where("has_events").drop("has_events")
 
 
+def weekly_retention(states: DataFrame) -> DataFrame:
+    """For each week with events: its users, and how many of them were active the week before too.
+
+    Sketches can be intersected as well as merged, so unlike cohort retention this still works once
+    the raw events are gone. A week starts on Monday. The overlap's error is relative to the whole
+    week's users, so a very small overlap of very large weeks is rough.
+    """
+    weeks = merge_states(states.withColumn("week_start", F.trunc("event_date", "week")), ["week_start"])
+    earlier = weeks.select(F.date_add("week_start", 7).alias("week_start"), F.col("users").alias("earlier_users"))
+    overlap = F.theta_intersection("users", "earlier_users")
+    return weeks.join(earlier, "week_start", "left").select(
+        "week_start",
+        F.theta_sketch_estimate("users").alias("active_users"),
+        F.coalesce(F.theta_sketch_estimate("earlier_users"), F.lit(0)).alias("previous_week_users"),
+        F.coalesce(F.theta_sketch_estimate(overlap), F.lit(0)).alias("retained_users"),
+    )
+
+
 def exact_daily_report(events: DataFrame) -> DataFrame:
     """The daily report recomputed from raw events, with exact user counts."""
     return events.groupBy(F.col("event_time").cast("date").alias("event_date"), "event_type").agg(

@@ -72,3 +72,12 @@ FROM (SELECT DISTINCT event_time::date AS day FROM user_events)
 JOIN user_events ON event_time::date BETWEEN day - 29 AND day
 GROUP BY day
 """
+
+WEEKLY_RETENTION = """
+WITH visits AS (SELECT DISTINCT date_trunc('week', event_time)::date AS week_start, user_id FROM user_events)
+SELECT v.week_start, count(*) AS active_users,
+       (SELECT count(*) FROM visits p WHERE p.week_start = v.week_start - 7) AS previous_week_users,
+       count(b.user_id) AS retained_users
+FROM visits v LEFT JOIN visits b ON b.user_id = v.user_id AND b.week_start = v.week_start - 7
+GROUP BY v.week_start
+"""

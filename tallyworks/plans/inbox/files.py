@@ -25,9 +25,6 @@ OUTPUT_SUFFIX = "_filter.csv"
 ORDER_HEADERS = {"order_id": "order_id", "product": PRODUCT, "amount": "amount", "order_date": "date"}
 ORDER_TYPES = {"order_id": "bigint", "amount": "double", "order_date": "date"}
 
-# The types that a column can be inferred to have, narrowest first. Anything else is a string.
-INFERRED_TYPES = ["bigint", "double", "boolean"]
-
 
 def sales_files(files: DataFrame, folder: str) -> DataFrame:
     """The files directly in ``folder`` that are named like an arrival, with their ``output_name``."""
@@ -50,12 +47,17 @@ def inspect(files: DataFrame, required: str = PRODUCT) -> DataFrame:
     return named.drop("header").withColumn("reason", reason)
 
 
+def numbered_records(inspected: DataFrame) -> DataFrame:
+    """One row per ``record`` of each file, as it is written. The header has ``record_no`` 0."""
+    return inspected.select("*", F.posexplode(csv_text.all_records(F.col("text"))).alias("record_no", "record"))
+
+
 def records(inspected: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """One row per data record of the accepted files: ``file_path`` and the text under the given headers."""
-    positions = {name: F.array_position("header_names", header) for name, header in headers.items()}
-    located = inspected.where(F.isnull("reason")).select("file_path", "text", *[p.alias(n) for n, p in positions.items()])
-    lines = located.select("*", F.posexplode(csv_text.all_records(F.col("text"))).alias("record_no", "record"))
-    split = with_costly_columns(lines.where("record_no > 0"), fields=csv_text.raw_fields(F.col("record")))
+    positions = [F.array_position("header_names", header).alias(name) for name, header in headers.items()]
+    located = inspected.where(F.isnull("reason")).select("file_path", "text", *positions)
+    lines = numbered_records(located).where(F.col("record_no") > 0)
+    split = with_costly_columns(lines, fields=csv_text.raw_fields(F.col("record")))
     return split.select("file_path", *[csv_text.field_at(F.col("fields"), F.col(n)).alias(n) for n in headers])
 
 
@@ -87,25 +89,3 @@ def with_outputs(inspected: DataFrame, products: Sequence[str] = WANTED_PRODUCTS
         (F.array_size("kept") - 1).cast("long").alias("rows_kept"),
         F.concat(F.array_join("kept", "\n"), F.lit("\n")).cast("binary").alias("content"),
     )
-
-
-def infer_schemas(inspected: DataFrame) -> DataFrame:
-    """Per file and header column: its name, its number of values and the narrowest type that fits all."""
-    names, position, value = F.col("header_names"), F.col("position"), F.col("value")
-    lines = inspected.select(
-        "file_path", names, F.posexplode(csv_text.all_records(F.col("text"))).alias("record_no", "record")
-    )
-    cells = lines.select("*", F.posexplode(csv_text.raw_fields(F.col("record"))).alias("position", "field"))
-    # The header's own cells stay in as nulls, which gives a column without values its row.
-    values = cells.where(position < F.size(names)).select(
-        "file_path",
-        (position + 1).alias("column_no"),
-        F.get(names, position).alias("column_name"),
-        F.when(F.col("record_no") > 0, F.nullif(csv_text.unquote(F.col("field")), F.lit(""))).alias("value"),
-    )
-    inferred = F.when(F.count(value) == 0, "none")
-    for type_name in INFERRED_TYPES:
-        inferred = inferred.when(F.count(read_as(value, type_name)) == F.count(value), type_name)
-    return values.groupBy("file_path", "column_no", "column_name").agg(
-        inferred.otherwise("string").alias("inferred_type"), F.count(value).alias("value_count")
-    )

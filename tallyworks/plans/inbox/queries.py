@@ -3,17 +3,21 @@
 Those that store something do so at ``output``, by default a new place in the shared folder.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import file_stem
-from tallyworks.plans.bucket.versions import keys_exist, size_bytes
-from tallyworks.plans.inbox import files, publishing
+from tallyworks.plans.bucket import job as bucket_job
+from tallyworks.plans.bucket.versions import current, inventory, keys_exist, size_bytes
+from tallyworks.plans.inbox import audits, files, publishing, schemas
 from tallyworks.sources.store import open_store, replace
 from tallyworks.sources.tables import read_table, stream_table
 from tallyworks.streaming import inbox as streams
 
 INBOX, ARCHIVE = "data", "data/archive"
+NOW = datetime(2025, 10, 31, 3)
 
 
 def _files_in(spark: SparkSession, folder: str, subfolder: str) -> DataFrame:
@@ -38,7 +42,7 @@ def inbox_validate_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def inbox_infer_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Each inbox file's columns and their inferred types."""
-    return files.infer_schemas(files.inspect(_files_in(spark, folder, INBOX)))
+    return schemas.infer_schemas(files.inspect(_files_in(spark, folder, INBOX)))
 
 
 def inbox_orders_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -74,3 +78,28 @@ def republish_missing_outputs(spark: SparkSession, folder: str, output: str | No
     store, bucket = open_store(spark, output, "republish"), read_table(spark, folder, "object_versions")
     publishing.republish_missing(_files_in(spark, folder, ARCHIVE), bucket, f"{store.root}/published", store)
     return store.read(publishing.REPUBLISH_LOG)
+
+
+def inbox_inferred_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted inbox files as one table with all their columns, typed by inference."""
+    return schemas.inferred_table(files.inspect(_files_in(spark, folder, INBOX)))
+
+
+def inbox_repeated_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales files, waiting or archived, that repeat an earlier one under another name."""
+    return audits.repeated_files(_files_in(spark, folder, INBOX).union(_files_in(spark, folder, ARCHIVE)))
+
+
+def published_outputs_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each output in the bucket holds exactly the wanted orders of its archived input."""
+    outputs = read_table(spark, folder, "object_versions").where(F.col("object_key").endswith(files.OUTPUT_SUFFIX))
+    return audits.compare_outputs(_files_in(spark, folder, ARCHIVE), current(outputs))
+
+
+def bucket_upload_files(spark: SparkSession, folder: str, as_of: datetime = NOW) -> DataFrame:
+    """Upload the whole tree to a copy of the bucket, each file as a new version, and list the bucket."""
+    store = open_store(spark, None, "bucket")
+    bucket_job.add_versions(store, read_table(spark, folder, "object_versions"))
+    tree = read_table(spark, folder, "landing_files")
+    bucket_job.upload(store, tree.select(F.col("file_path").alias("object_key"), "content"), as_of)
+    return inventory(bucket_job.read_versions(store))

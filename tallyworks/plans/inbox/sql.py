@@ -99,3 +99,19 @@ SELECT output_name AS object_key, if(reason IS NULL, 'republished', 'rejected')
        rows_read, rows_kept AS rows_published
 FROM counted WHERE in_archive AND output_name NOT IN (SELECT v.object_key FROM object_versions v)
 """
+
+REPEATED_FILES = f"""{CSV_CELLS}
+SELECT file_path, first(file_path) OVER (PARTITION BY content ORDER BY modified_at, file_path) AS first_path,
+       count(*) OVER (PARTITION BY content) AS copies, sha256(content) AS content_sha256
+FROM files WHERE (in_inbox OR in_archive) AND octet_length(content) > 0
+QUALIFY file_path <> first_path
+"""
+
+BUCKET_AFTER_UPLOAD = """
+SELECT object_key, last(octet_length(content) ORDER BY v.last_modified, version_id NULLS LAST) AS size_bytes,
+       max(v.last_modified) AS last_modified, count(*) AS version_count,
+       sum(octet_length(content))::bigint AS stored_bytes
+FROM (FROM object_versions
+      UNION ALL SELECT NULL, file_path, TIMESTAMP '2025-10-31 03:00:00', content FROM landing_files) v
+GROUP BY object_key
+"""

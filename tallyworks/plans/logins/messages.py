@@ -52,6 +52,22 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where(F.isnull("reason")).drop("reason")
 
 
+def conflicting_copies(messages: DataFrame) -> DataFrame:
+    """The keys whose valid copies don't all say the same. Loading a key once hides such a conflict."""
+    content = F.struct("username", "event_type", "epoch_seconds")
+    keys = (
+        valid_messages(messages.where(F.isnotnull("msg_key")))
+        .groupBy("msg_key")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_distinct(content).alias("different_values"),
+            F.min("appended_at").alias("first_appended_at"),
+            F.max("appended_at").alias("last_appended_at"),
+        )
+    )
+    return keys.where(F.col("different_values") > 1)
+
+
 def daily_lag(messages: DataFrame) -> DataFrame:
     """Per day of arrival: how many seconds valid messages took from their event to the topic."""
     lag = epoch_seconds(F.col("appended_at")).cast("double") - F.col("epoch_seconds")

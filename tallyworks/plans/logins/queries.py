@@ -75,6 +75,11 @@ def replication_lag(spark: SparkSession, folder: str) -> DataFrame:
     return messages.daily_lag(read_table(spark, folder, "login_topic"))
 
 
+def topic_conflicting_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that were sent again with another value."""
+    return messages.conflicting_copies(read_table(spark, folder, "login_topic"))
+
+
 def topic_to_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Consume the topic from its start and return one row per valid message."""
     store = open_store(spark, output, "consumer")

@@ -33,6 +33,12 @@ SELECT msg_partition, msg_offset, msg_key, reason, octet_length(msg_value) AS va
 FROM judged WHERE reason IS NOT NULL
 """
 
+CONFLICTING_COPIES = f"""{_DECODED}
+SELECT msg_key, count(*) AS copies, count(DISTINCT (username, event_type, seconds)) AS different_values,
+       min(appended_at) AS first_appended_at, max(appended_at) AS last_appended_at
+FROM valid WHERE msg_key IS NOT NULL GROUP BY msg_key HAVING different_values > 1
+"""
+
 DAILY_LOGINS = f"""{_DECODED}
 SELECT event_time::date AS event_date, event_type, count(DISTINCT username) AS unique_users, count(*) AS total_actions
 FROM first_copies GROUP BY ALL

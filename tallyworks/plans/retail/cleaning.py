@@ -117,6 +117,23 @@ def missing_patterns(sales: DataFrame) -> DataFrame:
     return count_patterns(sales, patterns)
 
 
+def doubtful_patterns(sales: DataFrame) -> DataFrame:
+    """Count the sales that cleaning keeps although something about them is off, and that so enter every report."""
+    price, quantity, total = _amounts()
+    kept = clean_amounts(sales.withColumn("given_quantity", quantity))
+    given = F.col("given_quantity")
+    patterns = {
+        "total_is_not_price_times_quantity": F.abs(price * given - total) > 0.005 * (F.abs(given) + 1),
+        "quantity_was_cut": given != quantity,
+        "quantity_not_positive": quantity <= 0,
+        "price_not_positive": price <= 0,
+        "total_negative": total < 0,
+        "no_date": F.isnull("transaction_date"),
+        "no_customer": F.isnull("customer_id"),
+    }
+    return count_patterns(kept, patterns)
+
+
 def repair_report(sales: DataFrame) -> DataFrame:
     """For each repaired column: its nulls before, how many were filled and how many are left."""
     repaired = repair_amounts(sales.withColumn("raw", F.struct(*REPAIRED_COLUMNS)))

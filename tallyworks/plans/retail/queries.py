@@ -71,6 +71,11 @@ def retail_rejected_rows(spark: SparkSession, folder: str, output: str | None =
     return store.read("rejected_sales")
 
 
+def retail_doubtful_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the sales that survive cleaning are inconsistent or incomplete, by kind."""
+    return cleaning.doubtful_patterns(_raw(spark, folder))
+
+
 def retail_describe_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation and extremes of each column after cleaning."""
     return profiling.describe(cleaning.clean_sales(_raw(spark, folder)))

@@ -87,6 +87,19 @@ UNPIVOT (
 ) ON COLUMNS(*) INTO NAME pattern VALUE row_count
 """
 
+DOUBTFUL_PATTERNS = f"""{_STEPS}
+UNPIVOT (
+    SELECT count(*) FILTER (abs(price_per_unit * raw.quantity - total_spent) > 0.005::double * (abs(raw.quantity) + 1))
+               AS total_is_not_price_times_quantity,
+           count(*) FILTER (raw.quantity <> quantity) AS quantity_was_cut,
+           count(*) FILTER (quantity <= 0) AS quantity_not_positive,
+           count(*) FILTER (price_per_unit <= 0) AS price_not_positive,
+           count(*) FILTER (total_spent < 0) AS total_negative,
+           count(*) - count(transaction_date) AS no_date, count(*) - count(customer_id) AS no_customer
+    FROM judged WHERE reason IS NULL
+) ON COLUMNS(*) INTO NAME pattern VALUE row_count
+"""
+
 CLEAN_DESCRIPTION = _STEPS + " UNION ALL BY NAME ".join(
     [
         f"""

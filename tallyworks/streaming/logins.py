@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks.operators.joins import without_known_keys
 from tallyworks.operators.ordering import first_per_key
 from tallyworks.plans.activity.rollup import STATE_SCHEMA, daily_states
+from tallyworks.plans.logins import database
 from tallyworks.plans.logins.messages import decode_messages, encode_logins, valid_messages
 from tallyworks.plans.logins.outbox import unsent
 from tallyworks.session import shuffle_partitions
+from tallyworks.sources.jdbc import Database
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore, Write, append
 from tallyworks.sources.topics import Topic
@@ -50,6 +52,15 @@ def run_producer(outbox: DataFrame, topic: Topic, store: TableStore) -> None:
     start_confirming(topic, store).awaitTermination()
 
 
+def run_database_producer(source: Database, table: str, topic: Topic, store: TableStore) -> None:
+    """``run_producer`` for an outbox in a database: poll it, publish, and flag the published rows there."""
+    spark, fetched = store.spark, f"{store.root}/fetched"
+    database.add_sent_flag(spark, source, table)
+    database.poll_outbox(spark, source, table, fetched)
+    run_producer(spark.readStream.schema(database.FETCHED_SCHEMA).parquet(fetched), topic, store)
+    database.flag_as_sent(source, table, store.read(SENT_KEYS))
+
+
 def _consume(
     messages: DataFrame,
     store: TableStore,
@@ -94,6 +105,22 @@ def start_loading_once(messages: DataFrame, store: TableStore, every: str | None
     return _consume(messages, store, "loading_once", lambda valid: [_loaded(_first_deliveries(valid, store))], every)
 
 
+def start_loading_database(
+    messages: DataFrame, target: Database, table: str, store: TableStore, every: str | None = None
+) -> StreamingQuery:
+    """Like ``start_loading_once``, and append the logins to a table in a database as well.
+
+    The database is written first. A stop just after that repeats the batch there; none is ever lost.
+    """
+
+    def load_both(valid: DataFrame) -> list[Write]:
+        logins = materialize(_first_deliveries(valid, store))
+        target.append(logins.select("username", "event_type", "event_time"), table)
+        return [_loaded(logins)]
+
+    return _consume(messages, store, "loading_database", load_both, every)
+
+
 def start_login_rollup(messages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Like ``start_loading_once``, and append each batch's daily states to ``login_states`` as well."""
 

@@ -22,10 +22,10 @@ from tallyworks.sources.documents import scan_documents
 from tallyworks.sources.objects import read_objects
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore
-from tallyworks.sources.tables import ANY_FILE_AGE, SCHEMAS
+from tallyworks.sources.tables import FILE_STREAM, SCHEMAS
 from tallyworks.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallyworks.streaming import logins
-from tallyworks.streaming.inbox import start_ingest
+from tallyworks.streaming.inbox import run_ingest
 
 AREAS = ["retail", "activity", "accounts", "archive", "logins", "inbox", "bucket"]
 ROWS_SHOWN = 60
@@ -86,7 +86,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
         accounts_job.run_id_statements(store, _parquet(spark, args.by_id, "user_updates"))
     if args.by_name:
         accounts_job.run_name_statements(store, _parquet(spark, args.by_name, "name_updates"))
-    print(accounts_job.export_previous_day(store.read(accounts_job.LOG), args.exports, args.as_of))
+    print(accounts_job.export_previous_day(store, args.exports, args.as_of))
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,7 +103,8 @@ def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish unsent logins to a topic."""
     store = TableStore(spark, args.store)
     # The files say whether the outbox has its flag yet.
-    outbox = spark.readStream.schema(spark.read.parquet(args.outbox).schema).options(**ANY_FILE_AGE).parquet(args.outbox)
+    schema = spark.read.parquet(args.outbox).schema
+    outbox = spark.readStream.schema(schema).options(**FILE_STREAM).parquet(args.outbox)
     logins.run_producer(outbox, args.topic, store)
     if args.every:
         spark.streams.resetTerminated()
@@ -119,7 +120,7 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, filter, publish and archive the sales files in an inbox."""
-    start_ingest(args.inbox, args.destination, TableStore(spark, args.store), args.every).awaitTermination()
+    run_ingest(args.inbox, args.destination, TableStore(spark, args.store), args.every)
 
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -27,7 +27,7 @@ def at(moment: datetime) -> Column:
 
 
 def days_before(moment: datetime, days: int) -> Column:
-    """The literal ``days`` 24-hour periods before ``moment``; a filter on it reaches the scan."""
+    """The literal ``days`` 24-hour periods before ``moment``."""
     return at(naive_utc(moment) - timedelta(days=days))
 
 

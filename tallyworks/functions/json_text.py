@@ -36,10 +36,11 @@ def _seal(text: Column) -> Column:
 
 
 def json_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A variant's text if it is a JSON string, else null. Any variant casts to text, but only a string to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number, else null. Quoted digits aren't a number."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    """A variant as a double if it is a JSON number, else null. Quoted digits and ``true`` would cast too."""
+    is_number = value.try_cast("binary").isNull() & ~value.try_cast("string").isin("true", "false")
+    return F.when(is_number, value.try_cast("double"))

@@ -63,11 +63,19 @@ def _shifted(bits: Column, places: Column) -> Column:
     return F.call_function("shiftleft", bits, places)
 
 
-def active_days(members: DataFrame, member: str, horizon: int = WEEK) -> DataFrame:
-    """Turn ``opening_days`` back into one row per member and active ``day``."""
-    offsets = members.withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.lit(horizon))))
-    active = offsets.where(F.bit_get("active", "day_offset") == 1)
-    return active.select(member, F.date_add("day_0", "day_offset").alias("day"))
+def merged_opening(one: Column, other: Column, horizon: int = WEEK) -> Column:
+    """A member's ``day_0`` and ``active`` as a struct, given those of two parts of their events.
+
+    Either part may be null.
+    """
+    day_0 = F.least(one["day_0"], other["day_0"])
+
+    def aligned(part: Column) -> Column:
+        delay = F.datediff(part["day_0"], day_0)
+        return F.when(delay <= horizon, _shifted(part["active"], delay)).otherwise(0)
+
+    active = aligned(one).bitwiseOR(aligned(other)).bitwiseAND(2 ** (horizon + 1) - 1)
+    return F.struct(day_0.alias("day_0"), active.alias("active"))
 
 
 def _returned_within(days: int) -> Column:

@@ -12,6 +12,7 @@ from tallyworks.sources import storage
 
 _MOST_SALTS = 1024
 _SHARE_INSPECTED = 0.02
+_BYTES_PER_KEY = 16
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -53,12 +54,17 @@ def without_known_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame
     """The rows of a batch whose numeric ``key`` isn't in the much larger table ``known``.
 
     Only the batch's key range is read from ``known``. Where keys rise with time, Parquet
-    statistics then skip nearly all of the history.
+    statistics then skip nearly all of the history. If the batch's keys are few enough to
+    broadcast, they sift what is read, so that one straggler can't have the history shuffled.
     """
     if not known.inputFiles() and known.isEmpty():
         return rows
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    nearby = known.select(key).where(F.col(key).between(low, high))
+    nearby = known.select(key)
+    if not _fits_broadcast(known):
+        low, high, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+        nearby = nearby.where(F.col(key).between(low, high))
+        if count * _BYTES_PER_KEY <= _broadcast_limit(rows.sparkSession):
+            nearby = nearby.join(F.broadcast(rows.select(key).dropna()), key, "left_semi")
     return rows.join(nearby, key, "left_anti").select(*rows.columns)
 
 

@@ -1,12 +1,12 @@
 """The upkeep of stored tables: writing them in time order, expiring and compacting them."""
 
 from collections import Counter
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import at, days_before, naive_utc
+from tallyworks.functions.dates import days_before, naive_utc
 from tallyworks.operators.ordering import last_per_key
 from tallyworks.sources.store import TableStore, Write, replace
 
@@ -22,12 +22,6 @@ def in_time_order(rows: DataFrame, day_column: str, time_column: str, *tie_break
     return dated.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(day_column, *order)
 
 
-def on_previous_day(rows: DataFrame, time_column: str, as_of: datetime) -> DataFrame:
-    """The rows of the calendar day before ``as_of``, as a range filter that reaches the scan."""
-    midnight = datetime.combine(naive_utc(as_of).date(), time.min)
-    return rows.where((F.col(time_column) >= days_before(midnight, 1)) & (F.col(time_column) < at(midnight)))
-
-
 def unexpired(rows: DataFrame, time_column: str, ttl_days: int, as_of: datetime) -> DataFrame:
     """Drop the rows with ``time + ttl_days <= as_of``. A date counts from its midnight; null never expires."""
     written = F.col(time_column).cast("timestamp_ntz")

@@ -1,66 +1,93 @@
-"""Logistic models that give the chance of a yes-or-no outcome, and their quality."""
+"""Logistic models that give the chance of a yes-or-no outcome, and their quality.
 
+A model is a weight per term, such as ``quantity`` or ``location=Online``. It is stored as a small
+table that people can read, and scoring with it is a plain column expression.
+"""
+
+import json
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.sources.scratch import materialize
 
-_FEATURE_SLOTS = 2**12
-_RIDGE_PENALTY = 0.01
+INTERCEPT = "intercept"
+
+# Only this many of the commonest labels get a weight. A rarer one scores like an unseen one.
+_VOCABULARY_SIZE = 1024
+_RIDGE_PENALTY = 0.002
 _SCORE_BINS = 10_000
 
 
-def fit_probability_model(rows: DataFrame, features: Mapping[str, Column], outcome: Column) -> PipelineModel:
+@dataclass(frozen=True)
+class Features:
+    """What a model sees of a row: text ``labels`` and ``numbers``, by name. A null adds nothing."""
+
+    labels: Mapping[str, Column]
+    numbers: Mapping[str, Column]
+
+
+def fit_weights(rows: DataFrame, features: Features, outcome: Column) -> dict[str, float]:
     """Fit a logistic regression on the rows whose ``outcome`` is known.
 
-    Text features are hashed, so no vocabulary is gathered and null or unseen values need no care.
-    Rows with equal features become one weighted example: if the numeric features are coarse, the
-    table is read once and the optimizer iterates over a small summary of it.
+    Rows with equal features become one weighted example: if the numbers are coarse, the table is
+    read once and the optimizer iterates over a small summary of it.
     """
-    examples = rows.select(*[value.alias(name) for name, value in features.items()], outcome.cast("int").alias("label"))
-    examples = materialize(examples.dropna(subset="label").groupBy(*examples.columns).count())
+    named = [value.alias(name) for name, value in {**features.labels, **features.numbers}.items()]
+    described = rows.where(outcome.isNotNull()).select(*named, outcome.cast("int").alias("label"))
+    examples = materialize(described.groupBy(*described.columns).count())
     # Laplace smoothing: one featureless example per outcome keeps a one-sided or empty fit finite.
     smoothing = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("count"))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="_features", numFeatures=_FEATURE_SLOTS)
-    regression = LogisticRegression(
-        featuresCol="_features",
-        weightCol="count",
-        probabilityCol="_chances",
-        predictionCol="_prediction",
-        rawPredictionCol="_margins",
-        regParam=_RIDGE_PENALTY,
-        tol=1e-3,
-    )
-    fitted = regression.fit(hasher.transform(examples.unionByName(smoothing, allowMissingColumns=True)))
-    return PipelineModel([hasher, fitted])
+    terms = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in features.labels]))
+    prepared = examples.unionByName(smoothing, allowMissingColumns=True).fillna(0).withColumn("terms", terms)
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=_VOCABULARY_SIZE),
+        VectorAssembler(inputCols=[*features.numbers, "indicators"], outputCol="features"),
+        LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, standardization=False, tol=1e-3),
+    ]
+    vectorizer, _, regression = Pipeline(stages=stages).fit(prepared).stages
+    names = [*features.numbers, *vectorizer.vocabulary]
+    return {INTERCEPT: regression.intercept, **dict(zip(names, regression.coefficients.toArray().tolist(), strict=True))}
+
+
+def probability(features: Features, weights: Mapping[str, float]) -> Column:
+    """The model's chance of the outcome, given the same ``features`` that it was fitted on."""
+    parts = [value * weights[name] for name, value in features.numbers.items()]
+    for name, value in features.labels.items():
+        own = {term.partition("=")[2]: weight for term, weight in weights.items() if term.startswith(f"{name}=")}
+        parts.append(F.try_element_at(_as_map(own), value))
+    margin = sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(weights[INTERCEPT]))
+    return 1 / (1 + F.exp(-margin))
+
+
+def weights_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
+    """The model as rows of ``term`` and ``weight``. A ``dict`` of those rows is the model again."""
+    return spark.range(1, numPartitions=1).select(F.explode(_as_map(weights)).alias("term", "weight"))
 
 
-def with_probability(rows: DataFrame, features: Mapping[str, Column], model: PipelineModel, name: str) -> DataFrame:
-    """Add the model's chance of the outcome, given the same ``features`` that it was fitted on."""
-    described = rows.select(F.struct("*").alias("_row"), *[value.alias(label) for label, value in features.items()])
-    return model.transform(described).select("_row.*", vector_to_array("_chances")[1].alias(name))
+def _as_map(weights: Mapping[str, float]) -> Column:
+    return F.from_json(F.lit(json.dumps(dict(weights))), "map<string, double>")
 
 
-def prediction_quality(scored: DataFrame, probability: Column, outcome: Column) -> DataFrame:
+def prediction_quality(scored: DataFrame, chance: Column, outcome: Column) -> DataFrame:
     """One row that judges the predictions whose outcome is known.
 
     ``constant_log_loss`` is the best that one fixed guess could do on these rows. The area under
     the ROC curve is taken over ten thousand score bins, so only the bins are ever sorted.
     """
-    loss = -F.ln(F.greatest(F.when(outcome, probability).otherwise(1 - probability), F.lit(1e-15)))
+    loss = -F.ln(F.greatest(F.when(outcome, chance).otherwise(1 - chance), F.lit(1e-15)))
     bins = (
         scored.where(outcome.isNotNull())
-        .groupBy(F.rint(probability * _SCORE_BINS).alias("bin"))
+        .groupBy(F.rint(chance * _SCORE_BINS).alias("bin"))
         .agg(
             F.count_if(outcome).alias("yes"),
             F.count_if(~outcome).alias("no"),
-            F.sum(probability).alias("predicted"),
+            F.sum(chance).alias("predicted"),
             F.sum(loss).alias("loss"),
         )
     )

@@ -2,10 +2,13 @@
 
 Every update changes the accounts, the log and the list of applied statements in one commit. So
 readers never see a change without its log rows, and a rerun finds nothing left to apply.
+
+The log is laid out by day and its highest id is kept beside it, so the nightly job reads only
+yesterday's rows however long the log has grown.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +17,16 @@ from tallyworks.functions.dates import at, naive_utc, utc_now
 from tallyworks.operators.changes import diff_snapshots
 from tallyworks.operators.columns import update_where, with_defaults
 from tallyworks.operators.joins import without_known_keys
-from tallyworks.operators.lifecycle import on_previous_day
+from tallyworks.operators.lifecycle import in_time_order
 from tallyworks.operators.ordering import assign_serial_ids
 from tallyworks.plans.accounts.renames import apply_trails, follow_statements, trail_changes
 from tallyworks.plans.accounts.updates import FIELDS, apply_updates, field_changes
 from tallyworks.sources.csv_files import write_export, write_exports
 from tallyworks.sources.scratch import materialize, scratch_scope
-from tallyworks.sources.store import TableStore, Write, append, replace
+from tallyworks.sources.store import DayFilter, TableStore, Write, append, replace
 from tallyworks.sources.tables import SCHEMAS
 
-ACCOUNTS, LOG = "accounts", "audit_log"
+ACCOUNTS, LOG, LAST_LOG_ID = "accounts", "audit_log", "last_log_id"
 APPLIED_BY_ID, APPLIED_BY_NAME = "applied_id_statements", "applied_name_statements"
 LOG_COLUMNS = ["id", "user_id", "changed_at", "changed_by", "field_changed", "old_value", "new_value"]
 
@@ -34,12 +37,21 @@ NIGHTLY_RUN = time(3, 0)
 
 def create_tables(store: TableStore) -> None:
     store.create(ACCOUNTS, SCHEMAS["app_users"])
-    store.create(LOG, SCHEMAS["users_audit"])
+    store.create(LOG, f"{SCHEMAS['users_audit']}, changed_on date", "changed_on")
+    store.create(LAST_LOG_ID, "id bigint")
+
+
+def read_log(store: TableStore, days: DayFilter | None = None) -> DataFrame:
+    return store.read(LOG, days=days).select(*LOG_COLUMNS)
 
 
 def import_tables(store: TableStore, accounts: DataFrame, log: DataFrame | None = None) -> None:
     """Start a store from existing accounts and their log. Importing a second time does nothing."""
-    store.commit(replace(ACCOUNTS, accounts), *([] if log is None else [replace(LOG, log)]), step="import")
+    writes = [replace(ACCOUNTS, accounts)]
+    if log is not None:
+        writes.append(replace(LOG, in_time_order(log, "changed_on", "changed_at", "id"), "changed_on"))
+        writes.append(replace(LAST_LOG_ID, log.agg(F.max("id").alias("id"))))
+    store.commit(*writes, step="import")
     create_tables(store)
 
 
@@ -54,20 +66,20 @@ def register_accounts(store: TableStore, rows: DataFrame, order: Sequence[str],
     store.commit(append(ACCOUNTS, with_defaults(numbered, accounts.schema, {"updated_at": at(as_of)})))
 
 
-def _logged(store: TableStore, changes: DataFrame) -> Write:
-    """The write that appends ``changes`` to the log, numbered by statement, account and field.
-
-    Ids rise with time and every file is sorted by them, so Parquet statistics find a day's rows.
-    """
+def _logged(store: TableStore, changes: DataFrame) -> list[Write]:
+    """The writes that append ``changes`` to the log, numbered by statement, account and field."""
+    last_id = store.read(LAST_LOG_ID)
     ordered = materialize(changes.withColumn("field_no", F.array_position(F.lit(FIELDS), F.col("field_changed"))))
-    numbered = assign_serial_ids(ordered, ["changed_at", "update_id", "user_id", "field_no"], after=store.read(LOG))
-    return append(LOG, numbered.select(*LOG_COLUMNS))
+    numbered = assign_serial_ids(ordered, ["changed_at", "update_id", "user_id", "field_no"], after=last_id)
+    dated = numbered.select(*LOG_COLUMNS, F.col("changed_at").cast("date").alias("changed_on"))
+    advanced = last_id.union(ordered.agg(F.count("*"))).agg(F.sum("id").alias("id"))
+    return [append(LOG, dated, "changed_on"), replace(LAST_LOG_ID, advanced)]
 
 
 def unapplied(store: TableStore, ledger: str, statements: DataFrame) -> DataFrame:
     """The statements whose ids aren't in the table ``ledger`` yet, each once."""
     store.create(ledger, "update_id bigint")
-    return materialize(without_known_keys(statements.dropDuplicates(["update_id"]), store.read(ledger), "update_id"))
+    return materialize(without_known_keys(statements.distinct(), store.read(ledger), "update_id"))
 
 
 def run_id_statements(store: TableStore, statements: DataFrame) -> None:
@@ -77,7 +89,7 @@ def run_id_statements(store: TableStore, statements: DataFrame) -> None:
         if not fresh.isEmpty():
             store.commit(
                 replace(ACCOUNTS, apply_updates(accounts, fresh)),
-                _logged(store, field_changes(accounts, fresh)),
+                *_logged(store, field_changes(accounts, fresh)),
                 append(APPLIED_BY_ID, fresh.select("update_id")),
             )
 
@@ -90,7 +102,7 @@ def run_name_statements(store: TableStore, statements: DataFrame) -> None:
             trails = follow_statements(fresh)
             store.commit(
                 replace(ACCOUNTS, apply_trails(accounts, trails).drop("statements_applied")),
-                _logged(store, trail_changes(accounts, trails)),
+                *_logged(store, trail_changes(accounts, trails)),
                 append(APPLIED_BY_NAME, fresh.select("update_id")),
             )
 
@@ -111,13 +123,14 @@ def run_update(
     stamps = {"update_id": F.lit(0), "changed_at": moment, "changed_by": F.lit(actor) if actor else F.current_user()}
     with scratch_scope(store.spark):
         updated = update_where(accounts, condition, {**assignments, "updated_at": moment})
-        store.commit(replace(ACCOUNTS, updated), _logged(store, changes.withColumns(stamps)))
+        store.commit(replace(ACCOUNTS, updated), *_logged(store, changes.withColumns(stamps)))
 
 
-def export_previous_day(log: DataFrame, exports: str, as_of: datetime) -> str:
+def export_previous_day(store: TableStore, exports: str, as_of: datetime) -> str:
     """Export the log rows of the calendar day before ``as_of``; return the export's name."""
-    name = f"{EXPORT_PREFIX}{naive_utc(as_of):%Y%m%d_%H%M}"
-    write_export(on_previous_day(log, "changed_at", as_of).select(*LOG_COLUMNS), exports, name)
+    run_time = naive_utc(as_of)
+    name, yesterday = f"{EXPORT_PREFIX}{run_time:%Y%m%d_%H%M}", run_time.date() - timedelta(days=1)
+    write_export(read_log(store, lambda day: day == yesterday), exports, name)
     return name
 
 
@@ -132,4 +145,4 @@ def backfill_exports(log: DataFrame, exports: str, as_of: datetime) -> list[str]
 def run_audit_job(store: TableStore, statements: DataFrame, exports: str, as_of: datetime) -> str:
     """The nightly job: apply the pending statements by name, then export yesterday's log."""
     run_name_statements(store, statements)
-    return export_previous_day(store.read(LOG), exports, as_of)
+    return export_previous_day(store, exports, as_of)

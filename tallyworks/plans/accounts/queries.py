@@ -52,7 +52,7 @@ def audit_field_changes(spark: SparkSession, folder: str, output: str | None = N
     job.import_tables(store, _accounts(spark, folder), log)
     job.run_id_statements(store, read_table(spark, folder, "user_updates"))
     last_old = log.agg(F.max("id")).first()[0]
-    return store.read(job.LOG) if last_old is None else store.read(job.LOG).where(F.col("id") > last_old)
+    return job.read_log(store).where(F.col("id") > (last_old or 0))
 
 
 def users_update_by_name(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def users_update_where(spark: SparkSession, folder: str, as_of: datetime = NOW,
     store = open_store(spark, None, "accounts")
     job.import_tables(store, _accounts(spark, folder), _log(spark, folder))
     job.run_update(store, untidy, tidy, as_of, actor)
-    return store.read(job.LOG)
+    return job.read_log(store)
 
 
 def stream_audit_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import days_before
 from tallyworks.operators.cohorts import WEEK, retention_report
-from tallyworks.operators.scoring import fit_probability_model, prediction_quality, with_probability
-from tallyworks.sources.models import save_model
+from tallyworks.operators.scoring import Features, fit_weights, prediction_quality, probability, weights_table
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore, replace
 
@@ -60,26 +59,25 @@ def first_days(events: DataFrame) -> DataFrame:
     )
 
 
-def return_features() -> dict[str, Column]:
-    return {
-        "events": F.log2("day_0_events"),
-        **{kind: (F.col(f"day_0_{kind}s") > 0).cast("double") for kind in EVENT_TYPES},
-        "quarter_of_day": F.floor(F.col("day_0_hour") / 6).cast("string"),
-    }
+def return_features() -> Features:
+    kinds = {kind: (F.col(f"day_0_{kind}s") > 0).cast("double") for kind in EVENT_TYPES}
+    return Features(
+        labels={"quarter_of_day": F.floor(F.col("day_0_hour") / 6).cast("string")},
+        numbers={"events": F.log2("day_0_events"), **kinds},
+    )
 
 
 def forecast_returns(events: DataFrame, store: TableStore, score_from: date, today: date) -> DataFrame:
     """The chance of coming back within a week, for each user first seen on ``score_from`` or later.
 
     Only a user's first day is looked at. The model learns from the users whose whole week was over
-    by ``score_from`` and is saved as ``return_model``. The table ``return_quality`` judges it on the
-    scored users whose week was over by ``today``.
+    by ``score_from`` and is stored as the table ``return_model``. The table ``return_quality`` judges
+    it on the scored users whose week was over by ``today``.
     """
-    users = materialize(first_days(events))
+    users, features = materialize(first_days(events)), return_features()
     week_end, returned = F.date_add("day_0", WEEK), F.col("returned")
-    fitted = fit_probability_model(users.where(week_end < score_from), return_features(), returned)
-    model = save_model(fitted, store, "return_model")
-    scored = with_probability(users.where(F.col("day_0") >= score_from), return_features(), model, "return_probability")
+    weights = fit_weights(users.where(week_end < score_from), features, returned)
+    scored = users.where(F.col("day_0") >= score_from).withColumn("return_probability", probability(features, weights))
     quality = prediction_quality(scored.where(week_end < today), F.col("return_probability"), returned)
-    store.commit(replace("return_quality", quality))
+    store.commit(replace("return_model", weights_table(store.spark, weights)), replace("return_quality", quality))
     return scored.select("user_id", "day_0", "day_0_events", "return_probability")

@@ -10,6 +10,7 @@ from tallyworks.operators.columns import snake_case_columns
 from tallyworks.operators.profiling import missing_profile
 from tallyworks.plans.retail.cleaning import clean_amounts, clean_sales, rejected_sales, row_counts
 from tallyworks.plans.retail.reports import report_lines
+from tallyworks.session import many_small_files
 from tallyworks.sources.csv_files import scan_csv, stream_csv
 from tallyworks.sources.scratch import materialize, scratch_scope
 from tallyworks.sources.store import TableStore, Write, replace
@@ -56,7 +57,8 @@ def run_retail_job(spark: SparkSession, exports: str, output: str, quoted_line_b
     """
     store = TableStore(spark, output)
     with scratch_scope(spark):
-        raw = materialize(read_sales_exports(spark, exports, quoted_line_breaks))
+        with many_small_files(spark):
+            raw = materialize(read_sales_exports(spark, exports, quoted_line_breaks))
         clean = clean_sales(raw)
         before = missing_profile(raw).select(F.lit("raw").alias("stage"), "*")
         after = missing_profile(clean).select(F.lit("clean").alias("stage"), "*")

@@ -15,8 +15,7 @@ from tallyworks.functions.numbers import exact_sum, finite
 from tallyworks.operators.columns import one_row_each
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import top_rows
-from tallyworks.operators.scoring import fit_probability_model, prediction_quality, with_probability
-from tallyworks.sources.models import save_model
+from tallyworks.operators.scoring import Features, fit_weights, prediction_quality, probability, weights_table
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore, replace
 
@@ -27,31 +26,30 @@ def _magnitude(amount: Column) -> Column:
     return F.signum(amount) * F.rint(2 * F.log2(1 + F.abs(amount))) / 2
 
 
-def discount_features() -> dict[str, Column]:
+def discount_features() -> Features:
     weekday, month = calendar_features(F.col("transaction_date"))
-    return {
-        "category": F.col("category"),
-        "payment_method": F.col("payment_method"),
-        "location": F.col("location"),
-        "weekday": weekday.cast("string"),
-        "month": month.cast("string"),
-        "quantity": _magnitude(F.col("quantity")),
-        "price": _magnitude(F.col("price_per_unit")),
-    }
+    labels = {name: F.col(name) for name in ("category", "payment_method", "location")}
+    return Features(
+        labels=labels | {"weekday": weekday.cast("string"), "month": month.cast("string")},
+        numbers={"quantity": _magnitude(F.col("quantity")), "price": _magnitude(F.col("price_per_unit"))},
+    )
 
 
 def impute_discounts(sales: DataFrame, store: TableStore, train_before: date) -> DataFrame:
     """Add ``discount_probability``, and ``discount_filled``: the flag, or the likelier value if it is null.
 
-    The model learns from the flagged sales dated before ``train_before``. It is saved in the store
-    as ``discount_model``, and the table ``discount_quality`` judges it on the later ones.
+    The model learns from the flagged sales dated before ``train_before``. It is stored as the table
+    ``discount_model``, and the table ``discount_quality`` judges it on the later sales.
     """
-    flag, day, probability = F.col("discount_applied"), F.col("transaction_date"), F.col("discount_probability")
-    fitted = fit_probability_model(sales.where(day < train_before), discount_features(), flag)
-    model = save_model(fitted, store, "discount_model")
-    scored = with_probability(sales, discount_features(), model, "discount_probability")
-    store.commit(replace("discount_quality", prediction_quality(scored.where(day >= train_before), probability, flag)))
-    return scored.withColumn("discount_filled", F.coalesce(flag, probability >= 0.5))
+    flag, day, features = F.col("discount_applied"), F.col("transaction_date"), discount_features()
+    weights = fit_weights(sales.where(day < train_before), features, flag)
+    scored = sales.withColumn("discount_probability", probability(features, weights))
+    chance = F.col("discount_probability")
+    store.commit(
+        replace("discount_model", weights_table(store.spark, weights)),
+        replace("discount_quality", prediction_quality(scored.where(day >= train_before), chance, flag)),
+    )
+    return scored.withColumn("discount_filled", F.coalesce(flag, chance >= 0.5))
 
 
 def recency_frequency_value(sales: DataFrame, as_of: date) -> DataFrame:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# No result depends on any of these, so the library also runs in a session that lacks them.
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -15,9 +16,19 @@ DEFAULTS = {
     # Sketches and percentiles are object aggregates. By default a task sorts its whole input
     # once it has seen 128 groups, which one month of event types already exceeds.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A total for every customer, or a day of message keys, doesn't belong on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job generates several hundred classes and a stream needs the same ones for every batch.
+    # They are compiled once if the cache holds them all and every stream shares one class loader.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MOST_CONCURRENT_JOBS = 8
 
 
@@ -30,7 +41,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently[Item, Result](spark: SparkSession, act: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+def concurrently[T, R](spark: SparkSession, act: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle.
 
     The jobs stay in the caller's job group, and stopping a stream still cancels them.
@@ -42,27 +53,22 @@ def concurrently[Item, Result](spark: SparkSession, act: Callable[[Item], Result
         return [job.result() for job in running]
 
 
-def _listing_tasks(spark: SparkSession) -> str:
-    return spark.conf.get(_LISTING_TASKS, None) or str(shuffle_partitions(spark))
-
-
 @contextmanager
-def bulk_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a reader of many paths lists several per task. Spark's default is a task for each."""
-    if spark.conf.get(_LISTING_TASKS, None):
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, _listing_tasks(spark))
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task lists many paths and reads hundreds of small files.
+
+    By default Spark starts a task for each path that it lists and for every 32 files that it reads.
+    A setting that the session has made itself is left alone.
+    """
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark),
+        "spark.sql.files.openCostInBytes": 256 << 10,
+    }
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS)
-
-
-def bulk_listing_session(spark: SparkSession) -> SparkSession:
-    """A session like ``spark`` in which ``bulk_listing`` always holds, for a stream of many small files."""
-    sibling = spark.newSession()
-    for name, value in {**spark.conf.getAll, _LISTING_TASKS: _listing_tasks(spark)}.items():
-        if sibling.conf.isModifiable(name):
-            sibling.conf.set(name, value)
-    return sibling
+        for name in unset:
+            spark.conf.unset(name)

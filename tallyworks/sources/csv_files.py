@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyworks.functions.text import read_as
-from tallyworks.session import bulk_listing, bulk_listing_session
+from tallyworks.session import many_small_files
 from tallyworks.sources import storage
 from tallyworks.sources.store import no_rows
-from tallyworks.sources.tables import ANY_FILE_AGE
+from tallyworks.sources.tables import FILE_STREAM
 
 # Hadoop's default local file system fails on names with a colon. Other schemes ignore these.
 COLONS_IN_NAMES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -60,13 +60,10 @@ def scan_csv(spark: SparkSession, folder: str, schema: StructType, quoted_line_b
     return _typed(reader.csv(folder), schema)
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 100_000) -> DataFrame:
+def stream_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """``scan_csv`` over the files that are in ``folder`` and those that arrive later."""
-    reader = bulk_listing_session(spark).readStream.schema(_as_text(schema))
-    reader = reader.options(
-        multiLine=True, maxFilesPerTrigger=files_per_batch, **_INCOMING, **COLONS_IN_NAMES, **ANY_FILE_AGE
-    )
-    return _typed(reader.csv(folder), schema)
+    reader = spark.readStream.schema(_as_text(schema)).options(**_INCOMING, **COLONS_IN_NAMES, **FILE_STREAM)
+    return _typed(reader.csv(folder, multiLine=True), schema)
 
 
 def write_export(rows: DataFrame, folder: str, name: str) -> str:
@@ -98,6 +95,6 @@ def read_exports(spark: SparkSession, folder: str, names: list[str], schema: Str
     if not names:
         return no_rows(spark, schema).select(F.lit("").alias("export_name"), "*")
     reader = spark.read.schema(schema).options(multiLine=True, nullValue=_MARKER_IN_NO_EXPORT, **_EXPORTED)
-    with bulk_listing(spark):
+    with many_small_files(spark):
         rows = reader.csv([f"{folder}/{name}" for name in names], mode="FAILFAST")
     return rows.select(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("export_name"), "*")

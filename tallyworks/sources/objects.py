@@ -10,6 +10,7 @@ Every operation can be repeated, so a retried task does no harm.
 import sys
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _UNFINISHED = ".unfinished-"
 _ENTRY_SCHEMA = "file_path string, is_folder boolean, size_bytes bigint, modified_ms bigint"
+_LISTING_BATCH_ROWS = 10_000
 _FETCH_BATCH_BYTES = 32 << 20
 
 Batches = Iterator[pa.RecordBatch]
@@ -72,7 +74,7 @@ def _run(rows: DataFrame, task: Callable[[Batches], int]) -> int:
     def counted(batches: Batches) -> Batches:
         yield pa.record_batch({"done": pa.array([task(batches)], pa.int64())})
 
-    return sum(row.done for row in rows.mapInArrow(counted, "done bigint").collect())
+    return rows.mapInArrow(counted, "done bigint").agg(F.sum("done")).first()[0] or 0
 
 
 def put_objects(objects: DataFrame, folder: str) -> int:
@@ -130,7 +132,8 @@ def list_objects(spark: SparkSession, folder: str, recursive: bool = True) -> Da
                 yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
                 for path in batch.filter(batch["is_folder"])["file_path"].to_pylist():
                     inside = fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True, recursive=to_any_depth)
-                    yield pa.RecordBatch.from_pylist([_entry(root, i) for i in files.get_file_info(inside)], batch.schema)
+                    for found in batched(files.get_file_info(inside), _LISTING_BATCH_ROWS):
+                        yield pa.RecordBatch.from_pylist([_entry(root, info) for info in found], batch.schema)
 
         return entries.mapInArrow(open_folders, _ENTRY_SCHEMA)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.session import bulk_listing, concurrently
+from tallyworks.session import concurrently, many_small_files
 from tallyworks.sources import storage
 from tallyworks.sources.scratch import new_folder
 
@@ -98,35 +98,26 @@ class TableStore:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        with bulk_listing(self.spark):
+        with many_small_files(self.spark):
             return reader.parquet(*folders).select(*schema.names)
 
     def create(self, table: str, schema: StructType | str, day_column: str | None = None, anew: bool = False) -> None:
         """Create an empty table if it is absent or, with ``anew``, in place of the one that exists."""
-        tables = self._current()["tables"]
-        if anew or table not in tables:
+        if not self.has(table) or anew:
             entry = {"schema": _parsed(schema).jsonValue(), "day_column": day_column, "folders": []}
-            self._publish(self._version, {table: entry}, {}, tables.get(table, entry)["folders"])
+            self._publish(self._version, {table: entry}, {})
 
     def commit(self, *writes: Write, step: str | None = None, number: int = 0) -> bool:
         """Apply all ``writes`` or none. Returns false, writing nothing, if ``step`` is done."""
         if step is not None and self.is_done(step, number):
             return False
         stored, base = self._current()["tables"], self._version
-        tables, superseded = {}, []
-        for write in writes:
-            if write.table in tables:
-                raise ValueError(f"one commit can't write {write.table} twice")
-            earlier = stored.get(write.table, {"folders": []})
-            kept = [folder for folder in earlier["folders"] if not write.replaces(_day_of(folder))]
-            superseded += sorted(set(earlier["folders"]) - set(kept))
-            if kept:
-                _require_same_layout(write, earlier)
-            schema = earlier["schema"] if kept else write.rows.schema.jsonValue()
-            tables[write.table] = {"schema": schema, "day_column": write.day_column, "folders": kept}
+        tables = {write.table: _what_stays(write, stored.get(write.table)) for write in writes}
+        if len(tables) < len(writes):
+            raise ValueError("one commit can't write a table twice")
         for write, folders in zip(writes, concurrently(self.spark, self._write, writes), strict=True):
             tables[write.table]["folders"] += folders
-        self._publish(base, tables, {} if step is None else {step: number}, superseded)
+        self._publish(base, tables, {} if step is None else {step: number})
         return True
 
     def purge(self, table: str) -> None:
@@ -134,31 +125,40 @@ class TableStore:
 
         Files of earlier runs are never removed; ``superseded`` lists them for their owner.
         """
-        live = set(self._current()["tables"][table]["folders"])
-        for folder in [f for f in self._written - live if f.startswith(f"{table}/")]:
-            files, location = storage.hadoop_path(self.spark, f"{self.root}/{folder}")
+        for folder in self._unused(table, [own for own in self._written if own.startswith(f"{table}/")]):
+            files, location = storage.hadoop_path(self.spark, folder)
             files.delete(location, True)
-            self._written.remove(folder)
 
     def superseded(self) -> list[str]:
-        """The folders still in storage that only earlier versions use."""
-        listings = (self._load(version) for version in range(1, self.version() + 1))
-        paths = [f"{self.root}/{folder}" for listing in listings for folder in listing["superseded"]]
-        return [path for path in paths if storage.exists(self.spark, path)]
+        """The folders in storage that the current tables don't use: expired, replaced or never committed.
+
+        Ask while no job is writing, since its folders aren't part of a table yet either.
+        """
+        unused = []
+        for table in self._current()["tables"]:
+            names = storage.children(self.spark, f"{self.root}/{table}")
+            unused += self._unused(table, [f"{table}/{name}" for name in names])
+        return unused
+
+    def _unused(self, table: str, writes: list[str]) -> list[str]:
+        """Those of the folders ``writes`` that the table doesn't use, and the unused days of the others."""
+        live = set(self._current()["tables"][table]["folders"])
+        partly_live = {folder.rpartition("/")[0] for folder in live}
+        pieces = [piece for write in writes for piece in (self._days_in(write) if write in partly_live else [write])]
+        return [f"{self.root}/{piece}" for piece in pieces if piece not in live]
 
     def _write(self, write: Write) -> list[str]:
         folder = f"{write.table}/write_id=w{uuid.uuid4().hex}"
+        self._written.add(folder)
         write.rows.write.parquet(f"{self.root}/{folder}", partitionBy=write.day_column)
-        folders = [folder]
-        if write.day_column:
-            folders = [f"{folder}/{day}" for day in storage.children(self.spark, f"{self.root}/{folder}")]
-        self._written.update(folders)
-        return folders
+        return self._days_in(folder) if write.day_column else [folder]
+
+    def _days_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{day}" for day in storage.children(self.spark, f"{self.root}/{folder}")]
 
-    def _publish(self, base: int, tables: dict, steps: dict, superseded: list[str]) -> None:
+    def _publish(self, base: int, tables: dict, steps: dict) -> None:
         """Write the version after ``base``. Fails if another writer has got there first."""
-        before = self._listing
-        listing = {"tables": before["tables"] | tables, "steps": before["steps"] | steps, "superseded": superseded}
+        listing = {"tables": self._listing["tables"] | tables, "steps": self._listing["steps"] | steps}
         storage.create_text(self.spark, self._listing_path(base + 1), json.dumps(listing))
         self._version, self._listing = base + 1, listing
 
@@ -167,7 +167,7 @@ class TableStore:
 
     def _load(self, version: int) -> dict:
         if version == 0:
-            return {"tables": {}, "steps": {}, "superseded": []}
+            return {"tables": {}, "steps": {}}
         return json.loads(storage.read_text(self.spark, self._listing_path(version)))
 
     def _current(self) -> dict:
@@ -179,10 +179,15 @@ class TableStore:
         return self._listing
 
 
-def _require_same_layout(write: Write, stored: dict) -> None:
+def _what_stays(write: Write, stored: dict | None) -> dict:
+    """The table's entry in the listing without the folders that ``write`` replaces."""
+    kept = [folder for folder in stored["folders"] if not write.replaces(_day_of(folder))] if stored else []
+    if not kept:
+        return {"schema": write.rows.schema.jsonValue(), "day_column": write.day_column, "folders": []}
     wanted = {field.name: field.dataType.simpleString() for field in StructType.fromJson(stored["schema"])}
     if dict(write.rows.dtypes) != wanted or write.day_column != stored["day_column"]:
         raise ValueError(f"rows for {write.table} need columns {wanted} and day column {stored['day_column']}")
+    return stored | {"folders": kept}
 
 
 def open_store(spark: SparkSession, root: str | None, purpose: str) -> TableStore:

@@ -37,16 +37,16 @@ SCHEMAS = {
     "object_versions": "version_id bigint, object_key string, last_modified timestamp_ntz, content binary",
 }
 
-# Spark's file streams skip a file that is a week older than the newest one unless told otherwise.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# Unless told otherwise, a file stream takes a whole backlog as one batch, and skips a file that is
+# a week older than the newest one.
+FILE_STREAM = {"maxFilesPerTrigger": "20000", "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = 512 << 30) -> DataFrame:
-    """The table's files as a stream, oldest first, about ``batch_bytes`` to a batch."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table's files as a stream, oldest first."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM).parquet(f"{folder}/{{{name}.parquet}}")

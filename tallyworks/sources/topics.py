@@ -14,7 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.functions.dates import in_utc
 from tallyworks.sources import storage
-from tallyworks.sources.tables import ANY_FILE_AGE
+from tallyworks.sources.tables import FILE_STREAM
+
+_STORED_MESSAGE = "msg_key bigint, msg_value binary, appended_at timestamp_ntz"
 
 
 class Topic(Protocol):
@@ -38,13 +40,12 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         storage.make_folder(spark, self.folder)
-        reader = spark.readStream.schema("msg_key bigint, msg_value binary, appended_at timestamp_ntz")
-        return reader.options(**ANY_FILE_AGE).parquet(self.folder).select(*self._place(), "*")
+        reader = spark.readStream.schema(_STORED_MESSAGE).options(**FILE_STREAM)
+        return reader.parquet(self.folder).select(*self._place(), "*")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a table."""
-        reader = spark.read.schema("msg_key bigint, msg_value binary, appended_at timestamp_ntz")
-        return reader.parquet(self.folder).select(*self._place(), "*")
+        return spark.read.schema(_STORED_MESSAGE).parquet(self.folder).select(*self._place(), "*")
 
     @staticmethod
     def _place() -> list[Column]:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.cohorts import active_days, cohort_counts, opening_days, retention_report
+from tallyworks.functions.text import differs
+from tallyworks.operators.cohorts import cohort_counts, merged_opening, opening_days, retention_report
 from tallyworks.operators.ordering import last_per_key
 from tallyworks.plans.activity.job import STATES
 from tallyworks.plans.activity.rollup import STATE_SCHEMA, daily_states
@@ -33,7 +34,8 @@ def start_retention(events: DataFrame, store: TableStore, every: str | None = No
     )
 
     def update(batch: DataFrame) -> list[Write]:
-        changes = materialize(_changed_users(materialize(batch.distinct()), store.read("opening_days")))
+        arrived = materialize(opening_days(batch, "user_id", "event_time"))
+        changes = materialize(_changed_users(arrived, store.read("opening_days")))
         left = cohort_counts(changes.select("before.*").dropna())
         counts = (
             cohort_counts(changes)
@@ -48,14 +50,13 @@ def start_retention(events: DataFrame, store: TableStore, every: str | None = No
             replace("retention", retention_report(counts.where(F.col("members") > 0))),
         ]
 
-    days = events.select("user_id", F.col("event_time").cast("date").alias("day"))
-    return commit_batches(days, store, "retention", update, every=every)
+    return commit_batches(events.select("user_id", "event_time"), store, "retention", update, every=every)
 
 
-def _changed_users(days: DataFrame, history: DataFrame) -> DataFrame:
-    """The users whose opening days the new ``days`` change, with what they were ``before``."""
-    known = last_per_key(history.join(days, "user_id", "left_semi"), ["user_id"], ["revision"])
-    now = opening_days(days.unionByName(active_days(known, "user_id")), "user_id", "day")
+def _changed_users(arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """The users whose opening days are changed by those that have ``arrived``, with what they were ``before``."""
     opening = F.struct("day_0", "active")
-    compared = now.join(known.select("user_id", opening.alias("before")), "user_id", "left")
-    return compared.where(~F.col("before").eqNullSafe(opening))
+    known = last_per_key(history.join(arrived, "user_id", "left_semi"), ["user_id"], ["revision"])
+    compared = arrived.join(known.select("user_id", opening.alias("before")), "user_id", "left")
+    merged = compared.withColumn("now", merged_opening(opening, F.col("before")))
+    return merged.where(differs(F.col("before"), F.col("now"))).select("user_id", "now.*", "before")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.plans.archive.dormancy import STANDARD, Dormancy, candidates
 from tallyworks.plans.archive.job import ARCHIVE, IMPORTED, upserted
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore, Write
 from tallyworks.streaming.batches import commit_batches
 
@@ -22,10 +23,11 @@ def start_archiving(
     """
 
     def upsert(batch: DataFrame) -> list[Write]:
-        archived_since = store.read(ARCHIVE).where(F.col("revision") != IMPORTED)
-        held = archived_since.select(F.col("user_id").alias("holder"), F.col("doc_id").alias("held_id"))
+        chosen = materialize(candidates(batch, as_of, rule))
+        rivals = store.read(ARCHIVE).where(F.col("revision") != IMPORTED).join(chosen, "user_id", "left_semi")
+        held = rivals.select(F.col("user_id").alias("holder"), F.col("doc_id").alias("held_id"))
         beaten = (F.col("user_id") == F.col("holder")) & (F.col("held_id") <= F.col("doc_id"))
-        return [upserted(store, candidates(batch, as_of, rule).join(held, beaten, "left_anti"))]
+        return [upserted(store, chosen.join(held, beaten, "left_anti"))]
 
     store.create(ARCHIVE, upserted(store, documents).rows.schema)
     return commit_batches(documents.where(rule.holds(as_of)), store, "archiving", upsert, every=every)

@@ -51,15 +51,17 @@ def commit_batches(
 
 
 def increments(rows: DataFrame, column: str, count: int = 3) -> list[DataFrame]:
-    """Split a table into about ``count`` consecutive ranges of ``column`` that hold every row once.
+    """Split a table into up to ``count`` equally wide ranges of ``column`` that hold every row once.
 
-    Rows with equal values stay together, and nulls go with the first range.
+    The column holds whole numbers or times. Equal values stay together, and nulls go with the first range.
     """
     value = F.col(column)
-    quantiles = F.percentile_approx(value, [i / count for i in range(1, count + 1)], 100)
-    limits = dict.fromkeys((rows.agg(quantiles.cast("array<string>")).first()[0] or [])[:-1])
-    beyond = [value.isNotNull() & (value > F.lit(limit).cast(rows.schema[column].dataType)) for limit in limits]
-    return [rows.where(low & ~high) for low, high in pairwise([F.lit(True), *beyond, F.lit(False)])]
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    if low == high:
+        return [rows]
+    limits = sorted({low + (high - low) * part // count for part in range(1, count)})
+    beyond = [value.isNotNull() & (value > F.lit(str(limit)).cast(rows.schema[column].dataType)) for limit in limits]
+    return [rows.where(start & ~end) for start, end in pairwise([F.lit(True), *beyond, F.lit(False)])]
 
 
 def replay(rows: DataFrame, column: str, count: int = 2) -> Iterator[DataFrame]:

@@ -9,12 +9,13 @@ from tallyworks.functions.numbers import exact_sum
 from tallyworks.functions.text import file_name
 from tallyworks.plans.inbox.files import WANTED_PRODUCTS, inspect, orders, sales_files
 from tallyworks.plans.inbox.publishing import publish
-from tallyworks.session import bulk_listing_session
+from tallyworks.session import many_small_files
 from tallyworks.sources import storage
 from tallyworks.sources.csv_files import COLONS_IN_NAMES
 from tallyworks.sources.objects import fetch_objects, list_objects, move_objects
+from tallyworks.sources.scratch import materialize, scratch_scope
 from tallyworks.sources.store import TableStore, Write, append, replace
-from tallyworks.sources.tables import ANY_FILE_AGE
+from tallyworks.sources.tables import FILE_STREAM
 from tallyworks.streaming.batches import commit_batches
 
 INGEST_LOG, REVENUE = "ingest_log", "product_revenue"
@@ -30,7 +31,8 @@ _LOG_SCHEMA = (
 
 def _published(files: DataFrame, destination: str) -> list[Write]:
     outcomes = publish(files.withColumn("size_bytes", F.length("content").cast("long")), destination)
-    return [append(INGEST_LOG, outcomes.select(*_FILE_IDENTITY, "status", "reason", "rows_read", "rows_kept"))]
+    entries = outcomes.select(*_FILE_IDENTITY, "status", "reason", "rows_read", "rows_kept")
+    return [append(INGEST_LOG, entries.distinct())]
 
 
 def start_publishing(files: DataFrame, destination: str, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -42,8 +44,8 @@ def start_publishing(files: DataFrame, destination: str, store: TableStore, ever
     return commit_batches(files, store, "publishing", lambda batch: _published(batch, destination), every=every)
 
 
-def start_ingest(inbox: str, destination: str, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Handle the files in the folder ``inbox``, then those that arrive: publish, log and archive each.
+def run_ingest(inbox: str, destination: str, store: TableStore, every: str | None = None) -> None:
+    """Handle the files in the folder ``inbox``, then with ``every`` those that arrive: publish, log and archive each.
 
     A file moves to ``inbox/archive`` only after its output is written and logged, and moves that a
     stop interrupted are finished at the next start. A rejected file stays where it is and is logged
@@ -54,19 +56,25 @@ def start_ingest(inbox: str, destination: str, store: TableStore, every: str | N
     def handle(arrivals: DataFrame) -> list[Write]:
         return _published(arrivals.unionByName(_overlooked(inbox, store)), destination)
 
+    def archive() -> None:
+        archive_published(inbox, store)
+
     storage.make_folder(spark, inbox)
     if store.has(INGEST_LOG):
-        archive_published(inbox, store)
+        with scratch_scope(spark):
+            overlooked = materialize(_overlooked(inbox, store))
+            if not overlooked.isEmpty():
+                store.commit(*_published(overlooked, destination))
+        archive()
     store.create(INGEST_LOG, _LOG_SCHEMA)
-    return commit_batches(
-        _watch(spark, inbox), store, "ingest", handle, every=every, after_commit=lambda: archive_published(inbox, store)
-    )
+    with many_small_files(spark):
+        stream = commit_batches(_watch(spark, inbox), store, "ingest", handle, every=every, after_commit=archive)
+        stream.awaitTermination()
 
 
 def _watch(spark: SparkSession, inbox: str) -> DataFrame:
-    reader = bulk_listing_session(spark).readStream.format("binaryFile")
-    reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-    files = reader.options(pathGlobFilter="sales_*.csv", **COLONS_IN_NAMES, **ANY_FILE_AGE).load(inbox)
+    reader = spark.readStream.format("binaryFile").options(pathGlobFilter="sales_*.csv", **COLONS_IN_NAMES, **FILE_STREAM)
+    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(inbox)
     named = files.select(
         file_name(F.col("path")).alias("file_path"),
         F.col("length").alias("size_bytes"),

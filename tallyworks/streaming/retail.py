@@ -5,7 +5,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.ordering import top_rows
 from tallyworks.plans.retail.cleaning import clean_amounts, clean_sales, item_lookup
+from tallyworks.plans.retail.job import stream_sales_exports
 from tallyworks.plans.retail.reports import TOP_CUSTOMERS, by_lifetime_value, most_valuable_customers
+from tallyworks.session import many_small_files
 from tallyworks.sources.store import TableStore, Write, append, replace
 from tallyworks.streaming.batches import commit_batches
 
@@ -23,6 +25,12 @@ def start_cleaning(sales: DataFrame, history: DataFrame, store: TableStore, ever
     )
 
 
+def clean_arriving_exports(exports: str, history: DataFrame, store: TableStore, every: str | None = None) -> None:
+    """Run ``start_cleaning`` on the CSV files in the folder ``exports``, then with ``every`` on those that arrive."""
+    with many_small_files(store.spark):
+        start_cleaning(stream_sales_exports(store.spark, exports), history, store, every).awaitTermination()
+
+
 def start_top_customers(
     sales: DataFrame, store: TableStore, count: int = TOP_CUSTOMERS, every: str | None = None
 ) -> StreamingQuery:

@@ -2,15 +2,20 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +82,36 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_at(owner: object, name: str) -> Iterator[None]:
+    """Run the block as a job that dies when it calls ``owner.name``."""
+    with mock.patch.object(owner, name, side_effect=OSError("power cut")), pytest.raises(Exception, match="power cut"):
+        yield
+
+
+def losing_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that handles them dies after its first attempt has passed them on."""
+
+    def lose(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(lose, rows.schema)
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task of their last stage produces."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def files_under(folder: Path | str, pattern: str = "*") -> dict[str, bytes]:
+    paths = (path for path in Path(folder).rglob(pattern) if path.is_file() and not path.name.startswith("."))
+    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -109,11 +144,23 @@ def _type_name(kind: pa.DataType) -> str:
     return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind).replace(" not null", "")
 
 
-def assert_matches_sql(rows: DataFrame, folder: str, sql: str, ordered: bool = False) -> None:
+@contextmanager
+def started_queries(request, spark: SparkSession, folder: str) -> Iterator[dict[Callable, Future[pa.Table]]]:
+    """Start the ``query`` of every selected test of the module. Small queries mostly wait, so several run at once."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module and "query" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(run, query) for query in dict.fromkeys(t.callspec.params["query"] for t in tests)}
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_matches_sql(found: pa.Table, folder: str, sql: str, ordered: bool = False) -> None:
     """The columns, their types and the rows must be those of ``sql`` over the tables in ``folder``."""
-    found, expected = rows.toArrow(), run_sql(folder, sql)
-    assert [(f.name, _type_name(f.type)) for f in found.schema] == [
-        (f.name, _type_name(f.type)) for f in expected.schema
-    ]
+    expected = run_sql(folder, sql)
+    found_types, expected_types = ([(f.name, _type_name(f.type)) for f in t.schema] for t in (found, expected))
+    assert found_types == expected_types
     arrange = (lambda records: list(map(_plain, records))) if ordered else bag
     assert arrange(found.to_pylist()) == arrange(expected.to_pylist())

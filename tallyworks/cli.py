@@ -2,10 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from importlib import import_module
+from pathlib import Path
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,7 @@ from tallyworks.plans.bucket import job as bucket_job
 from tallyworks.plans.retail.job import run_retail_job
 from tallyworks.session import build_session
 from tallyworks.sources.documents import scan_documents
+from tallyworks.sources.jdbc import Database
 from tallyworks.sources.objects import read_objects
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore
@@ -55,6 +59,14 @@ def _moment(text: str) -> datetime:
     return naive_utc(datetime.fromisoformat(text))
 
 
+def _interval(args: argparse.Namespace) -> str | None:
+    return f"{args.every} seconds" if args.every else None
+
+
+def _database(url: str, properties: Path | None) -> Database:
+    return Database(url, json.loads(properties.read_text()) if properties else {})
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
     result = ready_made_queries()[args.name](spark, args.tables)
@@ -79,6 +91,7 @@ def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply and log update statements, then export yesterday's log."""
     store = TableStore(spark, args.store)
+    accounts_job.create_tables(store)
     if args.accounts:
         log = _parquet(spark, args.log, "users_audit") if args.log else None
         accounts_job.import_tables(store, _parquet(spark, args.accounts, "app_users"), log)
@@ -86,7 +99,10 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
         accounts_job.run_id_statements(store, _parquet(spark, args.by_id, "user_updates"))
     if args.by_name:
         accounts_job.run_name_statements(store, _parquet(spark, args.by_name, "name_updates"))
-    print(accounts_job.export_previous_day(store, args.exports, args.as_of))
+    if args.backfill:
+        print(*accounts_job.backfill_exports(accounts_job.read_log(store), args.exports, args.as_of), sep="\n")
+    else:
+        print(accounts_job.export_previous_day(store, args.exports, args.as_of))
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,25 +118,31 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish unsent logins to a topic."""
     store = TableStore(spark, args.store)
-    # The files say whether the outbox has its flag yet.
-    schema = spark.read.parquet(args.outbox).schema
-    outbox = spark.readStream.schema(schema).options(**FILE_STREAM).parquet(args.outbox)
-    logins.run_producer(outbox, args.topic, store)
-    if args.every:
-        spark.streams.resetTerminated()
-        logins.start_publishing(outbox, args.topic, store, args.every)
-        logins.start_confirming(args.topic, store, args.every)
-        spark.streams.awaitAnyTermination()
+    while True:
+        if args.outbox.startswith("jdbc:"):
+            logins.run_database_producer(_database(args.outbox, args.properties), args.table, args.topic, store)
+        else:
+            # The files say whether the outbox has its flag yet.
+            reader = spark.readStream.schema(spark.read.parquet(args.outbox).schema).options(**FILE_STREAM)
+            logins.run_producer(reader.parquet(args.outbox), args.topic, store)
+        if not args.every:
+            return
+        time.sleep(args.every)
 
 
 def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a topic's logins, each key once."""
-    logins.start_loading_once(args.topic.subscribe(spark), TableStore(spark, args.store), args.every).awaitTermination()
+    messages, store = args.topic.subscribe(spark), TableStore(spark, args.store)
+    if args.database:
+        target = _database(args.database, args.properties)
+        logins.start_loading_database(messages, target, args.table, store, _interval(args)).awaitTermination()
+    else:
+        logins.start_loading_once(messages, store, _interval(args)).awaitTermination()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, filter, publish and archive the sales files in an inbox."""
-    run_ingest(args.inbox, args.destination, TableStore(spark, args.store), args.every)
+    run_ingest(args.inbox, args.destination, TableStore(spark, args.store), _interval(args))
 
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,11 +176,13 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    stored, timed, streamed = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, timed, streamed, replicated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--store", required=True, help="the folder of the job's tables and checkpoints")
     timed.add_argument("--as-of", type=_moment, default=utc_now(), help="the run time, ISO 8601 (default: now, UTC)")
-    streamed.add_argument("--every", help="keep running with this interval, such as '10 seconds'")
-    topic = {"type": _topic, "required": True, "help": "a folder, or kafka://HOST:PORT/NAME"}
+    streamed.add_argument("--every", type=int, metavar="SECONDS", help="keep running; without it, stop when caught up")
+    replicated.add_argument("--topic", type=_topic, required=True, help="a folder, or kafka://HOST:PORT/NAME")
+    replicated.add_argument("--table", default="user_logins", help="the table in the database (default: %(default)s)")
+    replicated.add_argument("--properties", type=Path, help="a JSON file of JDBC properties, such as the password")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> Callable:
         summary = inspect.getdoc(run)
@@ -184,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--by-name", help="Parquet statements that find their accounts by name")
     option("--accounts", help="Parquet accounts to start a new store from")
     option("--log", help="their existing change log")
+    option("--backfill", action="store_true", help="export every past day, not only yesterday")
 
     option = command(_archive, stored, timed)
     option("--documents", required=True, help="the collection of user documents")
@@ -192,11 +217,11 @@ def build_parser() -> argparse.ArgumentParser:
     option("--format", default="json", help="the format of both collections (default: json)")
     option("--days", type=int, default=1, help="catch up this many daily runs, ending at the run time")
 
-    option = command(_produce, stored, streamed)
-    option("--outbox", required=True, help="the folder of the outbox's Parquet files")
-    option("--topic", **topic)
+    option = command(_produce, stored, streamed, replicated)
+    option("--outbox", required=True, help="a folder of Parquet files, or the JDBC URL of the outbox's database")
 
-    command(_consume, stored, streamed)("--topic", **topic)
+    option = command(_consume, stored, streamed, replicated)
+    option("--database", help="the JDBC URL of a database that gets the logins too")
 
     option = command(_ingest, stored, streamed)
     option("--inbox", required=True, help="the folder in which files arrive")

@@ -45,8 +45,10 @@ def scan_in_order(
       where it is null, follow a struct that holds it.
     * ``following``: likewise, the nearest later value.
 
-    ``rows`` is shuffled once but scanned several times, so ``materialize`` it if it is costly.
+    ``rows`` is shuffled once but scanned several times, so ``materialize`` it if it is costly. That
+    is done here if it doesn't come from files, as a database could change between the scans.
     """
+    rows = rows if rows.inputFiles() else materialize(rows)
     total_before, previous, following = total_before or {}, previous or {}, following or {}
     names = [*total_before, *previous, *following]
     followed = rows.withColumns({**total_before, **previous, **following})

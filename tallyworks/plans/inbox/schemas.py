@@ -33,7 +33,7 @@ def infer_schemas(inspected: DataFrame) -> DataFrame:
 
 
 def inferred_table(inspected: DataFrame) -> DataFrame:
-    """The accepted files as one table: ``file_path``, then every column that any of them has, by name.
+    """The accepted files as one table: ``file_path``, then every column that any of them has, commonest first.
 
     A column takes the narrowest type that fits its values in all files, so no value is lost.
     """
@@ -43,10 +43,26 @@ def inferred_table(inspected: DataFrame) -> DataFrame:
         .when(F.sort_array(types) == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    per_name = infer_schemas(inspected.where(F.isnull("reason"))).groupBy("column_name").agg(common)
-    columns = per_name.orderBy("column_name").take(MOST_COLUMNS + 1)
+    per_header = (
+        infer_schemas(inspected.where(F.isnull("reason")))
+        .groupBy(F.col("column_name").alias("header"))
+        .agg(common.alias("type_name"), F.count("*").alias("uses"), F.min("column_no").alias("leftmost"))
+    )
+    columns = per_header.orderBy(F.desc("uses"), "leftmost", "header").take(MOST_COLUMNS + 1)
     if len(columns) > MOST_COLUMNS:
         raise ValueError(f"files with over {MOST_COLUMNS} different column names aren't one table")
-    texts = records(inspected, {f"_{place}": name for place, (name, _) in enumerate(columns)})
-    typed = [read_as(F.col(f"_{place}"), type_name).alias(name) for place, (name, type_name) in enumerate(columns)]
-    return texts.select("file_path", *typed)
+    texts = records(inspected, {f"_{place}": column.header for place, column in enumerate(columns)})
+    typed = [read_as(F.col(f"_{place}"), column.type_name) for place, column in enumerate(columns)]
+    names = _distinct_names(["file_path", *(column.header for column in columns)])
+    return texts.select("file_path", *typed).toDF(*names)
+
+
+def _distinct_names(headers: list[str]) -> list[str]:
+    """Spark ignores case in column names, so one that is empty or taken gets underscores added."""
+    names, taken = [], {""}
+    for name in headers:
+        while name.lower() in taken:
+            name += "_"
+        names.append(name)
+        taken.add(name.lower())
+    return names

@@ -1,12 +1,11 @@
 """Models on cleaned sales: the missing discount flags, and customer segments."""
 
 import sys
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,38 +64,41 @@ def recency_frequency_value(sales: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _traits() -> dict[str, Column]:
+    """Frequency and value enter as logarithms, or the largest buyer would be a segment alone."""
+    value = F.least(F.greatest(F.nanvl("clv", F.lit(0.0)), F.lit(0.0)), F.lit(sys.float_info.max))
+    return {"recency": F.col("recency_days"), "log_frequency": F.ln("sale_count"), "log_value": F.log1p(value)}
+
+
+def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
+    """The place in ``centres``, from 1, of the one closest to ``point``."""
+    distances = [sum((x - float(c)) ** 2 for x, c in zip(point, centre, strict=True)) for centre in centres]
+    return F.array_position(F.array(*distances), F.array_min(F.array(*distances)))
+
+
 def segment_customers(sales: DataFrame, store: TableStore, as_of: date, count: int = 5) -> DataFrame:
-    """Cluster customers by recency, frequency and value. Segment 1 has the highest mean value.
+    """Cluster customers by recency, frequency and value with k-means. Segment 1 has the highest mean value.
 
-    Frequency and value enter as logarithms, or the largest buyer would be a segment alone. The
-    store gets ``segment_scaling`` and ``segment_means``, which suffice to place new customers.
+    The store gets ``segment_scaling`` and ``segment_means``, which suffice to place new customers.
     """
-    customers = materialize(recency_frequency_value(sales, as_of))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(1))
-    value = F.least(F.greatest(F.nanvl("clv", F.lit(0.0)), F.lit(0.0)), F.lit(sys.float_info.max))
-    traits = {"recency": F.col("recency_days"), "log_frequency": F.ln("sale_count"), "log_value": F.log1p(value)}
-    stages = [
-        VectorAssembler(inputCols=list(traits), outputCol="traits"),
-        StandardScaler(inputCol="traits", outputCol="scaled", withMean=True),
-        KMeans(featuresCol="scaled", predictionCol="cluster", k=count, maxIter=100, tol=0.01, seed=1),
-    ]
-    model = Pipeline(stages=stages).fit(customers.withColumns(traits))
-    clustered = model.transform(customers.withColumns(traits))
-
-    scaler = model.stages[1]
-    scaling = {
-        name: {"mean": F.lit(float(mean)), "stddev": F.lit(float(stddev))}
-        for name, mean, stddev in zip(traits, scaler.mean, scaler.std, strict=True)
-    }
+    customers, traits = materialize(recency_frequency_value(sales, as_of)), _traits()
+    moments = {name: {"mean": F.avg(value), "stddev": F.stddev_samp(value)} for name, value in traits.items()}
+    scaling = materialize(customers.select(one_row_each("trait", moments)))
+    varying = {name: (traits[name] - mean) / stddev for name, mean, stddev in scaling.take(len(traits)) if stddev}
+    point = [varying.get(name, F.lit(0.0)) for name in traits]
+
+    centres = [[0.0] * len(point)]
+    if varying:
+        points = customers.select(array_to_vector(F.array(*point)).alias("features"))
+        centres = KMeans(k=count, maxIter=100, tol=0.01, seed=1).fit(points).clusterCenters()
+    clustered = customers.withColumn("cluster", _nearest(point, centres))
+
     means = clustered.groupBy("cluster").agg(
         F.count("*").alias("customers"),
         F.avg("clv").alias("mean_clv"),
-        *[F.avg(vector_to_array("scaled")[i]).alias(name) for i, name in enumerate(traits)],
-    )
-    store.commit(
-        replace("segment_scaling", store.spark.range(1, numPartitions=1).select(one_row_each("trait", scaling))),
-        replace("segment_means", top_rows(means, [F.desc("mean_clv"), F.asc("cluster")], count, "segment")),
+        *[F.avg(x).alias(name) for name, x in zip(traits, point, strict=True)],
     )
+    numbered = top_rows(means, [F.desc("mean_clv"), F.asc("cluster")], count, "segment")
+    store.commit(replace("segment_scaling", scaling), replace("segment_means", numbered))
     segments = store.read("segment_means").select("cluster", "segment")
     return lookup_join(clustered, segments, ["cluster"]).select(*customers.columns, "segment")

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.jdbc import Database
 from tallyworks.sources.tables import SCHEMAS
 
 
@@ -89,6 +91,13 @@ def stopped_at(owner: object, name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """A new Derby database in the memory of Spark's own JVM. It needs no server."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    yield Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
 def losing_tasks(rows: DataFrame) -> DataFrame:
     """The same rows, but every task that handles them dies after its first attempt has passed them on."""
 

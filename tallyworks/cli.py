@@ -78,7 +78,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _retail(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean exported sales files and write their reports."""
-    store = run_retail_job(spark, args.exports, args.store, quoted_line_breaks=not args.one_line_records)
+    store = run_retail_job(spark, args.exports, args.store)
     store.read("reports").orderBy("report", "line_no").show(ROWS_SHOWN)
 
 
@@ -197,7 +197,6 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(_retail, stored)
     option("--exports", required=True, help="the folder of CSV files")
-    option("--one-line-records", action="store_true", help="no field holds a line break, so large files can be split")
 
     option = command(_rollup, stored, timed)
     option("events", nargs="*", help="Parquet paths of new events; a path that was loaded before is skipped")

@@ -10,10 +10,13 @@ a quote inside it doubled. An empty line is no record.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyworks.functions.text import full_match
+
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 # Every quantifier is possessive: matching is linear and needs no stack, however long a field is.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = f'(?:{_OPENED}")?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
@@ -35,6 +38,11 @@ def all_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open, so that the record goes on."""
+    return line.contains('"') & full_match(line, rf'\uFEFF?+(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}')
+
+
 def raw_fields(record: Column) -> Column:
     """A record's fields, still quoted, so that only the wanted ones need to be unquoted."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}[^,]*+),"), 1)

@@ -37,10 +37,11 @@ def opening_days(events: DataFrame, member: str, time: str, horizon: int = WEEK)
     """
     if not 1 <= horizon <= _STRETCH:
         raise ValueError(f"the horizon must be from 1 to {_STRETCH} days")
-    day, bits = F.unix_date(F.col(time).cast("date")), F.col("bits")
+    day, bits = F.col("_day"), F.col("bits")
     slot = F.pmod(day, F.lit(_STRETCH))
     stretches = (
         events.dropna(subset=[member, time])
+        .select(member, F.unix_date(F.col(time).cast("date")).alias("_day"))
         .groupBy(member, (day - slot).alias("start"))
         .agg(F.bit_or(_shifted(F.lit(1).cast("long"), slot)).alias("bits"))
     )

@@ -41,13 +41,12 @@ def count_patterns(rows: DataFrame, patterns: Mapping[str, Column]) -> DataFrame
 def describe(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation and extremes of the number and text columns.
 
-    Unlike ``DataFrame.describe`` the figures keep their types, and one NaN or infinity doesn't
-    spoil a column: such values are left out, as nulls are.
+    Unlike ``DataFrame.describe`` it doesn't turn the figures into text.
     """
     no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
     on_numbers = {"mean": F.avg, "stddev": F.stddev_samp, "min_number": F.min, "max_number": F.max}
     on_text = {"min_text": F.min, "max_text": F.max}
-    numbers = _finite_numbers(rows)
+    numbers = _numbers(rows)
     names = [f.name for f in rows.schema if f.name in numbers or isinstance(f.dataType, StringType)]
     figures = {
         name: {
@@ -61,14 +60,18 @@ def describe(rows: DataFrame) -> DataFrame:
 
 
 def summarize(rows: DataFrame) -> DataFrame:
-    """``describe`` with approximate quartiles, each of which is a value of its column."""
-    numbers = _finite_numbers(rows)
+    """``describe`` with approximate quartiles, each of which is a value of its column.
+
+    It is meant for raw data, so one NaN or infinity doesn't spoil a column: they are left out like nulls.
+    """
+    numbers = {name: finite(value) for name, value in _numbers(rows).items()}
+    described = describe(rows.withColumns(numbers))
     if not numbers:
-        return describe(rows).withColumns(dict.fromkeys(QUARTILES, F.lit(None).cast("double")))
+        return described.withColumns(dict.fromkeys(QUARTILES, F.lit(None).cast("double")))
     found = {n: F.percentile_approx(v, list(QUARTILES.values()), _QUARTILE_ACCURACY) for n, v in numbers.items()}
     figures = {name: {label: found[name][i] for i, label in enumerate(QUARTILES)} for name in numbers}
-    return describe(rows).join(rows.select(one_row_each("column_name", figures)), "column_name", "left")
+    return described.join(rows.select(one_row_each("column_name", figures)), "column_name", "left")
 
 
-def _finite_numbers(rows: DataFrame) -> dict[str, Column]:
-    return {f.name: finite(rows[f.name].cast("double")) for f in rows.schema if isinstance(f.dataType, NumericType)}
+def _numbers(rows: DataFrame) -> dict[str, Column]:
+    return {f.name: rows[f.name].cast("double") for f in rows.schema if isinstance(f.dataType, NumericType)}

@@ -138,6 +138,12 @@ def rollup_weekly_retention(spark: SparkSession, folder: str, output: str | None
     return rollup.weekly_retention(_store_states(spark, folder, output).read(job.STATES))
 
 
+def rollup_check(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the states of each insert, and set what they add up to against a recount of the events."""
+    states = _store_states(spark, folder, output, "insert_batch").read(job.STATES)
+    return rollup.compare_with_events(states, _events(spark, folder))
+
+
 def stream_event_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream the events into stored states and return the daily report once all have arrived."""
     store = open_store(spark, output, "activity")

@@ -91,6 +91,26 @@ def weekly_retention(states: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_events(states: DataFrame, events: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Per day and type, how far the stored states are from a recount of the raw ``events``.
+
+    A row ``agrees`` if its sums are equal and its users within ``tolerance``. One that doesn't points
+    to an increment that was lost or loaded twice. Give both tables the same days.
+    """
+    names = ["unique_users", "total_spent", "total_actions"]
+    stored = merge_states(states).select(*DAY_AND_TYPE, F.struct(*figures()).alias("stored"))
+    both = exact_daily_report(events).join(stored, DAY_AND_TYPE, "full").fillna(0, names)
+    users, spent, actions = (F.coalesce(F.col("stored")[name], F.lit(0)) - F.col(name) for name in names)
+    return both.select(
+        *DAY_AND_TYPE,
+        *names,
+        users.alias("users_error"),
+        spent.alias("spent_error"),
+        actions.alias("actions_error"),
+        ((F.abs(users) <= tolerance * F.col("unique_users")) & (spent == 0) & (actions == 0)).alias("agrees"),
+    )
+
+
 def exact_daily_report(events: DataFrame) -> DataFrame:
     """The daily report recomputed from raw events, with exact user counts."""
     return events.groupBy(F.col("event_time").cast("date").alias("event_date"), "event_type").agg(

@@ -47,6 +47,11 @@ DAILY_FIGURES = f"SELECT event_time::date AS event_date, event_type, {_FIGURES}
 
 LIVE_DAILY_FIGURES = f"FROM ({DAILY_FIGURES}) WHERE event_date >= DATE '2025-05-05' ORDER BY event_date, event_type"
 
+FIGURES_WITHOUT_ERRORS = f"""
+SELECT *, 0::bigint AS users_error, 0::bigint AS spent_error, 0::bigint AS actions_error, true AS agrees
+FROM ({DAILY_FIGURES})
+"""
+
 FIGURES_PER_INSERT = f"""
 SELECT insert_batch, event_time::date AS event_date, event_type, {_FIGURES} FROM user_events GROUP BY ALL
 """

@@ -70,6 +70,15 @@ def replication_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return outbox.reconcile(read_table(spark, folder, "user_logins"), read_table(spark, folder, "login_topic"))
 
 
+def replication_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the logins that were lost, damaged or never picked up to a new topic, and return its valid messages."""
+    usable = messages.valid_messages(read_table(spark, folder, "login_topic"))
+    store = open_store(spark, None, "repair")
+    topic = FolderTopic(f"{store.root}/topic")
+    streams.resend(outbox.stranded(read_table(spark, folder, "user_logins"), usable), topic, store)
+    return messages.valid_messages(topic.read(spark)).select("msg_key", *_LOGIN)
+
+
 def replication_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Daily percentiles of the time that logins took to reach the topic."""
     return messages.daily_lag(read_table(spark, folder, "login_topic"))

@@ -51,6 +51,13 @@ WHERE NOT sent_to_kafka AND username IS NOT NULL AND event_type IS NOT NULL
   AND epoch(event_time) >= 0 AND epoch(event_time) < 4294967296
 """
 
+STRANDED_LOGINS = f"""{_DECODED}
+SELECT id AS msg_key, username, event_type, date_trunc('second', l.event_time) AS event_time
+FROM user_logins l
+WHERE sent_to_kafka IS NOT FALSE AND NOT EXISTS (FROM valid WHERE valid.msg_key = id)
+  AND username IS NOT NULL AND event_type IS NOT NULL AND epoch(l.event_time) >= 0 AND epoch(l.event_time) < 4294967296
+"""
+
 MARKED_OUTBOX = """
 SELECT id, username, event_type, event_time, published OR flag AS sent_to_kafka,
        published AND flag IS NOT TRUE AS newly_marked

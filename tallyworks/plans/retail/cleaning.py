@@ -38,10 +38,13 @@ def repair_amounts(sales: DataFrame) -> DataFrame:
     )
 
 
+def _sold_items(sales: DataFrame) -> DataFrame:
+    return repair_price(sales).where(F.isnotnull("item")).select(*PRICE_POINT, "item").distinct()
+
+
 def price_list(sales: DataFrame) -> DataFrame:
     """Each category, item and price that was sold, and whether it can fill in a missing item."""
-    named = repair_price(sales).where(F.col("item").isNotNull())
-    entries = materialize(named.select(F.struct(*PRICE_POINT).alias("point"), "item").distinct())
+    entries = materialize(_sold_items(sales).select(F.struct(*PRICE_POINT).alias("point"), "item"))
     rivals = entries.groupBy("point").agg(F.count("*").alias("items_at_price"))
     known_point = F.col("point.category").isNotNull() & F.col("point.price_per_unit").isNotNull()
     return lookup_join(entries, rivals, ["point"]).select(
@@ -58,8 +61,8 @@ def item_lookup(sales: DataFrame) -> DataFrame:
 
     Leaving out the ambiguous prices keeps the join from multiplying sales or guessing.
     """
-    named = repair_price(sales).where(F.col("item").isNotNull())
-    extremes = named.groupBy(*PRICE_POINT).agg(F.min("item").alias("listed_item"), F.max("item").alias("last"))
+    entries = _sold_items(sales)
+    extremes = entries.groupBy(*PRICE_POINT).agg(F.min("item").alias("listed_item"), F.max("item").alias("last"))
     return materialize(extremes.where(F.col("listed_item") == F.col("last")).drop("last"))
 
 

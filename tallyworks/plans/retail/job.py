@@ -34,8 +34,8 @@ EXPORT_COLUMNS = {
 EXPORT_SCHEMA = StructType([StructField(header, kind) for header, kind in EXPORT_COLUMNS.items()])
 
 
-def read_sales_exports(spark: SparkSession, folder: str, quoted_line_breaks: bool = True) -> DataFrame:
-    return snake_case_columns(scan_csv(spark, folder, EXPORT_SCHEMA, quoted_line_breaks))
+def read_sales_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return snake_case_columns(scan_csv(spark, folder, EXPORT_SCHEMA))
 
 
 def stream_sales_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def store_clean_sales(raw: DataFrame, clean: DataFrame, store: TableStore, *alon
     log.info("cleaning took %d sales and kept %d", *store.read("row_counts").first())
 
 
-def run_retail_job(spark: SparkSession, exports: str, output: str, quoted_line_breaks: bool = True) -> TableStore:
+def run_retail_job(spark: SparkSession, exports: str, output: str) -> TableStore:
     """Clean the CSV files under ``exports`` and replace the tables of the store at ``output``, all at once.
 
     ``clean_sales`` and ``rejected_sales`` hold every input row between them, ``missing_values``
@@ -58,7 +58,7 @@ def run_retail_job(spark: SparkSession, exports: str, output: str, quoted_line_b
     store = TableStore(spark, output)
     with scratch_scope(spark):
         with many_small_files(spark):
-            raw = materialize(read_sales_exports(spark, exports, quoted_line_breaks))
+            raw = materialize(read_sales_exports(spark, exports))
         clean = clean_sales(raw)
         before = missing_profile(raw).select(F.lit("raw").alias("stage"), "*")
         after = missing_profile(clean).select(F.lit("clean").alias("stage"), "*")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyworks.functions.text import read_as
+from tallyworks.functions.csv_text import ends_inside_quotes
+from tallyworks.functions.text import full_match, read_as
 from tallyworks.session import many_small_files
 from tallyworks.sources import storage
 from tallyworks.sources.store import no_rows
@@ -17,6 +18,7 @@ COLONS_IN_NAMES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "f
 # kinds. So LF ends every record and the CR before it is cut off afterwards. A line that starts
 # with CR is an empty one, which the comment setting skips.
 _INCOMING = {"header": "true", "escape": '"', "lineSep": "\n", "comment": "\r", "recursiveFileLookup": "true"}
+_ONLY_SPACES = r"(?!\r)[\x00- ]++"
 
 # Spark's defaults trim spaces, escape with a backslash and cut times to milliseconds.
 _EXPORTED = {
@@ -30,7 +32,7 @@ _EXPORTED = {
 
 # The reader turns any field equal to its null marker into null, quoted or not, and the default
 # marker is the empty text. A bare empty field reads as null under any marker.
-_MARKER_IN_NO_EXPORT = "￿<null>￿"
+_MARKER_IN_NO_EXPORT = "\uffff<null>\uffff"
 
 
 def _as_text(schema: StructType) -> StructType:
@@ -49,19 +51,29 @@ def _typed(records: DataFrame, schema: StructType) -> DataFrame:
     return records.select(*columns)
 
 
-def scan_csv(spark: SparkSession, folder: str, schema: StructType, quoted_line_breaks: bool = True) -> DataFrame:
+def scan_csv(spark: SparkSession, folder: str, schema: StructType, large_file_bytes: int = 8 << 20) -> DataFrame:
     """Read every file under ``folder``, binding its fields to ``schema`` by position.
 
-    An empty, missing or unreadable field becomes null and the rest of its record stays. Pass
-    ``quoted_line_breaks=False`` for files known to have none: several tasks can then share one
-    large file.
+    An empty, missing or unreadable field becomes null and the rest of its record stays.
+
+    For several tasks to share a file Spark must read it line by line, which would break up a field
+    with a line break and skip a record of only spaces. Large files are searched for those first, in
+    parallel, and are read whole only if one turns up.
     """
-    reader = spark.read.schema(_as_text(schema)).options(multiLine=quoted_line_breaks, **_INCOMING, **COLONS_IN_NAMES)
-    return _typed(reader.csv(folder), schema)
+
+    def read(whole_files: bool) -> DataFrame:
+        return spark.read.options(**_INCOMING, **COLONS_IN_NAMES).csv(folder, _as_text(schema), multiLine=whole_files)
+
+    records, is_large = read(whole_files=True), F.col("_metadata.file_size") > large_file_bytes
+    if not records.where(is_large).isEmpty():
+        lines = spark.read.options(**_INCOMING, **COLONS_IN_NAMES).text(folder).where(is_large)
+        if lines.where(ends_inside_quotes(lines.value) | full_match(lines.value, _ONLY_SPACES)).isEmpty():
+            records = records.where(~is_large).union(read(whole_files=False).where(is_large))
+    return _typed(records, schema)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """``scan_csv`` over the files that are in ``folder`` and those that arrive later."""
+    """``scan_csv`` over the files that are in ``folder`` and those that arrive later, each read whole."""
     reader = spark.readStream.schema(_as_text(schema)).options(**_INCOMING, **COLONS_IN_NAMES, **FILE_STREAM)
     return _typed(reader.csv(folder, multiLine=True), schema)
 

@@ -30,27 +30,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyworks/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and return a scan of the files.
-
-    That cuts the lineage in a way that survives lost executors, and tells later joins the true
-    size. The files last until the enclosing ``scratch_scope`` ends, or else the application.
-    """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    made = _made_in_scope.get()
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    folder, made = new_folder(spark, purpose), _made_in_scope.get()
+    files, location = storage.hadoop_path(spark, folder)
+    files.mkdirs(location)
     if made is None:
-        files, location = storage.hadoop_path(spark, folder)
         files.deleteOnExit(location)
     else:
         made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a ``scratch_folder`` and return a scan of the files.
+
+    That cuts the lineage in a way that survives lost executors, and tells later joins the true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what ``materialize`` writes inside the block, so that a stream leaves nothing behind."""
+    """Remove the scratch folders made inside the block, so that a stream leaves nothing behind."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

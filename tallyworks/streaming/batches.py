@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyworks.sources.scratch import new_folder, scratch_scope
+from tallyworks.sources.scratch import scratch_folder, scratch_scope
 from tallyworks.sources.store import TableStore, Write
 
 
@@ -71,7 +71,7 @@ def replay(rows: DataFrame, column: str, count: int = 2) -> Iterator[DataFrame]:
     one and the same stream each time another increment has arrived in it; run the job until it
     stops before taking the next.
     """
-    folder = new_folder(rows.sparkSession, "replay")
+    folder = scratch_folder(rows.sparkSession, "replay")
     for increment in increments(rows, column, count):
         increment.write.mode("append").parquet(folder)
         yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)

@@ -11,7 +11,7 @@ from tallyworks.operators.ordering import first_per_key
 from tallyworks.plans.activity.rollup import STATE_SCHEMA, daily_states
 from tallyworks.plans.logins import database
 from tallyworks.plans.logins.messages import decode_messages, encode_logins, valid_messages
-from tallyworks.plans.logins.outbox import unsent
+from tallyworks.plans.logins.outbox import SENT_FLAG, unsent
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.jdbc import Database
 from tallyworks.sources.scratch import materialize
@@ -52,6 +52,14 @@ def run_producer(outbox: DataFrame, topic: Topic, store: TableStore) -> None:
     start_confirming(topic, store).awaitTermination()
 
 
+def resend(logins: DataFrame, topic: Topic, store: TableStore) -> None:
+    """Publish a table of outbox rows whatever their flags say. A consumer drops the keys that it has already."""
+    queue, rows = f"{store.root}/resend_queue", logins.drop(SENT_FLAG)
+    rows.write.mode("append").parquet(queue)
+    queued = store.spark.readStream.schema(rows.schema).parquet(queue)
+    start(topic.writer(encode_logins(queued)), f"{store.root}/_checkpoints/resending").awaitTermination()
+
+
 def run_database_producer(source: Database, table: str, topic: Topic, store: TableStore) -> None:
     """``run_producer`` for an outbox in a database: poll it, publish, and flag the published rows there."""
     spark, fetched = store.spark, f"{store.root}/fetched"

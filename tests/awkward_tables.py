@@ -32,7 +32,7 @@ def retail_sales(random: Random) -> list[tuple]:
     pick = random.choice
     rows = [
         (
-            pick([None, "", "T1", "T2", "😀", "�"]),
+            pick([None, "", "T1", "T2", "😀", "\ufffd"]),
             pick([None, "", "hot", "hot", "hot", "hot", *(f"c{n}" for n in range(12))]),
             pick([None, "", "A", "A", "a", "B", "C", "D", "😀"]),
             pick([None] * 25 + ["pen", "cup", ""]),
@@ -140,7 +140,7 @@ def _csv(random: Random, header: list[str], pools: list[list]) -> bytes:
         ending = random.choice(["\n", "\r\n"])
         out.write(ending if random.random() < 0.1 else "")
         csv.writer(out, lineterminator=ending, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
-    return (random.choice(["", "﻿"]) + random.choice([out.getvalue(), out.getvalue().rstrip("\r\n")])).encode()
+    return (random.choice(["", "\ufeff"]) + random.choice([out.getvalue(), out.getvalue().rstrip("\r\n")])).encode()
 
 
 def files(random: Random) -> dict[str, list]:

@@ -85,6 +85,14 @@ def test_the_streamed_rollup_counts_a_repeated_batch_once_and_survives_compactio
     assert report.collect() == [(day(100), "login", 2, 0, 2), (day(0), "", 1, 10, 2)]
 
 
+def test_the_check_finds_increments_that_were_lost_or_loaded_twice(spark):
+    sound, lost, doubled, invented = event(1, 4), event(1, 3), event(1, 2, points=5), event(1, 1)
+    states = rollup.daily_states(frame(spark, "user_events", [sound, doubled, doubled, invented]))
+    compared = rollup.compare_with_events(states, frame(spark, "user_events", [sound, lost, doubled]))
+    errors = [row[-4:] for row in compared.orderBy("event_date").collect()]
+    assert errors == [(0, 0, 0, True), (-1, 0, -1, False), (0, 5, 1, False), (1, 0, 1, False)]
+
+
 def test_every_event_file_is_one_days_rows_in_order(spark, store, awkward):
     for part in increments(read_table(spark, awkward, "user_events"), "insert_batch"):
         store.commit(job.appended_events(part))

@@ -29,7 +29,7 @@ def test_query(spark, awkward, tmp_path):
 def test_retail_then_show(run, tmp_path, capsys):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports" / "1.csv").write_bytes(b"header\r\nT1,ann,Tea,pot,2.5,4\r\n")
-    run("retail", f"--exports={tmp_path}/exports", "--one-line-records")
+    run("retail", f"--exports={tmp_path}/exports")
     run("show", "clean_sales")
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|top_categories|1|Tea|4.0|" in shown and "|T1|ann|Tea|pot|2.5|4|10.0|" in shown

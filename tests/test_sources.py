@@ -11,14 +11,14 @@ from pyspark.sql.types import StructType
 from tallyworks.sources import catalog, csv_files, documents, objects, storage, topics
 from tallyworks.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import TEXTS
-from tests.support import bag, files_under, frame, losing_tasks, stopped_at, when
+from tests.support import bag, files_under, frame, largest_task_share, losing_tasks, settings, stopped_at, when
 
 EXPORTED = "id bigint, at timestamp_ntz, first string, last string"
 BODIES = {"empty": b"", "a:b c+%41.txt": b"\xff\x00", "_x/é/3/4/deep.gz": b"not compressed", "_x/y": b"y" * 100_000}
 
 
 def test_a_bad_field_becomes_null_and_the_rest_of_its_record_stays(spark, tmp_path):
-    lines = ['﻿A,B,C\r\n" x,""y""\n",1.5,2024-01-31\r\n', "\r\nshort\r\n", ",n/a,31.12.2024\n", "z,2,,surplus"]
+    lines = ['\ufeffA,B,C\r\n" x,""y""\n",1.5,2024-01-31\r\n', "\r\nshort\r\n", ",n/a,31.12.2024\n", "z,2,,surplus"]
     (tmp_path / "12:00.csv").write_bytes("".join(lines).encode())
     (tmp_path / "empty.csv").touch()
     rows = csv_files.scan_csv(spark, str(tmp_path), StructType.fromDDL("a string, b double, c date"))
@@ -26,8 +26,32 @@ def test_a_bad_field_becomes_null_and_the_rest_of_its_record_stays(spark, tmp_pa
     assert bag(rows) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    "opening, last_line, last_text, is_shared",
+    [
+        ("", '"a,""b"""', 'a,"b"', True),
+        ("\ufeff", 'tablet 9"', 'tablet 9"', True),
+        ("\ufeff\r\n\n", " x ", " x ", True),
+        ("", '"two""\nlines"', 'two"\nlines', False),
+        ("", "  \r\n", "  ", False),
+    ],
+)
+def test_tasks_share_a_large_file_if_that_changes_no_record(spark, tmp_path, opening, last_line, last_text, is_shared):
+    texts = [text for text in TEXTS if "\n" not in str(text)] * 100
+    with open(tmp_path / "large.csv", "w", newline="", encoding="utf-8") as large:
+        large.write(opening)
+        csv.writer(large).writerows([["A", "B"], [], *enumerate(texts)])
+        large.write(last_line)
+    (tmp_path / "small.csv").write_text('A,B\n,"in\nsmall"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = csv_files.scan_csv(spark, str(tmp_path), StructType.fromDDL("a string, b string"), large_file_bytes=1000)
+        numbered = [(str(number), text or None) for number, text in enumerate(texts)]
+        assert bag(rows) == bag([*numbered, (last_text, None), (None, "in\nsmall")])
+        assert (largest_task_share(rows) < 0.25) == is_shared
+
+
 def test_an_export_reads_back_exactly_here_and_in_another_parser(spark, tmp_path):
-    values = [*TEXTS, '"', "\\", "NULL", "\ttab", "x" * 100_000]
+    values = [*TEXTS, '"', "\\", "NULL", "\ttab", "\r", "end\r", "\0", "\ufeff", '""', "x" * 100_000]
     rows = frame(spark, EXPORTED, [(n, when("2025-03-09 02:30:00.000010"), v, v) for n, v in enumerate(values)])
     csv_files.write_export(rows, str(tmp_path), "day")
     assert bag(csv_files.read_exports(spark, str(tmp_path), ["day"], EXPORTED).drop("export_name")) == bag(rows)

@@ -1,9 +1,9 @@
 """Numbering, ranking and neighbouring rows, without ever giving one task a whole key.
 
 A window over a key sorts all of that key's rows in one task, and a window over no key sorts the
-whole table there. Here the rows of each hot key are cut into blocks at sampled places. Windows run
-inside the blocks, and a summary with one row per block carries counts and values across them.
-The number of cuts is capped, which bounds both the sample and the broadcast summary.
+whole table there. Here the rows of each hot key are cut into blocks at sampled places, and windows
+run inside the blocks. Each block gets one extra row, its carry, that stands for all the key's other
+blocks. The number of cuts is capped, which bounds both the sample and the carries.
 
 The sample decides only how the work is divided, never the result. A row's block depends on nothing
 but its own values, so a retried task finds the same one.
@@ -11,8 +11,9 @@ but its own values, so a retried task finds the same one.
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,7 +23,7 @@ from tallyworks.sources.scratch import materialize
 
 _CUTS_PER_PARTITION = 16
 _MOST_CUTS = 50_000
-_BLOCK = "_block"
+_BLOCK, _IS_CARRY = "_block", "_is_carry"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -49,72 +50,88 @@ def scan_in_order(
     is done here if it doesn't come from files, as a database could change between the scans.
     """
     rows = rows if rows.inputFiles() else materialize(rows)
-    total_before, previous, following = total_before or {}, previous or {}, following or {}
-    names = [*total_before, *previous, *following]
-    followed = rows.withColumns({**total_before, **previous, **following})
-
-    def looks(partition: Sequence[str], sort: Sequence[str]) -> dict[str, Column]:
-        def frame(downward: bool):
-            direction = F.desc if downward else F.asc
-            window = Window.partitionBy(*partition).orderBy(*map(direction, sort))
+    looks = _Looks(total_before or {}, previous or {}, following or {}, descending)
+    followed = rows.withColumns({**looks.total_before, **looks.previous, **looks.following})
+    hot_keys, cuts = _sample_cuts(rows, keys, order)
+    if not hot_keys:
+        return followed.withColumns(looks.along(keys, order))
+
+    is_hot = _key_hash(keys).isin(hot_keys)
+    blocked = followed.withColumn(_BLOCK, F.when(is_hot, _cuts_passed(rows, [*keys, *order], cuts)).otherwise(0))
+    summaries = blocked.where(is_hot).groupBy(*keys, _BLOCK).agg(*looks.summaries(order))
+    carries = summaries.withColumns({**looks.along(keys, [_BLOCK]), _IS_CARRY: F.lit(True)})
+    together = blocked.unionByName(carries, allowMissingColumns=True)
+    scanned = together.withColumns(looks.along([*keys, _BLOCK], order, first=[F.asc_nulls_last(_IS_CARRY)]))
+    return scanned.where(F.isnull(_IS_CARRY)).drop(_BLOCK, _IS_CARRY)
+
+
+@dataclass(frozen=True)
+class _Looks:
+    """The columns that ``scan_in_order`` adds. Each starts as its expression and is replaced by its result."""
+
+    total_before: Mapping[str, Column]
+    previous: Mapping[str, Column]
+    following: Mapping[str, Column]
+    descending: bool
+
+    def along(self, partition: Sequence[str], order: Sequence[str], first: Sequence[Column] = ()) -> dict[str, Column]:
+        """The window functions. The sort keys ``first`` come before ``order``, whichever way they look."""
+
+        def earlier_rows(downward: bool) -> WindowSpec:
+            window = Window.partitionBy(*partition).orderBy(*first, *map(F.desc if downward else F.asc, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 
+        behind, ahead = earlier_rows(self.descending), earlier_rows(not self.descending)
         return {
-            **{name: F.coalesce(F.sum(name).over(frame(descending)), F.lit(0)) for name in total_before},
-            **{name: F.last(name, ignorenulls=True).over(frame(descending)) for name in previous},
-            **{name: F.last(name, ignorenulls=True).over(frame(not descending)) for name in following},
+            **{name: F.coalesce(F.sum(name).over(behind), F.lit(0)) for name in self.total_before},
+            **{name: F.last(name, ignorenulls=True).over(behind) for name in self.previous},
+            **{name: F.last(name, ignorenulls=True).over(ahead) for name in self.following},
         }
 
-    def edge_value(name: str, highest: bool) -> Column:
-        pick = F.max_by if highest else F.min_by
-        return pick(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name)
-
-    blocks = _blocks(rows, keys, order)
-    if blocks is None:
-        return followed.withColumns(looks(keys, order))
-    is_hot, block = blocks
-    blocked = followed.withColumn(_BLOCK, F.when(is_hot, block).otherwise(0))
-    summary = (
-        blocked.where(is_hot)
-        .groupBy(*keys, _BLOCK)
-        .agg(
-            *[F.sum(name).alias(name) for name in total_before],
-            *[edge_value(name, highest=not descending) for name in previous],
-            *[edge_value(name, highest=descending) for name in following],
-        )
-    )
-    place = F.struct(*keys, _BLOCK)
-    carried = summary.withColumns(looks(keys, [_BLOCK])).select(place.alias("_place"), F.struct(*names).alias("_carry"))
-    inside = blocked.withColumns(looks([*keys, _BLOCK], order))
-    carry = F.col("_carry")
-    return inside.join(F.broadcast(carried), place == F.col("_place"), "left").select(
-        *rows.columns,
-        *[(F.col(name) + F.coalesce(carry[name], F.lit(0))).alias(name) for name in total_before],
-        *[F.coalesce(name, carry[name]).alias(name) for name in [*previous, *following]],
-    )
-
-
-def _blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, Column] | None:
-    """A test for the hot keys, and the number of the block that a row of one lies in; None if no key is hot.
+    def summaries(self, order: Sequence[str]) -> list[Column]:
+        """The aggregates that say what a block adds to its neighbours: its totals and its outermost values."""
+
+        def outermost(name: str, highest: bool) -> Column:
+            pick = F.max_by if highest else F.min_by
+            return pick(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name)
+
+        return [
+            *[F.sum(name).alias(name) for name in self.total_before],
+            *[outermost(name, highest=not self.descending) for name in self.previous],
+            *[outermost(name, highest=self.descending) for name in self.following],
+        ]
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[set[int], set[str]]:
+    """The hashes of the hot keys, and the places at which to cut their rows, as JSON objects.
 
     A key counts as hot if the sample hits it twice. The sample expects sixteen hits for a task's fair
     share of the rows, so a key that it misses is a small part of that share.
     """
-    position, key_hash = F.struct(*keys, *order), F.xxhash64(F.lit(0), *keys)
     wanted = min(_CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MOST_CUTS)
     sampled = rows.select(*keys, *order).sample(wanted / max(rows.count(), wanted), seed=0)
-    sample = sampled.select(key_hash, F.to_json(position, _MICROSECONDS)).collect()
-    hot = {key for key, hits in Counter(key for key, _ in sample).items() if hits > 1}
-    if not hot:
-        return None
-    texts = sorted({text for key, text in sample if key in hot})
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(sampled.schema), _MICROSECONDS))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    halving_steps = F.lit([2**power for power in reversed(range(len(texts).bit_length()))])
-    return key_hash.isin(hot), F.aggregate(halving_steps, F.lit(0), advance)
+    sample = sampled.select(_key_hash(keys), F.to_json(F.struct("*"), _MICROSECONDS)).collect()
+    hot_keys = {key for key, hits in Counter(key for key, _ in sample).items() if hits > 1}
+    return hot_keys, {place for key, place in sample if key in hot_keys}
+
+
+def _cuts_passed(rows: DataFrame, columns: Sequence[str], cuts: set[str]) -> Column:
+    """How many of the ``cuts`` lie at or before a row's ``columns``, by binary search."""
+    parsed = F.from_json(F.lit(f"[{','.join(sorted(cuts))}]"), ArrayType(rows.select(*columns).schema), _MICROSECONDS)
+    halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def search(place: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(F.sort_array(parsed), passed + step - 1) <= place, passed + step).otherwise(passed)
+
+        return F.aggregate(halving_steps, F.lit(0), advance)
+
+    # Going through an array builds the struct once, not at every step.
+    return F.transform(F.array(F.struct(*columns)), search)[0]
 
 
 def number_rows(

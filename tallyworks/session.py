@@ -4,12 +4,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on any of these, so the library also runs in a session that lacks them.
 DEFAULTS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -33,8 +32,14 @@ _MOST_CONCURRENT_JOBS = 8
 
 
 def build_session(name: str = "tallyworks", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master and the resources are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    """Start a session that opens no web page, or join the running one.
+
+    The master and the resources are left to ``spark-submit``, whose settings also win over ``DEFAULTS``.
+    """
+    wanted = {"spark.app.name": name, "spark.ui.enabled": "false", **(settings or {})}
+    given = SparkContext.getOrCreate(SparkConf().setAll(list(wanted.items()))).getConf()
+    unset = {setting: value for setting, value in DEFAULTS.items() if not given.contains(setting)}
+    return SparkSession.builder.config(map=unset).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -92,6 +94,26 @@ def test_a_file_that_comes_again_under_its_name_replaces_its_output(inbox, bucke
     assert len(logged(store)) == 4
 
 
+def test_a_running_ingest_handles_the_backlog_and_then_each_new_file(spark, inbox, store, ingest, tmp_path):
+    drop(inbox, {name(1): ORDERS})
+    drop(tmp_path, {name(2): ORDERS})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ingest, every="200 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            (tmp_path / name(2)).rename(inbox / name(2))
+            deadline = time.monotonic() + 60
+            while (inbox / name(2)).exists() and time.monotonic() < deadline:
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert sorted(files_under(inbox)) == [f"archive/{name(1)}", f"archive/{name(2)}"]
+    assert (running.result(), len(logged(store))) == (None, 2)
+
+
 def test_revenue_grows_with_late_files_and_counts_none_twice(spark, store, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "landing_files")
     first = feed.add([(name(1), None, b"product,amount,date\nlaptop,0.1,2020-01-01\ntelephone,n/a,\nfridge,9,\n")])

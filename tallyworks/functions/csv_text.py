@@ -50,6 +50,7 @@ def raw_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A raw field's text: without its outer quotes, and with doubled quotes made single."""
     inside = field.substr(F.lit(2), F.length(field) - 2)
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -48,6 +48,7 @@ def from_epoch(seconds: Column, whole_seconds: bool = False) -> Column:
 
 
 def whole_second(time: Column) -> Column:
+    """``time`` without its fraction of a second."""
     return from_epoch(epoch_seconds(time), whole_seconds=True)
 
 

@@ -26,6 +26,7 @@ def differs(left: Column, right: Column) -> Column:
 
 
 def full_match(text: Column, pattern: str) -> Column:
+    """Whether all of ``text`` fits the regular expression, as ``re.fullmatch`` would have it."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 

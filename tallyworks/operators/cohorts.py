@@ -18,6 +18,7 @@ _STRETCH = 31
 
 
 def first_seen(events: DataFrame, member: str, time: str) -> DataFrame:
+    """Each member's ``first_event_time``, and its date as ``day_0``."""
     firsts = events.groupBy(member).agg(F.min(time).alias("first_event_time"))
     return firsts.withColumn("day_0", F.col("first_event_time").cast("date"))
 

@@ -51,8 +51,8 @@ def fit_weights(rows: DataFrame, features: Features, outcome: Column) -> dict[st
         LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, standardization=False, tol=1e-3),
     ]
     vectorizer, _, regression = Pipeline(stages=stages).fit(prepared).stages
-    names = [*features.numbers, *vectorizer.vocabulary]
-    return {INTERCEPT: regression.intercept, **dict(zip(names, regression.coefficients.toArray().tolist(), strict=True))}
+    names = [INTERCEPT, *features.numbers, *vectorizer.vocabulary]
+    return dict(zip(names, [regression.intercept, *regression.coefficients.toArray().tolist()], strict=True))
 
 
 def probability(features: Features, weights: Mapping[str, float]) -> Column:

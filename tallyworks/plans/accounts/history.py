@@ -91,7 +91,8 @@ def linked_accounts(accounts: DataFrame, log: DataFrame) -> DataFrame:
     an address shared by a million accounts costs a million links.
     """
     current = accounts.select(F.col("id").alias("user_id"), F.col("email").alias("address"))
-    logged = log.where(F.col("field_changed") == "email").select("user_id", F.explode(F.array("old_value", "new_value")))
+    changes = log.where(F.col("field_changed") == "email")
+    logged = changes.select("user_id", F.explode(F.array("old_value", "new_value")))
     everyone = current.select("user_id")
     held = current.union(lookup_join(logged, everyone, ["user_id"], "left_semi")).where(F.col("address") != "")
     holders = held.groupBy("address").agg(F.min("user_id").alias("lowest"), F.max("user_id").alias("highest"))

@@ -36,12 +36,14 @@ NIGHTLY_RUN = time(3, 0)
 
 
 def create_tables(store: TableStore) -> None:
+    """Create those of the store's tables that are absent."""
     store.create(ACCOUNTS, SCHEMAS["app_users"])
     store.create(LOG, f"{SCHEMAS['users_audit']}, changed_on date", "changed_on")
     store.create(LAST_LOG_ID, "id bigint")
 
 
 def read_log(store: TableStore, days: DayFilter | None = None) -> DataFrame:
+    """The change log, or with ``days`` only the files of the days that it accepts."""
     return store.read(LOG, days=days).select(*LOG_COLUMNS)
 
 

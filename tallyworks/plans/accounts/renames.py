@@ -47,6 +47,7 @@ class Trails:
 
 
 def follow_statements(statements: DataFrame) -> Trails:
+    """Link the statements, then double the stretch that each one spans until all reach their trail's end."""
     goes_on = F.isnotnull("next_id")
     linked = materialize(_link(statements))
     spans, leaps, finished = linked, [], []

@@ -15,6 +15,7 @@ EVENT_TTL_DAYS, STATE_TTL_DAYS = 30, 180
 
 
 def create_tables(store: TableStore, anew: bool = False) -> None:
+    """Create both tables if they are absent or, with ``anew``, empty in place of those that exist."""
     store.create(EVENTS, f"{SCHEMAS['user_events']}, event_date date", "event_date", anew)
     store.create(STATES, STATE_SCHEMA, anew=anew)
 

@@ -60,6 +60,7 @@ def first_days(events: DataFrame) -> DataFrame:
 
 
 def return_features() -> Features:
+    """What the forecast sees of a row of ``first_days``: how much the user did, what, and when."""
     kinds = {kind: (F.col(f"day_0_{kind}s") > 0).cast("double") for kind in EVENT_TYPES}
     return Features(
         labels={"quarter_of_day": F.floor(F.col("day_0_hour") / 6).cast("string")},

@@ -36,6 +36,7 @@ def _merged() -> list[Column]:
 
 
 def merge_states(states: DataFrame, keys: Sequence[str] = tuple(DAY_AND_TYPE)) -> DataFrame:
+    """One state per value of ``keys``. A user who is in several of the merged states counts once."""
     return states.groupBy(*keys).agg(*_merged())
 
 
@@ -45,6 +46,7 @@ def figures() -> list[Column]:
 
 
 def daily_report(states: DataFrame) -> DataFrame:
+    """Users, points and actions per day and type, however many states each is spread over."""
     return merge_states(states).select(*DAY_AND_TYPE, *figures()).orderBy(*DAY_AND_TYPE)
 
 

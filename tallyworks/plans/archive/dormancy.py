@@ -78,8 +78,9 @@ def archive_changes(
     with the archive, and each later one replaces the one before. A user has at most one row per run
     by the time the window sees them.
     """
-    first_run = F.coalesce(*[F.when(rule.holds(time), at(time)) for time in sorted(map(naive_utc, run_times))])
-    dormant = documents.where(rule.holds(max(run_times)) & F.isnotnull("user_id")).withColumn("run_at", first_run)
+    *earlier_runs, last_run = sorted(map(naive_utc, run_times))
+    first_run = F.coalesce(*[F.when(rule.holds(time), at(time)) for time in earlier_runs], at(last_run))
+    dormant = documents.where(rule.holds(last_run) & F.isnotnull("user_id")).withColumn("run_at", first_run)
     so_far = Window.partitionBy("user_id").orderBy("run_at")
     standing = {"leads": F.col("doc_id") == F.min("doc_id").over(so_far), "is_first": F.row_number().over(so_far) == 1}
     chosen = first_per_key(dormant, ["user_id", "run_at"], ["doc_id"]).withColumns(standing).where("leads")

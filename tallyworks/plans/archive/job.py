@@ -33,6 +33,7 @@ def import_archive(store: TableStore, archive: DataFrame) -> None:
 
 
 def read_archive(store: TableStore) -> DataFrame:
+    """The archive as it stands: one document per user."""
     return last_per_key(store.read(ARCHIVE), ["user_id"], ["revision"]).drop("revision")
 
 

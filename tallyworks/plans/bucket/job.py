@@ -20,6 +20,7 @@ VERSION_TTL_DAYS = 3
 
 
 def read_versions(store: TableStore) -> DataFrame:
+    """Every version that hasn't expired, in the form that the functions of ``versions`` take."""
     return store.read(VERSIONS).drop("written_on")
 
 
@@ -31,7 +32,8 @@ def add_versions(store: TableStore, versions: DataFrame) -> None:
     """Store versions that bring their own ids and times. An id that is stored already is skipped."""
     _create(store)
     fresh = without_known_keys(versions.select(*IDENTITY, "content"), read_versions(store), "version_id")
-    store.commit(append(VERSIONS, lifecycle.in_time_order(fresh, "written_on", "last_modified", "version_id"), "written_on"))
+    dated = lifecycle.in_time_order(fresh, "written_on", "last_modified", "version_id")
+    store.commit(append(VERSIONS, dated, "written_on"))
 
 
 def upload(store: TableStore, objects: DataFrame, as_of: datetime) -> None:

@@ -26,6 +26,7 @@ def described(versions: DataFrame, *more: str) -> DataFrame:
 
 
 def current(versions: DataFrame) -> DataFrame:
+    """Each key's newest version."""
     return last_per_key(versions, ["object_key"], AGE_ORDER)
 
 

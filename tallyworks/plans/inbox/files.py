@@ -1,7 +1,7 @@
 """Operators on a table of files, one row each with ``file_path`` and ``content``.
 
-Every file is read by its own header, and no content can fail a job. All of it is done row by
-row without a shuffle, so it works on streams too. A file must fit in one row, at most 2 GiB;
+Every file is read by its own header, and no content can fail a job. Nothing here needs more than
+the file's own row, so it works on streams too. A file must fit in that row, at most 2 GiB;
 ``sources.csv_files`` reads larger ones if they share a layout.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions import csv_text
 from tallyworks.functions.text import file_stem, full_match, read_as
 from tallyworks.operators.columns import with_costly_columns
+from tallyworks.operators.partitioning import on_all_cores
 
 # The name of an arriving file, the column it must have, and the products that are published.
 FILE_NAME = r"sales_202[0-9]-[0-9]{2}-[0-9]{2}_[0-9]{2}:[0-9]{2}:[0-9]{2}\.csv"
@@ -25,6 +26,8 @@ OUTPUT_SUFFIX = "_filter.csv"
 ORDER_HEADERS = {"order_id": "order_id", "product": PRODUCT, "amount": "amount", "order_date": "date"}
 ORDER_TYPES = {"order_id": "bigint", "amount": "double", "order_date": "date"}
 
+_RECORDS_PER_CHUNK = 2_000
+
 
 def sales_files(files: DataFrame, folder: str) -> DataFrame:
     """The files directly in ``folder`` that are named like an arrival, with their ``output_name``."""
@@ -38,7 +41,8 @@ def inspect(files: DataFrame, required: str = PRODUCT) -> DataFrame:
     text, names = F.col("text"), F.col("header_names")
     decoded = with_costly_columns(files, text=csv_text.utf8_text(F.col("content"))).drop("content")
     headed = with_costly_columns(decoded, header=csv_text.header_record(text))
-    named = with_costly_columns(headed, header_names=F.transform(csv_text.raw_fields(F.col("header")), csv_text.unquote))
+    fields = csv_text.raw_fields(F.col("header"))
+    named = with_costly_columns(headed, header_names=F.transform(fields, csv_text.unquote))
     reason = (
         F.when(text.isNull(), "bad_encoding")
         .when(names.isNull(), "empty")
@@ -48,8 +52,17 @@ def inspect(files: DataFrame, required: str = PRODUCT) -> DataFrame:
 
 
 def numbered_records(inspected: DataFrame) -> DataFrame:
-    """One row per ``record`` of each file, as it is written. The header has ``record_no`` 0."""
-    return inspected.select("*", F.posexplode(csv_text.all_records(F.col("text"))).alias("record_no", "record"))
+    """Swap each file's ``text`` for one row per ``record``, as it is written. The header has ``record_no`` 0.
+
+    Records leave their file in chunks, so that many tasks can parse the fields of a huge one.
+    """
+    split = with_costly_columns(inspected, records=csv_text.all_records(F.col("text")))
+    starts = F.sequence(F.lit(0), F.array_size("records"), F.lit(_RECORDS_PER_CHUNK))
+    slices = F.transform(starts, lambda start: F.slice("records", start + 1, _RECORDS_PER_CHUNK))
+    kept = inspected.drop("text").columns
+    chunks = on_all_cores(split.select(*kept, F.posexplode(slices).alias("chunk_no", "chunk")), "file_path", "chunk_no")
+    lines = chunks.select("*", F.posexplode("chunk").alias("place", "record"))
+    return lines.select(*kept, (F.col("chunk_no") * _RECORDS_PER_CHUNK + F.col("place")).alias("record_no"), "record")
 
 
 def records(inspected: DataFrame, headers: Mapping[str, str]) -> DataFrame:

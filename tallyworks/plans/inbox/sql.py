@@ -41,7 +41,8 @@ ORDER_RECORDS = f"""{CSV_CELLS}, judged AS (
            product IN ('laptop', 'telephone') AS wanted
     FROM judged JOIN rows USING (file_path) WHERE line > 1 AND reason IS NULL
 ), counted AS (
-    SELECT *, if(reason IS NULL, coalesce(n, 0), NULL) AS rows_read, if(reason IS NULL, coalesce(k, 0), NULL) AS rows_kept
+    SELECT *, if(reason IS NULL, coalesce(n, 0), NULL) AS rows_read,
+           if(reason IS NULL, coalesce(k, 0), NULL) AS rows_kept
     FROM judged
     LEFT JOIN (SELECT file_path, count(*) AS n, count(*) FILTER (wanted) AS k FROM records GROUP BY 1) USING (file_path)
 )"""
@@ -49,7 +50,8 @@ ORDER_RECORDS = f"""{CSV_CELLS}, judged AS (
 DECIMAL_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 _TYPED = rf"""(
-    SELECT file_path, if(regexp_full_match(order_id, '[+-]?\d+'), try_cast(order_id AS bigint), NULL) AS order_id, product,
+    SELECT file_path, if(regexp_full_match(order_id, '[+-]?\d+'), try_cast(order_id AS bigint), NULL) AS order_id,
+           product,
            if(regexp_full_match(amount, '{DECIMAL_NUMBER}'), try_cast(amount AS double), NULL) AS amount,
            if(regexp_full_match(order_date, '\d{{4}}-\d\d-\d\d'), try_cast(order_date AS date), NULL) AS order_date
     FROM records WHERE in_inbox

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import epoch_seconds, from_epoch
 from tallyworks.functions.json_text import encode_object, json_number, json_string, parse_sealed, sole_object
 from tallyworks.operators.columns import with_costly_columns
+from tallyworks.operators.partitioning import on_all_cores
 
 # The analytics table holds times as unsigned 32-bit seconds.
 TIMESTAMP_LIMIT = 2**32
@@ -16,10 +17,16 @@ LAG_PERCENTILES = {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99}
 
 
 def encode_logins(logins: DataFrame) -> DataFrame:
+    """One ``msg_key`` and ``msg_value`` per outbox row. The time keeps its microseconds."""
     fields = {"user": F.col("username"), "event": F.col("event_type"), "timestamp": epoch_seconds(F.col("event_time"))}
     return logins.select(F.col("id").alias("msg_key"), encode_object(fields).alias("msg_value"))
 
 
+def ready_to_decode(messages: DataFrame) -> DataFrame:
+    """Share out the messages of a topic with few partitions. Decoding one costs far more than moving it."""
+    return on_all_cores(messages, "msg_partition", "msg_offset")
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``username``, ``event_type``, ``epoch_seconds``, ``event_time`` and ``reason``.
 
@@ -49,6 +56,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
+    """The decoded messages that have no fault."""
     return decode_messages(messages).where(F.isnull("reason")).drop("reason")
 
 

@@ -22,17 +22,27 @@ from tallyworks.streaming.batches import replay
 _LOGIN = ["username", "event_type", "event_time"]
 
 
+def _outbox(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "user_logins")
+
+
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "login_topic")
+
+
+def _to_decode(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.ready_to_decode(_topic(spark, folder))
+
+
 def _publish(spark: SparkSession, folder: str, output: str) -> FolderTopic:
     topic = FolderTopic(f"{output}/topic")
     streams.run_producer(stream_table(spark, folder, "user_logins"), topic, TableStore(spark, f"{output}/producer"))
     return topic
 
 
-def _replay_topic(
-    spark: SparkSession, folder: str, start: Callable[[DataFrame, TableStore], StreamingQuery]
-) -> TableStore:
-    store = open_store(spark, None, "consumer")
-    for stream in replay(read_table(spark, folder, "login_topic"), "appended_at"):
+def _replay(topic: DataFrame, start: Callable[[DataFrame, TableStore], StreamingQuery]) -> TableStore:
+    store = open_store(topic.sparkSession, None, "consumer")
+    for stream in replay(topic, "appended_at"):
         start(stream, store).awaitTermination()
     return store
 
@@ -48,7 +58,7 @@ def replicate_logins(spark: SparkSession, folder: str, output: str | None = None
 def outbox_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the unsent logins, and return the topic's messages beside their decoded fields."""
     topic = _publish(spark, folder, output or new_folder(spark, "replication"))
-    return messages.decode_messages(topic.read(spark)).select(
+    return messages.decode_messages(messages.ready_to_decode(topic.read(spark))).select(
         "msg_key",
         F.col("msg_value").cast("string"),
         F.col("username").alias("user_field"),
@@ -60,33 +70,33 @@ def outbox_publish(spark: SparkSession, folder: str, output: str | None = None)
 def outbox_mark_sent(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the outbox with the flag set on every row whose id has reached the topic."""
     store = open_store(spark, output, "outbox")
-    marked = outbox.mark_sent(read_table(spark, folder, "user_logins"), read_table(spark, folder, "login_topic"))
+    marked = outbox.mark_sent(_outbox(spark, folder), _topic(spark, folder))
     store.commit(replace("outbox", marked))
     return store.read("outbox")
 
 
 def replication_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each login was delivered, lost, duplicated or is still waiting."""
-    return outbox.reconcile(read_table(spark, folder, "user_logins"), read_table(spark, folder, "login_topic"))
+    return outbox.reconcile(_outbox(spark, folder), _topic(spark, folder))
 
 
 def replication_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the logins that were lost, damaged or never picked up to a new topic, and return its valid messages."""
-    usable = messages.valid_messages(read_table(spark, folder, "login_topic"))
+    usable = messages.valid_messages(_to_decode(spark, folder))
     store = open_store(spark, None, "repair")
     topic = FolderTopic(f"{store.root}/topic")
-    streams.resend(outbox.stranded(read_table(spark, folder, "user_logins"), usable), topic, store)
+    streams.resend(outbox.stranded(_outbox(spark, folder), usable), topic, store)
     return messages.valid_messages(topic.read(spark)).select("msg_key", *_LOGIN)
 
 
 def replication_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Daily percentiles of the time that logins took to reach the topic."""
-    return messages.daily_lag(read_table(spark, folder, "login_topic"))
+    return messages.daily_lag(_to_decode(spark, folder))
 
 
 def topic_conflicting_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that were sent again with another value."""
-    return messages.conflicting_copies(read_table(spark, folder, "login_topic"))
+    return messages.conflicting_copies(_to_decode(spark, folder))
 
 
 def topic_to_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -106,7 +116,7 @@ def topic_dead_letters(spark: SparkSession, folder: str, output: str | None = No
 
 def topic_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the topic in order of arrival and load the first valid copy of each key."""
-    return _replay_topic(spark, folder, streams.start_loading_once).read(streams.LOGINS).select("msg_key", *_LOGIN)
+    return _replay(_topic(spark, folder), streams.start_loading_once).read(streams.LOGINS).select("msg_key", *_LOGIN)
 
 
 def topic_dedup_within_delay(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,11 +125,11 @@ def topic_dedup_within_delay(spark: SparkSession, folder: str) -> DataFrame:
     The stream loads a key a second time if it returns with a fresh time after being forgotten.
     Its first row is the one shown.
     """
-    loaded = _replay_topic(spark, folder, streams.start_loading_within).read(streams.LOGINS)
+    loaded = _replay(_to_decode(spark, folder), streams.start_loading_within).read(streams.LOGINS)
     return first_per_key(loaded.select("msg_key", *_LOGIN), ["msg_key"], ["event_time"])
 
 
 def stream_login_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the topic into daily states and report users and actions per day and type."""
-    states = _replay_topic(spark, folder, streams.start_login_rollup).read(streams.LOGIN_STATES)
+    states = _replay(_topic(spark, folder), streams.start_login_rollup).read(streams.LOGIN_STATES)
     return daily_report(states).drop("total_spent")

@@ -23,6 +23,7 @@ def _amounts() -> tuple[Column, Column, Column]:
 
 
 def repair_price(sales: DataFrame) -> DataFrame:
+    """Set a null price to the total over the quantity, unless that is zero."""
     price, quantity, total = _amounts()
     return sales.withColumn("price_per_unit", F.coalesce(price, round_money(F.try_divide(total, quantity))))
 

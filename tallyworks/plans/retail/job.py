@@ -35,10 +35,12 @@ EXPORT_SCHEMA = StructType([StructField(header, kind) for header, kind in EXPORT
 
 
 def read_sales_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw sales in the CSV files under ``folder``, with column names in snake case."""
     return snake_case_columns(scan_csv(spark, folder, EXPORT_SCHEMA))
 
 
 def stream_sales_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_sales_exports`` as a stream that also brings the files arriving later."""
     return snake_case_columns(stream_csv(spark, folder, EXPORT_SCHEMA))
 
 

@@ -26,6 +26,7 @@ def _magnitude(amount: Column) -> Column:
 
 
 def discount_features() -> Features:
+    """What the model sees of a sale. Ids and items are too many to learn from."""
     weekday, month = calendar_features(F.col("transaction_date"))
     labels = {name: F.col(name) for name in ("category", "payment_method", "location")}
     return Features(

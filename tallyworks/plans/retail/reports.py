@@ -16,6 +16,7 @@ TOP_CUSTOMERS = 10
 
 
 def with_calendar_features(sales: DataFrame) -> DataFrame:
+    """Add ``day_of_week`` and ``transaction_month``; both are null for an undated sale."""
     weekday, month = calendar_features(F.col("transaction_date"))
     return sales.withColumns({"day_of_week": weekday, "transaction_month": month})
 
@@ -27,6 +28,7 @@ def earliest_sales(sales: DataFrame, count: int = 5) -> DataFrame:
 
 
 def best_selling_categories(sales: DataFrame, count: int = TOP_CATEGORIES) -> DataFrame:
+    """The categories with the most units sold, net of returns."""
     units = sales.groupBy("category").agg(F.sum("quantity").alias("total_quantity"))
     return units.orderBy(F.desc("total_quantity"), "category").limit(count)
 
@@ -44,10 +46,12 @@ def by_lifetime_value() -> list[Column]:
 
 
 def mean_spend(sales: DataFrame, *groups: str) -> DataFrame:
+    """Each group's mean sale, to the cent."""
     return sales.groupBy(*groups).agg(exact_money_mean(F.col("total_spent")).alias("total_spent_avg"))
 
 
 def mean_spend_ranking(sales: DataFrame, group: str) -> DataFrame:
+    """``mean_spend``, highest first."""
     return mean_spend(sales, group).orderBy(F.desc("total_spent_avg"), group)
 
 

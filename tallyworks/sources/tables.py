@@ -43,6 +43,7 @@ FILE_STREAM = {"maxFilesPerTrigger": "20000", "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table under its declared schema, so that no file is opened to find one."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.functions.dates import in_utc
+from tallyworks.session import shuffle_partitions
 from tallyworks.sources import storage
 from tallyworks.sources.tables import FILE_STREAM
 
@@ -65,7 +66,9 @@ class KafkaTopic:
         return to_kafka_records(messages).writeStream.format("kafka").options(**self._options(topic=self.name))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        # Asking for more tasks than there are partitions divides a busy partition's offsets among several.
+        tasks = str(shuffle_partitions(spark))
+        options = self._options(subscribe=self.name, startingOffsets="earliest", minPartitions=tasks)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def _options(self, **own: str) -> dict[str, str]:
@@ -73,6 +76,7 @@ class KafkaTopic:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages in Kafka's columns, with the key written in decimal."""
     key = F.col("msg_key").cast("string").cast("binary")
     return messages.select(key.alias("key"), F.col("msg_value").alias("value"))
 

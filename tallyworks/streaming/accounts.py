@@ -47,6 +47,7 @@ def start_auditing(
 
 
 def current_accounts(store: TableStore) -> DataFrame:
+    """The accounts as the statements so far have left them."""
     return _newest(store.read(REVISIONS))
 
 

@@ -73,8 +73,8 @@ def run_ingest(inbox: str, destination: str, store: TableStore, every: str | Non
 
 
 def _watch(spark: SparkSession, inbox: str) -> DataFrame:
-    reader = spark.readStream.format("binaryFile").options(pathGlobFilter="sales_*.csv", **COLONS_IN_NAMES, **FILE_STREAM)
-    files = reader.schema("path string, modificationTime timestamp, length bigint, content binary").load(inbox)
+    reader = spark.readStream.options(pathGlobFilter="sales_*.csv", **COLONS_IN_NAMES, **FILE_STREAM)
+    files = reader.load(inbox, "binaryFile", "path string, modificationTime timestamp, length bigint, content binary")
     named = files.select(
         file_name(F.col("path")).alias("file_path"),
         F.col("length").alias("size_bytes"),

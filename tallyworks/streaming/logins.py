@@ -10,7 +10,7 @@ from tallyworks.operators.joins import without_known_keys
 from tallyworks.operators.ordering import first_per_key
 from tallyworks.plans.activity.rollup import STATE_SCHEMA, daily_states
 from tallyworks.plans.logins import database
-from tallyworks.plans.logins.messages import decode_messages, encode_logins, valid_messages
+from tallyworks.plans.logins.messages import decode_messages, encode_logins, ready_to_decode, valid_messages
 from tallyworks.plans.logins.outbox import SENT_FLAG, unsent
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.jdbc import Database
@@ -80,13 +80,17 @@ def _consume(
 
     def split(batch: DataFrame) -> list[Write]:
         unusable = F.isnotnull("reason")
-        decoded = materialize(batch.withColumn("msg_value", F.when(unusable, F.col("msg_value"))))
-        dead = decoded.where(unusable).select(*_DEAD_LETTER)
-        return [append(DEAD_LETTERS, dead), *writes_for_valid(decoded.where(~unusable))]
+        decoded = decode_messages(ready_to_decode(batch)).drop("epoch_seconds")
+        decoded = materialize(decoded.withColumn("msg_value", F.when(unusable, F.col("msg_value"))))
+        return [_dead_letters(decoded), *writes_for_valid(decoded.where(~unusable))]
 
     _create(store, DEAD_LETTERS, _DEAD_LETTER)
     _create(store, LOGINS, _LOGIN)
-    return commit_batches(decode_messages(messages).drop("epoch_seconds"), store, name, split, every=every)
+    return commit_batches(messages, store, name, split, every=every)
+
+
+def _dead_letters(decoded: DataFrame) -> Write:
+    return append(DEAD_LETTERS, decoded.where(F.isnotnull("reason")).select(*_DEAD_LETTER))
 
 
 def _loaded(logins: DataFrame) -> Write:
@@ -143,9 +147,12 @@ def start_login_rollup(messages: DataFrame, store: TableStore, every: str | None
 
 def start_quarantine(messages: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Only set the unusable messages aside, with their original bytes, in ``dead_letters``."""
+
+    def set_aside(batch: DataFrame) -> list[Write]:
+        return [_dead_letters(decode_messages(ready_to_decode(batch)))]
+
     _create(store, DEAD_LETTERS, _DEAD_LETTER)
-    dead = decode_messages(messages).where(F.isnotnull("reason")).select(*_DEAD_LETTER)
-    return commit_batches(dead, store, "quarantine", lambda batch: [append(DEAD_LETTERS, batch)], every=every)
+    return commit_batches(messages, store, "quarantine", set_aside, every=every)
 
 
 def start_loading_within(

@@ -14,7 +14,8 @@ from tests.support import when
 
 NAN = float("nan")
 MICROSECOND = timedelta(microseconds=1)
-TEXTS = [None, "", " ", "ann", "Ann", " ann ", 'a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", "Жанна", "😀", "#1"]
+HARD_TO_QUOTE = ['a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf"]
+TEXTS = [None, "", " ", "ann", "Ann", " ann ", *HARD_TO_QUOTE, "Жанна", "😀", "#1"]
 FIELDS = ["name", "email", "role"]
 
 
@@ -129,7 +130,9 @@ def logins(random: Random) -> dict[str, list]:
     arrivals = around("2025-10-20", "2025-10-21", "2025-10-25")
     return {
         "user_logins": [(*row[:4], None if row[4] is None else bool(row[4])) for row in outbox],
-        "login_topic": [(n % 3, 100 + n, pick([None, 5, pick(range(150))]), value(), pick(arrivals)) for n in range(500)],
+        "login_topic": [
+            (n % 3, 100 + n, pick([None, 5, pick(range(150))]), value(), pick(arrivals)) for n in range(500)
+        ],
     }
 
 
@@ -139,7 +142,8 @@ def _csv(random: Random, header: list[str], pools: list[list]) -> bytes:
     for record in [header, *(record[: len(header) + random.choice([-1, 0, 0, 0, 1])] for record in records)]:
         ending = random.choice(["\n", "\r\n"])
         out.write(ending if random.random() < 0.1 else "")
-        csv.writer(out, lineterminator=ending, quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
+        quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(out, lineterminator=ending, quoting=quoting).writerow(record)
     return (random.choice(["", "\ufeff"]) + random.choice([out.getvalue(), out.getvalue().rstrip("\r\n")])).encode()
 
 
@@ -165,13 +169,15 @@ def files(random: Random) -> dict[str, list]:
     near_misses = ["{}_filter.csv", "{}.csv.tmp", "{}xcsv", "held/{}.csv", "archive/{}.csv", "_{}.csv", "a/b/c/{}.csv"]
     tree |= {f"data/{pattern.format(names[0])}": b"product\nlaptop\n" for pattern in near_misses}
     tree[f"data/{names[0]}.csv"] = b"product\ntelephone\n"
-    retail = [TEXTS, TEXTS, ["A", "B", ""], ["", "", "", "pen"], *[numbers] * 3, TEXTS, TEXTS, dates, ["tRUE", "no", ""]]
+    flags = ["tRUE", "no", ""]
+    retail = [TEXTS, TEXTS, ["A", "B", ""], ["", "", "", "pen"], *[numbers] * 3, TEXTS, TEXTS, dates, flags]
     tree |= {f"retail/{'late/' * (n % 2)}export:{n}.csv": _csv(random, list("abcdefghijk"), retail) for n in range(20)}
 
     keys = ["log"] * 8 + ["Log", "a/b c+%41.txt", "sales_/_filter.csv", "sales_é 1%20:_filter.csv", "sales__filter.csv"]
     keys += [f"{name}_filter.csv" for name in names[:20]] + [f"{names[21]}_filter.csv.bak"]
     times = around("2025-10-27", "2025-10-28 03:00", "2025-10-29")
-    versions = [(n, pick(keys), pick(times), pick([b"", b"a", b"\xff\x00"])) for n in random.sample(range(-9, 900), 120)]
+    contents = [b"", b"a", b"\xff\x00", b"product\nlaptop\n"]
+    versions = [(n, pick(keys), pick(times), pick(contents)) for n in random.sample(range(-9, 900), 120)]
     return {"landing_files": [(path, pick(times), body) for path, body in tree.items()], "object_versions": versions}
 
 

@@ -1,6 +1,5 @@
 """Account updates, their log and its export."""
 
-from datetime import timedelta
 from random import Random
 
 import pytest

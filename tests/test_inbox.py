@@ -11,7 +11,17 @@ import pytest
 
 from tallyworks.plans.inbox import audits, files, publishing, queries, schemas
 from tallyworks.streaming import inbox as streams
-from tests.support import Feed, bag, files_under, forget_last_batch, frame, run_sql, stopped_at, when
+from tests.support import (
+    Feed,
+    bag,
+    files_under,
+    forget_last_batch,
+    frame,
+    largest_task_share,
+    run_sql,
+    stopped_at,
+    when,
+)
 
 ORDERS = b'note,product\r\n"a,\nb",laptop\r\nc,Laptop\r\n\r\nd,"telephone"\r\nshort\r\n'
 WANTED = b'note,product\n"a,\nb",laptop\nd,"telephone"\n'
@@ -138,6 +148,14 @@ def test_only_missing_outputs_are_republished_and_only_once(spark, bucket, store
     ]
 
 
+@pytest.mark.parametrize("count", [99_999, 100_000])
+def test_a_huge_file_is_parsed_whole_by_many_tasks(spark, count):
+    body = "".join(["order_id,product\n", *(f'{number},"a\nb"\n' for number in range(count))]).encode()
+    orders = files.orders(files.inspect(arrivals(spark, body)))
+    assert sorted(orders.where("product = 'a\\nb'").toArrow()["order_id"].to_pylist()) == list(range(count))
+    assert largest_task_share(orders) < 0.2 + 2 / spark.sparkContext.defaultParallelism
+
+
 def test_the_inferred_table_has_every_column_under_a_type_that_fits_all_files(spark):
     bodies = [b"product,id,price,paid\npen,1,2,TRUE\n", b"paid,price,product,note\n7,2.5,,\n", b"id\nrejected\n"]
     table = schemas.inferred_table(files.inspect(arrivals(spark, *bodies))).drop("file_path")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import changes, columns, joins, ordering
 from tallyworks.operators.components import lowest_connected
+from tallyworks.operators.partitioning import on_all_cores
 from tallyworks.sources.scratch import materialize
 from tests.awkward_tables import NAN, TEXTS, around
 from tests.support import bag, frame, largest_task_share, losing_tasks, plan_of, settings
@@ -95,6 +96,13 @@ def test_known_keys_are_dropped_whatever_fits_a_broadcast(spark, skewed, limit):
         assert bag(joins.without_known_keys(batch, skewed, "id")) == bag(batch.where("note != 'old'"))
 
 
+def test_only_rows_in_few_splits_are_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(10_000, numPartitions=splits) for splits in (1, 4 * cores))
+    assert largest_task_share(on_all_cores(narrow, "id")) < 2 / cores
+    assert "Exchange" not in plan_of(on_all_cores(wide, "id"))
+
+
 def test_components_match_a_flood_fill(spark):
     random = Random(5)
     chain = random.sample(range(1000, 1200), 200)

@@ -23,7 +23,7 @@ BUDGETS = {
     "inactive_users": ({"doc_id", "user_id", "event_time", "user_info"}, 1),
     "archived_users_returned": ({"user_id", "event_time"}, 2),
     "replication_reconcile": ({"id", "sent_to_kafka", "msg_key"}, 2),
-    "replication_lag": ({"msg_value", "appended_at"}, 1),
+    "replication_lag": ({"msg_partition", "msg_offset", "msg_value", "appended_at"}, 2),
     "inbox_validate_headers": ({"file_path", "content"}, 0),
     "published_keys_exist": ({"file_path", "object_key", "last_modified"}, 2),
     "previous_version": ({"version_id", "object_key", "last_modified", "content"}, 1),

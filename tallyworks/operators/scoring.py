@@ -1,12 +1,12 @@
 """Logistic models that give the chance of a yes-or-no outcome, and their quality.
 
-A model is a weight per term, such as ``quantity`` or ``location=Online``. It is stored as a small
+A model is a weight per term, such as ``events`` or ``location=Online``. It is stored as a small
 table that people can read, and scoring with it is a plain column expression.
 """
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -20,7 +20,7 @@ INTERCEPT = "intercept"
 
 # Only this many of the commonest labels get a weight. A rarer one scores like an unseen one.
 _VOCABULARY_SIZE = 1024
-_RIDGE_PENALTY = 0.002
+_RIDGE_PENALTY = 0.01
 _SCORE_BINS = 10_000
 
 
@@ -29,7 +29,7 @@ class Features:
     """What a model sees of a row: text ``labels`` and ``numbers``, by name. A null adds nothing."""
 
     labels: Mapping[str, Column]
-    numbers: Mapping[str, Column]
+    numbers: Mapping[str, Column] = field(default_factory=dict)
 
 
 def fit_weights(rows: DataFrame, features: Features, outcome: Column) -> dict[str, float]:
@@ -48,7 +48,7 @@ def fit_weights(rows: DataFrame, features: Features, outcome: Column) -> dict[st
     stages = [
         CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=_VOCABULARY_SIZE),
         VectorAssembler(inputCols=[*features.numbers, "indicators"], outputCol="features"),
-        LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, standardization=False, tol=1e-3),
+        LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, tol=1e-3),
     ]
     vectorizer, _, regression = Pipeline(stages=stages).fit(prepared).stages
     names = [INTERCEPT, *features.numbers, *vectorizer.vocabulary]

@@ -1,6 +1,6 @@
 """Ready-made queries on ``app_users``, ``user_updates``, ``name_updates`` and ``users_audit`` in ``folder``.
 
-Those that store something do so at ``output``, by default a new place in the shared folder.
+Those that store something use a new place in the shared folder, unless they are given an ``output``.
 """
 
 from datetime import datetime
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.changes import diff_snapshots
 from tallyworks.plans.accounts import history, job, renames, updates
 from tallyworks.sources.csv_files import read_exports
-from tallyworks.sources.scratch import new_folder
+from tallyworks.sources.scratch import new_folder, scratch_scope
 from tallyworks.sources.store import open_store, replace
 from tallyworks.sources.tables import SCHEMAS, read_table
 from tallyworks.streaming.accounts import CHANGES, start_auditing
@@ -58,8 +58,9 @@ def audit_field_changes(spark: SparkSession, folder: str, output: str | None = N
 def users_update_by_name(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the accounts as the statements by name leave them, with how many hit each."""
     store = open_store(spark, output, "accounts")
-    trails = renames.follow_statements(read_table(spark, folder, "name_updates"))
-    store.commit(replace("renamed_accounts", renames.apply_trails(_accounts(spark, folder), trails)))
+    with scratch_scope(spark):
+        trails = renames.follow_statements(read_table(spark, folder, "name_updates"))
+        store.commit(replace("renamed_accounts", renames.apply_trails(_accounts(spark, folder), trails)))
     return store.read("renamed_accounts")
 
 

@@ -1,6 +1,6 @@
 """Ready-made queries on the table ``user_events`` in ``folder``.
 
-Those that store something do so at ``output``, by default a new place in the shared folder.
+Those that store something use a new place in the shared folder, unless they are given an ``output``.
 """
 
 from datetime import date, datetime

@@ -46,7 +46,6 @@ def first_days(events: DataFrame) -> DataFrame:
     counts = {
         "day_0_events": F.count("*"),
         **{f"day_0_{kind}s": F.count_if(F.col("event_type") == kind) for kind in EVENT_TYPES},
-        "day_0_hour": F.min(F.hour("event_time")),
     }
     days = events.groupBy("user_id", F.col("event_time").cast("date").alias("day")).agg(
         *[count.alias(name) for name, count in counts.items()]
@@ -60,12 +59,9 @@ def first_days(events: DataFrame) -> DataFrame:
 
 
 def return_features() -> Features:
-    """What the forecast sees of a row of ``first_days``: how much the user did, what, and when."""
-    kinds = {kind: (F.col(f"day_0_{kind}s") > 0).cast("double") for kind in EVENT_TYPES}
-    return Features(
-        labels={"quarter_of_day": F.floor(F.col("day_0_hour") / 6).cast("string")},
-        numbers={"events": F.log2("day_0_events"), **kinds},
-    )
+    """What the forecast sees of a row of ``first_days``: which kinds of event the user had, and how many in all."""
+    kinds = {kind: (F.col(f"day_0_{kind}s") > 0).cast("string") for kind in EVENT_TYPES}
+    return Features(labels=kinds, numbers={"events": F.log2("day_0_events")})
 
 
 def forecast_returns(events: DataFrame, store: TableStore, score_from: date, today: date) -> DataFrame:

@@ -19,8 +19,8 @@ from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore, replace
 
 
-def _magnitude(amount: Column) -> Column:
-    """A signed logarithm in steps of a half, coarse enough for many sales to share a value."""
+def _size_class(amount: Column) -> Column:
+    """A signed binary logarithm in steps of a half, coarse enough for many sales to share a value."""
     amount = finite(amount.cast("double"))
     return F.signum(amount) * F.rint(2 * F.log2(1 + F.abs(amount))) / 2
 
@@ -28,11 +28,16 @@ def _magnitude(amount: Column) -> Column:
 def discount_features() -> Features:
     """What the model sees of a sale. Ids and items are too many to learn from."""
     weekday, month = calendar_features(F.col("transaction_date"))
-    labels = {name: F.col(name) for name in ("category", "payment_method", "location")}
-    return Features(
-        labels=labels | {"weekday": weekday.cast("string"), "month": month.cast("string")},
-        numbers={"quantity": _magnitude(F.col("quantity")), "price": _magnitude(F.col("price_per_unit"))},
-    )
+    seen = {
+        "category": F.col("category"),
+        "payment_method": F.col("payment_method"),
+        "location": F.col("location"),
+        "weekday": weekday,
+        "month": month,
+        "quantity_class": _size_class(F.col("quantity")),
+        "price_class": _size_class(F.col("price_per_unit")),
+    }
+    return Features(labels={name: value.cast("string") for name, value in seen.items()})
 
 
 def impute_discounts(sales: DataFrame, store: TableStore, train_before: date) -> DataFrame:

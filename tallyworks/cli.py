@@ -18,7 +18,9 @@ from tallyworks.operators.lifecycle import compact_table
 from tallyworks.plans.accounts import job as accounts_job
 from tallyworks.plans.activity import job as activity_job
 from tallyworks.plans.archive import job as archive_job
+from tallyworks.plans.archive.dormancy import STANDARD, Dormancy
 from tallyworks.plans.bucket import job as bucket_job
+from tallyworks.plans.inbox.files import WANTED_PRODUCTS
 from tallyworks.plans.retail.job import run_retail_job
 from tallyworks.session import build_session
 from tallyworks.sources.documents import scan_documents
@@ -69,7 +71,12 @@ def _database(url: str, properties: Path | None) -> Database:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = ready_made_queries()[args.name](spark, args.tables)
+    query = ready_made_queries()[args.name]
+    options = {name: getattr(args, name) for name in ("output", "as_of") if getattr(args, name)}
+    for name in options:
+        if name not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} takes no --{name.replace('_', '-')}")
+    result = query(spark, args.tables, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -85,7 +92,8 @@ def _retail(spark: SparkSession, args: argparse.Namespace) -> None:
 def _rollup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new events, update the daily aggregates and expire old data."""
     increments = [(path, _parquet(spark, path, "user_events")) for path in args.events]
-    activity_job.run_rollup_job(TableStore(spark, args.store), increments, args.as_of).show(ROWS_SHOWN)
+    store = TableStore(spark, args.store)
+    activity_job.run_rollup_job(store, increments, args.as_of, args.event_days, args.aggregate_days).show(ROWS_SHOWN)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,7 +120,8 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
         archive_job.import_archive(store, scan_documents(spark, args.existing, SCHEMAS["archived_users"], args.format))
     documents = scan_documents(spark, args.documents, SCHEMAS["user_documents"], args.format)
     run_times = [args.as_of - timedelta(days=back) for back in range(args.days)]
-    archive_job.run_archive_job(documents, store, args.reports, *run_times)
+    rule = Dormancy(args.account_days, args.idle_days)
+    archive_job.run_archive_job(documents, store, args.reports, *run_times, rule=rule)
 
 
 def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,7 +151,7 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, filter, publish and archive the sales files in an inbox."""
-    run_ingest(args.inbox, args.destination, TableStore(spark, args.store), _interval(args))
+    run_ingest(args.inbox, args.destination, TableStore(spark, args.store), _interval(args), args.products)
 
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,6 +182,10 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
         print(folder)
 
 
+def _days(default: int, meaning: str) -> dict:
+    return {"type": int, "default": default, "metavar": "DAYS", "help": f"{meaning} (default: {default})"}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -194,12 +207,16 @@ def build_parser() -> argparse.ArgumentParser:
     option("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
     option("--tables", required=True, help="the folder of Parquet tables")
     option("--save", help="write the result to this new Parquet folder instead of showing it")
+    option("--output", help="the folder for what the query stores")
+    option("--as-of", type=_moment, help="the run time, ISO 8601, in place of the query's fixed one")
 
     option = command(_retail, stored)
     option("--exports", required=True, help="the folder of CSV files")
 
     option = command(_rollup, stored, timed)
     option("events", nargs="*", help="Parquet paths of new events; a path that was loaded before is skipped")
+    option("--event-days", **_days(activity_job.EVENT_TTL_DAYS, "how long raw events are kept"))
+    option("--aggregate-days", **_days(activity_job.STATE_TTL_DAYS, "how long daily aggregates are kept"))
 
     option = command(_audit, stored, timed)
     option("--exports", required=True, help="the folder for the CSV exports")
@@ -214,7 +231,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--reports", required=True, help="the folder for the JSON reports")
     option("--existing", help="an archive to start a new store from")
     option("--format", default="json", help="the format of both collections (default: json)")
-    option("--days", type=int, default=1, help="catch up this many daily runs, ending at the run time")
+    option("--days", **_days(1, "catch up this many daily runs, ending at the run time"))
+    option("--account-days", **_days(STANDARD.account_days, "how old a dormant user's account must be"))
+    option("--idle-days", **_days(STANDARD.idle_days, "how old their event must be"))
 
     option = command(_produce, stored, streamed, replicated)
     option("--outbox", required=True, help="a folder of Parquet files, or the JDBC URL of the outbox's database")
@@ -225,13 +244,14 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(_ingest, stored, streamed)
     option("--inbox", required=True, help="the folder in which files arrive")
     option("--destination", required=True, help="the folder or bucket for the filtered files")
+    option("--products", nargs="+", default=WANTED_PRODUCTS, help="the products to keep (default: %(default)s)")
 
     option = command(_upload, stored, timed)
-    option("--folder", required=True)
-    option("--keep-days", type=int, default=bucket_job.VERSION_TTL_DAYS)
+    option("--folder", required=True, help="the folder whose files are uploaded")
+    option("--keep-days", **_days(bucket_job.VERSION_TTL_DAYS, "how long versions are kept"))
 
     option = command(_download, stored)
-    option("--folder", required=True)
+    option("--folder", required=True, help="the folder to write to")
     option("--pattern", required=True, help="such as 'sales_*_filter.csv'")
 
     option = command(_show, stored)

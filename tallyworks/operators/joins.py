@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +56,7 @@ def without_known_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame
     statistics then skip nearly all of the history. If the batch's keys are few enough to
     broadcast, they sift what is read, so that one straggler can't have the history shuffled.
     """
-    if not known.inputFiles() and known.isEmpty():
+    if not storage.reads_files(known) and known.isEmpty():
         return rows
     nearby = known.select(key)
     if not _fits_broadcast(known):
@@ -75,10 +74,4 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    spark, files = rows.sparkSession, rows.inputFiles()
-    room = _broadcast_limit(spark)
-    for uri in files:
-        room -= storage.file_size(spark, unquote(uri))
-        if room < 0:
-            return False
-    return bool(files)
+    return storage.reads_at_most(rows, _broadcast_limit(rows.sparkSession))

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType
 from tallyworks.operators.joins import lookup_join
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.scratch import materialize
+from tallyworks.sources.storage import reads_files
 
 _CUTS_PER_PARTITION = 16
 _MOST_CUTS = 50_000
@@ -49,7 +50,7 @@ def scan_in_order(
     ``rows`` is shuffled once but scanned several times, so ``materialize`` it if it is costly. That
     is done here if it doesn't come from files, as a database could change between the scans.
     """
-    rows = rows if rows.inputFiles() else materialize(rows)
+    rows = rows if reads_files(rows) else materialize(rows)
     looks = _Looks(total_before or {}, previous or {}, following or {}, descending)
     followed = rows.withColumns({**looks.total_before, **looks.previous, **looks.following})
     hot_keys, cuts = _sample_cuts(rows, keys, order)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from tallyworks.session import cores
+
 # With this many splits for each core, the other cores stay busy while one works off a heavy split.
 _ENOUGH_SPLITS_PER_CORE = 4
 
@@ -11,7 +13,7 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 
     A table that is large for its cluster is left as it is, and so is a stream.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= _ENOUGH_SPLITS_PER_CORE * cores:
+    tasks = cores(rows.sparkSession)
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= _ENOUGH_SPLITS_PER_CORE * tasks:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(tasks, *keys)

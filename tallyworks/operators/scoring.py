@@ -43,7 +43,9 @@ def fit_weights(rows: DataFrame, features: Features, outcome: Column) -> dict[st
     examples = materialize(described.groupBy(*described.columns).count())
     # Laplace smoothing: one featureless example per outcome keeps a one-sided or empty fit finite.
     smoothing = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("count"))
-    terms = F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), name) for name in features.labels]))
+    # Every example has the intercept among its terms, so the vocabulary is never empty.
+    labels = [F.concat(F.lit(f"{name}="), name) for name in features.labels]
+    terms = F.array_compact(F.array(F.lit(INTERCEPT), *labels))
     prepared = examples.unionByName(smoothing, allowMissingColumns=True).fillna(0).withColumn("terms", terms)
     stages = [
         CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=_VOCABULARY_SIZE),
@@ -51,8 +53,8 @@ def fit_weights(rows: DataFrame, features: Features, outcome: Column) -> dict[st
         LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, tol=1e-3),
     ]
     vectorizer, _, regression = Pipeline(stages=stages).fit(prepared).stages
-    names = [INTERCEPT, *features.numbers, *vectorizer.vocabulary]
-    return dict(zip(names, [regression.intercept, *regression.coefficients.toArray().tolist()], strict=True))
+    names, coefficients = [*features.numbers, *vectorizer.vocabulary], regression.coefficients.toArray().tolist()
+    return dict(zip(names, coefficients, strict=True)) | {INTERCEPT: regression.intercept}
 
 
 def probability(features: Features, weights: Mapping[str, float]) -> Column:

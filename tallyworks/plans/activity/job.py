@@ -50,11 +50,17 @@ def compact_states(store: TableStore, as_of: datetime, ttl_days: int = STATE_TTL
     store.purge(STATES)
 
 
-def run_rollup_job(store: TableStore, increments: Sequence[tuple[str, DataFrame]], as_of: datetime) -> DataFrame:
+def run_rollup_job(
+    store: TableStore,
+    increments: Sequence[tuple[str, DataFrame]],
+    as_of: datetime,
+    event_days: int = EVENT_TTL_DAYS,
+    state_days: int = STATE_TTL_DAYS,
+) -> DataFrame:
     """Load the named increments, expire both tables, and return the daily report from the states."""
     create_tables(store)
     for name, events in increments:
         load_increment(store, events, name)
-    expire_events(store, as_of)
-    compact_states(store, as_of)
+    expire_events(store, as_of, event_days)
+    compact_states(store, as_of, state_days)
     return daily_report(store.read(STATES))

@@ -14,8 +14,7 @@ from tallyworks.functions.dates import EPOCH, naive_utc
 from tallyworks.operators.ordering import last_per_key, number_rows
 from tallyworks.plans.archive.dormancy import STANDARD, Dormancy, archive_changes
 from tallyworks.session import concurrently
-from tallyworks.sources import storage
-from tallyworks.sources.documents import scan_documents, write_json_once
+from tallyworks.sources.documents import has_report, scan_documents, write_json_once
 from tallyworks.sources.scratch import materialize, scratch_scope
 from tallyworks.sources.store import TableStore, Write, append, no_rows
 
@@ -81,7 +80,7 @@ def write_reports(store: TableStore, reports: str, days: Sequence[date]) -> None
     def write(day: date) -> None:
         write_json_once(report_lines(changes.where(F.col("run_date") == day), day), reports, str(day))
 
-    concurrently(store.spark, write, [day for day in days if not storage.is_complete(store.spark, f"{reports}/{day}")])
+    concurrently(store.spark, write, [day for day in days if not has_report(store.spark, reports, str(day))])
 
 
 def report_lines(changes: DataFrame, day: date, ids_per_line: int = IDS_PER_REPORT_LINE) -> DataFrame:
@@ -105,10 +104,9 @@ def report_lines(changes: DataFrame, day: date, ids_per_line: int = IDS_PER_REPO
 
 def read_report(spark: SparkSession, reports: str, day: date) -> DataFrame:
     """The lines of the day's report; none if it hasn't been written."""
-    folder = f"{reports}/{day}"
-    if not storage.is_complete(spark, folder):
+    if not has_report(spark, reports, str(day)):
         return no_rows(spark, REPORT_SCHEMA)
-    return scan_documents(spark, folder, REPORT_SCHEMA)
+    return scan_documents(spark, f"{reports}/{day}", REPORT_SCHEMA)
 
 
 def as_one_line(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Publishing filtered sales files, and making up for uploads that were lost."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.plans.inbox.files import inspect, with_outputs
+from tallyworks.plans.inbox.files import WANTED_PRODUCTS, inspect, with_outputs
 from tallyworks.sources.objects import put_objects
 from tallyworks.sources.scratch import materialize, scratch_scope
 from tallyworks.sources.store import TableStore, append
@@ -11,14 +13,14 @@ from tallyworks.sources.store import TableStore, append
 REPUBLISH_LOG = "republish_log"
 
 
-def publish(files: DataFrame, destination: str) -> DataFrame:
-    """Write each accepted file's output to ``destination`` under its ``output_name``.
+def publish(files: DataFrame, destination: str, products: Sequence[str] = WANTED_PRODUCTS) -> DataFrame:
+    """Write each accepted file's orders of ``products`` to ``destination`` under its ``output_name``.
 
     Returns what became of every file: its ``status``, ``reason``, ``rows_read`` and ``rows_kept``. A
     bad file is merely rejected, but a failed write raises, so nothing is taken as published that
     isn't. The result no longer depends on the inputs, which may then be moved.
     """
-    handled = materialize(with_outputs(inspect(files)))
+    handled = materialize(with_outputs(inspect(files), products))
     accepted = F.isnull("reason")
     put_objects(handled.where(accepted).select(F.col("output_name").alias("file_path"), "content"), destination)
     return handled.drop("content").withColumn("status", F.when(accepted, "published").otherwise("rejected"))

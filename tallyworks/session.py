@@ -39,13 +39,17 @@ def build_session(name: str = "tallyworks", settings: Mapping[str, str] | None =
     wanted = {"spark.app.name": name, "spark.ui.enabled": "false", **(settings or {})}
     given = SparkContext.getOrCreate(SparkConf().setAll(list(wanted.items()))).getConf()
     unset = {setting: value for setting, value in DEFAULTS.items() if not given.contains(setting)}
-    return SparkSession.builder.config(map=unset).getOrCreate()
+    return SparkSession.builder.config(map={**unset, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def concurrently[T, R](spark: SparkSession, act: Callable[[T], R], items: Sequence[T]) -> list[R]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle.
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyworks.functions.csv_text import ends_inside_quotes
 from tallyworks.functions.text import full_match, read_as
-from tallyworks.session import many_small_files
+from tallyworks.session import cores, many_small_files
 from tallyworks.sources import storage
 from tallyworks.sources.store import no_rows
 from tallyworks.sources.tables import FILE_STREAM
@@ -56,19 +56,21 @@ def scan_csv(spark: SparkSession, folder: str, schema: StructType, large_file_by
 
     An empty, missing or unreadable field becomes null and the rest of its record stays.
 
-    For several tasks to share a file Spark must read it line by line, which would break up a field
-    with a line break and skip a record of only spaces. Large files are searched for those first, in
-    parallel, and are read whole only if one turns up.
+    A large file that holds over half of one core's fair share is divided among tasks. For that Spark
+    must read it line by line, which would break up a field with a line break and skip a record of only
+    spaces. So such files are searched for those first, in parallel, and are read whole if one turns up.
     """
 
-    def read(whole_files: bool) -> DataFrame:
-        return spark.read.options(**_INCOMING, **COLONS_IN_NAMES).csv(folder, _as_text(schema), multiLine=whole_files)
+    def read(source_format: str, **options) -> DataFrame:
+        return spark.read.load(folder, source_format, **_INCOMING, **COLONS_IN_NAMES, **options)
 
-    records, is_large = read(whole_files=True), F.col("_metadata.file_size") > large_file_bytes
-    if not records.where(is_large).isEmpty():
-        lines = spark.read.options(**_INCOMING, **COLONS_IN_NAMES).text(folder).where(is_large)
-        if lines.where(ends_inside_quotes(lines.value) | full_match(lines.value, _ONLY_SPACES)).isEmpty():
-            records = records.where(~is_large).union(read(whole_files=False).where(is_large))
+    size, line = F.col("_metadata.file_size"), F.col("value")
+    records = read("csv", schema=_as_text(schema), multiLine=True)
+    if not records.where(size > large_file_bytes).isEmpty():
+        fair_share = read("binaryFile").agg(F.sum("length")).first()[0] // cores(spark)
+        divided = size > max(large_file_bytes, fair_share // 2)
+        if read("text").where(divided).where(ends_inside_quotes(line) | full_match(line, _ONLY_SPACES)).isEmpty():
+            records = records.where(~divided).union(read("csv", schema=_as_text(schema)).where(divided))
     return _typed(records, schema)
 
 

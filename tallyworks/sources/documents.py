@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from tallyworks.sources import storage
 
+# Written last, because renaming a folder takes many steps on an object store.
+_COMPLETE = "_COMPLETE"
+
 
 def scan_documents(
     spark: SparkSession, path: str | None, schema: StructType | str, source_format: str = "json", **options: str
@@ -22,14 +25,21 @@ def write_documents(documents: DataFrame, folder: str) -> None:
     documents.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
 
 
+def has_report(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``write_json_once`` has finished the report ``name``."""
+    return storage.exists(spark, f"{folder}/{name}/{_COMPLETE}")
+
+
 def write_json_once(rows: DataFrame, folder: str, name: str) -> bool:
     """Write the report ``name`` unless a complete one exists; return whether it was written.
 
     What an interrupted write left under that name doesn't count as a report.
     """
-    if storage.is_complete(rows.sparkSession, f"{folder}/{name}"):
+    spark = rows.sparkSession
+    if has_report(spark, folder, name):
         return False
     draft = storage.draft_folder(folder)
     write_documents(rows, draft)
-    storage.publish_folder(rows.sparkSession, draft, folder, name)
+    report = storage.publish_folder(spark, draft, folder, name)
+    storage.create_text(spark, f"{report}/{_COMPLETE}", "")
     return True

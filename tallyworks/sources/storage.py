@@ -5,8 +5,10 @@ thousand, use ``sources.objects``.
 """
 
 import uuid
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -26,14 +28,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def reads_files(rows: DataFrame) -> bool:
+    return len(_input_files(rows)) > 0
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    files, location = hadoop_path(spark, path)
-    return files.getFileStatus(location).getLen()
+def reads_at_most(rows: DataFrame, limit: int) -> bool:
+    """Whether ``rows`` comes from files that together have no more than ``limit`` bytes."""
+    for uri in _input_files(rows):
+        files, location = hadoop_path(rows.sparkSession, unquote(uri))
+        limit -= files.getFileStatus(location).getLen()
+        if limit < 0:
+            return False
+    return reads_files(rows)
+
+
+def _input_files(rows: DataFrame) -> Sequence[str]:
+    """``DataFrame.inputFiles``, except that each name is fetched only when it is used. There may be a million."""
+    return rows._jdf.inputFiles()
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

@@ -83,6 +83,10 @@ class TableStore:
         """Whether a commit has carried this label with this number or a higher one."""
         return self._current()["steps"].get(step, -1) >= number
 
+    def checkpoint(self, stream: str) -> str:
+        """Where the stream of this name keeps its progress."""
+        return f"{self.root}/_checkpoints/{stream}"
+
     def day_column(self, table: str) -> str | None:
         return self._current()["tables"][table]["day_column"]
 

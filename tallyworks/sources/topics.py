@@ -21,9 +21,11 @@ _STORED_MESSAGE = "msg_key bigint, msg_value binary, appended_at timestamp_ntz"
 
 
 class Topic(Protocol):
-    def writer(self, messages: DataFrame) -> DataStreamWriter: ...
+    def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """The writer that publishes ``messages`` for the producer whose progress lies in ``checkpoint``."""
 
-    def subscribe(self, spark: SparkSession) -> DataFrame: ...
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The topic's messages as a stream."""
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,11 @@ class FolderTopic:
 
     folder: str
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        spark = messages.sparkSession
+        # The sink skips batch numbers that it has seen, and would drop a new producer's messages unnoticed.
+        if not storage.exists(spark, checkpoint) and storage.children(spark, f"{self.folder}/_spark_metadata"):
+            raise ValueError(f"the topic {self.folder} already has another producer")
         stamped = messages.select("msg_key", "msg_value", in_utc(F.current_timestamp()).alias("appended_at"))
         return stamped.writeStream.format("parquet").option("path", self.folder)
 
@@ -62,7 +68,7 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         return to_kafka_records(messages).writeStream.format("kafka").options(**self._options(topic=self.name))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:

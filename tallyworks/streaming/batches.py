@@ -47,7 +47,7 @@ def commit_batches(
                 after_commit()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return start(writer, f"{store.root}/_checkpoints/{name}", every)
+    return start(writer, store.checkpoint(name), every)
 
 
 def increments(rows: DataFrame, column: str, count: int = 3) -> list[DataFrame]:

@@ -1,5 +1,7 @@
 """Sales files as they arrive: publishing and logging them, archiving them, and their running revenue."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,8 +31,8 @@ _LOG_SCHEMA = (
 )
 
 
-def _published(files: DataFrame, destination: str) -> list[Write]:
-    outcomes = publish(files.withColumn("size_bytes", F.length("content").cast("long")), destination)
+def _published(files: DataFrame, destination: str, products: Sequence[str] = WANTED_PRODUCTS) -> list[Write]:
+    outcomes = publish(files.withColumn("size_bytes", F.length("content").cast("long")), destination, products)
     entries = outcomes.select(*_FILE_IDENTITY, "status", "reason", "rows_read", "rows_kept")
     return [append(INGEST_LOG, entries.distinct())]
 
@@ -44,7 +46,9 @@ def start_publishing(files: DataFrame, destination: str, store: TableStore, ever
     return commit_batches(files, store, "publishing", lambda batch: _published(batch, destination), every=every)
 
 
-def run_ingest(inbox: str, destination: str, store: TableStore, every: str | None = None) -> None:
+def run_ingest(
+    inbox: str, destination: str, store: TableStore, every: str | None = None, products: Sequence[str] = WANTED_PRODUCTS
+) -> None:
     """Handle the files in the folder ``inbox``, then with ``every`` those that arrive: publish, log and archive each.
 
     A file moves to ``inbox/archive`` only after its output is written and logged, and moves that a
@@ -54,7 +58,7 @@ def run_ingest(inbox: str, destination: str, store: TableStore, every: str | Non
     spark = store.spark
 
     def handle(arrivals: DataFrame) -> list[Write]:
-        return _published(arrivals.unionByName(_overlooked(inbox, store)), destination)
+        return _published(arrivals.unionByName(_overlooked(inbox, store)), destination, products)
 
     def archive() -> None:
         archive_published(inbox, store)
@@ -64,7 +68,7 @@ def run_ingest(inbox: str, destination: str, store: TableStore, every: str | Non
         with scratch_scope(spark):
             overlooked = materialize(_overlooked(inbox, store))
             if not overlooked.isEmpty():
-                store.commit(*_published(overlooked, destination))
+                store.commit(*_published(overlooked, destination, products))
         archive()
     store.create(INGEST_LOG, _LOG_SCHEMA)
     with many_small_files(spark):

@@ -33,7 +33,8 @@ def _create(store: TableStore, table: str, columns: dict[str, str]) -> None:
 
 def start_publishing(outbox: DataFrame, topic: Topic, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Publish a message for each unsent row of a streamed outbox."""
-    return start(topic.writer(encode_logins(unsent(outbox))), f"{store.root}/_checkpoints/publishing", every)
+    checkpoint = store.checkpoint("publishing")
+    return start(topic.writer(encode_logins(unsent(outbox)), checkpoint), checkpoint, every)
 
 
 def start_confirming(topic: Topic, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -56,8 +57,8 @@ def resend(logins: DataFrame, topic: Topic, store: TableStore) -> None:
     """Publish a table of outbox rows whatever their flags say. A consumer drops the keys that it has already."""
     queue, rows = f"{store.root}/resend_queue", logins.drop(SENT_FLAG)
     rows.write.mode("append").parquet(queue)
-    queued = store.spark.readStream.schema(rows.schema).parquet(queue)
-    start(topic.writer(encode_logins(queued)), f"{store.root}/_checkpoints/resending").awaitTermination()
+    queued, checkpoint = store.spark.readStream.schema(rows.schema).parquet(queue), store.checkpoint("resending")
+    start(topic.writer(encode_logins(queued), checkpoint), checkpoint).awaitTermination()
 
 
 def run_database_producer(source: Database, table: str, topic: Topic, store: TableStore) -> None:
@@ -127,7 +128,7 @@ def start_loading_database(
 
     def load_both(valid: DataFrame) -> list[Write]:
         logins = materialize(_first_deliveries(valid, store))
-        target.append(logins.select("username", "event_type", "event_time"), table)
+        target.append_whole(logins.select("username", "event_type", "event_time"), table)
         return [_loaded(logins)]
 
     return _consume(messages, store, "loading_database", load_both, every)

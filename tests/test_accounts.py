@@ -118,7 +118,7 @@ def test_the_stream_carries_values_over_and_ignores_redelivered_statements(spark
     feed = Feed(spark, tmp_path / "feed", "user_updates")
     first = [statement(1, 1, name="x"), statement(2, 1, name="y"), statement(3, 99, name="nobody")]
     start_auditing(feed.add(first), accounts, store).awaitTermination()
-    forget_last_batch(f"{store.root}/_checkpoints/auditing")
+    forget_last_batch(store.checkpoint("auditing"))
     start_auditing(feed.add([first[0], statement(4, 1, NOW, name="ann")]), accounts, store).awaitTermination()
     changes = store.read(CHANGES).select("update_id", "old_value", "new_value")
     assert bag(changes) == [(1, "ann", "x"), (2, "x", "y"), (4, "y", "ann")]

@@ -54,7 +54,7 @@ def test_a_late_event_moves_a_user_to_an_earlier_cohort(spark, store, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "user_events")
     start_retention(feed.add([event(1, 10), event(1, 9), event(2, 5)]), store).awaitTermination()
     assert bag(store.read("retention")) == bag([(day(10), 1, 1, 100.0), (day(5), 1, 0, 0.0)])
-    forget_last_batch(f"{store.root}/_checkpoints/retention")
+    forget_last_batch(store.checkpoint("retention"))
     start_retention(feed.add([event(1, 74), event(2, 12)]), store).awaitTermination()
     assert bag(store.read("retention")) == bag([(day(74), 1, 0, 0.0), (day(12), 1, 1, 100.0)])
 
@@ -79,7 +79,7 @@ def test_the_streamed_rollup_counts_a_repeated_batch_once_and_survives_compactio
     feed = Feed(spark, tmp_path / "feed", "user_events")
     start_rollup(feed.add([event(1, 0, "", 5), event(2, 100)]), store).awaitTermination()
     job.compact_states(store, NOW)
-    forget_last_batch(f"{store.root}/_checkpoints/rollup")
+    forget_last_batch(store.checkpoint("rollup"))
     start_rollup(feed.add([event(1, 0, "", 5), event(3, 100)]), store).awaitTermination()
     report = rollup.daily_report(store.read(job.STATES))
     assert report.collect() == [(day(100), "login", 2, 0, 2), (day(0), "", 1, 10, 2)]

@@ -89,7 +89,7 @@ def test_in_the_stream_a_lower_id_wins_whenever_it_comes(spark, store, tmp_path)
     job.import_archive(store, frame(spark, "archived_users", [document(1, 10), document(9, 90)]))
     feed = Feed(spark, tmp_path / "feed", "user_documents")
     start_archiving(feed.add([document(5, 10), document(6, 20)]), store, NOW).awaitTermination()
-    forget_last_batch(f"{store.root}/_checkpoints/archiving")
+    forget_last_batch(store.checkpoint("archiving"))
     later = feed.add([document(7, 10), document(3, 20), document(2, 20, idle=DAY), document(4, None)])
     start_archiving(later, store, NOW).awaitTermination()
     assert archived(store) == [(10, 5), (20, 3), (90, 9)]

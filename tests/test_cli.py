@@ -26,6 +26,13 @@ def test_query(spark, awkward, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result").toArrow(), awkward, activity_sql.FIRST_SEEN)
 
 
+def test_a_query_takes_only_the_options_that_it_has(awkward, capsys):
+    cli.main(["query", "dormant_documents", f"--tables={awkward}", "--as-of=2000-01-01"])
+    assert "2023" not in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no --output"):
+        cli.main(["query", "dormant_documents", f"--tables={awkward}", "--output=anywhere"])
+
+
 def test_retail_then_show(run, tmp_path, capsys):
     (tmp_path / "exports").mkdir()
     (tmp_path / "exports" / "1.csv").write_bytes(b"header\r\nT1,ann,Tea,pot,2.5,4\r\n")
@@ -89,7 +96,7 @@ def test_a_kafka_address_names_servers_and_topic():
 def test_ingest_then_upload_and_download(run, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "sales_2025-10-01_12:00:00.csv").write_text("product\nlaptop\nfridge\n")
-    run("ingest", f"--inbox={tmp_path}/inbox", f"--destination={tmp_path}/published")
+    run("ingest", f"--inbox={tmp_path}/inbox", f"--destination={tmp_path}/published", "--products=fridge")
     run("upload", f"--folder={tmp_path}/published")
     run("download", f"--folder={tmp_path}/copy", "--pattern=sales_*")
-    assert files_under(tmp_path / "copy") == {"sales_2025-10-01_12:00:00_filter.csv": b"product\nlaptop\n"}
+    assert files_under(tmp_path / "copy") == {"sales_2025-10-01_12:00:00_filter.csv": b"product\nfridge\n"}

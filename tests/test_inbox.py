@@ -86,7 +86,7 @@ def test_a_file_moves_only_once_published_and_a_stopped_move_is_finished(inbox,
     ingest()
     first_version = store.version()
     (inbox / "archive" / name(1)).rename(inbox / name(1))
-    forget_last_batch(f"{store.root}/_checkpoints/ingest")
+    forget_last_batch(store.checkpoint("ingest"))
     drop(inbox, {name(2): ORDERS})
     ingest()
     assert sorted(files_under(inbox)) == [f"archive/{name(1)}", f"archive/{name(2)}"]
@@ -128,7 +128,7 @@ def test_revenue_grows_with_late_files_and_counts_none_twice(spark, store, tmp_p
     feed = Feed(spark, tmp_path / "feed", "landing_files")
     first = feed.add([(name(1), None, b"product,amount,date\nlaptop,0.1,2020-01-01\ntelephone,n/a,\nfridge,9,\n")])
     streams.start_revenue(first, store).awaitTermination()
-    forget_last_batch(f"{store.root}/_checkpoints/revenue")
+    forget_last_batch(store.checkpoint("revenue"))
     late = feed.add([(name(2), None, b"date,amount,product\n2020-01-01,.2,laptop")])
     streams.start_revenue(late, store).awaitTermination()
     assert set(store.read(streams.REVENUE).collect()) == {

@@ -6,12 +6,14 @@ from datetime import timedelta
 from decimal import Decimal
 from itertools import count
 from random import Random
+from unittest import mock
 
 import pytest
 
 from tallyworks.functions.dates import EPOCH
 from tallyworks.plans.activity.rollup import daily_report
 from tallyworks.plans.logins import database, messages, outbox, queries, sql
+from tallyworks.sources.jdbc import Database
 from tallyworks.sources.store import TableStore
 from tallyworks.sources.topics import FolderTopic
 from tallyworks.streaming import logins as streams
@@ -99,7 +101,7 @@ def test_producer_and_consumer_resume_without_loss_or_repeats(spark, store, topi
     streams.run_producer(source.add(rows), topic, store)
     streams.start_loading_once(topic.subscribe(spark), target).awaitTermination()
     for owner, stream in [(store, "publishing"), (store, "confirming"), (target, "loading_once")]:
-        forget_last_batch(f"{owner.root}/_checkpoints/{stream}")
+        forget_last_batch(owner.checkpoint(stream))
     streams.run_producer(source.add([login(1, "late")]), topic, store)
     streams.start_loading_once(topic.subscribe(spark), target).awaitTermination()
     assert loaded(target) == [(1, "late"), (5, "ann"), (6, "ann")]
@@ -108,9 +110,17 @@ def test_producer_and_consumer_resume_without_loss_or_repeats(spark, store, topi
     assert dict(marked.select("id", outbox.SENT_FLAG).collect()) == {5: True, 6: True, 7: True, 8: None, 9: True}
 
 
+def test_a_folder_topic_takes_repeated_resends_but_no_second_producer(spark, store, topic, tmp_path):
+    for number in (1, 2):
+        streams.resend(frame(spark, "user_logins", [login(number, sent=True)]), topic, store)
+    with pytest.raises(ValueError, match="another producer"):
+        streams.run_producer(Feed(spark, tmp_path / "outbox", "user_logins").add([login(3)]), topic, store)
+    assert bag(topic.read(spark).select("msg_key")) == [(1,), (2,)]
+
+
 def test_a_plain_consumer_keeps_repeats_and_the_bytes_of_bad_messages(store, feed):
     streams.start_loading(feed.add([message(1), (0, -1, 2, b"\xff", NOON)]), store).awaitTermination()
-    forget_last_batch(f"{store.root}/_checkpoints/loading")
+    forget_last_batch(store.checkpoint("loading"))
     streams.start_loading(feed.add([message(1)]), store).awaitTermination()
     assert loaded(store) == [(1, "ann")] * 2
     assert bag(store.read(streams.DEAD_LETTERS).select("msg_value")) == [(b"\xff",)]
@@ -119,7 +129,7 @@ def test_a_plain_consumer_keeps_repeats_and_the_bytes_of_bad_messages(store, fee
 def test_a_key_counts_once_and_an_invalid_copy_hides_no_valid_one(store, feed):
     first = feed.add([message(1, "first"), message(1, "second"), message(2, None), message(None)])
     streams.start_login_rollup(first, store).awaitTermination()
-    forget_last_batch(f"{store.root}/_checkpoints/login_rollup")
+    forget_last_batch(store.checkpoint("login_rollup"))
     streams.start_login_rollup(feed.add([message(1, "third"), message(2), message(None)]), store).awaitTermination()
     assert loaded(store) == [(1, "first"), (2, "ann"), (None, "ann"), (None, "ann")]
     assert daily_report(store.read(streams.LOGIN_STATES)).collect() == [(EPOCH.date(), "login", 2, 0, 4)]
@@ -185,6 +195,20 @@ def test_bulk_loads_add_up_and_set_incomplete_rows_aside(spark, store, relationa
     assert store.read(database.INCOMPLETE).count() == 2
 
 
+def test_a_whole_append_survives_repeated_tasks_and_leaves_nothing_if_it_fails(spark, relational):
+    rows, append, repeats = spark.range(100), Database.append, iter([2])
+
+    def append_with_repeats(self, part, table):
+        for _ in range(next(repeats, 1) if part is rows else 1):
+            append(self, part, table)
+
+    with mock.patch.object(Database, "append", append_with_repeats):
+        relational.append_whole(rows, "numbers")
+    with pytest.raises(Exception, match="no luck"):
+        relational.append_whole(rows.selectExpr("if(id < 99, id, raise_error('no luck')) AS id"), "numbers")
+    assert bag(relational.scan(spark, "numbers", "id")) == bag(rows)
+
+
 def test_a_consumer_loads_each_key_into_a_database_once(spark, store, feed, relational):
     for batch in ([message(1, "o'hara")], [message(1), message(2, "bob", 1.9)]):
         streams.start_loading_database(feed.add(batch), relational, "logins", store).awaitTermination()

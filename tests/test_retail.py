@@ -80,7 +80,7 @@ def test_arriving_files_are_cleaned_once_with_items_from_history_alone(spark, st
     exports.mkdir()
     (exports / "1.csv").write_text(f"{HEADER}\nT1,,A,,2.5,1\nT2,,A,cup,4,1\n")
     clean_arriving_exports(str(exports), history, store)
-    forget_last_batch(f"{store.root}/_checkpoints/cleaning")
+    forget_last_batch(store.checkpoint("cleaning"))
     (exports / "2.csv").write_text(f"{HEADER}\nT3,,A,,4,1\nT4,,A,pen\n")
     clean_arriving_exports(str(exports), history, store)
     assert bag(store.read("clean_sales").select("transaction_id", "item")) == [
@@ -95,7 +95,7 @@ def test_a_refund_pushes_a_leader_out_of_the_streamed_top(spark, store, tmp_path
     first = feed.add([purchase("ann", 9.0), purchase("bob", 5.0), purchase(None, 1.0)])
     start_top_customers(first, store, count=2).awaitTermination()
     assert bag(store.read("top_customers")) == [(1, "ann", 9.0, 1), (2, "bob", 5.0, 1)]
-    forget_last_batch(f"{store.root}/_checkpoints/top_customers")
+    forget_last_batch(store.checkpoint("top_customers"))
     start_top_customers(feed.add([purchase("ann", -8.5)]), store, count=2).awaitTermination()
     assert bag(store.read("top_customers")) == [(1, "bob", 5.0, 1), (2, None, 1.0, 1)]
 

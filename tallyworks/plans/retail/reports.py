@@ -22,7 +22,13 @@ def with_calendar_features(sales: DataFrame) -> DataFrame:
 
 
 def earliest_sales(sales: DataFrame, count: int = 5) -> DataFrame:
-    """The first sales by date and then by every other column, nulls last, with a ``line_no``."""
+    """The first sales by date and then by every other column, nulls last, with a ``line_no``.
+
+    The dates alone show how far those sales reach, so that only the first days' rows are read in full.
+    """
+    dates = sales.select("transaction_date").dropna().orderBy("transaction_date").take(count)
+    if len(dates) == count > 0:
+        sales = sales.where(F.col("transaction_date") <= dates[-1].transaction_date)
     names = ["transaction_date", *(name for name in sales.columns if name != "transaction_date")]
     return top_rows(sales, [F.asc_nulls_last(name) for name in names], count, "line_no")
 

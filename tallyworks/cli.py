@@ -151,7 +151,8 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, filter, publish and archive the sales files in an inbox."""
-    run_ingest(args.inbox, args.destination, TableStore(spark, args.store), _interval(args), args.products)
+    store = TableStore(spark, args.store)
+    run_ingest(args.inbox, args.destination, store, _interval(args), args.products, args.archive)
 
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -244,6 +245,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command(_ingest, stored, streamed)
     option("--inbox", required=True, help="the folder in which files arrive")
     option("--destination", required=True, help="the folder or bucket for the filtered files")
+    option("--archive", help="the folder for handled files (default: archive, in the inbox)")
     option("--products", nargs="+", default=WANTED_PRODUCTS, help="the products to keep (default: %(default)s)")
 
     option = command(_upload, stored, timed)

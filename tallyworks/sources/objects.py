@@ -93,28 +93,29 @@ def put_objects(objects: DataFrame, folder: str) -> int:
     return _run(objects.select("file_path", "content"), put)
 
 
-def move_objects(moves: DataFrame, folder: str, keep_displaced_in: str) -> int:
-    """Move each ``file_path`` to its ``target_path``; return how many were still there to move.
+def move_objects(listing: DataFrame, folder: str, target_folder: str, keep_displaced_in: str) -> int:
+    """Move each ``file_path`` to ``target_folder`` on the same file system; return how many were still there to move.
 
-    A file that already has the target's name is first copied to the folder ``keep_displaced_in``.
+    A file that already has the name there is first copied to the folder ``keep_displaced_in``.
     """
-    uri, keep_uri = (storage.qualified(moves.sparkSession, path) for path in (folder, keep_displaced_in))
+    uris = [storage.qualified(listing.sparkSession, path) for path in (folder, target_folder, keep_displaced_in)]
+    if uris[0].partition(":")[0] != uris[1].partition(":")[0]:
+        raise ValueError(f"{folder} and {target_folder} are on different file systems")
 
     def move(batches: Batches) -> int:
-        (files, root), (keep_files, keep_root) = _open_root(uri), _open_root(keep_uri)
+        (files, root), (_, target_root), (keep_files, keep_root) = map(_open_root, uris)
         moved = 0
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            source, target = files.get_file_info([_inside(root, row["file_path"]), _inside(root, row["target_path"])])
+        for file_path in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            source, target = files.get_file_info([_inside(root, file_path), _inside(target_root, file_path)])
             if source.is_file:
                 if target.is_file:
-                    kept = _inside(keep_root, f"{row['target_path']}.{target.mtime_ns}")
-                    _write(keep_files, kept, _read(files, target.path))
+                    _write(keep_files, _inside(keep_root, f"{file_path}.{target.mtime_ns}"), _read(files, target.path))
                 _make_parent(files, target.path)
                 files.move(source.path, target.path)
                 moved += 1
         return moved
 
-    return _run(_dealt_out(moves.select("file_path", "target_path")), move)
+    return _run(_dealt_out(listing.select("file_path")), move)
 
 
 def list_objects(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:

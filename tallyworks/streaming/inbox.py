@@ -47,21 +47,29 @@ def start_publishing(files: DataFrame, destination: str, store: TableStore, ever
 
 
 def run_ingest(
-    inbox: str, destination: str, store: TableStore, every: str | None = None, products: Sequence[str] = WANTED_PRODUCTS
+    inbox: str,
+    destination: str,
+    store: TableStore,
+    every: str | None = None,
+    products: Sequence[str] = WANTED_PRODUCTS,
+    archive: str | None = None,
 ) -> None:
     """Handle the files in the folder ``inbox``, then with ``every`` those that arrive: publish, log and archive each.
 
-    A file moves to ``inbox/archive`` only after its output is written and logged, and moves that a
+    A file moves to ``archive`` only after its output is written and logged, and moves that a
     stop interrupted are finished at the next start. A rejected file stays where it is and is logged
     once. Files should be renamed into the inbox whole, as for any Spark file stream.
+
+    The archive is by default a folder in the inbox. Spark lists subfolders too whenever it looks for
+    new files, so one that will grow large is better kept elsewhere.
     """
     spark = store.spark
 
-    def handle(arrivals: DataFrame) -> list[Write]:
-        return _published(arrivals.unionByName(_overlooked(inbox, store)), destination, products)
+    def handle(batch: DataFrame) -> list[Write]:
+        return _published(batch.unionByName(_overlooked(inbox, store)), destination, products)
 
-    def archive() -> None:
-        archive_published(inbox, store)
+    def move_published() -> None:
+        archive_published(inbox, archive or f"{inbox}/{ARCHIVE_FOLDER}", store)
 
     storage.make_folder(spark, inbox)
     if store.has(INGEST_LOG):
@@ -69,11 +77,11 @@ def run_ingest(
             overlooked = materialize(_overlooked(inbox, store))
             if not overlooked.isEmpty():
                 store.commit(*_published(overlooked, destination, products))
-        archive()
+        move_published()
     store.create(INGEST_LOG, _LOG_SCHEMA)
     with many_small_files(spark):
-        stream = commit_batches(_watch(spark, inbox), store, "ingest", handle, every=every, after_commit=archive)
-        stream.awaitTermination()
+        arrivals = _watch(spark, inbox)
+        commit_batches(arrivals, store, "ingest", handle, every=every, after_commit=move_published).awaitTermination()
 
 
 def _watch(spark: SparkSession, inbox: str) -> DataFrame:
@@ -97,15 +105,14 @@ def _overlooked(inbox: str, store: TableStore) -> DataFrame:
     return fetch_objects(missed.drop("name_used"), inbox)
 
 
-def archive_published(inbox: str, store: TableStore) -> int:
+def archive_published(inbox: str, archive: str, store: TableStore) -> int:
     """Move the files that the log shows as published to the archive; return how many there were.
 
     One takes the place of an archived file of its name, which is kept in the store under ``displaced``.
     """
     published = store.read(INGEST_LOG).where(F.col("status") == "published")
     waiting = list_objects(store.spark, inbox, recursive=False).join(published, _FILE_IDENTITY, "left_semi")
-    moves = waiting.withColumn("target_path", F.concat(F.lit(f"{ARCHIVE_FOLDER}/"), "file_path"))
-    return move_objects(moves, inbox, keep_displaced_in=f"{store.root}/displaced")
+    return move_objects(waiting, inbox, archive, keep_displaced_in=f"{store.root}/displaced")
 
 
 def start_revenue(files: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:

@@ -96,7 +96,9 @@ def test_a_kafka_address_names_servers_and_topic():
 def test_ingest_then_upload_and_download(run, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "sales_2025-10-01_12:00:00.csv").write_text("product\nlaptop\nfridge\n")
-    run("ingest", f"--inbox={tmp_path}/inbox", f"--destination={tmp_path}/published", "--products=fridge")
+    folders = [f"--inbox={tmp_path}/inbox", f"--destination={tmp_path}/published", f"--archive={tmp_path}/done"]
+    run("ingest", *folders, "--products=fridge")
+    assert (files_under(tmp_path / "inbox"), len(files_under(tmp_path / "done"))) == ({}, 1)
     run("upload", f"--folder={tmp_path}/published")
     run("download", f"--folder={tmp_path}/copy", "--pattern=sales_*")
     assert files_under(tmp_path / "copy") == {"sales_2025-10-01_12:00:00_filter.csv": b"product\nfridge\n"}

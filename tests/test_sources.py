@@ -113,8 +113,8 @@ def test_an_object_cannot_be_written_outside_its_folder(spark, tmp_path, path):
 def test_a_move_can_be_repeated_and_keeps_what_it_displaces(spark, tmp_path):
     tree, kept = str(tmp_path / "tree"), str(tmp_path / "kept")
     objects.put_objects(frame(spark, "file_path string, content binary", [("a", b"new"), ("done/a", b"old")]), tree)
-    moves = frame(spark, "file_path string, target_path string", [("a", "done/a")])
-    assert [objects.move_objects(moves, tree, kept) for _ in range(2)] == [1, 0]
+    listing = frame(spark, "file_path string", [("a",)])
+    assert [objects.move_objects(listing, tree, f"{tree}/done", kept) for _ in range(2)] == [1, 0]
     assert (files_under(tree), list(files_under(kept).values())) == ({"done/a": b"new"}, [b"old"])
 
 

@@ -1,5 +1,7 @@
 """Every command, from its arguments to what it leaves in storage."""
 
+import json
+
 import pytest
 
 from tallyworks import cli
@@ -64,6 +66,24 @@ def test_audit(spark, run, awkward, tmp_path, capsys):
     assert_matches_sql(exported().drop("export_name").toArrow(), awkward, accounts_sql.YESTERDAYS_LOG)
 
 
+def test_audit_by_id(run, store, awkward, tmp_path):
+    tables = [f"--accounts={awkward}/app_users.parquet", f"--by-id={awkward}/user_updates.parquet"]
+    run("audit", NOW, f"--exports={tmp_path}/exports", *tables)
+    assert_matches_sql(store.read("accounts").toArrow(), awkward, accounts_sql.UPDATED_ACCOUNTS)
+
+
+def test_archive_json_documents_by_another_rule(run, store, tmp_path):
+    registered = {"registration_date": "2023-01-01T00:00:00"}
+    documents = [
+        {"doc_id": day, "user_id": day, "event_time": f"2024-02-0{day}T00:00:00.001", "user_info": registered}
+        for day in (1, 3)
+    ]
+    (tmp_path / "documents.json").write_text("\n".join(map(json.dumps, documents)))
+    folders = [f"--documents={tmp_path}/documents.json", f"--reports={tmp_path}/reports"]
+    run("archive", "--as-of=2024-02-04T12:00", "--idle-days=2", *folders)
+    assert store.read("archive").select("user_id").collect() == [(1,)]
+
+
 def test_archive_then_compact(run, store, awkward, tmp_path):
     tables = [f"--documents={awkward}/user_documents.parquet", f"--existing={awkward}/archived_users.parquet"]
     run("archive", "--as-of=2024-02-04T12:00", "--days=7", "--format=parquet", f"--reports={tmp_path}/reports", *tables)

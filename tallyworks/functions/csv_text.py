@@ -57,11 +57,15 @@ def unquote(field: Column) -> Column:
 
 
 def field_at(fields: Column, position: Column) -> Column:
-    """The text of the field at a position counted from 1; null if it is empty or absent.
+    """The raw field at a position counted from 1; null if it is absent.
 
     Position 0, which ``array_position`` gives for a name that the header lacks, is absent.
     """
-    field = F.get(fields, position.cast("int") - 1)
+    return F.get(fields, position.cast("int") - 1)
+
+
+def field_value(field: Column) -> Column:
+    """A raw field's text, or null if it is empty."""
     return F.when(~field.isin("", '""'), unquote(field))
 
 

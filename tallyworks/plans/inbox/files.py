@@ -71,7 +71,8 @@ def records(inspected: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     located = inspected.where(F.isnull("reason")).select("file_path", "text", *positions)
     lines = numbered_records(located).where(F.col("record_no") > 0)
     split = with_costly_columns(lines, fields=csv_text.raw_fields(F.col("record")))
-    return split.select("file_path", *[csv_text.field_at(F.col("fields"), F.col(n)).alias(n) for n in headers])
+    picked = with_costly_columns(split, **{f"raw_{n}": csv_text.field_at(F.col("fields"), F.col(n)) for n in headers})
+    return picked.select("file_path", *[csv_text.field_value(F.col(f"raw_{n}")).alias(n) for n in headers])
 
 
 def orders(inspected: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def infer_schemas(inspected: DataFrame) -> DataFrame:
         "file_path",
         (position + 1).alias("column_no"),
         F.get(names, position).alias("column_name"),
-        F.when(F.col("record_no") > 0, F.nullif(csv_text.unquote(F.col("field")), F.lit(""))).alias("value"),
+        F.when(F.col("record_no") > 0, csv_text.field_value(F.col("field"))).alias("value"),
     )
     inferred = F.when(F.count(value) == 0, "none")
     for type_name in INFERRED_TYPES:

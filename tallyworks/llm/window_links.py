@@ -39,7 +39,7 @@ def links_to_first_windows(texts: DataFrame, shingle_words: int, width: int, fun
     """A row for each window of the (``id``, ``text``) rows whose signature occurs earlier, by id and then place.
 
     The passages of ``width`` shingles that start from ``start`` up to ``end`` in document ``id`` have
-    their min-hash ``shift`` places further on in document ``source_id``.
+    their min-hash under ``function`` ``shift`` places further on in document ``source_id``.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = 2 * functions * text_bytes // (_FEWEST_BYTES_PER_WORD * width)
@@ -60,9 +60,8 @@ def links_to_first_windows(texts: DataFrame, shingle_words: int, width: int, fun
     crowds = links.where(F.col("role") == _IN_CROWD).join(onward.distinct(), onward.columns[:-1], "left")
     crowds = crowds.withColumns({name: F.coalesce(f"first.{name}", name) for name in ("source_id", "source_centre")})
     resolved = links.where(F.col("role") != _IN_CROWD).unionByName(crowds.drop("first"))
-    return resolved.selectExpr(
-        "id", "centre - lead AS start", "centre - lag + 1 AS end", "source_id", "source_centre - centre AS shift"
-    )
+    starts = ["centre - lead AS start", "centre - lag + 1 AS end"]
+    return resolved.selectExpr("id", "function", *starts, "source_id", "source_centre - centre AS shift")
 
 
 def _packed_windows(

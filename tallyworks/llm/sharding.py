@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegralType, StringType
 from tallyworks.llm.rows import constant_array, folded, unfolded, uniform
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.scratch import materialize
+from tallyworks.sources.storage import reads_files
 
 _LOWEST_TIE, _HIGHEST_TIE = -(1 << 63), (1 << 63) - 1
 # A sample hits a range that is just full this often, and is cut into ranges that are half full.
@@ -54,6 +55,8 @@ def assign_shards(
     placed = folded(rows, place=F.struct(key.alias("k"), tie.alias("t")), size=F.greatest(size.cast("long"), F.lit(1)))
     if not isinstance(placed.schema["place"].dataType["k"].dataType, IntegralType | StringType):
         raise TypeError("the key must be a whole number or text")
+    # The rows are read twice, and a source other than files could change in between.
+    placed = placed if reads_files(placed) else materialize(placed)
     splitters, ranges = _choose_ranges(materialize(placed.drop("row")), shards, tolerance)
 
     total, filled, homes = sum(part.size for part in ranges), Counter(), []

@@ -178,9 +178,9 @@ def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _encode(tokenizer: Tokenizer, words: list[bytes]) -> pa.Table:
+def _encode(tokenizer: Tokenizer, words: pa.Array) -> pa.Table:
     use_threads(1)
-    encodings = tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+    encodings = tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)
     return pa.table({"ids": pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())})
 
 

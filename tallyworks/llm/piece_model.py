@@ -86,6 +86,14 @@ class PieceModel:
         )
         return tokenizer
 
+    def surfaces(self, tokenizer: Tokenizer) -> list[bytes]:
+        """What the rebuilt ``tokenizer`` decodes each piece to. A byte piece, which alone may be no text, is its byte."""
+        texts = (tokenizer.decode([number]) for number in range(len(self.pieces)))
+        return [
+            bytes.fromhex(piece.text[3:5]) if piece.kind == Kind.BYTE else text.encode()
+            for piece, text in zip(self.pieces, texts)
+        ]
+
     def _names(self) -> list[str]:
         """No text may produce the unknown or a control piece. Their names get a space, which normalised text lacks."""
         reserved = {Kind.UNKNOWN: " ", Kind.CONTROL: " {}", Kind.UNUSED: " {}"}

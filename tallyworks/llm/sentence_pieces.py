@@ -1,9 +1,11 @@
 """SentencePiece encoding and decoding on the tokenizers library.
 
 ``piece_model`` rebuilds the model. Tasks hand it their distinct words in multithreaded batches, and
-can verify each against the SentencePiece library itself.
+can verify each against the SentencePiece library itself. To decode, the library's text for every
+piece is looked up for a whole batch of ids at once.
 """
 
+import re
 from array import array
 from pathlib import Path
 
@@ -17,8 +19,10 @@ from sentencepiece import SentencePieceProcessor
 from tallyworks.llm.arrays import from_binary, from_lists, offsets_of, to_binary, to_lists, to_struct
 from tallyworks.llm.piece_model import MARKER, Kind, PieceModel
 from tallyworks.llm.rows import folded, unfolded
-from tallyworks.llm.texts import per_cell, whole_text
-from tallyworks.llm.word_memo import CALL_BYTES, WordMemo, cut_at, rejoined, use_threads, word_ends
+from tallyworks.llm.texts import SPACE, per_cell, whole_text
+from tallyworks.llm.word_memo import CALL_BYTES, MAY_END_A_SPACE, WordMemo, cut_at, rejoined, use_threads
+
+_STRAY_BYTE = r"[\udc80-\udcff]"
 
 
 def encode_pieces(
@@ -40,13 +44,13 @@ def encode_pieces(
     return unfolded(rows, **{name: F.when(F.col("present"), F.col("encoded")[name]) for name in results})
 
 
-def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids", threads: int = 2) -> DataFrame:
+def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
     """Add the text ``decoded`` from each list of ids, or null for a null list.
 
     Control pieces are left out. Null ids and those that the model lacks read as its unknown piece,
     and byte pieces that aren't UTF-8 as U+FFFD. Other columns pass through.
     """
-    codec = _Codec(Path(model_path).read_bytes(), threads, verify=False)
+    codec = _Codec(Path(model_path).read_bytes(), threads=1, verify=False)
     decoded = per_cell(codec.decode, "string", F.col(ids).cast("array<long>"), call_bytes=CALL_BYTES // 4)
     carried = folded(rows, present=F.isnotnull(ids), text=decoded)
     return unfolded(carried, decoded=F.when(F.col("present"), F.col("text")))
@@ -63,13 +67,15 @@ class _Codec:
         self.unknown_id = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
         self.is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         self.begins_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
-        self.encoded, self.decoded = WordMemo(self._encode_words), WordMemo(self._decode_words)
+        self.surfaces = pa.array(model.surfaces(self.tokenizer), pa.binary())
+        self.encoded = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         # With a space before each text, every word begins with one, for which the dummy prefix will stand.
         spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data, offsets = from_binary(spaced, np.uint8)
-        cuts = word_ends(data) if self.by_words else offsets
+        spaces = np.flatnonzero(data == SPACE)
+        cuts = spaces[~MAY_END_A_SPACE[data[spaces - 1]] & self.by_words]
         words, word_offsets = cut_at(data, offsets, cuts[~np.isin(cuts + 1, offsets, kind="table")])
         found = self.encoded.look_up(words)
         ids, id_offsets = rejoined(found["ids"], word_offsets, np.int32)
@@ -89,25 +95,22 @@ class _Codec:
         return self._texts(ids[shown], offsets_of(shown)[offsets])
 
     def _texts(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        begins = np.append(self.begins_word[ids], False)
-        words, word_offsets = cut_at(ids, offsets, np.flatnonzero(begins))
-        texts = to_binary(*rejoined(self.decoded.look_up(words)["text"], word_offsets, np.uint8))
-        prefixed = begins[offsets[:-1]] & self.dummy_prefix
-        return pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, ""), texts).cast(pa.string())
-
-    def _encode_words(self, spaced_words: list[bytes]) -> pa.Table:
+        texts = to_binary(*rejoined(self.surfaces.take(ids), offsets, np.uint8))
+        prefixed = np.append(self.begins_word[ids], False)[offsets[:-1]] & self.dummy_prefix
+        texts = pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array(re.sub(_STRAY_BYTE, "\ufffd", text.decode(errors="surrogateescape")) for text in texts.to_pylist())
+
+    def _encode_words(self, spaced_words: pa.Array) -> pa.Table:
         use_threads(self.threads)
-        words = [word[1:].decode() for word in spaced_words]
+        words = [word[1:].decode() for word in spaced_words.to_numpy(zero_copy_only=False)]
         ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        expected = self.original.encode(words, num_threads=self.threads) if self.original and words else ids
+        expected = self.original.encode(words, num_threads=self.threads) if self.original is not None and words else ids
         return pa.table(
             {
                 "ids": pa.array([array("i", word_ids).tobytes() for word_ids in ids], pa.binary()),
                 "differs": pa.array([ours != theirs for ours, theirs in zip(ids, expected)], pa.bool_()),
             }
         )
-
-    def _decode_words(self, words: list[bytes]) -> pa.Table:
-        use_threads(self.threads)
-        texts = self.tokenizer.decode_batch([array("i", word).tolist() for word in words], skip_special_tokens=False)
-        return pa.table({"text": pa.array(texts, pa.string())})

@@ -15,16 +15,16 @@ CALL_BYTES = 4 << 20
 _MOST_REMEMBERED_BYTES = 24 << 20
 _BYTES_PER_CONVERSION = 1 << 16
 # The last bytes of all white space, and of the marker that SentencePiece writes for a space.
-_MAY_END_A_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace() or c == 0x2581])
+MAY_END_A_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace() or c == 0x2581])
 
 
 class WordMemo:
-    """Remembers what ``convert`` made of byte strings. It takes a list of them and returns a row for each.
+    """Remembers what ``convert`` made of byte strings. It takes an array of them and returns a row for each.
 
     The memory is emptied whenever it has outgrown a fixed size.
     """
 
-    def __init__(self, convert: Callable[[list[bytes]], pa.Table]):
+    def __init__(self, convert: Callable[[pa.Array], pa.Table]):
         self.convert = convert
         self.forget()
 
@@ -39,7 +39,7 @@ class WordMemo:
         numbered = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
         self.words, new = numbered.dictionary, numbered.dictionary[known:]
         batches = [new[portion] for portion in portions(from_binary(new, np.uint8)[1], _BYTES_PER_CONVERSION)]
-        converted = [self.convert(batch.to_pylist()) for batch in batches or [new]]
+        converted = [self.convert(batch) for batch in batches or [new]]
         self.results = [pa.concat_tables([*self.results, *converted]).combine_chunks()]
         return self.results[0].take(numbered.indices[known:])
 
@@ -55,7 +55,7 @@ def cut_at(values: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple
 def word_ends(data: np.ndarray) -> np.ndarray:
     """The places in UTF-8 text of spaces that surely follow something other than white space."""
     spaces = np.flatnonzero(data == SPACE)
-    return spaces[~_MAY_END_A_SPACE[data[spaces - 1]]]
+    return spaces[~MAY_END_A_SPACE[data[spaces - 1]]]
 
 
 def rejoined(parts: pa.ChunkedArray, offsets: np.ndarray, kind: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """Toxicity scores from a logistic regression that FTRL-proximal trains.
 
-The features are the presence of hashed words, word pairs and skip-grams. Each has its own learning
-rate, and an L1 penalty leaves all but the telling ones at exactly zero (McMahan et al., "Ad Click
+The features are hashed words, word pairs and skip-grams, counted up to twice. Each has its own
+learning rate, and an L1 penalty leaves all but the telling ones at exactly zero (McMahan et al., "Ad Click
 Prediction: a View from the Trenches", 2013). Only the others travel to the executors.
 """
 
@@ -30,11 +30,11 @@ _FEWEST_TEXTS_PER_FEATURE = 2
 class Ftrl:
     """The optimiser's settings. ``l1`` and ``l2`` are the penalties for one pass over the sample."""
 
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 0.3
+    l1: float = 0.15
     l2: float = 0.01
-    passes: int = 5
+    passes: int = 4
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def fit_toxicity_model(
         return pa.table({"features": [model.features], "weights": [model.weights], "intercept": [model.intercept]})
 
     sample = sample_per_label(labelled, sizes, sample_rows, sample_bytes)
-    sample = sample.select("label", "draw", per_cell(_distinct_features, "binary", F.col("text")).alias("features"))
+    sample = sample.select("label", "draw", per_cell(_counted_features, "binary", F.col("text")).alias("features"))
     [fitted] = sample.groupBy().applyInArrow(train, "features array<long>, weights array<double>, intercept double").collect()
     return ToxicityModel(np.array(fitted.features, np.int64), np.array(fitted.weights), fitted.intercept)
 
@@ -103,14 +103,14 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(features) >> (64 - _FEATURE_BITS)).view(np.int64), np.concatenate(found_in)
 
 
-def _once_per_text(features: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _at_most_twice(features: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = np.sort(owner << _FEATURE_BITS | features)
-    keys = keys[runs(keys)[:-1]]
+    keys = np.append(keys[:2], keys[2:][keys[2:] != keys[:-2]])
     return keys & ((1 << _FEATURE_BITS) - 1), keys >> _FEATURE_BITS
 
 
-def _distinct_features(texts: pa.Array) -> pa.Array:
-    features, owner = _once_per_text(*_features(texts))
+def _counted_features(texts: pa.Array) -> pa.Array:
+    features, owner = _at_most_twice(*_features(texts))
     return to_binary(features, np.searchsorted(owner, np.arange(len(texts) + 1)))
 
 
@@ -130,13 +130,13 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     sieve = np.zeros(_SIEVE_SLOTS, bool)
     sieve[model.features & (_SIEVE_SLOTS - 1)] = True
     possible = sieve[features & (_SIEVE_SLOTS - 1)]
-    features, owner = _once_per_text(features[possible], owner[possible])
+    features, owner = _at_most_twice(features[possible], owner[possible])
     found, places = _look_up(model.features, features)
     return pa.array(_sigmoid(model.intercept + np.bincount(owner[found], model.weights[places], len(texts))))
 
 
 def _recurring(texts: list[np.ndarray]) -> np.ndarray:
-    everything = np.concatenate(texts)
+    everything = np.concatenate([features[runs(features)[:-1]] for features in texts])
     everything.sort()
     reach = _FEWEST_TEXTS_PER_FEATURE - 1
     repeated = everything[reach:][everything[reach:] == everything[:-reach]]
@@ -144,7 +144,7 @@ def _recurring(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def _train(texts: list[np.ndarray], labels: np.ndarray, optimiser: Ftrl, log_odds: float) -> ToxicityModel:
-    """Run FTRL-proximal over ``texts``, each given as its distinct features.
+    """Run FTRL-proximal over ``texts``, each given as its sorted features.
 
     A feature's value is the logarithm of how much likelier it is in a toxic text (Wang and Manning,
     "Baselines and Bigrams", 2012), so the thousands of neutral words of a long text take tiny steps.
@@ -153,7 +153,7 @@ def _train(texts: list[np.ndarray], labels: np.ndarray, optimiser: Ftrl, log_odd
     rows = [_look_up(known, features)[1] for features in texts]
     value = _telling(rows, labels, len(known))
     # The intercept is the last coordinate. Every text has it, and it isn't penalised.
-    rows = [np.append(row[value[row] > 0], len(known)) for row in rows]
+    rows = [np.unique(np.append(row[value[row] > 0], len(known)), return_counts=True) for row in rows]
     value, penalised = np.append(value, 1.0), np.append(np.ones(len(known)), 0.0)
     z, squares = np.zeros(len(value)), np.zeros(len(value))
 
@@ -163,8 +163,8 @@ def _train(texts: list[np.ndarray], labels: np.ndarray, optimiser: Ftrl, log_odd
         return -excess / ((optimiser.beta + np.sqrt(squares[places])) / optimiser.alpha + optimiser.l2 * share)
 
     for passes in range(1, optimiser.passes + 1):
-        for row, label in zip(rows, labels.tolist()):
-            weights, values, before = weights_at(row, passes), value[row], squares[row]
+        for (row, times), label in zip(rows, labels.tolist()):
+            weights, values, before = weights_at(row, passes), value[row] * times, squares[row]
             gradient = (_sigmoid(weights @ values) - label) * values
             after = before + gradient * gradient
             z[row] += gradient - (np.sqrt(after) - np.sqrt(before)) / optimiser.alpha * weights
@@ -176,14 +176,15 @@ def _train(texts: list[np.ndarray], labels: np.ndarray, optimiser: Ftrl, log_odd
 
 
 def _telling(rows: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
-    """Each feature's log ratio of toxic to clean frequency, less its standard error and at least 0.
+    """Each feature's log ratio of toxic to clean frequency, at least 0, damped where chance could explain it.
 
-    Friendly words therefore can't outweigh an insult, however many are added to it.
+    The evidence is the log-likelihood ratio against equal frequencies, and the more features there are,
+    the more of it is needed. A word that is commoner in clean texts can't be used to hide an insult.
     """
     counts = np.zeros((2, features))
     for row, label in zip(rows, labels.tolist()):
         counts[label, row] += 1
     shares = (np.bincount(labels, minlength=2)[:, None] + 0.5) / (len(labels) + 1)
-    counts += shares
-    clean, toxic = counts / shares
-    return np.maximum(np.log(toxic / clean) - np.sqrt((1 / counts).sum(axis=0)), 0)
+    evidence = (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
+    clean, toxic = counts / shares + 1
+    return np.maximum(np.log(toxic / clean), 0) * _sigmoid(evidence - math.log(features + 1) / 2)

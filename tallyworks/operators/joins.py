@@ -23,7 +23,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
@@ -50,21 +50,31 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def without_known_keys(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch whose numeric ``key`` isn't in the much larger table ``known``.
-
-    Only the batch's key range is read from ``known``. Where keys rise with time, Parquet
-    statistics then skip nearly all of the history. If the batch's keys are few enough to
-    broadcast, they sift what is read, so that one straggler can't have the history shuffled.
-    """
+    """The rows of a batch whose numeric ``key`` isn't in the much larger table ``known``."""
     if not storage.reads_files(known) and known.isEmpty():
         return rows
-    nearby = known.select(key)
-    if not _fits_broadcast(known):
-        low, high, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
-        nearby = nearby.where(F.col(key).between(low, high))
-        if count * _BYTES_PER_KEY <= _broadcast_limit(rows.sparkSession):
-            nearby = nearby.join(F.broadcast(rows.select(key).dropna()), key, "left_semi")
-    return rows.join(nearby, key, "left_anti").select(*rows.columns)
+    return rows.join(_near_keys(known.select(key), rows, key), key, "left_anti").select(*rows.columns)
+
+
+def with_keys_of(known: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of the large table ``known`` whose numeric ``key`` is in the batch ``rows``."""
+    return _near_keys(known, rows, key).join(rows.select(key), key, "left_semi").select(*known.columns)
+
+
+def _near_keys(known: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """As little of ``known`` as is cheap to pick, with every row that shares a key with the batch.
+
+    Only the batch's key range is read. Where keys rise with time, Parquet statistics then skip
+    nearly all of the history. If the batch's keys are few enough to broadcast, they sift what is
+    read, so that one straggler can't have the history shuffled.
+    """
+    if fits_broadcast(known) or not storage.reads_files(known):
+        return known
+    low, high, count = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+    nearby = known.where(F.col(key).between(low, high))
+    if count * _BYTES_PER_KEY <= _broadcast_limit(rows.sparkSession):
+        return nearby.join(F.broadcast(rows.select(key).dropna()), key, "left_semi")
+    return nearby
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -73,5 +83,6 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` comes from files that are within the session's broadcast limit."""
     return storage.reads_at_most(rows, _broadcast_limit(rows.sparkSession))

@@ -75,7 +75,7 @@ def _logged(store: TableStore, changes: DataFrame) -> list[Write]:
     numbered = assign_serial_ids(ordered, ["changed_at", "update_id", "user_id", "field_no"], after=last_id)
     dated = numbered.select(*LOG_COLUMNS, F.col("changed_at").cast("date").alias("changed_on"))
     advanced = last_id.union(ordered.agg(F.count("*"))).agg(F.sum("id").alias("id"))
-    return [append(LOG, dated, "changed_on"), replace(LAST_LOG_ID, advanced)]
+    return [append(LOG, dated.hint("rebalance", "changed_on"), "changed_on"), replace(LAST_LOG_ID, advanced)]
 
 
 def unapplied(store: TableStore, ledger: str, statements: DataFrame) -> DataFrame:

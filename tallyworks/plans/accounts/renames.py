@@ -7,16 +7,21 @@ But all accounts that a statement hits leave it with the same name, so the next
 them is the same for all: the first later one on that name. That links the statements into trails,
 whatever the accounts are, and an account simply follows the trail that starts at its name. Pointer
 doubling follows all trails at once, in as many passes as the longest has binary digits.
+
+The log is found by undoing the doubling: an account's trail is halved again and again, and a half
+that would change nothing is dropped whole. No step therefore has more rows than the log.
 """
 
+import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import differs
-from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.columns import one_row_each
+from tallyworks.operators.joins import fits_broadcast, lookup_join
 from tallyworks.operators.ordering import first_per_key, scan_in_order
 from tallyworks.plans.accounts.updates import (
     FIELDS,
@@ -24,39 +29,41 @@ from tallyworks.plans.accounts.updates import (
     assigned_fields,
     assignment,
     change_columns,
-    successive_assignments,
     with_assignments,
 )
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, materialize_measuring
 
 _ASSIGNMENTS = [f"set_{field}" for field in FIELDS]
+# What a span of a trail does: each field's last assignment, and whether it gives some field two different values.
+_SPAN = [*STATEMENT_ORDER, "executed_by", *_ASSIGNMENTS, "wavers"]
 
 
 @dataclass(frozen=True)
 class Trails:
     """Where each statement leads.
 
-    ``statements`` has each one with the ``next_id`` on its trail. ``leaps[k]`` has the ``next_id``
-    2**k places on, for those that have one. ``outcomes`` has the combined effect of each statement
-    and all that follow it.
+    ``outcomes`` has, for each ``name``, the combined effect of the whole trail that starts at it.
+    ``halves[k]`` has, for each statement that 2**k others follow, the ``first`` span of that many from
+    it and the ``second`` one after that.
     """
 
-    statements: DataFrame
-    leaps: list[DataFrame]
     outcomes: DataFrame
+    halves: list[DataFrame]
 
 
 def follow_statements(statements: DataFrame) -> Trails:
     """Link the statements, then double the stretch that each one spans until all reach their trail's end."""
     goes_on = F.isnotnull("next_id")
-    linked = materialize(_link(statements))
-    spans, leaps, finished = linked, [], []
-    while not spans.where(goes_on).isEmpty():
-        leaps.append(spans.where(goes_on))
-        doubled = _extend(leaps[-1], reduce(DataFrame.unionByName, [spans, *finished]))
+    spans, counted = materialize_measuring(_link(statements), unfinished=F.count_if(goes_on))
+    halves, finished = [], []
+    while counted["unfinished"]:
+        doubled = _extend(spans.where(goes_on), reduce(DataFrame.unionByName, [spans, *finished]))
         finished.append(spans.where(~goes_on))
-        spans = materialize(doubled)
-    return Trails(linked, leaps, reduce(DataFrame.unionByName, [spans, *finished]))
+        doubled, counted = materialize_measuring(doubled, unfinished=F.count_if(goes_on))
+        halves.append(doubled.select("update_id", "first", "second"))
+        spans = doubled.drop("first", "second")
+    outcomes = first_per_key(reduce(DataFrame.unionByName, [spans, *finished]), ["match_name"], STATEMENT_ORDER)
+    return Trails(materialize(outcomes.withColumnRenamed("match_name", "name")), halves)
 
 
 def _link(statements: DataFrame) -> DataFrame:
@@ -71,27 +78,38 @@ def _link(statements: DataFrame) -> DataFrame:
         [*STATEMENT_ORDER, "leaves"],
         following={"next_id": F.when(~F.col("leaves"), F.col("update_id"))},
     )
-    single = {"statements_applied": F.lit(1).cast("long"), "last_at": F.col("executed_at")}
+    single = {"statements_applied": F.lit(1).cast("long"), "last_at": F.col("executed_at"), "wavers": F.lit(False)}
     return timeline.where("leaves").drop("at_name", "leaves").withColumns(single)
 
 
 def _extend(spans: DataFrame, every_span: DataFrame) -> DataFrame:
     """Join each stretch of a trail to the one that starts where it ends. Later assignments win."""
-    effect = F.struct("next_id", "statements_applied", "last_at", *_ASSIGNMENTS)
-    sequels, sequel = every_span.select(F.col("update_id").alias("next_id"), effect.alias("sequel")), F.col("sequel")
+    reach, first, second = F.col("reach"), F.struct(*_SPAN), F.col("second")
+    sequels = every_span.select(
+        F.col("update_id").alias("next_id"),
+        F.struct("next_id", "statements_applied", "last_at").alias("reach"),
+        F.struct(*_SPAN).alias("second"),
+    )
     combined = {
-        "next_id": sequel["next_id"],
-        "last_at": sequel["last_at"],
-        "statements_applied": F.col("statements_applied") + sequel["statements_applied"],
-        **{name: F.coalesce(sequel[name], name) for name in _ASSIGNMENTS},
+        "first": first,
+        "next_id": reach["next_id"],
+        "last_at": reach["last_at"],
+        "statements_applied": F.col("statements_applied") + reach["statements_applied"],
+        "wavers": F.col("wavers") | _changes_any(second, first),
+        **{name: F.coalesce(second[name], name) for name in _ASSIGNMENTS},
     }
-    return lookup_join(spans, sequels, ["next_id"], "inner").withColumns(combined).drop("sequel")
+    return lookup_join(spans, sequels, ["next_id"], "inner").withColumns(combined).drop("reach")
+
+
+def _changes_any(span: Column, before: Column) -> Column:
+    """Whether a statement in ``span`` changes a value, given the assignments in force ``before`` it."""
+    overturned = [F.coalesce(span[name] != before[name], F.lit(False)) for name in _ASSIGNMENTS]
+    return reduce(operator.or_, overturned, span["wavers"])
 
 
 def apply_trails(accounts: DataFrame, trails: Trails) -> DataFrame:
     """The accounts after all statements, each with the number of ``statements_applied`` to it."""
-    outcomes = first_per_key(trails.outcomes, ["match_name"], STATEMENT_ORDER).withColumnRenamed("match_name", "name")
-    return lookup_join(accounts, outcomes, ["name"]).select(
+    return lookup_join(accounts, trails.outcomes, ["name"]).select(
         "id",
         *assigned_fields(),
         F.coalesce("last_at", "updated_at").alias("updated_at"),
@@ -100,27 +118,26 @@ def apply_trails(accounts: DataFrame, trails: Trails) -> DataFrame:
 
 
 def trail_changes(accounts: DataFrame, trails: Trails) -> DataFrame:
-    """One row per statement, account and field whose value really changes.
-
-    Namesakes share a trail, so it is walked once per name and stripped of the assignments that
-    repeat an earlier one. Only then is it joined to the accounts, where all but each field's first
-    assignment are certain to be changes: the join is as large as its result and no larger.
-    """
-    steps = materialize(successive_assignments(materialize(_walk(accounts, trails)), "name"))
-    original = assignment(F.coalesce(*[F.when(F.col("field_changed") == f, F.col(f)) for f in FIELDS]))
-    hits = lookup_join(accounts.withColumnRenamed("id", "user_id"), steps, ["name"], "inner")
-    hits = hits.withColumn("before", F.coalesce("before", original))
-    return hits.where(differs(F.col("before"), F.col("after"))).select(*change_columns())
-
-
-def _walk(accounts: DataFrame, trails: Trails) -> DataFrame:
-    """Each ``name`` that an account starts with, once for every statement on its trail."""
-    matches = trails.statements.select(F.col("match_name").alias("name"), *STATEMENT_ORDER)
-    starts = first_per_key(matches, ["name"], STATEMENT_ORDER)
-    walked = starts.join(accounts.select("name").distinct(), "name", "left_semi").select("name", "update_id")
-    # Taking or skipping each leap, longest first, reaches every place on a trail exactly once.
-    for leap in reversed(trails.leaps):
-        here_and_there = F.explode(F.array("update_id", "next_id")).alias("update_id")
-        leapt = walked.join(leap.select("update_id", "next_id"), "update_id", "left")
-        walked = leapt.select("name", here_and_there).where(F.isnotnull("update_id"))
-    return walked.join(trails.statements, "update_id").select("name", *STATEMENT_ORDER, "executed_by", *_ASSIGNMENTS)
+    """One row per statement, account and field whose value really changes."""
+    span, before = F.col("span"), F.col("before")
+    original = F.struct(*[assignment(F.col(field)).alias(f"set_{field}") for field in FIELDS])
+    whole = lookup_join(accounts, trails.outcomes, ["name"], "inner")
+    spans = whole.select(F.col("id").alias("user_id"), F.struct(*_SPAN).alias("span"), original.alias("before"))
+    for halves in reversed(trails.halves):
+        spans = _halved(spans.where(_changes_any(span, before)), halves)
+    steps = {field: {"before": before[f"set_{field}"], "after": span[f"set_{field}"]} for field in FIELDS}
+    steps = spans.select("user_id", "span.*", one_row_each("field_changed", steps))
+    return steps.where(F.isnotnull("after") & differs(before, F.col("after"))).select(*change_columns())
+
+
+def _halved(spans: DataFrame, halves: DataFrame) -> DataFrame:
+    """Split each ``span`` that has ``halves``. Its second half starts from what the first one leaves."""
+    # A join that can't broadcast reads its rows twice, once to find the trails that many accounts share.
+    spans = spans if fits_broadcast(halves) else materialize(spans)
+    between = F.struct(*[F.coalesce(f"first.{name}", f"before.{name}").alias(name) for name in _ASSIGNMENTS])
+    parts = F.array(
+        F.struct(F.coalesce("first", "span").alias("span"), "before"),
+        F.struct(F.col("second").alias("span"), between.alias("before")),
+    )
+    joined = lookup_join(spans.withColumn("update_id", F.col("span.update_id")), halves, ["update_id"])
+    return joined.select("user_id", F.inline(parts)).where(F.isnotnull("span"))

@@ -107,6 +107,24 @@ def test_statements_by_name_match_running_them_one_by_one(spark):
     assert bag(renames.trail_changes(start, trails).drop("changed_at", "changed_by")) == bag(log)
 
 
+def test_idle_statements_on_merged_names_cost_no_more_rows_than_the_log(foreign_spark, monkeypatch):
+    count, sizes, store_rows = 20_000, [], renames.materialize
+
+    def measured(rows):
+        stored = store_rows(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(renames, "materialize", measured)
+    start = frame(foreign_spark, "app_users", [{"id": n, "name": str(n), "role": "user"} for n in range(count)])
+    merging = [statement(n, str(n), name="all") for n in range(count)]
+    idle = [statement(count + n, "all", name="all", role="user") for n in range(count)]
+    trails = renames.follow_statements(store_rows(frame(foreign_spark, "name_updates", merging + idle)))
+    changes = renames.trail_changes(store_rows(start), trails)
+    assert bag(changes.select("update_id", "user_id", "new_value")) == bag((n, n, "all") for n in range(count))
+    assert len(sizes) > 10 and max(sizes) <= count + 1
+
+
 def test_new_accounts_get_the_next_ids_and_the_defaults(spark, store):
     for rows in ([("late", 2), (None, 1)], [("next", 0)]):
         job.register_accounts(store, frame(spark, "name string, turn int", rows), ["turn"], NOW)

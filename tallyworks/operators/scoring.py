@@ -1,7 +1,7 @@
 """Logistic models that give the chance of a yes-or-no outcome, and their quality.
 
-A model is a weight per term, such as ``events`` or ``location=Online``. It is stored as a small
-table that people can read, and scoring with it is a plain column expression.
+A model is a table of weights, one per term, such as ``events`` or ``location=Online``. People can read
+it, every label that occurs in training is in it, and scoring joins it to the rows.
 """
 
 import json
@@ -14,12 +14,13 @@ from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import lookup_join
 from tallyworks.sources.scratch import materialize
 
 INTERCEPT = "intercept"
 
-# Only this many of the commonest labels get a weight. A rarer one scores like an unseen one.
-_VOCABULARY_SIZE = 1024
+# Labels are hashed to this many coefficients, which bounds the optimizer. Two that collide share a weight.
+_SLOTS = 1 << 20
 _RIDGE_PENALTY = 0.01
 _SCORE_BINS = 10_000
 
@@ -32,8 +33,8 @@ class Features:
     numbers: Mapping[str, Column] = field(default_factory=dict)
 
 
-def fit_weights(rows: DataFrame, features: Features, outcome: Column) -> dict[str, float]:
-    """Fit a logistic regression on the rows whose ``outcome`` is known.
+def fit_weights(rows: DataFrame, features: Features, outcome: Column) -> DataFrame:
+    """Fit a logistic regression on the rows whose ``outcome`` is known, as rows of ``term`` and ``weight``.
 
     Rows with equal features become one weighted example: if the numbers are coarse, the table is
     read once and the optimizer iterates over a small summary of it.
@@ -48,32 +49,39 @@ def fit_weights(rows: DataFrame, features: Features, outcome: Column) -> dict[st
     terms = F.array_compact(F.array(F.lit(INTERCEPT), *labels))
     prepared = examples.unionByName(smoothing, allowMissingColumns=True).fillna(0).withColumn("terms", terms)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="indicators", vocabSize=_VOCABULARY_SIZE),
+        CountVectorizer(inputCol="slots", outputCol="indicators", vocabSize=_SLOTS),
         VectorAssembler(inputCols=[*features.numbers, "indicators"], outputCol="features"),
         LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY, tol=1e-3),
     ]
-    vectorizer, _, regression = Pipeline(stages=stages).fit(prepared).stages
-    names, coefficients = [*features.numbers, *vectorizer.vocabulary], regression.coefficients.toArray().tolist()
-    return dict(zip(names, coefficients, strict=True)) | {INTERCEPT: regression.intercept}
-
-
-def probability(features: Features, weights: Mapping[str, float]) -> Column:
-    """The model's chance of the outcome, given the same ``features`` that it was fitted on."""
-    parts = [value * weights[name] for name, value in features.numbers.items()]
-    for name, value in features.labels.items():
-        own = {term.partition("=")[2]: weight for term, weight in weights.items() if term.startswith(f"{name}=")}
-        parts.append(F.try_element_at(_as_map(own), value))
-    margin = sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(weights[INTERCEPT]))
-    return 1 / (1 + F.exp(-margin))
-
-
-def weights_table(spark: SparkSession, weights: Mapping[str, float]) -> DataFrame:
-    """The model as rows of ``term`` and ``weight``. A ``dict`` of those rows is the model again."""
-    return spark.range(1, numPartitions=1).select(F.explode(_as_map(weights)).alias("term", "weight"))
-
-
-def _as_map(weights: Mapping[str, float]) -> Column:
-    return F.from_json(F.lit(json.dumps(dict(weights))), "map<string, double>")
+    fitted = Pipeline(stages=stages).fit(prepared.withColumn("slots", F.transform("terms", _slot)))
+    vectorizer, _, regression = fitted.stages
+    coefficients, spark = regression.coefficients.toArray().tolist(), rows.sparkSession
+    of_numbers = dict(zip(features.numbers, coefficients)) | {INTERCEPT: regression.intercept}
+    of_slots = dict(zip(vectorizer.vocabulary, coefficients[len(features.numbers) :], strict=True))
+    seen = examples.select(F.explode(terms).alias("term")).where(F.col("term") != INTERCEPT).distinct()
+    of_labels = seen.join(_as_table(spark, of_slots, "slot"), _slot(F.col("term")) == F.col("slot")).drop("slot")
+    return materialize(of_labels.union(_as_table(spark, of_numbers, "term")))
+
+
+def with_probability(rows: DataFrame, features: Features, weights: DataFrame, name: str) -> DataFrame:
+    """Add the model's chance of the outcome, given the same ``features`` that it was fitted on."""
+    fixed = dict(weights.where(F.col("term").isin(INTERCEPT, *features.numbers)).collect())
+    parts = [F.coalesce(value * fixed[number], F.lit(0.0)) for number, value in features.numbers.items()]
+    scored = rows.withColumn(name, sum(parts, F.lit(fixed[INTERCEPT])))
+    for label, value in features.labels.items():
+        termed = scored.withColumn("_term", F.concat(F.lit(f"{label}="), value))
+        weighted = lookup_join(termed, weights.toDF("_term", "_weight"), ["_term"])
+        scored = weighted.select(*rows.columns, (F.col(name) + F.coalesce("_weight", F.lit(0.0))).alias(name))
+    return scored.withColumn(name, 1 / (1 + F.exp(-F.col(name))))
+
+
+def _slot(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(_SLOTS)).cast("string")
+
+
+def _as_table(spark: SparkSession, weights: Mapping[str, float], key: str) -> DataFrame:
+    entries = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
+    return spark.range(1, numPartitions=1).select(F.explode(entries).alias(key, "weight"))
 
 
 def prediction_quality(scored: DataFrame, chance: Column, outcome: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import days_before
 from tallyworks.operators.cohorts import WEEK, retention_report
-from tallyworks.operators.scoring import Features, fit_weights, prediction_quality, probability, weights_table
+from tallyworks.operators.scoring import Features, fit_weights, prediction_quality, with_probability
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore, replace
 
@@ -74,7 +74,7 @@ def forecast_returns(events: DataFrame, store: TableStore, score_from: date, tod
     users, features = materialize(first_days(events)), return_features()
     week_end, returned = F.date_add("day_0", WEEK), F.col("returned")
     weights = fit_weights(users.where(week_end < score_from), features, returned)
-    scored = users.where(F.col("day_0") >= score_from).withColumn("return_probability", probability(features, weights))
+    scored = with_probability(users.where(F.col("day_0") >= score_from), features, weights, "return_probability")
     quality = prediction_quality(scored.where(week_end < today), F.col("return_probability"), returned)
-    store.commit(replace("return_model", weights_table(store.spark, weights)), replace("return_quality", quality))
+    store.commit(replace("return_model", weights), replace("return_quality", quality))
     return scored.select("user_id", "day_0", "day_0_events", "return_probability")

@@ -14,7 +14,7 @@ from tallyworks.functions.numbers import exact_sum, finite
 from tallyworks.operators.columns import one_row_each
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.ordering import top_rows
-from tallyworks.operators.scoring import Features, fit_weights, prediction_quality, probability, weights_table
+from tallyworks.operators.scoring import Features, fit_weights, prediction_quality, with_probability
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore, replace
 
@@ -48,10 +48,10 @@ def impute_discounts(sales: DataFrame, store: TableStore, train_before: date) ->
     """
     flag, day, features = F.col("discount_applied"), F.col("transaction_date"), discount_features()
     weights = fit_weights(sales.where(day < train_before), features, flag)
-    scored = sales.withColumn("discount_probability", probability(features, weights))
+    scored = with_probability(sales, features, weights, "discount_probability")
     chance = F.col("discount_probability")
     store.commit(
-        replace("discount_model", weights_table(store.spark, weights)),
+        replace("discount_model", weights),
         replace("discount_quality", prediction_quality(scored.where(day >= train_before), chance, flag)),
     )
     return scored.withColumn("discount_filled", F.coalesce(flag, chance >= 0.5))

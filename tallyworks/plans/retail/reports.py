@@ -39,12 +39,16 @@ def best_selling_categories(sales: DataFrame, count: int = TOP_CATEGORIES) -> Da
     return units.orderBy(F.desc("total_quantity"), "category").limit(count)
 
 
-def most_valuable_customers(sales: DataFrame, count: int = TOP_CUSTOMERS) -> DataFrame:
-    """The customers with the highest lifetime value, ``clv``. ``sales`` may be a stream."""
-    values = sales.groupBy("customer_id").agg(
+def lifetime_values(sales: DataFrame) -> DataFrame:
+    """Each customer's lifetime value, ``clv``, and ``sale_count``. ``sales`` may be a stream."""
+    return sales.groupBy("customer_id").agg(
         exact_sum(F.col("total_spent")).alias("clv"), F.count("*").alias("sale_count")
     )
-    return values.orderBy(*by_lifetime_value()).limit(count)
+
+
+def most_valuable_customers(sales: DataFrame, count: int = TOP_CUSTOMERS) -> DataFrame:
+    """The customers with the highest lifetime value."""
+    return lifetime_values(sales).orderBy(*by_lifetime_value()).limit(count)
 
 
 def by_lifetime_value() -> list[Column]:

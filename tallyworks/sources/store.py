@@ -8,12 +8,13 @@ A store has one writer at a time and any number of readers.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,8 @@ from tallyworks.sources.scratch import new_folder
 
 DayFilter = Callable[[date | None], bool]
 
+FOLDERS_PER_MERGE = 4
+
 
 @dataclass(frozen=True)
 class Write:
@@ -60,6 +63,15 @@ def _day_of(folder: str) -> date | None:
         return None
 
 
+def _merges_of(folder: str) -> int:
+    return len(re.search("write_id=(m*)", folder)[1])
+
+
+def _newest_revisions(rows: DataFrame, key: str) -> DataFrame:
+    newest = F.col("revision") == F.max("revision").over(Window.partitionBy(key))
+    return rows.repartitionByRange(key).withColumn("_newest", newest).where("_newest").drop("_newest")
+
+
 class TableStore:
     """The tables under one root folder."""
 
@@ -97,13 +109,15 @@ class TableStore:
     def read(self, table: str, version: int | None = None, days: DayFilter | None = None) -> DataFrame:
         """The table as it is now, or as it was after an earlier commit."""
         entry = (self._current() if version is None else self._load(version))["tables"][table]
+        return self._scan(table, entry, [f for f in entry["folders"] if days is None or days(_day_of(f))])
+
+    def _scan(self, table: str, entry: dict, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
-        folders = [f"{self.root}/{f}" for f in entry["folders"] if days is None or days(_day_of(f))]
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
         with many_small_files(self.spark):
-            return reader.parquet(*folders).select(*schema.names)
+            return reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).select(*schema.names)
 
     def create(self, table: str, schema: StructType | str, day_column: str | None = None, anew: bool = False) -> None:
         """Create an empty table if it is absent or, with ``anew``, in place of the one that exists."""
@@ -124,6 +138,23 @@ class TableStore:
         self._publish(base, tables, {} if step is None else {step: number})
         return True
 
+    def merge_appends(self, table: str, key: str | None = None) -> None:
+        """Keep a table that is appended to again and again at a logarithmic number of folders.
+
+        Whenever its newest ``FOLDERS_PER_MERGE`` folders have been merged equally often, they become
+        one. With ``key``, that is sorted by it and keeps only each key's highest ``revision``. Earlier
+        versions of the table stay readable.
+        """
+        while True:
+            entry, base = self._current()["tables"][table], self._version
+            older, newest = entry["folders"][:-FOLDERS_PER_MERGE], entry["folders"][-FOLDERS_PER_MERGE:]
+            if entry["day_column"] or len(newest) < FOLDERS_PER_MERGE or len(set(map(_merges_of, newest))) > 1:
+                return
+            rows = self._scan(table, entry, newest)
+            rows = _newest_revisions(rows, key) if key else rows.hint("rebalance")
+            merged = self._write(append(table, rows), _merges_of(newest[0]) + 1)
+            self._publish(base, {table: entry | {"folders": older + merged}}, {})
+
     def purge(self, table: str) -> None:
         """Remove the folders of ``table`` that this object wrote and that are no longer part of it.
 
@@ -151,8 +182,8 @@ class TableStore:
         pieces = [piece for write in writes for piece in (self._days_in(write) if write in partly_live else [write])]
         return [f"{self.root}/{piece}" for piece in pieces if piece not in live]
 
-    def _write(self, write: Write) -> list[str]:
-        folder = f"{write.table}/write_id=w{uuid.uuid4().hex}"
+    def _write(self, write: Write, merges: int = 0) -> list[str]:
+        folder = f"{write.table}/write_id={'m' * merges}w{uuid.uuid4().hex}"
         self._written.add(folder)
         write.rows.write.parquet(f"{self.root}/{folder}", partitionBy=write.day_column)
         return self._days_in(folder) if write.day_column else [folder]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.operators.joins import with_keys_of
 from tallyworks.operators.ordering import last_per_key
 from tallyworks.plans.accounts.job import APPLIED_BY_ID, unapplied
 from tallyworks.plans.accounts.updates import apply_updates, field_changes
@@ -34,7 +35,7 @@ def start_auditing(
     def audit(batch: DataFrame) -> list[Write]:
         fresh = unapplied(store, APPLIED_BY_ID, batch)
         touched = fresh.select(F.col("user_id").alias("id")).distinct()
-        before = materialize(_newest(store.read(REVISIONS).join(touched, "id", "left_semi")))
+        before = materialize(_newest(with_keys_of(store.read(REVISIONS), touched, "id")))
         return [
             append(CHANGES, field_changes(before, fresh)),
             revised(apply_updates(before, fresh)),
@@ -43,7 +44,7 @@ def start_auditing(
 
     store.commit(revised(accounts), step="starting accounts")
     store.create(CHANGES, _CHANGE_SCHEMA)
-    return commit_batches(statements, store, "auditing", audit, every=every)
+    return commit_batches(statements, store, "auditing", audit, every=every, revised={REVISIONS: "id"})
 
 
 def current_accounts(store: TableStore) -> DataFrame:

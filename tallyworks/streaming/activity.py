@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions.text import differs
 from tallyworks.operators.cohorts import cohort_counts, merged_opening, opening_days, retention_report
+from tallyworks.operators.joins import with_keys_of
 from tallyworks.operators.ordering import last_per_key
 from tallyworks.plans.activity.job import STATES
 from tallyworks.plans.activity.rollup import STATE_SCHEMA, daily_states
@@ -50,13 +51,14 @@ def start_retention(events: DataFrame, store: TableStore, every: str | None = No
             replace("retention", retention_report(counts.where(F.col("members") > 0))),
         ]
 
-    return commit_batches(events.select("user_id", "event_time"), store, "retention", update, every=every)
+    needed = events.select("user_id", "event_time")
+    return commit_batches(needed, store, "retention", update, every=every, revised={"opening_days": "user_id"})
 
 
 def _changed_users(arrived: DataFrame, history: DataFrame) -> DataFrame:
     """The users whose opening days are changed by those that have ``arrived``, with what they were ``before``."""
     opening = F.struct("day_0", "active")
-    known = last_per_key(history.join(arrived, "user_id", "left_semi"), ["user_id"], ["revision"])
+    known = last_per_key(with_keys_of(history, arrived, "user_id"), ["user_id"], ["revision"])
     compared = arrived.join(known.select("user_id", opening.alias("before")), "user_id", "left")
     merged = compared.withColumn("now", merged_opening(opening, F.col("before")))
     return merged.where(differs(F.col("before"), F.col("now"))).select("user_id", "now.*", "before")

@@ -3,31 +3,29 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.plans.archive.dormancy import STANDARD, Dormancy, candidates
-from tallyworks.plans.archive.job import ARCHIVE, IMPORTED, upserted
-from tallyworks.sources.scratch import materialize
-from tallyworks.sources.store import TableStore, Write
+from tallyworks.plans.archive.job import ARCHIVE, upserted
+from tallyworks.sources.store import TableStore
 from tallyworks.streaming.batches import commit_batches
 
 
 def start_archiving(
     documents: DataFrame, store: TableStore, as_of: datetime, rule: Dormancy = STANDARD, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each user's dormant document with the lowest ``doc_id`` in the archive.
+    """Keep each user's dormant document with the lowest ``doc_id`` in the archive, whatever the order of arrival.
 
-    It takes the place of any imported document, but of one archived since only if its id is lower.
-    The result therefore doesn't depend on the order of arrival.
+    It takes the place of any document that this stream didn't bring. Spark's state store holds each
+    user's choice so far, so a batch looks up only its own users and never reads the archive.
     """
-
-    def upsert(batch: DataFrame) -> list[Write]:
-        chosen = materialize(candidates(batch, as_of, rule))
-        rivals = store.read(ARCHIVE).where(F.col("revision") != IMPORTED).join(chosen, "user_id", "left_semi")
-        held = rivals.select(F.col("user_id").alias("holder"), F.col("doc_id").alias("held_id"))
-        beaten = (F.col("user_id") == F.col("holder")) & (F.col("held_id") <= F.col("doc_id"))
-        return [upserted(store, chosen.join(held, beaten, "left_anti"))]
-
     store.create(ARCHIVE, upserted(store, documents).rows.schema)
-    return commit_batches(documents.where(rule.holds(as_of)), store, "archiving", upsert, every=every)
+    return commit_batches(
+        candidates(documents, as_of, rule),
+        store,
+        "archiving",
+        lambda chosen: [upserted(store, chosen)],
+        every=every,
+        output_mode="update",
+        revised={ARCHIVE: "user_id"},
+    )

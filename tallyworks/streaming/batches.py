@@ -1,6 +1,6 @@
 """Running a stream into a ``TableStore``, and replaying a stored table as an ordered stream."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -27,13 +27,16 @@ def commit_batches(
     *,
     every: str | None = None,
     output_mode: str = "append",
-    after_commit: Callable[[], None] | None = None,
+    revised: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Commit what ``writes_for`` makes of each batch, exactly once.
 
     Spark repeats the last batch after a stop. The batch number is part of the commit, so the
     repeat is recognised and writes nothing. The checkpoint lies in the store under ``name``,
     which keeps the two in step.
+
+    Between batches the appended folders are merged, so they don't pile up. ``revised`` names the key of
+    each table in which a key's newest ``revision`` makes the others obsolete; merging drops those.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -42,9 +45,10 @@ def commit_batches(
                 # Stateful operators save their state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
             else:
-                store.commit(*writes_for(batch), step=name, number=number)
-            if after_commit:
-                after_commit()
+                writes = writes_for(batch)
+                store.commit(*writes, step=name, number=number)
+                for write in writes:
+                    store.merge_appends(write.table, (revised or {}).get(write.table))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return start(writer, store.checkpoint(name), every)

@@ -1,23 +1,19 @@
 """Sales files as they arrive: publishing and logging them, archiving them, and their running revenue."""
 
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.functions.dates import in_utc
 from tallyworks.functions.numbers import exact_sum
-from tallyworks.functions.text import file_name
+from tallyworks.operators.joins import lookup_join
 from tallyworks.plans.inbox.files import WANTED_PRODUCTS, inspect, orders, sales_files
 from tallyworks.plans.inbox.publishing import publish
-from tallyworks.session import many_small_files
-from tallyworks.sources import storage
-from tallyworks.sources.csv_files import COLONS_IN_NAMES
 from tallyworks.sources.objects import fetch_objects, list_objects, move_objects
-from tallyworks.sources.scratch import materialize, scratch_scope
-from tallyworks.sources.store import TableStore, Write, append, replace
-from tallyworks.sources.tables import FILE_STREAM
+from tallyworks.sources.scratch import materialize_measuring, scratch_scope
+from tallyworks.sources.store import TableStore, append, replace
 from tallyworks.streaming.batches import commit_batches
 
 INGEST_LOG, REVENUE = "ingest_log", "product_revenue"
@@ -31,10 +27,10 @@ _LOG_SCHEMA = (
 )
 
 
-def _published(files: DataFrame, destination: str, products: Sequence[str] = WANTED_PRODUCTS) -> list[Write]:
+def _published(files: DataFrame, destination: str, products: Sequence[str] = WANTED_PRODUCTS) -> DataFrame:
+    """Publish the files, and return their entries for the log."""
     outcomes = publish(files.withColumn("size_bytes", F.length("content").cast("long")), destination, products)
-    entries = outcomes.select(*_FILE_IDENTITY, "status", "reason", "rows_read", "rows_kept")
-    return [append(INGEST_LOG, entries.distinct())]
+    return outcomes.select(*_FILE_IDENTITY, "status", "reason", "rows_read", "rows_kept")
 
 
 def start_publishing(files: DataFrame, destination: str, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -43,76 +39,58 @@ def start_publishing(files: DataFrame, destination: str, store: TableStore, ever
     Every batch makes a new version of the log, and ``TableStore.read`` can read any earlier one.
     """
     store.create(INGEST_LOG, _LOG_SCHEMA)
-    return commit_batches(files, store, "publishing", lambda batch: _published(batch, destination), every=every)
+    return commit_batches(
+        files, store, "publishing", lambda batch: [append(INGEST_LOG, _published(batch, destination).distinct())], every=every
+    )
 
 
 def run_ingest(
     inbox: str,
     destination: str,
     store: TableStore,
-    every: str | None = None,
+    every: float | None = None,
     products: Sequence[str] = WANTED_PRODUCTS,
     archive: str | None = None,
+    stop: threading.Event | None = None,
 ) -> None:
-    """Handle the files in the folder ``inbox``, then with ``every`` those that arrive: publish, log and archive each.
+    """Publish, log and archive the files in the folder ``inbox``; with ``every``, again after each pause of
+    that many seconds, until ``stop`` is set.
 
-    A file moves to ``archive`` only after its output is written and logged, and moves that a
-    stop interrupted are finished at the next start. A rejected file stays where it is and is logged
-    once. Files should be renamed into the inbox whole, as for any Spark file stream.
+    A file moves to ``archive``, by default a folder in the inbox, only after its output is written and
+    logged, and moves that a stop interrupted are finished by the next poll. A rejected file stays where
+    it is and is logged once. Files should be renamed into the inbox whole.
 
-    The archive is by default a folder in the inbox. Spark lists subfolders too whenever it looks for
-    new files, so one that will grow large is better kept elsewhere.
+    The log is the job's checkpoint. Spark's file stream would not do: it passes over empty files and
+    new ones under a used name, lists the archive too, and remembers every name in one process.
     """
-    spark = store.spark
-
-    def handle(batch: DataFrame) -> list[Write]:
-        return _published(batch.unionByName(_overlooked(inbox, store)), destination, products)
-
-    def move_published() -> None:
-        archive_published(inbox, archive or f"{inbox}/{ARCHIVE_FOLDER}", store)
-
-    storage.make_folder(spark, inbox)
-    if store.has(INGEST_LOG):
-        with scratch_scope(spark):
-            overlooked = materialize(_overlooked(inbox, store))
-            if not overlooked.isEmpty():
-                store.commit(*_published(overlooked, destination, products))
-        move_published()
     store.create(INGEST_LOG, _LOG_SCHEMA)
-    with many_small_files(spark):
-        arrivals = _watch(spark, inbox)
-        commit_batches(arrivals, store, "ingest", handle, every=every, after_commit=move_published).awaitTermination()
-
-
-def _watch(spark: SparkSession, inbox: str) -> DataFrame:
-    reader = spark.readStream.options(pathGlobFilter="sales_*.csv", **COLONS_IN_NAMES, **FILE_STREAM)
-    files = reader.load(inbox, "binaryFile", "path string, modificationTime timestamp, length bigint, content binary")
-    named = files.select(
-        file_name(F.col("path")).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        in_utc(F.col("modificationTime")).alias("modified_at"),
-        "content",
+    stop = stop or threading.Event()
+    while True:
+        with scratch_scope(store.spark):
+            _poll(inbox, destination, archive or f"{inbox}/{ARCHIVE_FOLDER}", store, products)
+        if every is None or stop.wait(every):
+            return
+
+
+def _poll(inbox: str, destination: str, archive: str, store: TableStore, products: Sequence[str]) -> None:
+    """List the inbox once, without its subfolders, and read the log once."""
+    listing = sales_files(list_objects(store.spark, inbox, recursive=False), "")
+    present, counts = materialize_measuring(listing, files=F.count("*"))
+    if not counts["files"]:
+        return
+    is_new, is_published = F.isnull("status"), F.col("status") == "published"
+    logged = lookup_join(store.read(INGEST_LOG), present, _FILE_IDENTITY, "left_semi").select(*_FILE_IDENTITY, "status")
+    present, counts = materialize_measuring(
+        present.join(logged, _FILE_IDENTITY, "left"), new=F.count_if(is_new), unmoved=F.count_if(is_published)
     )
-    return sales_files(named, "")
-
-
-def _overlooked(inbox: str, store: TableStore) -> DataFrame:
-    """The unlogged files that a file stream never delivers: empty ones, and new ones under a used name."""
-    log = store.read(INGEST_LOG)
-    unlogged = sales_files(list_objects(store.spark, inbox, recursive=False), "").join(log, _FILE_IDENTITY, "left_anti")
-    used = log.select("file_path", F.lit(True).alias("name_used")).distinct()
-    missed = unlogged.join(used, "file_path", "left").where((F.col("size_bytes") == 0) | F.col("name_used"))
-    return fetch_objects(missed.drop("name_used"), inbox)
-
-
-def archive_published(inbox: str, archive: str, store: TableStore) -> int:
-    """Move the files that the log shows as published to the archive; return how many there were.
-
-    One takes the place of an archived file of its name, which is kept in the store under ``displaced``.
-    """
-    published = store.read(INGEST_LOG).where(F.col("status") == "published")
-    waiting = list_objects(store.spark, inbox, recursive=False).join(published, _FILE_IDENTITY, "left_semi")
-    return move_objects(waiting, inbox, archive, keep_displaced_in=f"{store.root}/displaced")
+    leaving = present.where(is_published).select("file_path")
+    if counts["new"]:
+        entries = _published(fetch_objects(present.where(is_new).drop("status"), inbox), destination, products)
+        store.commit(append(INGEST_LOG, entries))
+        store.merge_appends(INGEST_LOG)
+        leaving = leaving.union(entries.where(is_published).select("file_path"))
+    if counts["new"] or counts["unmoved"]:
+        move_objects(leaving, inbox, archive, keep_displaced_in=f"{store.root}/displaced")
 
 
 def start_revenue(files: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:

@@ -1,16 +1,20 @@
 """Sales as they arrive: cleaning them, and keeping the most valuable customers current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.ordering import top_rows
+from tallyworks.operators.ordering import last_per_key, top_rows
 from tallyworks.plans.retail.cleaning import clean_amounts, clean_sales, item_lookup
 from tallyworks.plans.retail.job import stream_sales_exports
-from tallyworks.plans.retail.reports import TOP_CUSTOMERS, by_lifetime_value, most_valuable_customers
+from tallyworks.plans.retail.reports import TOP_CUSTOMERS, by_lifetime_value, lifetime_values
 from tallyworks.session import many_small_files
+from tallyworks.sources.scratch import materialize, materialize_measuring
 from tallyworks.sources.store import TableStore, Write, append, replace
 from tallyworks.streaming.batches import commit_batches
 
+TOP, CONTENDERS, VALUES = "top_customers", "contenders", "customer_values"
+
 
 def start_cleaning(sales: DataFrame, history: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append the usable arriving sales to the table ``clean_sales``.
@@ -32,17 +36,43 @@ def clean_arriving_exports(exports: str, history: DataFrame, store: TableStore,
 
 
 def start_top_customers(
-    sales: DataFrame, store: TableStore, count: int = TOP_CUSTOMERS, every: str | None = None
+    sales: DataFrame, store: TableStore, count: int = TOP_CUSTOMERS, reserve: int = 1000, every: str | None = None
 ) -> StreamingQuery:
     """Refresh the table ``top_customers`` after every batch of raw sales.
 
-    Spark's state store holds a total for every customer, not only for the leaders, because a
-    refund can drop a leader and let anyone else in.
+    Spark's state store passes on the new totals of a batch's own customers. They are set against the
+    ``contenders``, which are the leaders and up to ``reserve`` runners-up. Only if refunds leave too few
+    of those is the table of all ``customer_values`` read to find new ones.
     """
 
-    def refresh(leaders: DataFrame) -> list[Write]:
-        return [replace("top_customers", top_rows(leaders, by_lifetime_value(), count, "place"))]
+    def best(values: DataFrame) -> DataFrame:
+        return top_rows(values, by_lifetime_value(), count + reserve, "place")
+
+    def refresh(batch: DataFrame) -> list[Write]:
+        changed = materialize(batch.withColumn("revision", F.lit(store.version()).cast("long")))
+        known = _known_leaders(store.read(CONTENDERS).drop("place"), changed)
+        contenders, counted = materialize_measuring(best(known), customers=F.count("*"))
+        if counted["customers"] < count:
+            contenders = materialize(best(_newest(store.read(VALUES), changed)))
+        leaders = contenders.where(F.col("place") <= count).drop("revision")
+        return [append(VALUES, changed), replace(CONTENDERS, contenders), replace(TOP, leaders)]
+
+    columns = "customer_id string, clv double, sale_count bigint"
+    store.create(TOP, f"place int, {columns}")
+    store.create(CONTENDERS, f"place int, {columns}, revision bigint")
+    store.create(VALUES, f"{columns}, revision bigint")
+    totals = lifetime_values(clean_amounts(sales))
+    return commit_batches(totals, store, TOP, refresh, every=every, output_mode="update", revised={VALUES: "customer_id"})
+
+
+def _newest(earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    return last_per_key(earlier.unionByName(changed), ["customer_id"], ["revision"])
+
 
-    store.create("top_customers", "place int, customer_id string, clv double, sale_count bigint")
-    leaders = most_valuable_customers(clean_amounts(sales), count)
-    return commit_batches(leaders, store, "top_customers", refresh, every=every, output_mode="complete")
+def _known_leaders(contenders: DataFrame, changed: DataFrame) -> DataFrame:
+    """Those of both tables who rank no lower than the last contender did, and so above everyone in neither."""
+    last = contenders.orderBy(F.asc("clv"), F.desc("customer_id")).first()
+    if last is None:
+        return contenders
+    wins_tie = F.isnull("customer_id") | (F.col("customer_id") <= F.lit(last.customer_id))
+    return _newest(contenders, changed).where((F.col("clv") > last.clv) | (F.col("clv") == last.clv) & wins_tie)

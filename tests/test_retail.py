@@ -5,12 +5,13 @@ import statistics
 from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.scoring import probability
+from tallyworks.operators.scoring import with_probability
 from tallyworks.plans.retail import cleaning, job, models, queries
 from tallyworks.sources.store import TableStore
 from tallyworks.streaming.retail import clean_arriving_exports, start_top_customers
@@ -100,6 +101,17 @@ def test_a_refund_pushes_a_leader_out_of_the_streamed_top(spark, store, tmp_path
     assert bag(store.read("top_customers")) == [(1, "bob", 5.0, 1), (2, None, 1.0, 1)]
 
 
+def test_all_totals_are_read_only_when_refunds_use_up_the_runners_up(spark, store, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", "retail_sales")
+    steps = [({"a": 9, "b": 8, "c": 7, "d": 1}, "a", True), ({"a": -5, "d": 1}, "b", False), ({"b": -2}, "c", True)]
+    for amounts, leader, reads_all in steps:
+        arrived = feed.add([purchase(name, float(amount)) for name, amount in amounts.items()])
+        with mock.patch.object(store, "read", wraps=store.read) as read:
+            start_top_customers(arrived, store, count=1, reserve=1).awaitTermination()
+        assert bag(store.read("top_customers").select("customer_id")) == [(leader,)]
+        assert (mock.call("customer_values") in read.call_args_list) == reads_all
+
+
 def test_summary_statistics_match_the_sorted_values(spark, tmp_path):
     random = Random(6)
     totals = [random.choice([None, NAN, math.inf, 1.0, *[random.expovariate(0.01)] * 6]) for _ in range(5000)]
@@ -145,8 +157,17 @@ def test_the_stored_discount_model_has_not_seen_later_flags(spark, store):
     guesses = scored.where("discount_applied IS NULL").select("location", F.round("discount_probability", 1))
     assert dict(guesses.collect()) == {"a=b": 1.0, "": 0.0, "unseen": 0.5, None: 0.5}
     assert scored.where("discount_filled != coalesce(discount_applied, discount_probability >= 0.5)").isEmpty()
-    stored = probability(models.discount_features(), dict(store.read("discount_model").collect()))
-    assert scored.where(stored != F.col("discount_probability")).isEmpty()
+    again = with_probability(scored, models.discount_features(), store.read("discount_model"), "again")
+    assert again.where("again != discount_probability").isEmpty()
+
+
+def test_each_of_very_many_categories_gets_a_weight(spark, store):
+    day = date(2024, 12, 31)
+    rare = [purchase("ann", 5.0, category=str(n), transaction_date=day, discount_applied=False) for n in range(1100)]
+    common = [purchase("ann", 5.0, category="common", transaction_date=day, discount_applied=True)] * 1000
+    models.impute_discounts(frame(spark, "retail_sales", rare + common), store, date(2025, 1, 1))
+    weights = dict(store.read("discount_model").where("term LIKE 'category=%'").collect())
+    assert len(weights) == 1101 and max(weights, key=weights.get) == "category=common"
 
 
 def test_every_sale_gets_a_discount_probability(setting):

@@ -13,7 +13,8 @@ from tallyworks.session import many_small_files
 from tallyworks.sources import storage
 from tallyworks.sources.scratch import materialize, scratch_scope, shared_folder
 from tallyworks.sources.store import TableStore, append, replace
-from tests.support import bag, files_under, frame, losing_tasks, stopped_at, when
+from tallyworks.streaming.batches import commit_batches
+from tests.support import Feed, bag, files_under, frame, losing_tasks, stopped_at, when
 
 NOW = when("2025-10-31 03:00")
 EXPIRED = ["2025-10-20 10:00", "2025-10-28 01:00", "2025-10-28 03:00"]
@@ -137,3 +138,20 @@ def test_small_file_settings_give_way_to_the_sessions_own_and_do_not_last(spark)
     with many_small_files(session):
         assert before.items() < session.conf.getAll.items()
     assert session.conf.getAll == before
+
+
+def test_over_fifty_batches_a_streams_tables_stay_in_a_few_folders(spark, store, tmp_path):
+    feed, files_read = Feed(spark, tmp_path / "feed", "id long, revision long"), []
+    for number in range(50):
+        feed.add([(number % 3, number)])
+
+    def writes(batch):
+        files_read.append(len(store.read("state").inputFiles()) if store.has("state") else 0)
+        return [append("state", batch), append("log", batch)]
+
+    one_by_one = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(str(feed.folder))
+    commit_batches(one_by_one, store, "feed", writes, revised={"state": "id"}).awaitTermination()
+    assert len(files_read) == 50 and max(files_read) <= 8
+    assert dict(store.read("state").groupBy("id").max("revision").collect()) == {0: 48, 1: 49, 2: 47}
+    assert store.read("state").count() < 15 and store.read("log", version=3).count() == 3
+    assert bag(store.read("log")) == bag((number % 3, number) for number in range(50))

@@ -4,6 +4,7 @@ A run appends the documents it inserts or replaces as a new revision, so its cos
 that of the changes and not of the archive. ``read_archive`` gives each user's newest revision.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -11,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import EPOCH, naive_utc
-from tallyworks.operators.ordering import last_per_key, number_rows
+from tallyworks.operators.ordering import last_per_key
 from tallyworks.plans.archive.dormancy import STANDARD, Dormancy, archive_changes
 from tallyworks.session import concurrently
 from tallyworks.sources.documents import has_report, scan_documents, write_json_once
 from tallyworks.sources.scratch import materialize, scratch_scope
 from tallyworks.sources.store import TableStore, Write, append, no_rows
 
-ARCHIVE, CHANGES = "archive", "archive_changes"
+ARCHIVE, CHANGES, RUN_DAYS = "archive", "archive_changes", "run_days"
 IMPORTED = 0
-REPORT_SCHEMA = "date string, archived_users_count bigint, archived_user_ids array<bigint>"
-IDS_PER_REPORT_LINE = 1_000_000
+REPORT_SCHEMA = "date string, archived_users_count bigint, part int, archived_user_ids array<bigint>"
+IDS_PER_REPORT_PART = 1_000_000
 
 _RUNS = "archive runs"
 
@@ -47,8 +48,8 @@ def run_archive_job(
     """Archive the dormant users as of each run time, and write each day's report under ``reports``.
 
     Give one time for the daily run, or several to catch up. Runs before the last finished one are
-    skipped. That one may be repeated: it updates the archive again but keeps the day's first report.
-    If there are no documents at all, nothing is written.
+    skipped and get no report. That one may be repeated: it updates the archive again but keeps the
+    day's first report. If there are no documents at all, nothing is written.
     """
     if documents.isEmpty():
         return
@@ -59,10 +60,12 @@ def run_archive_job(
         with scratch_scope(store.spark):
             changes = materialize(archive_changes(documents, read_archive(store), due, rule))
             listed = changes.select(F.col("run_at").cast("date").alias("run_date"), "user_id", "action", "doc_id")
+            days = store.spark.range(1).select(F.explode(F.lit([time.date() for time in due])).alias("run_date"))
             is_repeat = store.is_done(_RUNS, _seconds(due[-1]))
             store.commit(
                 upserted(store, last_per_key(changes, ["user_id"], ["run_at"]).drop("run_at", "action")),
                 append(CHANGES, listed, "run_date"),
+                append(RUN_DAYS, days),
                 step=None if is_repeat else _RUNS,
                 number=_seconds(due[-1]),
             )
@@ -74,44 +77,42 @@ def _seconds(time: datetime) -> int:
 
 
 def write_reports(store: TableStore, reports: str, days: Sequence[date]) -> None:
-    """Write the missing reports. They come from the stored changes, so a stop can't lose one."""
-    changes = store.read(CHANGES)
+    """Write the missing reports of those ``days`` that had a run. They come from the store, so a stop loses none."""
 
     def write(day: date) -> None:
-        write_json_once(report_lines(changes.where(F.col("run_date") == day), day), reports, str(day))
+        write_json_once(report_parts(store.read(CHANGES, days=lambda run: run == day), day), reports, str(day))
 
-    concurrently(store.spark, write, [day for day in days if not has_report(store.spark, reports, str(day))])
+    missing = [day for day in days if not has_report(store.spark, reports, str(day))]
+    if missing and store.has(RUN_DAYS):
+        runs = store.read(RUN_DAYS).where(F.col("run_date").isin(missing)).collect()
+        concurrently(store.spark, write, sorted({run.run_date for run in runs}))
 
 
-def report_lines(changes: DataFrame, day: date, ids_per_line: int = IDS_PER_REPORT_LINE) -> DataFrame:
-    """The day's report: its date, and the count and the ascending ids of the changed users.
+def report_parts(changes: DataFrame, day: date, ids_per_part: int = IDS_PER_REPORT_PART) -> DataFrame:
+    """The day's report, as one JSON object for about every ``ids_per_part`` users, and at least one.
 
-    It is one JSON object unless there are more than ``ids_per_line`` users. Then it is several,
-    each with a consecutive range of the ids, so that no task has to hold them all.
+    Each has the date, the number of all changed users, its own number ``part``, and the next of
+    their ascending ids. No task ever holds them all.
     """
     users = changes.select("user_id").distinct()
-    if changes.count() <= ids_per_line:
-        lines = users.groupBy()
-    else:
-        lines = number_rows(users, [], ["user_id"], "place", start=0).groupBy(F.floor(F.col("place") / ids_per_line))
-    ids = F.sort_array(F.collect_list("user_id"))
-    return lines.agg(ids.alias("archived_user_ids")).select(
-        F.lit(str(day)).alias("date"),
-        F.size("archived_user_ids").cast("long").alias("archived_users_count"),
-        "archived_user_ids",
+    total = users.count()
+    # The null sorts into the first part, which thus exists even if nobody changed.
+    listed = users.union(changes.sparkSession.sql("SELECT NULL"))
+    ranged = listed.repartitionByRange(max(math.ceil(total / ids_per_part), 1), "user_id")
+    parts = ranged.withColumn("part", F.spark_partition_id() + 1).groupBy("part")
+    return parts.agg(F.sort_array(F.collect_list("user_id")).alias("archived_user_ids")).select(
+        F.lit(str(day)).alias("date"), F.lit(total).cast("long").alias("archived_users_count"), "*"
     )
 
 
 def read_report(spark: SparkSession, reports: str, day: date) -> DataFrame:
-    """The lines of the day's report; none if it hasn't been written."""
+    """The parts of the day's report; none if it hasn't been written."""
     if not has_report(spark, reports, str(day)):
         return no_rows(spark, REPORT_SCHEMA)
     return scan_documents(spark, f"{reports}/{day}", REPORT_SCHEMA)
 
 
-def as_one_line(lines: DataFrame) -> DataFrame:
-    """Join a report's lines for a reader that wants one object, and has the memory for its ids."""
-    return lines.groupBy("date").agg(
-        F.sum("archived_users_count").alias("archived_users_count"),
-        F.flatten(F.sort_array(F.collect_list("archived_user_ids"))).alias("archived_user_ids"),
-    )
+def as_one_object(parts: DataFrame) -> DataFrame:
+    """Join a report's parts for a reader that wants one object, and has the memory for its ids."""
+    ids = F.flatten(F.sort_array(F.collect_list("archived_user_ids")))
+    return parts.groupBy("date", "archived_users_count").agg(ids.alias("archived_user_ids"))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.archive import dormancy, job
+from tallyworks.sources.documents import read_collection, write_collection
 from tallyworks.sources.store import TableStore, no_rows, open_store
-from tallyworks.sources.tables import read_table, stream_table
+from tallyworks.sources.tables import SCHEMAS, read_table, stream_table
 from tallyworks.streaming.archive import start_archiving
 
 NOW = datetime(2024, 2, 4, 12)
@@ -53,7 +54,7 @@ def archive_report(spark: SparkSession, folder: str, output: str | None = None,
     reports = f"{store.root}/reports"
     for _ in range(2):
         job.run_archive_job(_documents(spark, folder), store, reports, as_of)
-    return job.as_one_line(job.read_report(spark, reports, as_of.date()))
+    return job.as_one_object(job.read_report(spark, reports, as_of.date()))
 
 
 def archive_catch_up(
@@ -66,6 +67,21 @@ def archive_catch_up(
     return _changes(store)
 
 
+def archive_document_collection(
+    spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = NOW, start_from: str | None = None
+) -> DataFrame:
+    """Run the daily job, write the whole archive as JSON documents under ``collection``, and read them back.
+
+    A new store starts from ``archived_users``, or from the collection of an earlier run at ``start_from``.
+    """
+    store, schema = open_store(spark, output, "archive"), SCHEMAS["archived_users"]
+    start = read_collection(spark, start_from, schema).drop("document") if start_from else _archive(spark, folder)
+    job.import_archive(store, start)
+    job.run_archive_job(_documents(spark, folder), store, f"{store.root}/reports", as_of)
+    write_collection(job.read_archive(store), f"{store.root}/collection")
+    return read_collection(spark, f"{store.root}/collection", schema)
+
+
 def stream_archive_upsert(
     spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = NOW
 ) -> DataFrame:

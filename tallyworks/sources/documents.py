@@ -1,6 +1,7 @@
-"""Collections of nested documents, and JSON reports that are written once."""
+"""Collections of nested documents, their numbered editions, and JSON reports that are written once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.sources import storage
@@ -43,3 +44,30 @@ def write_json_once(rows: DataFrame, folder: str, name: str) -> bool:
     report = storage.publish_folder(spark, draft, folder, name)
     storage.create_text(spark, f"{report}/{_COMPLETE}", "")
     return True
+
+
+def write_collection(documents: DataFrame, folder: str) -> str:
+    """Write the next edition of the JSON collection in ``folder``, and return its path.
+
+    Earlier editions stay as they are, so ``documents`` may come from one, and a stop harms none.
+    """
+    name = f"{max(map(int, _editions(documents.sparkSession, folder)), default=0) + 1:06d}"
+    write_json_once(documents, folder, name)
+    return f"{folder}/{name}"
+
+
+def latest_edition(spark: SparkSession, folder: str) -> str:
+    """The path of the newest complete edition in ``folder``, or the folder itself if it has no editions."""
+    complete = (name for name in reversed(_editions(spark, folder)) if has_report(spark, folder, name))
+    return next((f"{folder}/{name}" for name in complete), folder)
+
+
+def read_collection(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The ``latest_edition``: each document's fields under ``schema``, and its stored text as ``document``."""
+    lines = spark.read.text(latest_edition(spark, folder)).toDF("document")
+    decoded = lines.withColumn("fields", F.from_json("document", schema, {"mode": "FAILFAST"}))
+    return decoded.select("fields.*", "document")
+
+
+def _editions(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in storage.children(spark, folder) if name.isdigit()]

@@ -5,11 +5,12 @@ from datetime import timedelta
 
 import pytest
 
-from tallyworks.plans.archive import dormancy, job
+from tallyworks.plans.archive import dormancy, job, queries, sql
 from tallyworks.sources import storage
+from tallyworks.sources.documents import read_collection, write_collection
 from tallyworks.streaming.archive import start_archiving
 from tests.awkward_tables import MICROSECOND
-from tests.support import Feed, bag, files_under, forget_last_batch, frame, stopped_at, when
+from tests.support import Feed, assert_matches_sql, bag, files_under, forget_last_batch, frame, stopped_at, when
 
 NOW = when("2024-02-04 12:00")
 DAY = timedelta(days=1)
@@ -49,7 +50,7 @@ def test_a_rerun_on_the_same_day_updates_the_archive_but_keeps_the_report(spark,
     rows = [document(1, 10), document(2, 20, payload=""), document(4, 5), document(3, 5), document(5, 5, idle=DAY)]
     job.run_archive_job(frame(spark, "user_documents", rows), store, reports, NOW)
     job.run_archive_job(frame(spark, "user_documents", [*rows, document(6, 60)]), store, reports, NOW)
-    assert report(reports) == {"date": "2024-02-04", "archived_users_count": 2, "archived_user_ids": [5, 20]}
+    assert report(reports) == {"date": "2024-02-04", "archived_users_count": 2, "part": 1, "archived_user_ids": [5, 20]}
     assert archived(store) == bag([(5, 3), (10, 1), (20, 2), (60, 6), (90, 9)])
 
 
@@ -57,7 +58,7 @@ def test_an_empty_source_writes_nothing_and_a_quiet_one_an_empty_report(spark, s
     job.run_archive_job(frame(spark, "user_documents", []), store, reports, NOW)
     assert files_under(tmp_path) == {}
     job.run_archive_job(frame(spark, "user_documents", [document(1, 1, idle=DAY)]), store, reports, NOW)
-    assert report(reports) == {"date": "2024-02-04", "archived_users_count": 0, "archived_user_ids": []}
+    assert report(reports) == {"date": "2024-02-04", "archived_users_count": 0, "part": 1, "archived_user_ids": []}
 
 
 def test_a_stop_before_the_report_does_not_lose_it(spark, store, reports):
@@ -79,10 +80,34 @@ def test_catching_up_continues_after_the_finished_days(spark, store, reports):
     assert archived(store) == [(10, 1), (30, 3)]
 
 
-def test_a_huge_report_is_cut_into_lines_that_join_up_again(spark):
-    lines = job.report_lines(spark.range(-5, 20).toDF("user_id"), NOW.date(), ids_per_line=10)
-    assert sorted(line.archived_users_count for line in lines.collect()) == [5, 10, 10]
-    assert job.as_one_line(lines).collect() == [("2024-02-04", 25, list(range(-5, 20)))]
+@pytest.mark.parametrize("users, parts", [(0, 1), (10, 1), (25, 3)])
+def test_every_part_of_a_report_has_the_true_count_at_any_size(spark, users, parts):
+    found = job.report_parts(spark.range(-5, users - 5).toDF("user_id"), NOW.date(), ids_per_part=10)
+    assert bag(found.select("part", "archived_users_count")) == [(part + 1, users) for part in range(parts)]
+    assert job.as_one_object(found).collect() == [("2024-02-04", users, list(range(-5, users - 5)))]
+
+
+def test_days_that_a_later_run_overtook_get_no_report(spark, store, reports):
+    documents = frame(spark, "user_documents", [document(1, 10)])
+    job.run_archive_job(documents, store, reports, NOW)
+    job.run_archive_job(documents, store, reports, NOW - 2 * DAY, NOW - DAY, NOW)
+    assert storage.children(spark, reports) == ["2024-02-04"]
+
+
+def test_the_json_collection_is_the_new_archive_and_a_run_from_it_changes_nothing(setting, store):
+    written = queries.archive_document_collection(*setting, store.root)
+    assert_matches_sql(written.drop("document").toArrow(), setting[1], sql.NEW_ARCHIVE)
+    assert all(json.loads(row.document).get("payload") == row.payload for row in written.collect())
+    assert bag(queries.archive_document_collection(*setting, start_from=f"{store.root}/collection")) == bag(written)
+
+
+def test_a_stopped_write_leaves_the_earlier_collection_readable(spark, reports):
+    write_collection(spark.range(1), reports)
+    with stopped_at(storage, "create_text"):
+        write_collection(spark.range(2), reports)
+    assert bag(read_collection(spark, reports, "id long")) == [(0, '{"id":0}')]
+    write_collection(spark.range(3), reports)
+    assert read_collection(spark, reports, "id long").count() == 3
 
 
 def test_in_the_stream_a_lower_id_wins_whenever_it_comes(spark, store, tmp_path):

@@ -13,7 +13,7 @@ from tallyworks.operators.joins import lookup_join
 
 WEEK = 7
 
-# The days in one bitmap. Two neighbouring bitmaps fit a signed long and hold any horizon up to this.
+# The days in one bitmap. Two neighbouring bitmaps fit a signed long.
 _STRETCH = 31
 
 
@@ -34,10 +34,11 @@ def opening_days(events: DataFrame, member: str, time: str, horizon: int = WEEK)
     """One row per member: ``day_0`` and ``active``, whose bit n is set if they were active n days later.
 
     That is all retention needs to know of a member, even if earlier events turn up afterwards:
-    an earlier ``day_0`` only moves the horizon back.
+    an earlier ``day_0`` only moves the horizon back. A horizon of over 30 days continues in
+    ``active_1``, ``active_2`` and so on, with 31 days in each.
     """
-    if not 1 <= horizon <= _STRETCH:
-        raise ValueError(f"the horizon must be from 1 to {_STRETCH} days")
+    if horizon < 1:
+        raise ValueError("the horizon must be at least a day")
     day, bits = F.col("_day"), F.col("bits")
     slot = F.pmod(day, F.lit(_STRETCH))
     stretches = (
@@ -46,27 +47,35 @@ def opening_days(events: DataFrame, member: str, time: str, horizon: int = WEEK)
         .groupBy(member, (day - slot).alias("start"))
         .agg(F.bit_or(_shifted(F.lit(1).cast("long"), slot)).alias("bits"))
     )
-    lead = F.col("start") - F.col("first_start")
-    opening = (
-        stretches.withColumn("first_start", F.min("start").over(Window.partitionBy(member)))
-        .where(lead <= _STRETCH)
-        .groupBy(member, "first_start")
-        .agg(F.bit_or(_shifted(bits, lead)).alias("bits"))
-    )
+
+    def bitmap(number: int) -> Column:
+        lead = F.col("start") - F.col("first_day") - number * _STRETCH
+        aligned = F.when(lead >= 0, _shifted(bits, lead)).otherwise(F.call_function("shiftright", bits, -lead))
+        merged = F.bit_or(F.when(F.abs(lead) < _STRETCH, aligned).otherwise(0))
+        return merged.bitwiseAND(_days_in(number, 0, horizon)).alias(_bitmap_name(number))
+
     idle_days = F.bit_count(bits.bitwiseAND(-bits) - 1)
-    return opening.select(
-        member,
-        F.date_from_unix_date(F.col("first_start") + idle_days).alias("day_0"),
-        F.call_function("shiftright", bits, idle_days).bitwiseAND(2 ** (horizon + 1) - 1).alias("active"),
-    )
+    dated = stretches.withColumn("first_day", F.min(F.col("start") + idle_days).over(Window.partitionBy(member)))
+    members = dated.where(F.col("start") - F.col("first_day") <= horizon)
+    members = members.groupBy(member, F.date_from_unix_date("first_day").alias("day_0"))
+    return members.agg(*map(bitmap, range(horizon // _STRETCH + 1)))
+
+
+def _bitmap_name(number: int) -> str:
+    return f"active_{number}" if number else "active"
+
+
+def _days_in(number: int, first: int, last: int) -> int:
+    """The bits that the days from ``first`` to ``last`` have in a member's bitmap of that number."""
+    return (2 ** (last + 1) - 2**first >> number * _STRETCH) % 2**_STRETCH
 
 
 def _shifted(bits: Column, places: Column) -> Column:
     return F.call_function("shiftleft", bits, places)
 
 
-def merged_opening(one: Column, other: Column, horizon: int = WEEK) -> Column:
-    """A member's ``day_0`` and ``active`` as a struct, given those of two parts of their events.
+def merged_opening(one: Column, other: Column) -> Column:
+    """A member's ``day_0`` and first week, ``active``, as a struct, given those of two parts of their events.
 
     Either part may be null.
     """
@@ -74,19 +83,20 @@ def merged_opening(one: Column, other: Column, horizon: int = WEEK) -> Column:
 
     def aligned(part: Column) -> Column:
         delay = F.datediff(part["day_0"], day_0)
-        return F.when(delay <= horizon, _shifted(part["active"], delay)).otherwise(0)
+        return F.when(delay <= WEEK, _shifted(part["active"], delay)).otherwise(0)
 
-    active = aligned(one).bitwiseOR(aligned(other)).bitwiseAND(2 ** (horizon + 1) - 1)
+    active = aligned(one).bitwiseOR(aligned(other)).bitwiseAND(_days_in(0, 0, WEEK))
     return F.struct(day_0.alias("day_0"), active.alias("active"))
 
 
-def _returned_within(days: int) -> Column:
-    return F.col("active").bitwiseAND(2 ** (days + 1) - 2) != 0
+def _active_between(first: int, last: int) -> Column:
+    numbers = range(first // _STRETCH, last // _STRETCH + 1)
+    return F.greatest(F.lit(0), *[F.col(_bitmap_name(n)).bitwiseAND(_days_in(n, first, last)) for n in numbers]) > 0
 
 
 def cohort_counts(members: DataFrame, horizon: int = WEEK) -> DataFrame:
     """Per ``day_0`` of ``opening_days``: how many ``members`` it has and how many ``returned``."""
-    returned = F.count_if(_returned_within(horizon))
+    returned = F.count_if(_active_between(1, horizon))
     return members.groupBy("day_0").agg(F.count("*").alias("members"), returned.alias("returned"))
 
 
@@ -112,8 +122,8 @@ def retention_curve(events: DataFrame, member: str, time: str, horizon: int = WE
         F.struct(
             F.lit(offset).alias("day_offset"),
             F.count("*").alias("cohort_users"),
-            F.count_if(F.col("active").bitwiseAND(2**offset) != 0).alias("active_users"),
-            F.count_if(_returned_within(offset)).alias("returned_so_far"),
+            F.count_if(_active_between(offset, offset)).alias("active_users"),
+            F.count_if(_active_between(1, offset)).alias("returned_so_far"),
         )
         for offset in range(1, horizon + 1)
     ]

@@ -1,13 +1,16 @@
 """Ready-made queries on the table ``user_events`` in ``folder``.
 
 Those that store something use a new place in the shared folder, unless they are given an ``output``.
+Those that answer from daily states only read a store that has some already.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.operators import cohorts
+from tallyworks.operators.sessions import sessions
 from tallyworks.plans.activity import job, returns, rollup
 from tallyworks.sources.store import TableStore, open_store, replace
 from tallyworks.sources.tables import read_table, stream_table
@@ -16,15 +19,18 @@ from tallyworks.streaming.batches import increments, replay
 
 NOW = datetime(2025, 10, 31, 3)
 FIRST_SCORED_DAY = date(2025, 9, 1)
+SESSION_GAP = timedelta(minutes=30)
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "user_events")
 
 
-def _store_states(spark: SparkSession, folder: str, output: str | None, *apart_by: str) -> TableStore:
+def _with_states(spark: SparkSession, folder: str, output: str | None, *apart_by: str) -> TableStore:
+    """The store at ``output``. Only if it has no states yet does it get those of the events."""
     store = open_store(spark, output, "activity")
-    store.commit(replace(job.STATES, rollup.daily_states(_events(spark, folder), apart_by)))
+    if not store.has(job.STATES):
+        store.commit(replace(job.STATES, rollup.daily_states(_events(spark, folder), apart_by).drop(*apart_by)))
     return store
 
 
@@ -43,6 +49,12 @@ def events_with_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.with_cohort(_events(spark, folder).drop("insert_batch"), "user_id", "event_time")
 
 
+def user_sessions(spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each user's sessions, which a pause of over half an hour ends, with their actions and points."""
+    totals = {"total_actions": F.lit(1), "total_spent": F.col("points_spent")}
+    return sessions(_events(spark, folder), "user_id", "event_time", gap, **totals)
+
+
 def retention_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each cohort's first week, day by day."""
     return cohorts.retention_curve(_events(spark, folder), "user_id", "event_time")
@@ -112,36 +124,42 @@ def events_expire_ttl(spark: SparkSession, folder: str, as_of: datetime = NOW) -
 
 def rollup_batch_states(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the states of each insert on their own, and show what they hold."""
-    states = _store_states(spark, folder, output, "insert_batch").read(job.STATES)
-    return states.select("insert_batch", *rollup.DAY_AND_TYPE, *rollup.figures())
+    store = open_store(spark, output, "activity")
+    store.commit(replace("insert_states", rollup.daily_states(_events(spark, folder), ["insert_batch"])))
+    return store.read("insert_states").select("insert_batch", *rollup.DAY_AND_TYPE, *rollup.figures())
 
 
 def rollup_compact(spark: SparkSession, folder: str, output: str | None = None, as_of: datetime = NOW) -> DataFrame:
     """Store the states of each insert, then merge them per day and type and expire the old days."""
-    store = _store_states(spark, folder, output, "insert_batch")
+    store = _with_states(spark, folder, output, "insert_batch")
     job.compact_states(store, as_of)
     return store.read(job.STATES).select(*rollup.DAY_AND_TYPE, *rollup.figures(), "states_merged")
 
 
 def rollup_merge_monthly(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Monthly users, points and actions, answered from stored daily states."""
-    return rollup.monthly_report(_store_states(spark, folder, output).read(job.STATES))
+    return rollup.monthly_report(_with_states(spark, folder, output).read(job.STATES))
 
 
 def rolling_active_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Daily, weekly and 30-day active users for each day, answered from stored daily states."""
-    return rollup.rolling_report(_store_states(spark, folder, output).read(job.STATES))
+    return rollup.rolling_report(_with_states(spark, folder, output).read(job.STATES))
 
 
 def rollup_weekly_retention(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How many users each week kept from the one before, answered from stored daily states."""
-    return rollup.weekly_retention(_store_states(spark, folder, output).read(job.STATES))
+    return rollup.weekly_retention(_with_states(spark, folder, output).read(job.STATES))
 
 
 def rollup_check(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the states of each insert, and set what they add up to against a recount of the events."""
-    states = _store_states(spark, folder, output, "insert_batch").read(job.STATES)
-    return rollup.compare_with_events(states, _events(spark, folder))
+    """Set the states stored at ``output`` against a recount of the events, to find lost and doubled increments.
+
+    Days before the first event are left out, since states outlive their events. Without a store, the
+    states of each insert are built first.
+    """
+    states, events = _with_states(spark, folder, output, "insert_batch").read(job.STATES), _events(spark, folder)
+    first_day = events.select(F.min("event_time").cast("date")).scalar()
+    return rollup.compare_with_events(states.where(F.col("event_date") >= first_day), events)
 
 
 def stream_event_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

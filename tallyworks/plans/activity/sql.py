@@ -86,3 +86,13 @@ SELECT v.week_start, count(*) AS active_users,
 FROM visits v LEFT JOIN visits b ON b.user_id = v.user_id AND b.week_start = v.week_start - 7
 GROUP BY v.week_start
 """
+
+SESSIONS = """
+SELECT user_id, session_no, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS total_actions, sum(points_spent)::bigint AS total_spent
+FROM (SELECT *, 1 + count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_time) AS session_no
+      FROM (SELECT *, event_time - INTERVAL 30 MINUTE > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time)
+                      AS after_pause
+            FROM user_events))
+GROUP BY user_id, session_no
+"""

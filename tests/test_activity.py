@@ -15,7 +15,7 @@ from tallyworks.sources.store import TableStore
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.activity import start_retention, start_rollup
 from tallyworks.streaming.batches import increments
-from tests.support import Feed, bag, data_folder, forget_last_batch, frame, run_sql, stopped_at
+from tests.support import Feed, bag, data_folder, forget_last_batch, frame, run_sql, stopped_at, write_tables
 
 NOW = queries.NOW
 
@@ -38,7 +38,7 @@ def test_a_return_counts_from_the_first_day_after_to_the_seventh(spark):
     assert retention(spark, [*firsts, *again, event(99, 0)]).collect() == [(day(20), 32, 1, 3.12), (day(0), 1, 0, 0.0)]
 
 
-@pytest.mark.parametrize("horizon", [1, 7, 31])
+@pytest.mark.parametrize("horizon", [1, 7, 30, 31, 70])
 def test_retention_matches_a_count_by_hand_for_any_horizon(spark, horizon):
     random = Random(8)
     visits = {user: random.sample(range(20_350, 20_450), random.randrange(1, 5)) for user in range(500)}
@@ -93,6 +93,24 @@ def test_the_check_finds_increments_that_were_lost_or_loaded_twice(spark):
     assert errors == [(0, 0, 0, True), (-1, 0, -1, False), (0, 5, 1, False), (1, 0, 1, False)]
 
 
+def test_the_check_and_the_reports_only_read_an_existing_store(spark, store, tmp_path):
+    expired, sound, lost, doubled = event(1, 90), event(1, 4), event(1, 3), event(1, 2)
+    loads = [(str(n), frame(spark, "user_events", rows)) for n, rows in enumerate([[expired, sound, doubled], [doubled]])]
+    job.run_rollup_job(store, loads, NOW)
+    version, place = store.version(), (spark, write_tables(tmp_path, user_events=[sound, lost, doubled]), store.root)
+    errors = queries.rollup_check(*place).select("event_date", "actions_error")
+    assert dict(errors.collect()) == {day(4): 0, day(3): -1, day(2): 1}
+    for report in (queries.rollup_merge_monthly, queries.rolling_active_users, queries.rollup_weekly_retention):
+        assert min(row[0] for row in report(*place).collect()) <= day(90)
+    assert store.version() == version
+
+
+def test_only_a_pause_of_over_half_an_hour_ends_a_session(spark, tmp_path):
+    times = [NOW + timedelta(seconds=second) for second in (0, 0, 1800, 3600, 5401, 5402)]
+    found = queries.user_sessions(spark, write_tables(tmp_path, user_events=[(1, "", 2, time, 1) for time in times]))
+    assert bag(found) == [(1, 1, times[0], times[3], 4, 8), (1, 2, times[4], times[5], 2, 4)]
+
+
 def test_every_event_file_is_one_days_rows_in_order(spark, store, awkward):
     for part in increments(read_table(spark, awkward, "user_events"), "insert_batch"):
         store.commit(job.appended_events(part))

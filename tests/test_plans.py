@@ -17,6 +17,7 @@ BUDGETS = {
     "avg_spend_by_month": (AMOUNTS | {"transaction_date"}, 2),
     "retail_missing_patterns": (AMOUNTS | {"item"}, 1),
     "user_first_seen": ({"user_id", "event_time"}, 1),
+    "user_sessions": ({"user_id", "event_time", "points_spent"}, 2),
     "retention_7d": ({"user_id", "event_time"}, 4),
     "retention_by_day": ({"user_id", "event_time"}, 3),
     "daily_rollup_exact": ({"user_id", "event_type", "points_spent", "event_time"}, 2),

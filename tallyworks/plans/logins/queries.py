@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.ordering import first_per_key
 from tallyworks.plans.activity.rollup import daily_report
 from tallyworks.plans.logins import messages, outbox
-from tallyworks.sources.scratch import new_folder
+from tallyworks.sources.scratch import materialize, new_folder
 from tallyworks.sources.store import TableStore, open_store, replace
 from tallyworks.sources.tables import read_table, stream_table
 from tallyworks.sources.topics import FolderTopic
@@ -80,13 +79,21 @@ def replication_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return outbox.reconcile(_outbox(spark, folder), _topic(spark, folder))
 
 
-def replication_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the logins that were lost, damaged or never picked up to a new topic, and return its valid messages."""
-    usable = messages.valid_messages(_to_decode(spark, folder))
-    store = open_store(spark, None, "repair")
-    topic = FolderTopic(f"{store.root}/topic")
-    streams.resend(outbox.stranded(_outbox(spark, folder), usable), topic, store)
-    return messages.valid_messages(topic.read(spark)).select("msg_key", *_LOGIN)
+def replication_repair(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The logins that were lost, damaged or never picked up, with the ``reason`` if one can't be a valid message.
+
+    The others go to the queue of the producer that ``replicate_logins`` runs at ``output``. Without one,
+    they are published to a new topic at once.
+    """
+    stranded = outbox.stranded(_outbox(spark, folder), messages.valid_messages(_to_decode(spark, folder)))
+    stranded = materialize(stranded)
+    judged = messages.decode_messages(messages.encode_logins(stranded))
+    place = output or new_folder(spark, "replication")
+    producer, unusable = TableStore(spark, f"{place}/producer"), judged.where(F.isnotnull("reason"))
+    streams.resend(stranded.join(unusable.select(F.col("msg_key").alias("id")), "id", "left_anti"), producer)
+    if output is None:
+        streams.deliver(FolderTopic(f"{place}/topic"), producer)
+    return judged.select("msg_key", *_LOGIN, "reason")
 
 
 def replication_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,13 +127,12 @@ def topic_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_dedup_within_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the topic, remembering keys for a day, and return one row per loaded key.
+    """Replay the topic, remembering keys for a day, and return the table as it is stored.
 
-    The stream loads a key a second time if it returns with a fresh time after being forgotten.
-    Its first row is the one shown.
+    A key is loaded again only if it returns with an event time that is a day or more later.
     """
-    loaded = _replay(_to_decode(spark, folder), streams.start_loading_within).read(streams.LOGINS)
-    return first_per_key(loaded.select("msg_key", *_LOGIN), ["msg_key"], ["event_time"])
+    store = _replay(_to_decode(spark, folder), streams.start_loading_within)
+    return store.read(streams.LOGINS).select("msg_key", *_LOGIN)
 
 
 def stream_login_rollup(spark: SparkSession, folder: str) -> DataFrame:

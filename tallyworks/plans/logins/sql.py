@@ -52,10 +52,11 @@ WHERE NOT sent_to_kafka AND username IS NOT NULL AND event_type IS NOT NULL
 """
 
 STRANDED_LOGINS = f"""{_DECODED}
-SELECT id AS msg_key, username, event_type, date_trunc('second', l.event_time) AS event_time
-FROM user_logins l
+SELECT id AS msg_key, username, event_type, if(in_range, date_trunc('second', l.event_time), NULL) AS event_time,
+       CASE WHEN username IS NULL THEN 'bad_user' WHEN event_type IS NULL THEN 'bad_event'
+            WHEN in_range IS NOT TRUE THEN 'bad_timestamp' END AS reason
+FROM (SELECT *, epoch(event_time) >= 0 AND epoch(event_time) < 4294967296 AS in_range FROM user_logins) l
 WHERE sent_to_kafka IS NOT FALSE AND NOT EXISTS (FROM valid WHERE valid.msg_key = id)
-  AND username IS NOT NULL AND event_type IS NOT NULL AND epoch(l.event_time) >= 0 AND epoch(l.event_time) < 4294967296
 """
 
 MARKED_OUTBOX = """

@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. Each is ``<name>.parquet``, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _DOCUMENT_BODY = (
     "event_type string, event_time timestamp_ntz, "
@@ -37,17 +38,31 @@ SCHEMAS = {
     "object_versions": "version_id bigint, object_key string, last_modified timestamp_ntz, content binary",
 }
 
+# The columns that a table's older files lack, and the value that their rows have in them.
+_ADDED_LATER = {"user_logins": {"sent_to_kafka": "false"}}
+
 # Unless told otherwise, a file stream takes a whole backlog as one batch, and skips a file that is
 # a week older than the newest one.
 FILE_STREAM = {"maxFilesPerTrigger": "20000", "maxFileAge": "36500d"}
 
 
+def file_schema(name: str) -> StructType | str:
+    """The schema to read a table's files with. It fills in a column that an old file lacks; a stored null stays."""
+    if name not in _ADDED_LATER:
+        return SCHEMAS[name]
+    schema = StructType.fromDDL(SCHEMAS[name])
+    for column, value in _ADDED_LATER[name].items():
+        schema[column].metadata = {"EXISTS_DEFAULT": value}
+    return schema
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table under its declared schema, so that no file is opened to find one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.schema(file_schema(name)).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table's files as a stream, oldest first."""
     # A file stream refuses the path of a single file but takes a pattern that matches it.
-    return spark.readStream.schema(SCHEMAS[name]).options(**FILE_STREAM).parquet(f"{folder}/{{{name}.parquet}}")
+    reader = spark.readStream.schema(file_schema(name)).options(**FILE_STREAM)
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -1,5 +1,6 @@
 """The producer and the consumers of the login topic. Each starts and resumes on its own."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,16 +12,19 @@ from tallyworks.operators.ordering import first_per_key
 from tallyworks.plans.activity.rollup import STATE_SCHEMA, daily_states
 from tallyworks.plans.logins import database
 from tallyworks.plans.logins.messages import decode_messages, encode_logins, ready_to_decode, valid_messages
-from tallyworks.plans.logins.outbox import SENT_FLAG, unsent
+from tallyworks.plans.logins.outbox import unsent
 from tallyworks.session import shuffle_partitions
+from tallyworks.sources import storage
 from tallyworks.sources.jdbc import Database
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore, Write, append
+from tallyworks.sources.tables import FILE_STREAM
 from tallyworks.sources.topics import Topic
 from tallyworks.streaming.batches import commit_batches, start
 
 SENT_KEYS, LOGINS, DEAD_LETTERS, LOGIN_STATES = "sent_keys", "logins", "dead_letters", "login_states"
 
+_QUEUE = "queue"
 _MESSAGE = {"msg_partition": "bigint", "msg_offset": "bigint", "msg_key": "bigint"}
 _LOGIN = _MESSAGE | {"username": "string", "event_type": "string", "event_time": "timestamp_ntz"}
 _DEAD_LETTER = _MESSAGE | {"appended_at": "timestamp_ntz", "msg_value": "binary", "reason": "string"}
@@ -31,10 +35,40 @@ def _create(store: TableStore, table: str, columns: dict[str, str]) -> None:
     store.create(table, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
-def start_publishing(outbox: DataFrame, topic: Topic, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Publish a message for each unsent row of a streamed outbox."""
-    checkpoint = store.checkpoint("publishing")
-    return start(topic.writer(encode_logins(unsent(outbox)), checkpoint), checkpoint, every)
+def start_picking(outbox: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Queue a message for each row of a streamed outbox that neither its flag nor ``sent_keys`` shows as sent."""
+
+    def pick(batch: DataFrame, number: int) -> None:
+        fresh = without_known_keys(encode_logins(batch), store.read(SENT_KEYS), "msg_key")
+        _enqueue(fresh, store, f"picked-{number}")
+
+    store.create(SENT_KEYS, "msg_key bigint")
+    return start(unsent(outbox).writeStream.foreachBatch(pick), store.checkpoint("picking"), every)
+
+
+def resend(logins: DataFrame, store: TableStore) -> None:
+    """Queue outbox rows whatever their flags say. The producer may be running, and publishes them at its next poll.
+
+    A consumer drops the keys that it has already.
+    """
+    _enqueue(encode_logins(logins), store, f"resent-{uuid.uuid4().hex}")
+
+
+def _enqueue(messages: DataFrame, store: TableStore, name: str) -> None:
+    """Add all of the messages to the producer's queue at once, unless an entry of this name is in it."""
+    entry = f"{store.root}/{_QUEUE}/{name}"
+    if not storage.exists(store.spark, entry):
+        draft = storage.draft_folder(store.root)
+        messages.write.parquet(draft)
+        storage.rename(store.spark, draft, entry)
+
+
+def start_publishing(topic: Topic, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Publish the queued messages."""
+    queue, checkpoint = f"{store.root}/{_QUEUE}", store.checkpoint("publishing")
+    storage.make_folder(store.spark, queue)
+    reader = store.spark.readStream.schema("msg_key bigint, msg_value binary").options(**FILE_STREAM)
+    return start(topic.writer(reader.parquet(queue, recursiveFileLookup=True), checkpoint), checkpoint, every)
 
 
 def start_confirming(topic: Topic, store: TableStore, every: str | None = None) -> StreamingQuery:
@@ -47,18 +81,19 @@ def start_confirming(topic: Topic, store: TableStore, every: str | None = None)
     return commit_batches(keys, store, "confirming", lambda batch: [append(SENT_KEYS, batch)], every=every)
 
 
-def run_producer(outbox: DataFrame, topic: Topic, store: TableStore) -> None:
-    """Publish what is in the outbox now, then record it as sent."""
-    start_publishing(outbox, topic, store).awaitTermination()
+def deliver(topic: Topic, store: TableStore) -> None:
+    """Publish what is in the queue now, then record it as sent."""
+    start_publishing(topic, store).awaitTermination()
     start_confirming(topic, store).awaitTermination()
 
 
-def resend(logins: DataFrame, topic: Topic, store: TableStore) -> None:
-    """Publish a table of outbox rows whatever their flags say. A consumer drops the keys that it has already."""
-    queue, rows = f"{store.root}/resend_queue", logins.drop(SENT_FLAG)
-    rows.write.mode("append").parquet(queue)
-    queued, checkpoint = store.spark.readStream.schema(rows.schema).parquet(queue), store.checkpoint("resending")
-    start(topic.writer(encode_logins(queued), checkpoint), checkpoint).awaitTermination()
+def run_producer(outbox: DataFrame, topic: Topic, store: TableStore) -> None:
+    """One poll: publish the outbox's new unsent rows, each id once even if its file is written anew."""
+    if store.has(SENT_KEYS):
+        # What a stopped poll left queued must be on record before its rows can turn up again.
+        deliver(topic, store)
+    start_picking(outbox, store).awaitTermination()
+    deliver(topic, store)
 
 
 def run_database_producer(source: Database, table: str, topic: Topic, store: TableStore) -> None:

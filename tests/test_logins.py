@@ -4,10 +4,11 @@ import json
 import math
 from datetime import timedelta
 from decimal import Decimal
-from itertools import count
+from itertools import count, pairwise
 from random import Random
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyworks.functions.dates import EPOCH
@@ -20,6 +21,7 @@ from tallyworks.streaming import logins as streams
 from tests.awkward_tables import MICROSECOND, TEXTS
 from tests.support import (
     Feed,
+    arrow_table,
     bag,
     embedded_database,
     forget_last_batch,
@@ -100,7 +102,7 @@ def test_producer_and_consumer_resume_without_loss_or_repeats(spark, store, topi
     streams.start_loading_once(topic.subscribe(spark), target).awaitTermination()
     streams.run_producer(source.add(rows), topic, store)
     streams.start_loading_once(topic.subscribe(spark), target).awaitTermination()
-    for owner, stream in [(store, "publishing"), (store, "confirming"), (target, "loading_once")]:
+    for owner, stream in [(store, "picking"), (store, "publishing"), (store, "confirming"), (target, "loading_once")]:
         forget_last_batch(owner.checkpoint(stream))
     streams.run_producer(source.add([login(1, "late")]), topic, store)
     streams.start_loading_once(topic.subscribe(spark), target).awaitTermination()
@@ -110,14 +112,47 @@ def test_producer_and_consumer_resume_without_loss_or_repeats(spark, store, topi
     assert dict(marked.select("id", outbox.SENT_FLAG).collect()) == {5: True, 6: True, 7: True, 8: None, 9: True}
 
 
+def test_old_files_without_the_flag_are_unsent_and_a_rewritten_outbox_repeats_nothing(spark, tmp_path):
+    (files := tmp_path / "user_logins.parquet").mkdir()
+    place, old = (spark, str(tmp_path), str(tmp_path / "output")), arrow_table("user_logins", [login(1), login(2)])
+    pq.write_table(old.drop_columns(outbox.SENT_FLAG), files / "old.parquet")
+    pq.write_table(arrow_table("user_logins", [login(3), login(4, sent=True), login(5, sent=None)]), files / "new.parquet")
+    assert bag(queries.replicate_logins(*place).select("source_id")) == [(1,), (2,), (3,)]
+    pq.write_table(arrow_table("user_logins", map(login, [1, 2, 3, 6])), files / "rewritten.parquet")
+    assert bag(queries.outbox_publish(*place).select("msg_key")) == [(1,), (2,), (3,), (6,)]
+
+
+def test_a_repaired_login_reaches_the_running_consumer(spark, tmp_path):
+    rows = [login(1), login(2, "lost", True), login(3, None, True), login(4, sent=True)]
+    place = (spark, write_tables(tmp_path, user_logins=rows, login_topic=[message(4)]), str(tmp_path / "output"))
+    target = TableStore(spark, str(tmp_path / "target"))
+    queries.outbox_publish(*place)
+    consumer = streams.start_loading_once(FolderTopic(f"{place[2]}/topic").subscribe(spark), target, "1 second")
+    try:
+        assert bag(queries.replication_repair(*place).select("msg_key", "reason")) == [(2, None), (3, "bad_user")]
+        queries.outbox_publish(*place)
+        consumer.processAllAvailable()
+    finally:
+        consumer.stop()
+    assert loaded(target) == [(1, "ann"), (2, "lost")] and target.read(streams.DEAD_LETTERS).isEmpty()
+
+
 def test_a_folder_topic_takes_repeated_resends_but_no_second_producer(spark, store, topic, tmp_path):
     for number in (1, 2):
-        streams.resend(frame(spark, "user_logins", [login(number, sent=True)]), topic, store)
+        streams.resend(frame(spark, "user_logins", [login(number, sent=True)]), store)
+        streams.deliver(topic, store)
     with pytest.raises(ValueError, match="another producer"):
-        streams.run_producer(Feed(spark, tmp_path / "outbox", "user_logins").add([login(3)]), topic, store)
+        streams.deliver(topic, TableStore(spark, str(tmp_path / "other")))
     assert bag(topic.read(spark).select("msg_key")) == [(1,), (2,)]
 
 
+def test_the_quarantine_resumes_without_repeating_a_message(store, feed):
+    streams.start_quarantine(feed.add([message(1, None), message(2)]), store).awaitTermination()
+    forget_last_batch(store.checkpoint("quarantine"))
+    streams.start_quarantine(feed.add([message(3, seconds=-1)]), store).awaitTermination()
+    assert bag(store.read(streams.DEAD_LETTERS).select("msg_key", "reason")) == [(1, "bad_user"), (3, "bad_timestamp")]
+
+
 def test_a_plain_consumer_keeps_repeats_and_the_bytes_of_bad_messages(store, feed):
     streams.start_loading(feed.add([message(1), (0, -1, 2, b"\xff", NOON)]), store).awaitTermination()
     forget_last_batch(store.checkpoint("loading"))
@@ -145,14 +180,15 @@ def test_within_a_delay_old_keys_are_forgotten_and_very_late_events_lost(store,
     assert loaded(store) == [(1, "ann"), (2, "ann"), (3, "ann")]
 
 
-def test_within_a_delay_every_key_that_came_on_time_has_one_row(setting):
+def test_within_a_delay_every_key_that_came_on_time_is_stored_at_most_once_a_day(setting):
     keyed = f"FROM ({sql.VALID_MESSAGES}) WHERE msg_key IS NOT NULL"
     taking_part = run_sql(setting[1], f"SELECT msg_key, username, event_type, event_time, appended_at {keyed}")
     rows = [tuple(row.values()) for row in taking_part.to_pylist()]
     on_time = {row[0] for row in rows if max(r[3] for r in rows if r[4] <= row[4]) - row[3] < timedelta(days=1)}
     found = queries.topic_dedup_within_delay(*setting).collect()
-    keys = {row.msg_key for row in found}
-    assert on_time <= keys and len(keys) == len(found)
+    assert on_time <= {row.msg_key for row in found}
+    for one, other in pairwise(sorted(found, key=lambda row: (row.msg_key, row.event_time))):
+        assert one.msg_key != other.msg_key or other.event_time - one.event_time >= timedelta(days=1)
     assert set(found) <= {row[:4] for row in rows}
 
 

@@ -23,12 +23,13 @@ from tallyworks.plans.bucket import job as bucket_job
 from tallyworks.plans.inbox.files import WANTED_PRODUCTS
 from tallyworks.plans.retail.job import run_retail_job
 from tallyworks.session import build_session
-from tallyworks.sources.documents import scan_documents
+from tallyworks.sources.access import StoreAccess
+from tallyworks.sources.documents import latest_edition, scan_documents, write_collection
 from tallyworks.sources.jdbc import Database
 from tallyworks.sources.objects import read_objects
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore
-from tallyworks.sources.tables import FILE_STREAM, SCHEMAS
+from tallyworks.sources.tables import FILE_STREAM, SCHEMAS, file_schema
 from tallyworks.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallyworks.streaming import logins
 from tallyworks.streaming.inbox import run_ingest
@@ -117,11 +118,14 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive dormant users and write the day's report."""
     store = TableStore(spark, args.store)
     if args.existing:
-        archive_job.import_archive(store, scan_documents(spark, args.existing, SCHEMAS["archived_users"], args.format))
+        existing = scan_documents(spark, latest_edition(spark, args.existing), SCHEMAS["archived_users"], args.format)
+        archive_job.import_archive(store, existing)
     documents = scan_documents(spark, args.documents, SCHEMAS["user_documents"], args.format)
     run_times = [args.as_of - timedelta(days=back) for back in range(args.days)]
     rule = Dormancy(args.account_days, args.idle_days)
     archive_job.run_archive_job(documents, store, args.reports, *run_times, rule=rule)
+    if args.collection and store.has(archive_job.ARCHIVE):
+        print(write_collection(archive_job.read_archive(store), args.collection))
 
 
 def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -131,8 +135,7 @@ def _produce(spark: SparkSession, args: argparse.Namespace) -> None:
         if args.outbox.startswith("jdbc:"):
             logins.run_database_producer(_database(args.outbox, args.properties), args.table, args.topic, store)
         else:
-            # The files say whether the outbox has its flag yet.
-            reader = spark.readStream.schema(spark.read.parquet(args.outbox).schema).options(**FILE_STREAM)
+            reader = spark.readStream.schema(file_schema("user_logins")).options(**FILE_STREAM)
             logins.run_producer(reader.parquet(args.outbox), args.topic, store)
         if not args.every:
             return
@@ -152,7 +155,7 @@ def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, filter, publish and archive the sales files in an inbox."""
     store = TableStore(spark, args.store)
-    run_ingest(args.inbox, args.destination, store, _interval(args), args.products, args.archive)
+    run_ingest(args.inbox, args.destination, store, args.every, args.products, args.archive)
 
 
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,8 +166,13 @@ def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a bucket's current objects that fit a pattern to a folder."""
-    bucket_job.download(bucket_job.read_versions(TableStore(spark, args.store)), args.pattern, args.folder)
+    """Write a bucket's current objects that fit a pattern, or chosen versions, to a folder."""
+    stored = bucket_job.read_versions(TableStore(spark, args.store))
+    if args.versions:
+        chosen = scan_documents(spark, args.versions, "object_key string, version_id bigint")
+        bucket_job.download_versions(stored, chosen, args.folder)
+    else:
+        bucket_job.download(stored, args.pattern, args.folder)
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -189,6 +197,7 @@ def _days(default: int, meaning: str) -> dict:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
+    parser.add_argument("--object-store", type=Path, help="a JSON file with endpoint, region, access_key and secret_key")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     stored, timed, streamed, replicated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--store", required=True, help="the folder of the job's tables and checkpoints")
@@ -231,6 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--documents", required=True, help="the collection of user documents")
     option("--reports", required=True, help="the folder for the JSON reports")
     option("--existing", help="an archive to start a new store from")
+    option("--collection", help="a folder that gets the whole new archive as JSON documents")
     option("--format", default="json", help="the format of both collections (default: json)")
     option("--days", **_days(1, "catch up this many daily runs, ending at the run time"))
     option("--account-days", **_days(STANDARD.account_days, "how old a dormant user's account must be"))
@@ -254,7 +264,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command(_download, stored)
     option("--folder", required=True, help="the folder to write to")
-    option("--pattern", required=True, help="such as 'sales_*_filter.csv'")
+    option("--pattern", default="*", help="such as 'sales_*_filter.csv' (default: every key outside folders)")
+    option("--versions", help="JSON lines of object_key and version_id, to download in place of a pattern")
 
     option = command(_show, stored)
     option("table")
@@ -272,4 +283,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
-    args.run(build_session(), args)
+    spark = build_session()
+    if args.object_store:
+        StoreAccess(**json.loads(args.object_store.read_text())).use_in(spark)
+    args.run(spark, args)

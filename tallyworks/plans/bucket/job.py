@@ -11,13 +11,20 @@ from tallyworks.operators import lifecycle
 from tallyworks.operators.joins import without_known_keys
 from tallyworks.operators.ordering import assign_serial_ids
 from tallyworks.plans.bucket.versions import IDENTITY, current
+from tallyworks.sources import storage
+from tallyworks.sources.access import StoreAccess
 from tallyworks.sources.objects import fetch_objects, put_objects
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore, append
 from tallyworks.sources.tables import SCHEMAS
 
 VERSIONS = "versions"
 VERSION_TTL_DAYS = 3
 
+# The most bytes that file systems allow in one name and in a whole path.
+_LONGEST_NAME, _LONGEST_PATH = 255, 4095
+_UNUSABLE_IN_A_PATH = r"(\A|/)\.{0,2}/|\x00"
+
 
 def read_versions(store: TableStore) -> DataFrame:
     """Every version that hasn't expired, in the form that the functions of ``versions`` take."""
@@ -56,3 +63,42 @@ def download(versions: DataFrame, pattern: str, folder: str) -> DataFrame:
     named = versions.where(glob_match(F.col("object_key"), pattern)).withColumn("file_path", F.col("object_key"))
     put_objects(current(named), folder)
     return fetch_objects(current(named.drop("content")), folder).drop("file_path")
+
+
+def download_versions(
+    versions: DataFrame, chosen: DataFrame, folder: str, mark: str = "_previous", access: StoreAccess | None = None
+) -> DataFrame:
+    """Write each version whose ``object_key`` and ``version_id`` are in ``chosen`` to a file of its own.
+
+    Its ``file_path`` is the key with ``mark`` before the extension. If no file in ``folder`` can have that
+    path, or a chosen version with a higher id has it, the file is named for its id and its key's
+    digest. Returns the downloads with their ``content`` as read back from the files.
+    """
+    spark = versions.sparkSession
+    if access:
+        access.use_in(spark)
+    identity = ["object_key", "version_id"]
+    room = _LONGEST_PATH - len(f"{storage.qualified(spark, folder)}/".encode()) - _LONGEST_NAME
+    listing = materialize(_with_file_paths(versions.select(*identity).join(chosen, identity, "left_semi"), mark, room))
+    put_objects(versions.join(listing, identity), folder)
+    return fetch_objects(listing, folder)
+
+
+def _with_file_paths(wanted: DataFrame, mark: str, room: int) -> DataFrame:
+    """Add a distinct ``file_path`` to each version. The folders in it take up at most ``room`` bytes."""
+    key, parts = F.col("object_key"), F.split("path", "/")
+    extension = F.regexp_extract(key, r"\.[^./]*+\z", 0)
+    named = wanted.withColumn("path", F.concat(F.left(key, F.length(key) - F.length(extension)), F.lit(mark), extension))
+    # A path belongs to its highest version, unless another file needs it as a folder.
+    ancestors = F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth), "/"))
+    claims = named.select("path", "version_id").union(named.select(F.explode(ancestors), F.lit(None)))
+    owners = claims.groupBy("path").agg(F.when(F.every(F.isnotnull("version_id")), F.max("version_id")).alias("owner"))
+    possible = (
+        (F.col("owner") == F.col("version_id"))
+        & ~F.col("path").rlike(_UNUSABLE_IN_A_PATH)
+        & F.forall(parts, lambda name: F.octet_length(name) <= _LONGEST_NAME)
+        & (F.octet_length(F.element_at(ancestors, -1)) <= room)
+    )
+    substitute = F.concat_ws("-", F.lit("version"), "version_id", F.sha2(key, 256))
+    file_path = F.when(possible, F.col("path")).otherwise(substitute)
+    return named.join(owners, "path").select(*wanted.columns, file_path.alias("file_path"))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.bucket import job, versions
+from tallyworks.sources.access import StoreAccess
 from tallyworks.sources.scratch import new_folder
 from tallyworks.sources.store import open_store, replace
 from tallyworks.sources.tables import read_table
@@ -50,6 +51,18 @@ def bucket_fetch_objects(
     return versions.described(job.download(_versions(spark, folder), pattern, output or new_folder(spark, "download")))
 
 
+def bucket_download_versions(
+    spark: SparkSession, folder: str, output: str | None = None, access: StoreAccess | None = None
+) -> DataFrame:
+    """Download the version before the current one of each key, as ``<name>_previous.<extension>``, and describe the files."""
+    if access:
+        access.use_in(spark)
+    stored = _versions(spark, folder)
+    chosen = versions.previous(stored).select("object_key", "version_id")
+    files = job.download_versions(stored, chosen, output or new_folder(spark, "download"))
+    return files.select("object_key", "version_id", "file_path", versions.size_bytes(), versions.content_sha256())
+
+
 def version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every key's versions, ranked from the newest."""
     return versions.history(_versions(spark, folder))

@@ -40,3 +40,15 @@ SELECT {_DESCRIPTION}, content <> current_content AS changed_since
 FROM {_RANKED} WHERE last_modified <= TIMESTAMP '2025-10-28 03:00:00'
 QUALIFY row_number() {_NEWEST_FIRST} = 1
 """
+
+PREVIOUS_VERSION_FILES = rf"""
+WITH named AS (
+    SELECT *, regexp_replace(object_key, '(\.[^./]*)?$', '_previous\1') AS path FROM {_RANKED} WHERE place = 2
+)
+SELECT object_key, version_id,
+       if(regexp_matches(path, '(^|/)\.?\.?/|\x00') OR EXISTS (FROM named o WHERE starts_with(o.path, n.path || '/'))
+          OR list_max(list_transform(string_split(path, '/'), lambda name: strlen(name))) > 255,
+          concat_ws('-', 'version', version_id, sha256(object_key)), path) AS file_path,
+       size_bytes, content_sha256
+FROM named n
+"""

@@ -7,9 +7,11 @@ S3, Google Cloud Storage and Azure. A ``file_path`` is always relative to the gi
 Every operation can be repeated, so a retried task does no harm.
 """
 
+import os
 import sys
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from itertools import batched
 from urllib.parse import quote
 
@@ -22,10 +24,12 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import from_epoch
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources import storage
+from tallyworks.sources.access import StoreAccess
 
 # Tasks carry these few functions with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_S3_SCHEMES = ("s3://", "s3a://")
 _UNFINISHED = ".unfinished-"
 _ENTRY_SCHEMA = "file_path string, is_folder boolean, size_bytes bigint, modified_ms bigint"
 _LISTING_BATCH_ROWS = 10_000
@@ -34,11 +38,31 @@ _FETCH_BATCH_BYTES = 32 << 20
 Batches = Iterator[pa.RecordBatch]
 
 
-def _open_root(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, path = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
+@dataclass(frozen=True)
+class _Root:
+    """A folder, with all that a task needs to open it."""
+
+    uri: str
+    s3_options: dict = field(repr=False)
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "_Root":
+        in_s3 = folder.startswith(_S3_SCHEMES)
+        uri = folder.rstrip("/") if in_s3 else storage.qualified(spark, folder)
+        access = StoreAccess.of_session(spark, uri.split("/")[2]) if uri.startswith(_S3_SCHEMES) else StoreAccess()
+        return cls(uri, access.arrow_options())
+
+    @property
+    def scheme(self) -> str:
+        return "s3" if self.uri.startswith(_S3_SCHEMES) else self.uri.partition(":")[0]
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        path = self.uri.partition(":")[2]
+        if self.scheme == "file":
+            return fs.LocalFileSystem(), "/" + path.lstrip("/")
+        if self.s3_options:
+            return fs.S3FileSystem(**self.s3_options), path.lstrip("/")
+        return fs.FileSystem.from_uri(f"{self.scheme}:{quote(path, safe='/:@')}")
 
 
 def _inside(root: str, file_path: str) -> str:
@@ -79,10 +103,10 @@ def _run(rows: DataFrame, task: Callable[[Batches], int]) -> int:
 
 def put_objects(objects: DataFrame, folder: str) -> int:
     """Write each row's ``content`` under its ``file_path``, as the new body of that name."""
-    uri = storage.qualified(objects.sparkSession, folder)
+    place = _Root.at(objects.sparkSession, folder)
 
     def put(batches: Batches) -> int:
-        files, root = _open_root(uri)
+        files, root = place.open()
         written = 0
         for batch in batches:
             for file_path, content in zip(*batch.columns, strict=True):
@@ -98,12 +122,12 @@ def move_objects(listing: DataFrame, folder: str, target_folder: str, keep_displ
 
     A file that already has the name there is first copied to the folder ``keep_displaced_in``.
     """
-    uris = [storage.qualified(listing.sparkSession, path) for path in (folder, target_folder, keep_displaced_in)]
-    if uris[0].partition(":")[0] != uris[1].partition(":")[0]:
+    places = [_Root.at(listing.sparkSession, path) for path in (folder, target_folder, keep_displaced_in)]
+    if places[0].scheme != places[1].scheme:
         raise ValueError(f"{folder} and {target_folder} are on different file systems")
 
     def move(batches: Batches) -> int:
-        (files, root), (_, target_root), (keep_files, keep_root) = map(_open_root, uris)
+        (files, root), (_, target_root), (keep_files, keep_root) = (place.open() for place in places)
         moved = 0
         for file_path in (name for batch in batches for name in batch["file_path"].to_pylist()):
             source, target = files.get_file_info([_inside(root, file_path), _inside(target_root, file_path)])
@@ -124,16 +148,16 @@ def list_objects(spark: SparkSession, folder: str, recursive: bool = True) -> Da
     The top two levels of folders are dealt out to separate tasks, each of which lists what lies
     beneath its own. A folder that doesn't exist is empty.
     """
-    uri = storage.qualified(spark, folder)
+    place = _Root.at(spark, folder)
 
     def opened(entries: DataFrame, to_any_depth: bool) -> DataFrame:
         def open_folders(batches: Batches) -> Batches:
-            files, root = _open_root(uri)
+            files, root = place.open()
             for batch in batches:
                 yield batch.filter([not is_folder for is_folder in batch["is_folder"].to_pylist()])
                 for path in batch.filter(batch["is_folder"])["file_path"].to_pylist():
-                    inside = fs.FileSelector(f"{root}/{path}".rstrip("/"), allow_not_found=True, recursive=to_any_depth)
-                    for found in batched(files.get_file_info(inside), _LISTING_BATCH_ROWS):
+                    inside = _contents(files, f"{root}/{path}".rstrip("/"), to_any_depth)
+                    for found in batched(inside, _LISTING_BATCH_ROWS):
                         yield pa.RecordBatch.from_pylist([_entry(root, info) for info in found], batch.schema)
 
         return entries.mapInArrow(open_folders, _ENTRY_SCHEMA)
@@ -147,6 +171,17 @@ def list_objects(spark: SparkSession, folder: str, recursive: bool = True) -> Da
     return entries.where(finished).select("file_path", "size_bytes", modified_at.alias("modified_at"))
 
 
+def _contents(files: fs.FileSystem, folder: str, to_any_depth: bool) -> Iterator[fs.FileInfo]:
+    """What lies in a folder. A mounted one is read a page at a time; Arrow lists any other only as a whole."""
+    if files.type_name != "local" or to_any_depth or not os.path.isdir(folder):
+        yield from files.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=to_any_depth))
+        return
+    with os.scandir(folder) as entries:
+        for page in batched(entries, _LISTING_BATCH_ROWS):
+            found = files.get_file_info([entry.path for entry in page])
+            yield from (info for info in found if info.type != fs.FileType.NotFound)
+
+
 def _entry(root: str, info: fs.FileInfo) -> dict:
     return {
         "file_path": info.path[len(root) :].lstrip("/"),
@@ -163,10 +198,10 @@ def _dealt_out(entries: DataFrame) -> DataFrame:
 
 def fetch_objects(listing: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` of each row's ``file_path``."""
-    uri = storage.qualified(listing.sparkSession, folder)
+    place = _Root.at(listing.sparkSession, folder)
 
     def fetch(batches: Batches) -> Batches:
-        files, root = _open_root(uri)
+        files, root = place.open()
         for batch in batches:
             bodies, size = [], 0
             for end, file_path in enumerate(batch["file_path"].to_pylist(), start=1):

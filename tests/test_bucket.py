@@ -41,3 +41,14 @@ def test_a_download_writes_the_current_body_of_each_matching_key(spark, tmp_path
     stored = frame(spark, "object_versions", [(n, key, NOW, b"\xff" * (n % 2)) for n, key in enumerate(keys)])
     downloaded = job.download(stored, "a_*.csv", str(tmp_path))
     assert bodies(downloaded) == files_under(tmp_path) == {"a_1:2.csv": b"\xff", "a_.csv": b""}
+
+
+def test_chosen_versions_get_files_of_their_own_inside_the_folder(spark, tmp_path):
+    plain = {"a.b/Ж +%:.tar.gz": "a.b/Ж +%:.tar_previous.gz", "a.b/c": "a.b/c_previous", ".x": "_previous.x"}
+    plain |= {"d/": "d/_previous", "e_previous/f": "e_previous/f_previous"}
+    keys = ["e", "../out", "/top", "a//b", "é" * 130, ".x", *plain, "not chosen"]
+    stored = frame(spark, "object_versions", [(n, key, NOW, b"\xff" * n) for n, key in enumerate(keys)])
+    chosen = frame(spark, "version_id long, object_key string", [*enumerate(keys[:-1]), (0, "e"), (1, "e")])
+    rows = job.download_versions(stored, chosen, str(tmp_path / "files")).orderBy("version_id").collect()
+    assert [row.file_path.split("-")[0] for row in rows] == ["version"] * 6 + [*plain.values()]
+    assert files_under(tmp_path) == {f"files/{row.file_path}": b"\xff" * row.version_id for row in rows}

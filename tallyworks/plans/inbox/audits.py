@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.csv_text import all_records
 from tallyworks.operators.joins import lookup_join
 from tallyworks.plans.inbox.files import ORDER_HEADERS, WANTED_PRODUCTS, inspect, records
 from tallyworks.sources.scratch import materialize
 
 
 def repeated_files(files: DataFrame) -> DataFrame:
-    """The non-empty files whose bytes an earlier file has too, so that their orders would count twice.
+    """The accepted files with orders whose bytes an earlier file has too, so that those would count twice.
 
     Each is paired with the first file of its content only. Digests are shuffled, never bodies.
     """
-    digest = F.sha2("content", 256).alias("content_sha256")
-    digests = materialize(files.where(F.length("content") > 0).select("file_path", "modified_at", digest))
+    inspected = inspect(files.withColumn("content_sha256", F.sha2("content", 256)))
+    has_orders = F.isnull("reason") & (F.array_size(all_records(F.col("text"))) > 1)
+    digests = materialize(inspected.where(has_orders).select("file_path", "modified_at", "content_sha256"))
     originals = digests.groupBy("content_sha256").agg(
         F.min_by("file_path", F.struct("modified_at", "file_path")).alias("first_path"), F.count("*").alias("copies")
     )

@@ -65,14 +65,27 @@ def numbered_records(inspected: DataFrame) -> DataFrame:
     return lines.select(*kept, (F.col("chunk_no") * _RECORDS_PER_CHUNK + F.col("place")).alias("record_no"), "record")
 
 
-def records(inspected: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """One row per data record of the accepted files: ``file_path`` and the text under the given headers."""
+def records(inspected: DataFrame, headers: Mapping[str, str], rest: str | None = None) -> DataFrame:
+    """One row per data record of the accepted files: ``file_path`` and the text under the given headers.
+
+    With ``rest``, a map of that name holds the record's values under all other headers.
+    """
     positions = [F.array_position("header_names", header).alias(name) for name, header in headers.items()]
-    located = inspected.where(F.isnull("reason")).select("file_path", "text", *positions)
-    lines = numbered_records(located).where(F.col("record_no") > 0)
+    others = [_other_positions(list(headers.values())).alias(rest)] if rest else []
+    located = inspected.where(F.isnull("reason")).select("file_path", "text", *positions, *others)
+    lines, fields = numbered_records(located).where(F.col("record_no") > 0), F.col("fields")
     split = with_costly_columns(lines, fields=csv_text.raw_fields(F.col("record")))
-    picked = with_costly_columns(split, **{f"raw_{n}": csv_text.field_at(F.col("fields"), F.col(n)) for n in headers})
-    return picked.select("file_path", *[csv_text.field_value(F.col(f"raw_{n}")).alias(n) for n in headers])
+    picked = with_costly_columns(split, **{f"raw_{n}": csv_text.field_at(fields, F.col(n)) for n in headers})
+    values = [csv_text.field_value(F.col(f"raw_{n}")).alias(n) for n in headers]
+    if rest:
+        found = F.transform_values(rest, lambda _, place: csv_text.field_value(csv_text.field_at(fields, place)))
+        values.append(F.map_filter(found, lambda _, value: value.isNotNull()).alias(rest))
+    return picked.select("file_path", *values)
+
+
+def _other_positions(headers: Sequence[str]) -> Column:
+    others = F.array_except("header_names", F.lit(headers).cast("array<string>"))
+    return F.map_from_arrays(others, F.transform(others, lambda name: F.array_position("header_names", name)))
 
 
 def orders(inspected: DataFrame) -> DataFrame:

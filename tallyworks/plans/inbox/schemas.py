@@ -9,7 +9,7 @@ from tallyworks.plans.inbox.files import numbered_records, records
 
 # The types that a column can be inferred to have, narrowest first. Anything else is a string.
 INFERRED_TYPES = ["bigint", "double", "boolean"]
-MOST_COLUMNS = 1_000
+OTHER_COLUMNS = "other_columns"
 
 
 def infer_schemas(inspected: DataFrame) -> DataFrame:
@@ -32,10 +32,11 @@ def infer_schemas(inspected: DataFrame) -> DataFrame:
     )
 
 
-def inferred_table(inspected: DataFrame) -> DataFrame:
+def inferred_table(inspected: DataFrame, typed_columns: int = 200) -> DataFrame:
     """The accepted files as one table: ``file_path``, then every column that any of them has, commonest first.
 
-    A column takes the narrowest type that fits its values in all files, so no value is lost.
+    A column takes the narrowest type that fits its values in all files, so no value is lost. Beyond
+    the commonest ``typed_columns``, values stand as text in the map ``other_columns``, under their headers.
     """
     types = F.collect_set(F.nullif("inferred_type", F.lit("none")))
     common = (
@@ -46,15 +47,13 @@ def inferred_table(inspected: DataFrame) -> DataFrame:
     per_header = (
         infer_schemas(inspected.where(F.isnull("reason")))
         .groupBy(F.col("column_name").alias("header"))
-        .agg(common.alias("type_name"), F.count("*").alias("uses"), F.min("column_no").alias("leftmost"))
+        .agg(common.alias("type_name"), F.count_distinct("file_path").alias("uses"), F.min("column_no").alias("leftmost"))
     )
-    columns = per_header.orderBy(F.desc("uses"), "leftmost", "header").take(MOST_COLUMNS + 1)
-    if len(columns) > MOST_COLUMNS:
-        raise ValueError(f"files with over {MOST_COLUMNS} different column names aren't one table")
-    texts = records(inspected, {f"_{place}": column.header for place, column in enumerate(columns)})
+    columns = per_header.orderBy(F.desc("uses"), "leftmost", "header").take(typed_columns)
+    texts = records(inspected, {f"_{place}": column.header for place, column in enumerate(columns)}, OTHER_COLUMNS)
     typed = [read_as(F.col(f"_{place}"), column.type_name) for place, column in enumerate(columns)]
-    names = _distinct_names(["file_path", *(column.header for column in columns)])
-    return texts.select("file_path", *typed).toDF(*names)
+    _, *names = _distinct_names([OTHER_COLUMNS, "file_path", *(column.header for column in columns)])
+    return texts.select("file_path", *typed, OTHER_COLUMNS).toDF(*names, OTHER_COLUMNS)
 
 
 def _distinct_names(headers: list[str]) -> list[str]:

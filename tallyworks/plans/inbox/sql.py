@@ -102,10 +102,10 @@ SELECT output_name AS object_key, if(reason IS NULL, 'republished', 'rejected')
 FROM counted WHERE in_archive AND output_name NOT IN (SELECT v.object_key FROM object_versions v)
 """
 
-REPEATED_FILES = f"""{CSV_CELLS}
+REPEATED_FILES = f"""{ORDER_RECORDS}
 SELECT file_path, first(file_path) OVER (PARTITION BY content ORDER BY modified_at, file_path) AS first_path,
        count(*) OVER (PARTITION BY content) AS copies, sha256(content) AS content_sha256
-FROM files WHERE (in_inbox OR in_archive) AND octet_length(content) > 0
+FROM counted WHERE (in_inbox OR in_archive) AND rows_read > 0
 QUALIFY file_path <> first_path
 """
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyworks.functions.csv_text import ends_inside_quotes
+from tallyworks.functions import csv_text
 from tallyworks.functions.text import full_match, read_as
 from tallyworks.session import cores, many_small_files
 from tallyworks.sources import storage
+from tallyworks.sources.objects import fetch_objects, list_objects
 from tallyworks.sources.store import no_rows
 from tallyworks.sources.tables import FILE_STREAM
 
@@ -18,6 +19,10 @@ COLONS_IN_NAMES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "f
 # kinds. So LF ends every record and the CR before it is cut off afterwards. A line that starts
 # with CR is an empty one, which the comment setting skips.
 _INCOMING = {"header": "true", "escape": '"', "lineSep": "\n", "comment": "\r", "recursiveFileLookup": "true"}
+# The parser fails on a record with more fields than it has set room aside for, by default 20,480.
+_INCOMING["maxColumns"] = str(1 << 20)
+# Spark's readers pass over these names.
+_HIDDEN_FILES = "[_.]*.csv"
 _ONLY_SPACES = r"(?!\r)[\x00- ]++"
 
 # Spark's defaults trim spaces, escape with a backslash and cut times to milliseconds.
@@ -54,7 +59,8 @@ def _typed(records: DataFrame, schema: StructType) -> DataFrame:
 def scan_csv(spark: SparkSession, folder: str, schema: StructType, large_file_bytes: int = 8 << 20) -> DataFrame:
     """Read every file under ``folder``, binding its fields to ``schema`` by position.
 
-    An empty, missing or unreadable field becomes null and the rest of its record stays.
+    An empty, missing or unreadable field becomes null and the rest of its record stays. A name that
+    starts with ``_`` or ``.`` is read only if it is a ``.csv`` file directly in ``folder``.
 
     A large file that holds over half of one core's fair share is divided among tasks. For that Spark
     must read it line by line, which would break up a field with a line break and skip a record of only
@@ -69,13 +75,28 @@ def scan_csv(spark: SparkSession, folder: str, schema: StructType, large_file_by
     if not records.where(size > large_file_bytes).isEmpty():
         fair_share = read("binaryFile").agg(F.sum("length")).first()[0] // cores(spark)
         divided = size > max(large_file_bytes, fair_share // 2)
-        if read("text").where(divided).where(ends_inside_quotes(line) | full_match(line, _ONLY_SPACES)).isEmpty():
+        needs_whole_file = csv_text.ends_inside_quotes(line) | full_match(line, _ONLY_SPACES)
+        if read("text").where(divided).where(needs_whole_file).isEmpty():
             records = records.where(~divided).union(read("csv", schema=_as_text(schema)).where(divided))
+    if storage.has_child(spark, folder, _HIDDEN_FILES):
+        records = records.union(_hidden_records(spark, folder, len(schema)))
     return _typed(records, schema)
 
 
+def _hidden_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """The first ``width`` fields of the data records in the ``_HIDDEN_FILES`` directly in ``folder``."""
+    hidden = list_objects(spark, folder, recursive=False).where(full_match(F.col("file_path"), r"(?s)[_.].*\.csv"))
+    records = csv_text.all_records(csv_text.utf8_text(F.make_valid_utf8(F.col("content").cast("string")).cast("binary")))
+    lines = fetch_objects(hidden, folder).select(F.posexplode(records)).where("pos > 0")
+    fields = lines.select(csv_text.raw_fields(F.col("col")).alias("fields"))
+    return fields.select(*[csv_text.field_value(F.get("fields", position)) for position in range(width)])
+
+
 def stream_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """``scan_csv`` over the files that are in ``folder`` and those that arrive later, each read whole."""
+    """``scan_csv`` over the files that are in ``folder`` and those that arrive later, each read whole.
+
+    A name that starts with ``_`` or ``.`` marks a file that is still being written, and is skipped.
+    """
     reader = spark.readStream.schema(_as_text(schema)).options(**_INCOMING, **COLONS_IN_NAMES, **FILE_STREAM)
     return _typed(reader.csv(folder, multiLine=True), schema)
 

@@ -56,6 +56,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a name in ``folder``, hidden or not, fits the glob ``pattern``."""
+    files, location = hadoop_path(spark, folder)
+    fitting = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return files.exists(location) and len(files.listStatus(location, fitting)) > 0
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     files, location = hadoop_path(spark, folder)
     files.mkdirs(location)

@@ -2,10 +2,12 @@
 
 import csv
 import io
+import threading
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from unittest import mock
 
 import pytest
 
@@ -86,7 +88,6 @@ def test_a_file_moves_only_once_published_and_a_stopped_move_is_finished(inbox,
     ingest()
     first_version = store.version()
     (inbox / "archive" / name(1)).rename(inbox / name(1))
-    forget_last_batch(store.checkpoint("ingest"))
     drop(inbox, {name(2): ORDERS})
     ingest()
     assert sorted(files_under(inbox)) == [f"archive/{name(1)}", f"archive/{name(2)}"]
@@ -104,24 +105,37 @@ def test_a_file_that_comes_again_under_its_name_replaces_its_output(inbox, bucke
     assert len(logged(store)) == 4
 
 
-def test_a_running_ingest_handles_the_backlog_and_then_each_new_file(spark, inbox, store, ingest, tmp_path):
-    drop(inbox, {name(1): ORDERS})
-    drop(tmp_path, {name(2): ORDERS})
+def test_a_running_ingest_handles_the_backlog_a_new_file_and_a_name_that_comes_again(inbox, store, ingest, tmp_path):
+    stop = threading.Event()
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(ingest, every="200 milliseconds")
-        while not (spark.streams.active or running.done()):
-            time.sleep(0.1)
-        (stream,) = spark.streams.active
+        drop(inbox, {name(1): ORDERS})
+        running = pool.submit(ingest, every=0.2, stop=stop)
         try:
-            stream.processAllAvailable()
-            (tmp_path / name(2)).rename(inbox / name(2))
-            deadline = time.monotonic() + 60
-            while (inbox / name(2)).exists() and time.monotonic() < deadline:
-                stream.processAllAvailable()
+            for body in (b"product\n", ORDERS):
+                drop(tmp_path, {name(2): body})
+                (tmp_path / name(2)).rename(inbox / name(2))
+                deadline = time.monotonic() + 60
+                while (inbox / name(2)).exists() and time.monotonic() < deadline and not running.done():
+                    time.sleep(0.1)
         finally:
-            stream.stop()
-    assert sorted(files_under(inbox)) == [f"archive/{name(1)}", f"archive/{name(2)}"]
-    assert (running.result(), len(logged(store))) == (None, 2)
+            stop.set()
+    assert files_under(inbox) == {f"archive/{name(1)}": ORDERS, f"archive/{name(2)}": ORDERS}
+    assert (running.result(), len(logged(store))) == (None, 3)
+
+
+def test_a_poll_lists_the_inbox_once_and_never_its_archive(spark, inbox, ingest):
+    drop(inbox, {name(1): ORDERS})
+    with mock.patch.object(streams, "list_objects", wraps=streams.list_objects) as listing:
+        ingest()
+    listing.assert_called_once_with(spark, str(inbox), recursive=False)
+
+
+def test_the_streamed_log_resumes_without_repeating_a_file(spark, bucket, store, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", "landing_files")
+    streams.start_publishing(files.sales_files(feed.add([(name(1), None, ORDERS)]), ""), bucket, store).awaitTermination()
+    forget_last_batch(store.checkpoint("publishing"))
+    streams.start_publishing(files.sales_files(feed.add([(name(2), None, b"")]), ""), bucket, store).awaitTermination()
+    assert logged(store) == [(name(1), None, 4, 2), (name(2), "empty", None, None)]
 
 
 def test_revenue_grows_with_late_files_and_counts_none_twice(spark, store, tmp_path):
@@ -158,7 +172,7 @@ def test_a_huge_file_is_parsed_whole_by_many_tasks(spark, count):
 
 def test_the_inferred_table_has_every_column_under_a_type_that_fits_all_files(spark):
     bodies = [b"product,id,price,paid\npen,1,2,TRUE\n", b"paid,price,product,note\n7,2.5,,\n", b"id\nrejected\n"]
-    table = schemas.inferred_table(files.inspect(arrivals(spark, *bodies))).drop("file_path")
+    table = schemas.inferred_table(files.inspect(arrivals(spark, *bodies))).drop("file_path", "other_columns")
     assert table.schema.simpleString() == "struct<paid:string,product:string,price:double,id:bigint,note:string>"
     assert bag(table) == [("7", None, 2.5, None, None), ("TRUE", "pen", 2.0, 1, None)]
 
@@ -174,9 +188,25 @@ def test_the_inferred_table_keeps_names_apart_that_spark_would_confuse(spark, tm
         "file_path_": "x",
         "product": "pen",
         "Product_": "Pen",
+        "other_columns": {},
     }
 
 
+def test_the_rare_columns_of_a_very_wide_file_are_kept_in_a_map(spark):
+    names = [f"c{number:04d}" for number in range(1001)]
+    wide = f"product,{','.join(names)},c1000\npen,{','.join(names)},again\n".encode()
+    table = schemas.inferred_table(files.inspect(arrivals(spark, b"product\ncup\n", wide)), typed_columns=3)
+    assert table.orderBy("file_path").drop("file_path").collect() == [
+        ("cup", None, None, {}),
+        ("pen", "c0000", "c0001", {name: name for name in names[2:]}),
+    ]
+
+
+def test_only_files_with_orders_count_as_repeated(spark):
+    repeated = audits.repeated_files(arrivals(spark, *[ORDERS, b"product\n", b"", b"wrong\nx\n"] * 2))
+    assert bag(repeated.select("file_path", "first_path", "copies")) == [(name(4), name(0), 2)]
+
+
 def test_the_inferred_table_holds_every_order(setting):
     inferred, declared = queries.inbox_inferred_table(*setting), queries.inbox_orders_table(*setting)
     assert bag(inferred.groupBy("file_path").count()) == bag(declared.groupBy("file_path").count())

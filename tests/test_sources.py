@@ -2,13 +2,16 @@
 
 import csv
 import io
+import pickle
 from datetime import date
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.sources import catalog, csv_files, documents, objects, storage, topics
+from tallyworks.sources.access import StoreAccess
 from tallyworks.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import TEXTS
 from tests.support import bag, files_under, frame, largest_task_share, losing_tasks, settings, stopped_at, when
@@ -26,6 +29,30 @@ def test_a_bad_field_becomes_null_and_the_rest_of_its_record_stays(spark, tmp_pa
     assert bag(rows) == bag(expected)
 
 
+def test_files_with_hidden_names_and_huge_records_are_read_too(spark, tmp_path):
+    (tmp_path / "_a.csv").write_bytes(b'\xef\xbb\xbfA,B\r\n"x\n",1\r\n\r\n,n/a,surplus')
+    (tmp_path / ".b:c.csv").write_text("A,B\nshort")
+    (tmp_path / "_SUCCESS").write_text("not\na table")
+    (tmp_path / "wide.csv").write_text("A,B\nwide,2" + ",more" * 21_000)
+    rows = csv_files.scan_csv(spark, str(tmp_path), StructType.fromDDL("a string, b double"))
+    assert bag(rows) == bag([("x\n", 1.0), (None, None), ("short", None), ("wide", 2.0)])
+
+
+def test_tasks_open_an_object_store_with_the_sessions_endpoint_and_credentials(spark, request):
+    # The addresses and keys are made up for the test, and no request is sent.
+    for name in ("endpoint", "endpoint.region", "access.key", "secret.key"):
+        request.addfinalizer(lambda name=name: spark._jsc.hadoopConfiguration().unset(f"fs.s3a.{name}"))
+    StoreAccess("https://store.invalid", "north-1", "made-up-id", "made-up-secret").use_in(spark)
+    session = spark.newSession()
+    session.conf.set("fs.s3a.bucket.other.endpoint", "https://other.invalid")
+    for bucket, endpoint in [("shop", "https://store.invalid"), ("other", "https://other.invalid")]:
+        shipped = pickle.loads(cloudpickle.dumps(objects._Root.at(session, f"s3a://{bucket}/sales/")))
+        files, path = shipped.open()
+        used = files.__reduce__()[1][0]
+        assert (path, used["endpoint_override"], used["secret_key"]) == (f"{bucket}/sales", endpoint, "made-up-secret")
+        assert "made-up" not in repr([shipped, StoreAccess.of_session(session, bucket)])
+
+
 @pytest.mark.parametrize(
     "opening, last_line, last_text, is_shared",
     [

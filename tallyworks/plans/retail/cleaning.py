@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import is_missing, percent, round_money, truncate_to_int
 from tallyworks.operators.columns import one_row_each
-from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.joins import fits_broadcast, lookup_join
 from tallyworks.operators.profiling import count_patterns
 from tallyworks.sources.scratch import materialize
 
@@ -68,8 +68,15 @@ def item_lookup(sales: DataFrame) -> DataFrame:
 
 
 def fill_items(sales: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Fill null items from an ``item_lookup``. The prices of ``sales`` must be repaired already."""
-    matched = lookup_join(sales, lookup, PRICE_POINT)
+    """Fill null items from an ``item_lookup``. The prices of ``sales`` must be repaired already.
+
+    If the lookup is too large to broadcast, only the sales without an item are shuffled to it.
+    """
+    if fits_broadcast(lookup):
+        matched = lookup_join(sales, lookup, PRICE_POINT)
+    else:
+        matched = lookup_join(sales.where(F.isnull("item")), lookup, PRICE_POINT)
+        matched = matched.unionByName(sales.where(F.isnotnull("item")), allowMissingColumns=True)
     return matched.withColumn("item", F.coalesce("item", "listed_item")).select(*sales.columns)
 
 

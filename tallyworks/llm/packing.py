@@ -10,9 +10,6 @@ its number among its equals. The result is that of one best-fit decreasing run o
 from a plan whose size depends only on the capacity.
 """
 
-import json
-import os
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
@@ -22,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tallyworks.llm.arrays import from_binary, offsets_of, ranges, to_binary, to_lists, to_struct
+from tallyworks.llm.arrays import offsets_of, ranges, to_binary, to_lists, to_struct
 from tallyworks.llm.rows import constant_array, folded, unfolded
 from tallyworks.llm.texts import per_cell, whole_text
-from tallyworks.llm.word_memo import CALL_BYTES, WordMemo, cut_at, rejoined, use_threads, word_ends
+from tallyworks.llm.token_ids import TextEncoder
+from tallyworks.llm.word_memo import CALL_BYTES
 from tallyworks.operators.ordering import number_rows
 from tallyworks.sources.scratch import materialize
 
@@ -35,11 +32,6 @@ _ID = np.dtype("<u4")
 _PLACEMENT = "struct<length: long, first_piece: long, pieces: long, first_sequence: long, each: long, filled: long>"
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
 def cut_into_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -49,10 +41,7 @@ def cut_into_pieces(
     ids before it), ``length`` and ``ids``, as little-endian unsigned 32-bit numbers. A null or empty text
     is one piece with ``end_id`` alone. Repeated rows and null ids get pieces like any others.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    cut = partial(_pieces, WordMemo(partial(_encode, tokenizer)), _encodes_words_apart(tokenizer), capacity, end_id)
+    cut = partial(_pieces, TextEncoder(tokenizer_path), capacity, end_id)
     pieces = per_cell(cut, "array<struct<start: long, ids: binary>>", whole_text(text), call_bytes=CALL_BYTES)
     rows = docs.select(F.col(doc_id).alias("doc_id"), pieces.alias("pieces"))
     rows = rows.select("doc_id", F.posexplode("pieces").alias("piece", "part"))
@@ -166,28 +155,8 @@ def plan_best_fit(counts: Mapping[int, int], capacity: int) -> Iterator[Placemen
             placed += pieces
 
 
-def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words, each with the space before it, end to end."""
-    parts = json.loads(tokenizer.to_str())
-    splitter = parts["pre_tokenizer"] or {}
-    return (
-        parts["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not any(added["rstrip"] or " " in added["content"] for added in parts["added_tokens"])
-    )
-
-
-def _encode(tokenizer: Tokenizer, words: pa.Array) -> pa.Table:
-    use_threads(1)
-    encodings = tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)
-    return pa.table({"ids": pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())})
-
-
-def _pieces(memo: WordMemo, by_words: bool, capacity: int, end_id: int, texts: pa.Array) -> pa.Array:
-    data, offsets = from_binary(texts, np.uint8)
-    words, word_offsets = cut_at(data, offsets, word_ends(data) if by_words else offsets)
-    ids, offsets = rejoined(memo.look_up(words)["ids"], word_offsets, np.uint32)
+def _pieces(encoder: TextEncoder, capacity: int, end_id: int, texts: pa.Array) -> pa.Array:
+    ids, offsets = encoder.encode(texts)
     ids, lengths = np.insert(ids, offsets[1:], end_id).astype(_ID, copy=False), np.diff(offsets) + 1
     counts = -(-lengths // capacity)
     starts = np.maximum(np.repeat(lengths, counts) + ranges(-counts, counts) * capacity, 0)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tallyworks.llm.exact_search import quantised, top_inner_products
 from tallyworks.llm.language import fit_language_model, identify_language
 from tallyworks.llm.learned_index import build_index, nearest_neighbours, probes_for_recall, usable_vectors
-from tallyworks.llm.packing import cut_into_pieces, pack_best_fit, tokenizer_file
+from tallyworks.llm.packing import cut_into_pieces, pack_best_fit
 from tallyworks.llm.passages import remove_repeated_passages
 from tallyworks.llm.sentence_pieces import encode_pieces
 from tallyworks.llm.sharding import assign_shards
 from tallyworks.llm.simhash import simhash_groups
 from tallyworks.llm.tables import read_corpus_table, read_documents, with_toxic_labels
+from tallyworks.llm.token_ids import tokenizer_file
 from tallyworks.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SEQUENCE_TOKENS = 1024
@@ -47,7 +48,13 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataF
         F.xxhash64(content).alias("text_hash"),
     )
     return assign_shards(digests, shards, F.col("text_hash"), F.col("size"), F.col("doc_id")).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

@@ -8,14 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyworks.llm.arrays import from_binary, portions, to_binary
-from tallyworks.llm.texts import SPACE
 
 CALL_BYTES = 4 << 20
 
 _MOST_REMEMBERED_BYTES = 24 << 20
 _BYTES_PER_CONVERSION = 1 << 16
-# The last bytes of all white space, and of the marker that SentencePiece writes for a space.
-MAY_END_A_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace() or c == 0x2581])
+# All white space, and the marker that SentencePiece writes for a space.
+_SPACES = [*filter(str.isspace, map(chr, range(0x3001))), "▁"]
+MAY_END_A_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPACES])
 
 
 class WordMemo:
@@ -52,12 +52,6 @@ def cut_at(values: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> tuple
     return to_binary(values, edges), np.searchsorted(edges, offsets)
 
 
-def word_ends(data: np.ndarray) -> np.ndarray:
-    """The places in UTF-8 text of spaces that surely follow something other than white space."""
-    spaces = np.flatnonzero(data == SPACE)
-    return spaces[~MAY_END_A_SPACE[data[spaces - 1]]]
-
-
 def rejoined(parts: pa.ChunkedArray, offsets: np.ndarray, kind: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """Put converted parts together again, as the values and offsets of their rows."""
     values, part_offsets = from_binary(parts, kind)

@@ -27,11 +27,16 @@ def one_row_each(label: str, figures: Mapping[str, Mapping[str, Column]]) -> Col
 
     The figures may be aggregates, so a whole report over many columns takes one scan.
     """
+    return F.inline(labelled_rows(label, figures))
+
+
+def labelled_rows(label: str, figures: Mapping[str, Mapping[str, Column]]) -> Column:
+    """The rows of ``one_row_each`` as an array of structs."""
     rows = [
         F.struct(F.lit(name).alias(label), *[value.alias(column) for column, value in values.items()])
         for name, values in figures.items()
     ]
-    return F.inline(F.array(*rows))
+    return F.array(*rows)
 
 
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:

@@ -1,13 +1,13 @@
 """Column profiles. Each takes one scan and returns one row per column or pattern."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from tallyworks.functions.numbers import finite, percent
-from tallyworks.operators.columns import one_row_each
+from tallyworks.operators.columns import labelled_rows, one_row_each
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -17,6 +17,22 @@ _QUARTILE_ACCURACY = 10_000
 
 def missing_profile(rows: DataFrame) -> DataFrame:
     """Count the nulls, zero-length texts and NaNs of every column."""
+    return rows.select(F.inline(_missing_counts(rows)))
+
+
+def profiled_in_passing(rows: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """The same rows, and a function that gives their ``missing_profile`` with no further scan once they are written."""
+    seen, counts = Observation(), _missing_counts(rows)
+
+    def profile() -> DataFrame:
+        kind = rows.select(counts).schema[0].dataType
+        taken = F.from_json(F.lit(seen.get["counts"]), kind)
+        return rows.sparkSession.range(1, numPartitions=1).select(F.inline(taken))
+
+    return rows.observe(seen, F.to_json(counts).alias("counts")), profile
+
+
+def _missing_counts(rows: DataFrame) -> Column:
     total, none = F.count("*"), F.lit(0).cast("long")
 
     def counts(name: str, kind: str) -> dict[str, Column]:
@@ -30,7 +46,7 @@ def missing_profile(rows: DataFrame) -> DataFrame:
             "null_percent": percent(nulls, total),
         }
 
-    return rows.select(one_row_each("column_name", {name: counts(name, kind) for name, kind in rows.dtypes}))
+    return labelled_rows("column_name", {name: counts(name, kind) for name, kind in rows.dtypes})
 
 
 def count_patterns(rows: DataFrame, patterns: Mapping[str, Column]) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, StringType, StructField, StructType
 
 from tallyworks.operators.columns import snake_case_columns
-from tallyworks.operators.profiling import missing_profile
-from tallyworks.plans.retail.cleaning import clean_amounts, clean_sales, rejected_sales, row_counts
+from tallyworks.operators.profiling import profiled_in_passing
+from tallyworks.plans.retail.cleaning import clean_sales, rejected_sales
 from tallyworks.plans.retail.reports import report_lines
-from tallyworks.session import many_small_files
+from tallyworks.session import concurrently, many_small_files
 from tallyworks.sources.csv_files import scan_csv, stream_csv
 from tallyworks.sources.scratch import materialize, scratch_scope
 from tallyworks.sources.store import TableStore, Write, replace
@@ -44,9 +44,9 @@ def stream_sales_exports(spark: SparkSession, folder: str) -> DataFrame:
     return snake_case_columns(stream_csv(spark, folder, EXPORT_SCHEMA))
 
 
-def store_clean_sales(raw: DataFrame, clean: DataFrame, store: TableStore, *along_with: Write) -> None:
-    """Replace the table ``clean_sales``. The table ``row_counts`` and the log say how many rows were dropped."""
-    store.commit(replace("clean_sales", clean), replace("row_counts", row_counts(raw)), *along_with)
+def store_clean_sales(clean: Write, counts: DataFrame, store: TableStore, *along_with: Write) -> None:
+    """Commit the ``clean`` sales. The table ``row_counts`` and the log say how many rows were dropped."""
+    store.commit(clean, replace("row_counts", counts), *along_with)
     log.info("cleaning took %d sales and kept %d", *store.read("row_counts").first())
 
 
@@ -54,22 +54,20 @@ def run_retail_job(spark: SparkSession, exports: str, output: str) -> TableStore
     """Clean the CSV files under ``exports`` and replace the tables of the store at ``output``, all at once.
 
     ``clean_sales`` and ``rejected_sales`` hold every input row between them, ``missing_values``
-    profiles each column before and after cleaning, and ``reports`` holds the six reports. The
-    text is parsed once; every later step reads only the Parquet columns it needs.
+    profiles each column before and after cleaning, and ``reports`` holds the six reports. The text
+    is parsed once, counts and profiles are taken while writing, and the reports read the clean table.
     """
     store = TableStore(spark, output)
     with scratch_scope(spark):
         with many_small_files(spark):
-            raw = materialize(read_sales_exports(spark, exports))
-        clean = clean_sales(raw)
-        before = missing_profile(raw).select(F.lit("raw").alias("stage"), "*")
-        after = missing_profile(clean).select(F.lit("clean").alias("stage"), "*")
-        store_clean_sales(
-            raw,
-            clean,
-            store,
-            replace("rejected_sales", rejected_sales(raw)),
-            replace("missing_values", before.union(after)),
-            replace("reports", report_lines(clean_amounts(raw))),
-        )
+            parsed, raw_profile = profiled_in_passing(read_sales_exports(spark, exports))
+            raw = materialize(parsed)
+        repaired, clean_profile = profiled_in_passing(clean_sales(raw))
+        divided = [replace("clean_sales", repaired), replace("rejected_sales", rejected_sales(raw))]
+        clean, rejected = concurrently(spark, store.prepare, divided)
+        before = raw_profile().select(F.lit("raw").alias("stage"), "*")
+        profiles = before.union(clean_profile().select(F.lit("clean"), "*")).coalesce(1)
+        counts = profiles.select(F.max("row_count").alias("rows_before"), F.min("row_count").alias("rows_after"))
+        reports = replace("reports", report_lines(clean.rows))
+        store_clean_sales(clean, counts, store, rejected, replace("missing_values", profiles), reports)
     return store

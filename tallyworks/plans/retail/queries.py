@@ -55,7 +55,7 @@ def retail_price_list(spark: SparkSession, folder: str) -> DataFrame:
 def retail_clean(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Repair the sales, drop those beyond repair, and return the stored result."""
     store, raw = open_store(spark, output, "retail"), _raw(spark, folder)
-    store_clean_sales(raw, cleaning.clean_sales(raw), store)
+    store_clean_sales(replace("clean_sales", cleaning.clean_sales(raw)), cleaning.row_counts(raw), store)
     return store.read("clean_sales")
 
 

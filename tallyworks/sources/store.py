@@ -29,12 +29,13 @@ FOLDERS_PER_MERGE = 4
 
 @dataclass(frozen=True)
 class Write:
-    """New rows for a table, and which of its days they take the place of."""
+    """New rows for a table, which of its days they take the place of, and their folders once they are written."""
 
     table: str
     rows: DataFrame
     day_column: str | None
     replaces: DayFilter
+    folders: list[str] | None = None
 
 
 def append(table: str, rows: DataFrame, day_column: str | None = None) -> Write:
@@ -125,6 +126,12 @@ class TableStore:
             entry = {"schema": _parsed(schema).jsonValue(), "day_column": day_column, "folders": []}
             self._publish(self._version, {table: entry}, {})
 
+    def prepare(self, write: Write) -> Write:
+        """Write the files ahead of a commit. The result's ``rows`` scan them, for other tables to derive from."""
+        folders = self._write(write)
+        rows = self._scan(write.table, {"schema": write.rows.schema.jsonValue()}, folders)
+        return Write(write.table, rows, write.day_column, write.replaces, folders)
+
     def commit(self, *writes: Write, step: str | None = None, number: int = 0) -> bool:
         """Apply all ``writes`` or none. Returns false, writing nothing, if ``step`` is done."""
         if step is not None and self.is_done(step, number):
@@ -183,6 +190,8 @@ class TableStore:
         return [f"{self.root}/{piece}" for piece in pieces if piece not in live]
 
     def _write(self, write: Write, merges: int = 0) -> list[str]:
+        if write.folders is not None:
+            return write.folders
         folder = f"{write.table}/write_id={'m' * merges}w{uuid.uuid4().hex}"
         self._written.add(folder)
         write.rows.write.parquet(f"{self.root}/{folder}", partitionBy=write.day_column)

@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark import TaskContext
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -109,6 +109,18 @@ def losing_tasks(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(lose, rows.schema)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many have been read from them."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest task of their last stage produces."""
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):

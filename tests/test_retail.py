@@ -16,7 +16,7 @@ from tallyworks.plans.retail import cleaning, job, models, queries
 from tallyworks.sources.store import TableStore
 from tallyworks.streaming.retail import clean_arriving_exports, start_top_customers
 from tests.awkward_tables import NAN, TEXTS
-from tests.support import Feed, bag, data_folder, forget_last_batch, frame, write_tables
+from tests.support import Feed, bag, counting_reads, data_folder, forget_last_batch, frame, write_tables
 
 SHORT = ["category", "item", "price_per_unit", "quantity", "total_spent"]
 HEADER = ",".join(job.EXPORT_COLUMNS)
@@ -76,6 +76,21 @@ def test_the_job_reports_on_its_files_and_a_rerun_replaces_its_tables(spark, tmp
     ]
 
 
+def test_the_job_reads_the_parsed_sales_three_times(spark, tmp_path, monkeypatch):
+    counters, store_rows = [], job.materialize
+
+    def counted(rows):
+        stored, counter = counting_reads(store_rows(rows))
+        counters.append(counter)
+        return stored
+
+    monkeypatch.setattr(job, "materialize", counted)
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "1.csv").write_text(f"{HEADER}\nT1,ann,A,pen,2.5,4\n")
+    job.run_retail_job(spark, str(tmp_path / "exports"), str(tmp_path / "output"))
+    assert [counter.value for counter in counters] == [3]
+
+
 def test_arriving_files_are_cleaned_once_with_items_from_history_alone(spark, store, tmp_path):
     exports, history = tmp_path / "exports", sales(spark, [("A", "pen", None, 2.0, 5.0)])
     exports.mkdir()

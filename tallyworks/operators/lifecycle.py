@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import days_before, naive_utc
@@ -12,20 +12,23 @@ from tallyworks.sources.store import TableStore, Write, replace
 
 
 def in_time_order(rows: DataFrame, day_column: str, time_column: str, *tie_breakers: str) -> DataFrame:
-    """Add the day of ``time_column``, and arrange the rows so that each file is a sorted slice of a day.
+    """Add the day of ``time_column``, and arrange the rows so that each file is a sorted part of a day.
 
-    Partitioning by range gives a quiet day one file and a busy day as many as it needs. The
-    input partition is the last range key, so even a mass of identical rows is divided.
+    Rebalancing gives a quiet day one file and a busy day as many as it needs. Unlike partitioning
+    by range, it doesn't read the rows once more for a sample.
     """
-    order = [time_column, *tie_breakers]
-    dated = rows.withColumns({day_column: F.col(time_column).cast("date"), "_origin": F.spark_partition_id()})
-    return dated.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(day_column, *order)
+    dated = rows.withColumn(day_column, F.col(time_column).cast("date"))
+    return dated.hint("rebalance", day_column).sortWithinPartitions(day_column, time_column, *tie_breakers)
 
 
-def unexpired(rows: DataFrame, time_column: str, ttl_days: int, as_of: datetime) -> DataFrame:
-    """Drop the rows with ``time + ttl_days <= as_of``. A date counts from its midnight; null never expires."""
+def is_live(time_column: str, ttl_days: int, as_of: datetime) -> Column:
+    """False where ``time + ttl_days <= as_of``. A date counts from its midnight; null never expires."""
     written = F.col(time_column).cast("timestamp_ntz")
-    return rows.where(written.isNull() | (written > days_before(as_of, ttl_days)))
+    return written.isNull() | (written > days_before(as_of, ttl_days))
+
+
+def unexpired(rows: DataFrame, time_column: str, ttl_days: int, as_of: datetime) -> DataFrame:
+    return rows.where(is_live(time_column, ttl_days, as_of))
 
 
 def expire(store: TableStore, table: str, time_column: str, ttl_days: int, as_of: datetime, *tie_breakers: str) -> None:

@@ -1,13 +1,15 @@
 """The activity store: raw ``events`` for 30 days, and their ``daily_states`` for 180."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyworks.operators import lifecycle
-from tallyworks.plans.activity.rollup import STATE_SCHEMA, daily_report, daily_states, merge_states
-from tallyworks.sources.store import TableStore, Write, append, replace
+from tallyworks.plans.activity.rollup import DAY_AND_TYPE, STATE_SCHEMA, daily_report, daily_states, merge_states
+from tallyworks.sources.store import TableStore, Write, append
 from tallyworks.sources.tables import SCHEMAS
 
 EVENTS, STATES = "events", "daily_states"
@@ -17,7 +19,11 @@ EVENT_TTL_DAYS, STATE_TTL_DAYS = 30, 180
 def create_tables(store: TableStore, anew: bool = False) -> None:
     """Create both tables if they are absent or, with ``anew``, empty in place of those that exist."""
     store.create(EVENTS, f"{SCHEMAS['user_events']}, event_date date", "event_date", anew)
-    store.create(STATES, STATE_SCHEMA, anew=anew)
+    create_states(store, anew)
+
+
+def create_states(store: TableStore, anew: bool = False) -> None:
+    store.create(STATES, f"{STATE_SCHEMA}, stored_week date", "stored_week", anew)
 
 
 def appended_events(events: DataFrame) -> Write:
@@ -25,12 +31,17 @@ def appended_events(events: DataFrame) -> Write:
     return append(EVENTS, lifecycle.in_time_order(events, "event_date", "event_time", "user_id"), "event_date")
 
 
+def appended_states(states: DataFrame) -> Write:
+    """The write that files states under their weeks, so that compaction can leave the quiet ones alone."""
+    return append(STATES, states.withColumn("stored_week", F.trunc("event_date", "week")), "stored_week")
+
+
 def load_increment(store: TableStore, events: DataFrame, name: str) -> bool:
     """Store new events together with their states, unless an increment of this ``name`` is in already.
 
     Only the increment is read. A late event adds one more state to its day and disturbs no other.
     """
-    return store.commit(appended_events(events), append(STATES, daily_states(events)), step=f"load {name}")
+    return store.commit(appended_events(events), appended_states(daily_states(events)), step=f"load {name}")
 
 
 def expire_events(store: TableStore, as_of: datetime, ttl_days: int = EVENT_TTL_DAYS) -> None:
@@ -44,10 +55,13 @@ def compact_events(store: TableStore) -> None:
 
 
 def compact_states(store: TableStore, as_of: datetime, ttl_days: int = STATE_TTL_DAYS) -> None:
-    """Swap the states for one per day and type, leaving out the days that have expired."""
-    live = lifecycle.unexpired(store.read(STATES), "event_date", ttl_days, as_of)
-    store.commit(replace(STATES, merge_states(live)))
-    store.purge(STATES)
+    """Leave one state per day and type, and none of the expired days. Only the weeks that need it are rewritten."""
+    keys = store.read(STATES).groupBy("stored_week", *DAY_AND_TYPE).count()
+    untidy = keys.where((F.col("count") > 1) | ~lifecycle.is_live("event_date", ttl_days, as_of))
+    if weeks := set(untidy.select(F.collect_set("stored_week")).first()[0]):
+        live = lifecycle.unexpired(store.read(STATES, days=weeks.__contains__), "event_date", ttl_days, as_of)
+        store.commit(replace(appended_states(merge_states(live)), replaces=weeks.__contains__))
+        store.purge(STATES)
 
 
 def run_rollup_job(

@@ -30,7 +30,7 @@ def _with_states(spark: SparkSession, folder: str, output: str | None, *apart_by
     """The store at ``output``. Only if it has no states yet does it get those of the events."""
     store = open_store(spark, output, "activity")
     if not store.has(job.STATES):
-        store.commit(replace(job.STATES, rollup.daily_states(_events(spark, folder), apart_by).drop(*apart_by)))
+        store.commit(job.appended_states(rollup.daily_states(_events(spark, folder), apart_by).drop(*apart_by)))
     return store
 
 

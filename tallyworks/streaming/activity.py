@@ -8,8 +8,8 @@ from tallyworks.functions.text import differs
 from tallyworks.operators.cohorts import cohort_counts, merged_opening, opening_days, retention_report
 from tallyworks.operators.joins import with_keys_of
 from tallyworks.operators.ordering import last_per_key
-from tallyworks.plans.activity.job import STATES
-from tallyworks.plans.activity.rollup import STATE_SCHEMA, daily_states
+from tallyworks.plans.activity.job import appended_states, create_states
+from tallyworks.plans.activity.rollup import daily_states
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore, Write, append, replace
 from tallyworks.streaming.batches import commit_batches
@@ -17,9 +17,9 @@ from tallyworks.streaming.batches import commit_batches
 
 def start_rollup(events: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append each batch's mergeable states to the store."""
-    store.create(STATES, STATE_SCHEMA)
+    create_states(store)
     needed = events.select("user_id", "event_type", "points_spent", "event_time")
-    return commit_batches(needed, store, "rollup", lambda batch: [append(STATES, daily_states(batch))], every=every)
+    return commit_batches(needed, store, "rollup", lambda batch: [appended_states(daily_states(batch))], every=every)
 
 
 def start_retention(events: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:

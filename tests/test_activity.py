@@ -15,7 +15,17 @@ from tallyworks.sources.store import TableStore
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.activity import start_retention, start_rollup
 from tallyworks.streaming.batches import increments
-from tests.support import Feed, bag, data_folder, forget_last_batch, frame, run_sql, stopped_at, write_tables
+from tests.support import (
+    Feed,
+    bag,
+    counting_reads,
+    data_folder,
+    forget_last_batch,
+    frame,
+    run_sql,
+    stopped_at,
+    write_tables,
+)
 
 NOW = queries.NOW
 
@@ -85,6 +95,21 @@ def test_the_streamed_rollup_counts_a_repeated_batch_once_and_survives_compactio
     assert report.collect() == [(day(100), "login", 2, 0, 2), (day(0), "", 1, 10, 2)]
 
 
+def test_compaction_rewrites_only_the_weeks_that_were_touched(spark, store):
+    job.run_rollup_job(store, [("first", frame(spark, "user_events", [event(1, 100), event(1, 1)]))], NOW)
+    before = set(store.read(job.STATES).inputFiles())
+    report = job.run_rollup_job(store, [("second", frame(spark, "user_events", [event(2, 1)]))], NOW)
+    after = set(store.read(job.STATES).inputFiles())
+    assert (len(before), len(after), len(before & after)) == (2, 2, 1)
+    assert report.collect() == [(day(100), "login", 1, 0, 1), (day(1), "login", 2, 0, 2)]
+
+
+def test_an_increment_is_read_once_for_its_events_and_once_for_its_states(spark, store):
+    events, rows_read = counting_reads(frame(spark, "user_events", [event(1, 1)]))
+    job.load_increment(store, events, "first")
+    assert rows_read.value == 2
+
+
 def test_the_check_finds_increments_that_were_lost_or_loaded_twice(spark):
     sound, lost, doubled, invented = event(1, 4), event(1, 3), event(1, 2, points=5), event(1, 1)
     states = rollup.daily_states(frame(spark, "user_events", [sound, doubled, doubled, invented]))
@@ -95,7 +120,8 @@ def test_the_check_finds_increments_that_were_lost_or_loaded_twice(spark):
 
 def test_the_check_and_the_reports_only_read_an_existing_store(spark, store, tmp_path):
     expired, sound, lost, doubled = event(1, 90), event(1, 4), event(1, 3), event(1, 2)
-    loads = [(str(n), frame(spark, "user_events", rows)) for n, rows in enumerate([[expired, sound, doubled], [doubled]])]
+    parts = {"first": [expired, sound, doubled], "second": [doubled]}
+    loads = [(name, frame(spark, "user_events", rows)) for name, rows in parts.items()]
     job.run_rollup_job(store, loads, NOW)
     version, place = store.version(), (spark, write_tables(tmp_path, user_events=[sound, lost, doubled]), store.root)
     errors = queries.rollup_check(*place).select("event_date", "actions_error")

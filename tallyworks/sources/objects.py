@@ -45,13 +45,6 @@ class _Root:
     uri: str
     s3_options: dict = field(repr=False)
 
-    @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> "_Root":
-        in_s3 = folder.startswith(_S3_SCHEMES)
-        uri = folder.rstrip("/") if in_s3 else storage.qualified(spark, folder)
-        access = StoreAccess.of_session(spark, uri.split("/")[2]) if uri.startswith(_S3_SCHEMES) else StoreAccess()
-        return cls(uri, access.arrow_options())
-
     @property
     def scheme(self) -> str:
         return "s3" if self.uri.startswith(_S3_SCHEMES) else self.uri.partition(":")[0]
@@ -65,6 +58,12 @@ class _Root:
         return fs.FileSystem.from_uri(f"{self.scheme}:{quote(path, safe='/:@')}")
 
 
+def _root_at(spark: SparkSession, folder: str) -> _Root:
+    uri = folder.rstrip("/") if folder.startswith(_S3_SCHEMES) else storage.qualified(spark, folder)
+    access = StoreAccess.of_session(spark, uri.split("/")[2]) if uri.startswith(_S3_SCHEMES) else StoreAccess()
+    return _Root(uri, access.arrow_options())
+
+
 def _inside(root: str, file_path: str) -> str:
     if {"", ".", ".."} & set(file_path.split("/")):
         raise ValueError(f"{file_path!r} doesn't name a file inside its folder")
@@ -103,7 +102,7 @@ def _run(rows: DataFrame, task: Callable[[Batches], int]) -> int:
 
 def put_objects(objects: DataFrame, folder: str) -> int:
     """Write each row's ``content`` under its ``file_path``, as the new body of that name."""
-    place = _Root.at(objects.sparkSession, folder)
+    place = _root_at(objects.sparkSession, folder)
 
     def put(batches: Batches) -> int:
         files, root = place.open()
@@ -122,7 +121,7 @@ def move_objects(listing: DataFrame, folder: str, target_folder: str, keep_displ
 
     A file that already has the name there is first copied to the folder ``keep_displaced_in``.
     """
-    places = [_Root.at(listing.sparkSession, path) for path in (folder, target_folder, keep_displaced_in)]
+    places = [_root_at(listing.sparkSession, path) for path in (folder, target_folder, keep_displaced_in)]
     if places[0].scheme != places[1].scheme:
         raise ValueError(f"{folder} and {target_folder} are on different file systems")
 
@@ -148,7 +147,7 @@ def list_objects(spark: SparkSession, folder: str, recursive: bool = True) -> Da
     The top two levels of folders are dealt out to separate tasks, each of which lists what lies
     beneath its own. A folder that doesn't exist is empty.
     """
-    place = _Root.at(spark, folder)
+    place = _root_at(spark, folder)
 
     def opened(entries: DataFrame, to_any_depth: bool) -> DataFrame:
         def open_folders(batches: Batches) -> Batches:
@@ -198,7 +197,7 @@ def _dealt_out(entries: DataFrame) -> DataFrame:
 
 def fetch_objects(listing: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` of each row's ``file_path``."""
-    place = _Root.at(listing.sparkSession, folder)
+    place = _root_at(listing.sparkSession, folder)
 
     def fetch(batches: Batches) -> Batches:
         files, root = place.open()

@@ -3,7 +3,9 @@
 import csv
 import io
 import pickle
+import sys
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark import cloudpickle
@@ -46,7 +48,9 @@ def test_tasks_open_an_object_store_with_the_sessions_endpoint_and_credentials(s
     session = spark.newSession()
     session.conf.set("fs.s3a.bucket.other.endpoint", "https://other.invalid")
     for bucket, endpoint in [("shop", "https://store.invalid"), ("other", "https://other.invalid")]:
-        shipped = pickle.loads(cloudpickle.dumps(objects._Root.at(session, f"s3a://{bucket}/sales/")))
+        sent = cloudpickle.dumps(objects._root_at(session, f"s3a://{bucket}/sales/"))
+        with mock.patch.dict(sys.modules, {name: None for name in sys.modules if name.startswith("tallyworks")}):
+            shipped = pickle.loads(sent)
         files, path = shipped.open()
         used = files.__reduce__()[1][0]
         assert (path, used["endpoint_override"], used["secret_key"]) == (f"{bucket}/sales", endpoint, "made-up-secret")

@@ -197,7 +197,7 @@ def _days(default: int, meaning: str) -> dict:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
-    parser.add_argument("--object-store", type=Path, help="a JSON file with endpoint, region, access_key and secret_key")
+    parser.add_argument("--object-store", type=Path, help="a JSON file of endpoint, region, access_key and secret_key")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     stored, timed, streamed, replicated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--store", required=True, help="the folder of the job's tables and checkpoints")

@@ -13,7 +13,7 @@ from tallyworks.functions.dates import EPOCH, at
 
 
 def sessions(events: DataFrame, member: str, time: str, gap: timedelta, **totals: Column) -> DataFrame:
-    """One row per session: its ``session_no`` from 1, ``session_start``, ``session_end`` and the sum of each of ``totals``.
+    """Per session: its ``session_no`` from 1, ``session_start``, ``session_end`` and the sum of each of ``totals``.
 
     An event starts a session if it comes more than ``gap`` after the member's previous one. Events
     without a time are left out.

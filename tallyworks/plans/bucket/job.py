@@ -88,7 +88,8 @@ def _with_file_paths(wanted: DataFrame, mark: str, room: int) -> DataFrame:
     """Add a distinct ``file_path`` to each version. The folders in it take up at most ``room`` bytes."""
     key, parts = F.col("object_key"), F.split("path", "/")
     extension = F.regexp_extract(key, r"\.[^./]*+\z", 0)
-    named = wanted.withColumn("path", F.concat(F.left(key, F.length(key) - F.length(extension)), F.lit(mark), extension))
+    stem = F.left(key, F.length(key) - F.length(extension))
+    named = wanted.withColumn("path", F.concat(stem, F.lit(mark), extension))
     # A path belongs to its highest version, unless another file needs it as a folder.
     ancestors = F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth), "/"))
     claims = named.select("path", "version_id").union(named.select(F.explode(ancestors), F.lit(None)))

@@ -54,7 +54,7 @@ def bucket_fetch_objects(
 def bucket_download_versions(
     spark: SparkSession, folder: str, output: str | None = None, access: StoreAccess | None = None
 ) -> DataFrame:
-    """Download the version before the current one of each key, as ``<name>_previous.<extension>``, and describe the files."""
+    """Download each key's second newest version as ``<name>_previous.<extension>``, and describe the files."""
     if access:
         access.use_in(spark)
     stored = _versions(spark, folder)

@@ -47,7 +47,9 @@ def inferred_table(inspected: DataFrame, typed_columns: int = 200) -> DataFrame:
     per_header = (
         infer_schemas(inspected.where(F.isnull("reason")))
         .groupBy(F.col("column_name").alias("header"))
-        .agg(common.alias("type_name"), F.count_distinct("file_path").alias("uses"), F.min("column_no").alias("leftmost"))
+        .agg(
+            common.alias("type_name"), F.count_distinct("file_path").alias("uses"), F.min("column_no").alias("leftmost")
+        )
     )
     columns = per_header.orderBy(F.desc("uses"), "leftmost", "header").take(typed_columns)
     texts = records(inspected, {f"_{place}": column.header for place, column in enumerate(columns)}, OTHER_COLUMNS)

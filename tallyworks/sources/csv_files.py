@@ -86,7 +86,8 @@ def scan_csv(spark: SparkSession, folder: str, schema: StructType, large_file_by
 def _hidden_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     """The first ``width`` fields of the data records in the ``_HIDDEN_FILES`` directly in ``folder``."""
     hidden = list_objects(spark, folder, recursive=False).where(full_match(F.col("file_path"), r"(?s)[_.].*\.csv"))
-    records = csv_text.all_records(csv_text.utf8_text(F.make_valid_utf8(F.col("content").cast("string")).cast("binary")))
+    mended = F.make_valid_utf8(F.col("content").cast("string")).cast("binary")
+    records = csv_text.all_records(csv_text.utf8_text(mended))
     lines = fetch_objects(hidden, folder).select(F.posexplode(records)).where("pos > 0")
     fields = lines.select(csv_text.raw_fields(F.col("col")).alias("fields"))
     return fields.select(*[csv_text.field_value(F.get("fields", position)) for position in range(width)])

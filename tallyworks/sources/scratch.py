@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -47,7 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     That cuts the lineage in a way that survives lost executors, and tells later joins the true size.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``steps`` returns, and remove the scratch folders that it made on the way."""
+    folder = scratch_folder(spark, "step")
+    with scratch_scope(spark):
+        return _stored(steps(), folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

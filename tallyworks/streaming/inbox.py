@@ -13,7 +13,7 @@ from tallyworks.plans.inbox.files import WANTED_PRODUCTS, inspect, orders, sales
 from tallyworks.plans.inbox.publishing import publish
 from tallyworks.sources.objects import fetch_objects, list_objects, move_objects
 from tallyworks.sources.scratch import materialize_measuring, scratch_scope
-from tallyworks.sources.store import TableStore, append, replace
+from tallyworks.sources.store import TableStore, Write, append, replace
 from tallyworks.streaming.batches import commit_batches
 
 INGEST_LOG, REVENUE = "ingest_log", "product_revenue"
@@ -38,10 +38,12 @@ def start_publishing(files: DataFrame, destination: str, store: TableStore, ever
 
     Every batch makes a new version of the log, and ``TableStore.read`` can read any earlier one.
     """
+
+    def log(batch: DataFrame) -> list[Write]:
+        return [append(INGEST_LOG, _published(batch, destination).distinct())]
+
     store.create(INGEST_LOG, _LOG_SCHEMA)
-    return commit_batches(
-        files, store, "publishing", lambda batch: [append(INGEST_LOG, _published(batch, destination).distinct())], every=every
-    )
+    return commit_batches(files, store, "publishing", log, every=every)
 
 
 def run_ingest(

@@ -62,7 +62,8 @@ def start_top_customers(
     store.create(CONTENDERS, f"place int, {columns}, revision bigint")
     store.create(VALUES, f"{columns}, revision bigint")
     totals = lifetime_values(clean_amounts(sales))
-    return commit_batches(totals, store, TOP, refresh, every=every, output_mode="update", revised={VALUES: "customer_id"})
+    revised = {VALUES: "customer_id"}
+    return commit_batches(totals, store, TOP, refresh, every=every, output_mode="update", revised=revised)
 
 
 def _newest(earlier: DataFrame, changed: DataFrame) -> DataFrame:

@@ -132,7 +132,8 @@ def test_a_poll_lists_the_inbox_once_and_never_its_archive(spark, inbox, ingest)
 
 def test_the_streamed_log_resumes_without_repeating_a_file(spark, bucket, store, tmp_path):
     feed = Feed(spark, tmp_path / "feed", "landing_files")
-    streams.start_publishing(files.sales_files(feed.add([(name(1), None, ORDERS)]), ""), bucket, store).awaitTermination()
+    arriving = files.sales_files(feed.add([(name(1), None, ORDERS)]), "")
+    streams.start_publishing(arriving, bucket, store).awaitTermination()
     forget_last_batch(store.checkpoint("publishing"))
     streams.start_publishing(files.sales_files(feed.add([(name(2), None, b"")]), ""), bucket, store).awaitTermination()
     assert logged(store) == [(name(1), None, 4, 2), (name(2), "empty", None, None)]

@@ -116,7 +116,8 @@ def test_old_files_without_the_flag_are_unsent_and_a_rewritten_outbox_repeats_no
     (files := tmp_path / "user_logins.parquet").mkdir()
     place, old = (spark, str(tmp_path), str(tmp_path / "output")), arrow_table("user_logins", [login(1), login(2)])
     pq.write_table(old.drop_columns(outbox.SENT_FLAG), files / "old.parquet")
-    pq.write_table(arrow_table("user_logins", [login(3), login(4, sent=True), login(5, sent=None)]), files / "new.parquet")
+    new = arrow_table("user_logins", [login(3), login(4, sent=True), login(5, sent=None)])
+    pq.write_table(new, files / "new.parquet")
     assert bag(queries.replicate_logins(*place).select("source_id")) == [(1,), (2,), (3,)]
     pq.write_table(arrow_table("user_logins", map(login, [1, 2, 3, 6])), files / "rewritten.parquet")
     assert bag(queries.outbox_publish(*place).select("msg_key")) == [(1,), (2,), (3,), (6,)]

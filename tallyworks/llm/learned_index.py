@@ -48,18 +48,19 @@ def usable_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embed
 def build_index(vectors: DataFrame, partitions: int | None = None, sample_rows: int = 16_384) -> LearnedIndex:
     """Fit the partitions on at most ``sample_rows`` of the ``usable_vectors``, and index all of them.
 
-    ``partitions``, by default a quarter of the square root of their number, is rounded to a power of
-    two, and lowered if a partition would get fewer than 16 distinct vectors of the sample.
+    ``partitions``, by default a quarter of the square root of their number and at least 64, is rounded
+    to a power of two, and lowered if a partition would get fewer than 16 distinct vectors of the sample.
     """
     count = vectors.count()
     sample = np.unique(_matrix(_sample(vectors, count, sample_rows, "fitting").toArrow()["vector"]), axis=0)
-    wanted = round(math.log2(max(partitions or math.sqrt(count) / 4, 1)))
+    wanted = round(math.log2(partitions or max(math.sqrt(count) / 4, 64)))
     router = Router.fit(sample, min(wanted, int(math.log2(max(len(sample) / _FEWEST_SAMPLED_PER_PARTITION, 1)))))
 
     def most_probable(cells: pa.Array) -> pa.Array:
         return pa.array(router.logits(_matrix(cells)).argmax(axis=1), pa.int32())
 
-    indexed = materialize(vectors.select("id", "vector", per_cell(most_probable, "int", F.col("vector")).alias("partition")))
+    partition = per_cell(most_probable, "int", F.col("vector"))
+    indexed = materialize(vectors.select("id", "vector", partition.alias("partition")))
     sizes = partition_sizes(indexed)
     return LearnedIndex(router, indexed, np.array([sizes.get(number, 0) for number in range(len(router.biases))]))
 
@@ -72,16 +73,18 @@ def recall_by_probes(index: LearnedIndex, queries: DataFrame, k: int, sample_row
     asked = materialize(_sample(queries, queries.count(), sample_rows, "measuring"))
     everywhere = [side.withColumn("partition", F.lit(0)) for side in (asked, index.vectors)]
     truth = search_in_blocks(*everywhere, partial(_rerank, k), k, "double", BlockSizes())
-    homes = index.vectors.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).select("query_id", "partition").toArrow()
+    homes = index.vectors.join(F.broadcast(truth), F.col("id") == F.col("vec_id"))
+    homes = homes.select("query_id", "partition").toArrow()
     if not homes.num_rows:
         return np.ones(len(index.sizes))
     asked = asked.toArrow().sort_by("id")
     turns = np.argsort(index.router.ranking(_matrix(asked["vector"])), axis=1)
-    found_at = turns[np.searchsorted(asked["id"].to_numpy(), homes["query_id"].to_numpy()), homes["partition"].to_numpy()]
+    asker = np.searchsorted(asked["id"].to_numpy(), homes["query_id"].to_numpy())
+    found_at = turns[asker, homes["partition"].to_numpy()]
     return np.bincount(found_at, minlength=len(index.sizes)).cumsum() / homes.num_rows
 
 
-def probes_for_recall(index: LearnedIndex, queries: DataFrame, k: int, recall: float = 0.96) -> int:
+def probes_for_recall(index: LearnedIndex, queries: DataFrame, k: int, recall: float = 0.94) -> int:
     """The fewest probes whose measured recall is at least ``recall``."""
     return int(np.searchsorted(recall_by_probes(index, queries, k), recall)) + 1
 
@@ -89,7 +92,7 @@ def probes_for_recall(index: LearnedIndex, queries: DataFrame, k: int, recall: f
 def nearest_neighbours(
     index: LearnedIndex, queries: DataFrame, k: int, probes: int, sizes: BlockSizes = BlockSizes()
 ) -> DataFrame:
-    """The ``k`` nearest found for each of the ``usable_vectors`` in ``queries``: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     A query visits its ``probes`` most probable partitions, and further ones until they hold ``k``
     candidates or all there are. The vector with its own id is no candidate. The score is the inner

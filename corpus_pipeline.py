@@ -5,6 +5,9 @@ tables. All but the last return the columns that they were given. An empty table
 every stage, and each stage's docstring says what it does with odd rows.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from tallyworks.llm.rows import folded, text_apart, unfolded
 from tallyworks.llm.simhash import drop_near_duplicates
 from tallyworks.llm.tables import read_corpus_table, read_documents, with_toxic_labels
 from tallyworks.llm.toxicity import fit_toxicity_model, score_toxicity
-from tallyworks.sources.scratch import materialize
+from tallyworks.session import build_session
+from tallyworks.sources.scratch import materialize_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text scores as one without any telling word does.
     """
-    labelled = with_toxic_labels(read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels"))
+    labelled = with_toxic_labels(*[read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")])
     scored = score_toxicity(folded(docs, text=F.col("text")), fit_toxicity_model(labelled))
     return unfolded(scored.where(F.col("predicted") == 0))
 
@@ -75,5 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written to the shared folder and read again."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the place of every piece")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -46,7 +46,7 @@ def search_in_blocks(
     score_type: str,
     sizes: BlockSizes,
 ) -> DataFrame:
-    """Each query's ``k`` best matches among the vectors of its partitions: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best matches in its partitions: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``id``, ``partition`` (a small number from 0) and ``vector``. ``search_tile`` gets a
     block of each, sorted by id, and returns their ``best_matches``.

@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import from_lists, owners, runs
@@ -27,13 +27,17 @@ def quantised(rows: DataFrame, scale: float, vec_id: str = "vec_id", vector: str
     Rows whose id or vector is null, or that have a null or non-finite component, are left out. An id
     that occurs several times counts once, with the lowest of its vectors. Vectors may differ in length.
     """
-    terms = F.transform("vector", lambda x, i: F.struct(i.cast("long").alias("term"), F.floor(x * scale).alias("weight")))
-    sparse = F.filter(terms, lambda entry: entry["weight"] != 0)
+
+    def entry(component: Column, place: Column) -> Column:
+        return F.struct(place.cast("long").alias("term"), F.floor(component * scale).alias("weight"))
+
+    terms = F.transform("vector", entry)
+    sparse = F.filter(terms, lambda term: term["weight"] != 0)
     return materialize(finite_vectors(rows, vec_id, vector).select("id", sparse.alias("vector")))
 
 
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, sizes: BlockSizes = BlockSizes()) -> DataFrame:
-    """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have a unique ``id`` and a ``vector`` of (``term``, ``weight``) structs with distinct terms;
     other columns are ignored. Every vector but the one with the query's id is a candidate, even if

@@ -21,15 +21,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import ODD, from_binary, from_lists, mix, offsets_of, owners, ranges, runs
-from tallyworks.llm.arrays import to_binary, to_lists, to_struct
+from tallyworks.llm.arrays import (
+    ODD,
+    from_binary,
+    from_lists,
+    interleave,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    to_binary,
+    to_lists,
+    to_struct,
+)
 from tallyworks.llm.bloom import BlockedBloom
 from tallyworks.llm.compact_windows import covered, overlapping, sliding_jaccard
 from tallyworks.llm.rows import text_apart, unfolded
 from tallyworks.llm.texts import Words, calls_over, per_cell, whole_text
 from tallyworks.llm.window_links import MOST_FUNCTIONS, links_to_first_windows
 from tallyworks.operators.joins import lookup_join, salted_join
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, materialize_result
 
 _STARTS_PER_TILE = 256
 _TOKEN = np.dtype("<u4")
@@ -54,7 +66,8 @@ class PassageRule:
     agreeing: int = 4
 
     def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.words < 1 << 15 and 1 <= self.agreeing <= self.hashes <= MOST_FUNCTIONS):
+        lengths_fit = 1 <= self.shingle_words <= self.words < 1 << 15
+        if not (lengths_fit and 1 <= self.agreeing <= self.hashes <= MOST_FUNCTIONS):
             raise ValueError(f"not a usable rule: {self}")
 
     @property
@@ -78,7 +91,8 @@ def remove_repeated_passages(
     name of an added one. Documents without a repeated passage are not shuffled.
     """
     rows, whole = text_apart(docs, text, id=F.col(doc_id).cast("long")), whole_text("text")
-    found = _repeated_passages(rows.select("id", whole.alias("text")).where(F.isnotnull("id")), rule)
+    texts = rows.select("id", whole.alias("text")).where(F.isnotnull("id"))
+    found = materialize_result(docs.sparkSession, lambda: _repeated_passages(texts, rule))
     possible, untouched = BlockedBloom.of(found, "id").split(rows, "id")
     matched = salted_join(possible.withColumn("version", F.xxhash64(whole)), found, ["id", "version"])
     shortened = matched.withColumn("cut", per_cell(_cut, "text string, words long", whole, F.col("passages")))
@@ -95,7 +109,8 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The ``passages`` to remove from each ``version`` of a document, which is the hash of its text."""
     links = links_to_first_windows(texts, rule.shingle_words, rule.width, rule.hashes)
     links = _per_document(links, "links").where(F.size("links") >= rule.agreeing)
-    candidates = links.mapInArrow(partial(_candidates, rule), "id long, start long, end long, source_id long, shift long")
+    columns = "id long, start long, end long, source_id long, shift long"
+    candidates = links.mapInArrow(partial(_candidates, rule), columns)
     checked = _verified(texts, materialize(candidates), rule)
 
     unexplained = checked.select("id", "version", F.inline("unexplained"))
@@ -106,7 +121,7 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     parts = _per_document(checked.select("id", "version", F.inline("alike")).unionByName(exact), "parts", "version")
     passages = per_cell(partial(_merged, rule), _PASSAGES, F.col("parts"))
-    return materialize(parts.select("id", "version", passages.alias("passages")).where(F.size("passages") > 0))
+    return parts.select("id", "version", passages.alias("passages")).where(F.size("passages") > 0)
 
 
 def _per_document(rows: DataFrame, name: str, *keys: str) -> DataFrame:
@@ -139,7 +154,8 @@ def _verified(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
 
     returns = f"alike {_PASSAGES}, unexplained array<struct<first_word: long, digest: long>>"
     outcome = per_cell(partial(_verify, rule), returns, F.col("text"), F.col("candidates"), call_bytes=1 << 20)
-    outcomes = _with_texts(work, texts, candidates).select("id", F.xxhash64("text").alias("version"), outcome.alias("found"))
+    version = F.xxhash64("text").alias("version")
+    outcomes = _with_texts(work, texts, candidates).select("id", version, outcome.alias("found"))
     return materialize(outcomes.select("id", "version", "found.*"))
 
 
@@ -269,7 +285,7 @@ def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
     starts = np.append(words.starts, len(words.data))
     gone_from = starts[words.offsets[text] + first] - text
     gone_to = np.minimum(starts[words.offsets[text] + end] - text, offsets[text + 1])
-    stretches = np.diff(np.concatenate([[0], np.column_stack([gone_from, gone_to]).ravel(), [len(data)]]))
+    stretches = np.diff(np.concatenate([[0], interleave(gone_from, gone_to), [len(data)]]))
     kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     gone_before = offsets_of(gone_to - gone_from)[np.searchsorted(text, np.arange(len(offsets)))]
     removed = np.bincount(text, end - first, len(texts)).astype(np.int64)

@@ -55,7 +55,7 @@ class PieceModel:
             raise ValueError("only unigram and BPE models that put the space marker before a word are supported")
         return cls(
             pieces=[
-                Piece(piece[_TEXT].decode(), *struct.unpack("<f", piece.get(_SCORE, bytes(4))), Kind(piece.get(_KIND, 1)))
+                Piece(piece[_TEXT].decode(), _float(piece.get(_SCORE, bytes(4))), Kind(piece.get(_KIND, Kind.NORMAL)))
                 for piece in map(_last_values, fields[_PIECES])
             ],
             is_unigram=algorithm == _UNIGRAM,
@@ -87,7 +87,7 @@ class PieceModel:
         return tokenizer
 
     def surfaces(self, tokenizer: Tokenizer) -> list[bytes]:
-        """What the rebuilt ``tokenizer`` decodes each piece to. A byte piece, which alone may be no text, is its byte."""
+        """What the rebuilt ``tokenizer`` decodes each piece to. A byte piece, alone perhaps no text, is its byte."""
         texts = (tokenizer.decode([number]) for number in range(len(self.pieces)))
         return [
             bytes.fromhex(piece.text[3:5]) if piece.kind == Kind.BYTE else text.encode()
@@ -167,6 +167,10 @@ def _last_values(message: bytes) -> dict[int, int | bytes]:
     return {number: values[-1] for number, values in _fields(message).items()}
 
 
+def _float(value: bytes) -> float:
+    return struct.unpack("<f", value)[0]
+
+
 def _varint(message: bytes, place: int) -> tuple[int, int]:
     value = shift = 0
     while message[place] & 0x80:

@@ -101,7 +101,8 @@ class _Codec:
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
-            return pa.array(re.sub(_STRAY_BYTE, "\ufffd", text.decode(errors="surrogateescape")) for text in texts.to_pylist())
+            escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
+            return pa.array([re.sub(_STRAY_BYTE, "\ufffd", text) for text in escaped])
 
     def _encode_words(self, spaced_words: pa.Array) -> pa.Table:
         use_threads(self.threads)

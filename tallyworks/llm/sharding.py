@@ -82,7 +82,8 @@ def _choose_ranges(records: DataFrame, shards: int, tolerance: float) -> tuple[l
     most_size, most_rows = whole.size / tasks, max(whole.rows / tasks, _FEWEST_ROWS_PER_TASK)
 
     def sampling_rates(part: _Range) -> dict[str, float]:
-        first, last = (end * shards // max(whole.size, 1) for end in (part.size_before, part.size_before + part.size - 1))
+        ends = part.size_before, part.size_before + part.size - 1
+        first, last = (end * shards // whole.size for end in ends)
         at_border = first != last and part.size <= most_size
         limit = tolerance * whole.size / shards if at_border else most_size
         return {
@@ -118,7 +119,8 @@ def _with_range(records: DataFrame, splitters: list[_Place]) -> DataFrame:
 
 def _measure(records: DataFrame, splitters: list[_Place]) -> list[_Range]:
     sizes, rows = [0] * (len(splitters) + 1), [0] * (len(splitters) + 1)
-    for number, size, count in _with_range(records, splitters).groupBy("range").agg(F.sum("size"), F.count("*")).collect():
+    measured = _with_range(records, splitters).groupBy("range").agg(F.sum("size"), F.count("*"))
+    for number, size, count in measured.collect():
         sizes[number], rows[number] = size, count
     return list(map(_Range, sizes, rows, accumulate(sizes, initial=0)))
 

@@ -101,7 +101,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_rows: in
     copied_rows = block_rows * (crowded.agg(F.sum(F.col("blocks") * F.col("blocks"))).first()[0] or 0)
 
     blocks = F.coalesce("blocks", F.lit(1))
-    paired = lookup_join(entries, crowded, ["bucket"]).withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    partner = F.explode(F.sequence(F.lit(0), blocks - 1))
+    paired = lookup_join(entries, crowded, ["bucket"]).withColumn("partner", partner)
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     tile = F.xxhash64("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
     calls = max(4 * shuffle_partitions(fingerprints.sparkSession), (count * len(masks) + copied_rows) // _ROWS_PER_CALL)

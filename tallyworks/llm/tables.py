@@ -25,5 +25,6 @@ def with_toxic_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``text`` and ``toxic`` label of the documents that have one. Of differing labels the toxic one counts."""
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     known = materialize(known.groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.max("toxic").alias("toxic")))
-    possible, _ = BlockedBloom.of(known, "id").split(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    possible, _ = BlockedBloom.of(known, "id").split(texts, "id")
     return lookup_join(possible, known, ["id"], "inner").select("text", "toxic")

@@ -93,7 +93,8 @@ class Words:
         places = np.repeat(self.starts, chunks) + depth
         left = np.repeat(self.ends, chunks) - places
         surplus_bits = (np.maximum(8 - left, 0) << 3).astype(np.uint64)
-        return row_sums(mix((eight_bytes_at[places] << surplus_bits) + left.astype(np.uint64) * ODD), offsets_of(chunks))
+        mixed = mix((eight_bytes_at[places] << surplus_bits) + left.astype(np.uint64) * ODD)
+        return row_sums(mixed, offsets_of(chunks))
 
     def shingles(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every ``length`` consecutive words of a text, and the offsets that deal them to texts."""

@@ -77,7 +77,8 @@ def fit_toxicity_model(
 
     sample = sample_per_label(labelled, sizes, sample_rows, sample_bytes)
     sample = sample.select("label", "draw", per_cell(_counted_features, "binary", F.col("text")).alias("features"))
-    [fitted] = sample.groupBy().applyInArrow(train, "features array<long>, weights array<double>, intercept double").collect()
+    columns = "features array<long>, weights array<double>, intercept double"
+    [fitted] = sample.groupBy().applyInArrow(train, columns).collect()
     return ToxicityModel(np.array(fitted.features, np.int64), np.array(fitted.weights), fitted.intercept)
 
 

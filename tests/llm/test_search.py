@@ -10,8 +10,9 @@ from tallyworks.llm.exact_search import quantised, top_inner_products
 from tallyworks.llm.learned_index import build_index, nearest_neighbours, probes_for_recall, usable_vectors
 from tallyworks.llm.partition_router import balanced_parts, neighbour_graph
 from tallyworks.llm.queries import approximate_neighbours, exact_top_matches
+from tallyworks.llm.sql import TOP_MATCHES
 from tests.llm.support import ranked_by_brute_force, table_rows
-from tests.support import bag, data_folder, frame, plan_of
+from tests.support import assert_matches_sql, bag, data_folder, frame, plan_of
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
 SPARSE = "id long, vector array<struct<term: long, weight: long>>"
@@ -37,6 +38,7 @@ def test_exact_matches_equal_brute_force(spark):
     vectors = {vec_id: [math.floor(64 * x) for x in vector] for vec_id, vector in embeddings("sf0.01").items()}
     found = exact_top_matches(spark, data_folder("sf0.01"))
     assert bag(found) == bag(ranked_by_brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 20 == 0], 20))
+    assert_matches_sql(found.toArrow(), data_folder("sf0.01"), TOP_MATCHES)
     assert not any(word in plan_of(found) for word in ("Cartesian", "Broadcast"))
 
 

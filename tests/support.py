@@ -154,10 +154,8 @@ def bag(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(sql).to_arrow_table()
 
 

@@ -64,7 +64,7 @@ def scan_csv(spark: SparkSession, folder: str, schema: StructType, large_file_by
 
     A large file that holds over half of one core's fair share is divided among tasks. For that Spark
     must read it line by line, which would break up a field with a line break and skip a record of only
-    spaces. So such files are searched for those first, in parallel, and are read whole if one turns up.
+    spaces. So such files are searched for those first, in parallel, and one that has any is read whole.
     """
 
     def read(source_format: str, **options) -> DataFrame:
@@ -74,10 +74,12 @@ def scan_csv(spark: SparkSession, folder: str, schema: StructType, large_file_by
     records = read("csv", schema=_as_text(schema), multiLine=True)
     if not records.where(size > large_file_bytes).isEmpty():
         fair_share = read("binaryFile").agg(F.sum("length")).first()[0] // cores(spark)
-        divided = size > max(large_file_bytes, fair_share // 2)
+        heavy, path = size > max(large_file_bytes, fair_share // 2), F.col("_metadata.file_path")
         needs_whole_file = csv_text.ends_inside_quotes(line) | full_match(line, _ONLY_SPACES)
-        if read("text").where(divided).where(needs_whole_file).isEmpty():
-            records = records.where(~divided).union(read("csv", schema=_as_text(schema)).where(divided))
+        # At most two files for each core can be this heavy.
+        whole = read("text").where(heavy).where(needs_whole_file).select(F.collect_set(path)).first()[0]
+        divided = heavy & ~path.isin(whole)
+        records = records.where(~divided).union(read("csv", schema=_as_text(schema)).where(divided))
     if storage.has_child(spark, folder, _HIDDEN_FILES):
         records = records.union(_hidden_records(spark, folder, len(schema)))
     return _typed(records, schema)

@@ -9,7 +9,7 @@ nodes that are at least ``width`` wide.
 
 import numpy as np
 
-from tallyworks.llm.arrays import interleave
+from tallyworks.llm.arrays import interleave, owners
 
 # Multiplying by an odd number scrambles a place, and multiplying by its inverse restores it.
 _SCRAMBLE = 0x9E3779B1
@@ -22,13 +22,13 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tupl
     The trees grow from the top, a level of all of them at a time. Hashes are compared by their upper
     halves, and ties by scrambled places, which keeps the tree of a repetitive text shallow.
     """
-    keys = np.append(hashes, np.uint64(0)).astype("<u8", copy=False)
-    keys.view("<u4")[::2] = np.arange(len(keys), dtype=np.uint32) * np.uint32(_SCRAMBLE)
+    keys, text = np.append(hashes, np.uint64(0)).astype("<u8", copy=False), owners(offsets)
+    keys.view("<u4")[:-2:2] = (np.arange(len(hashes)) - offsets[text]).astype(np.uint32) * np.uint32(_SCRAMBLE)
     left, right, levels = offsets[:-1], offsets[1:], [np.zeros((3, 0), np.int64)]
     while (wide := right - left >= width).any():
         left, right = left[wide], right[wide]
         lowest = np.minimum.reduceat(keys[: right[-1] + 1], interleave(left, right))[::2]
-        centre = (lowest.astype(np.uint32) * np.uint32(_UNSCRAMBLE)).astype(np.int64)
+        centre = offsets[text[left]] + lowest.astype(np.uint32) * np.uint32(_UNSCRAMBLE)
         levels.append([centre, np.maximum(left, centre - width + 1), np.minimum(centre, right - width)])
         left, right = interleave(left, centre + 1), interleave(centre, right)
     return tuple(np.hstack(levels))
@@ -60,10 +60,22 @@ def _distinct_ahead(tokens: np.ndarray, width: int) -> np.ndarray:
 
     A token counts for the passages that include it but not its previous occurrence.
     """
-    places = np.arange(len(tokens))
-    ordered = np.sort(tokens.astype(np.uint64) << 32 | places.astype(np.uint64))
-    repeats = np.flatnonzero(ordered[1:] >> 32 == ordered[:-1] >> 32)
+    places, (earlier, later) = np.arange(len(tokens)), _successive_copies(tokens)
     counts_from = np.maximum(places - width + 1, 0)
-    later, earlier = ordered[repeats + 1].astype(np.uint32), ordered[repeats].astype(np.uint32)
     counts_from[later] = np.maximum(counts_from[later], earlier + 1)
     return np.bincount(counts_from, minlength=len(tokens)).cumsum() - places
+
+
+def recurring_within(tokens: np.ndarray, width: int) -> np.ndarray:
+    """Which tokens occur twice in some passage of ``width``, judged by their lower 32 bits."""
+    earlier, later = _successive_copies(tokens)
+    recurring, near = np.zeros(len(tokens), bool), later - earlier < width
+    recurring[earlier[near]] = recurring[later[near]] = True
+    return recurring
+
+
+def _successive_copies(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the tokens that occur again, and of their next occurrences."""
+    ordered = np.sort(tokens.astype(np.uint64) << 32 | np.arange(len(tokens), dtype=np.uint64))
+    repeats = np.flatnonzero(ordered[1:] >> 32 == ordered[:-1] >> 32)
+    return ordered[repeats].astype(np.uint32), ordered[repeats + 1].astype(np.uint32)

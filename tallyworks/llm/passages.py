@@ -7,8 +7,8 @@
 4. The first holder of a min-hash may share only a stock phrase with the passage. So passages whose
    min-hashes all occur earlier, but which no source has word for word, are matched by their whole hash.
 
-No exact repeat is missed: its first occurrence either holds one of its min-hashes first, or takes
-part in step 4. A near repeat must share enough min-hashes with a source that holds one of them first.
+No exact repeat is missed: its first occurrence either holds one of its min-hashes first and just
+once, or takes part in step 4. A near repeat needs a source that holds one of its min-hashes first.
 """
 
 from collections.abc import Iterator

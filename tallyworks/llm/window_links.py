@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import ODD, from_binary, mix, owners, ranges, runs, to_binary
-from tallyworks.llm.compact_windows import compact_windows
+from tallyworks.llm.compact_windows import compact_windows, recurring_within
 from tallyworks.llm.texts import Words, calls_over
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.scratch import materialize
 
-# A window's first and last passage start ``lead`` and ``lag`` tokens before its centre.
-_FIELDS = {"signature": "u8", "id": "i8", "centre": "i4", "lead": "i2", "lag": "i2", "role": "i1"}
+# A window's first and last passage start ``lead`` and ``lag`` tokens before its centre. It is ``tied`` if one
+# of its passages may hold that token twice.
+_FIELDS = {"signature": "u8", "id": "i8", "centre": "i4", "lead": "i2", "lag": "i2", "tied": "?", "role": "i1"}
 _LINKS = "id long, centre int, lead short, lag short, role byte, function byte, source_id long, source_centre int"
 # The first window of a crowd is its delegate. The others link to a stand-in for it under a signature of their own.
 _ORDINARY, _DELEGATE, _IN_CROWD = 0, 1, 2
@@ -39,7 +40,8 @@ def links_to_first_windows(texts: DataFrame, shingle_words: int, width: int, fun
     """A row for each window of the (``id``, ``text``) rows whose signature occurs earlier, by id and then place.
 
     The passages of ``width`` shingles that start from ``start`` up to ``end`` in document ``id`` have
-    their min-hash under ``function`` ``shift`` places further on in document ``source_id``.
+    their min-hash under ``function`` ``shift`` places further on in document ``source_id``. A first window
+    whose centre is tied links to itself, since a copy of its passage might be aligned by the other token.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = 2 * functions * text_bytes // (_FEWEST_BYTES_PER_WORD * width)
@@ -82,15 +84,20 @@ def _packed_windows(
 
 def _windows(texts: pa.RecordBatch, shingle_words: int, width: int, functions: int) -> Iterator[_Windows]:
     shingles, offsets = Words.between_spaces(texts["text"]).shingles(shingle_words)
+    tied = recurring_within(shingles + owners(offsets).astype(np.uint64), width)
     for function, multiplier in enumerate(mix(np.arange(1, functions + 1, dtype=np.uint64)) | 1):
         centre, first, last = compact_windows(shingles * multiplier, offsets, width)
         text = np.searchsorted(offsets, centre, "right") - 1
-        signature = _signature(shingles[centre] * multiplier, function)
-        values = signature, texts["id"].to_numpy()[text], centre - offsets[text], centre - first, centre - last
-        yield {
-            name: column.astype(kind, copy=False)
-            for (name, kind), column in zip(_FIELDS.items(), [*values, np.full(len(centre), _ORDINARY)])
+        windows = {
+            "signature": _signature(shingles[centre] * multiplier, function),
+            "id": texts["id"].to_numpy()[text],
+            "centre": centre - offsets[text],
+            "lead": centre - first,
+            "lag": centre - last,
+            "tied": tied[centre],
+            "role": np.full(len(centre), _ORDINARY),
         }
+        yield {name: windows[name].astype(kind, copy=False) for name, kind in _FIELDS.items()}
 
 
 def _signature(hashes: np.ndarray, function: int | np.ndarray) -> np.ndarray:
@@ -138,6 +145,8 @@ def _links_in_bucket(packed: pa.Table) -> pa.Table:
     windows = {name: from_binary(packed[name], kind)[0] for name, kind in _FIELDS.items()}
     rows, firsts = _groups(windows, 2)
     later = (windows["id"][rows] != windows["id"][firsts]) | (windows["centre"][rows] != windows["centre"][firsts])
-    links, sources = _taken(windows, rows[later]), _taken(windows, firsts[later])
+    alone = windows.pop("tied") & (windows["role"] != _IN_CROWD)
+    alone[rows[later]] = False
+    links, sources = (_taken(windows, np.append(end[later], np.flatnonzero(alone))) for end in (rows, firsts))
     function = (links.pop("signature") % MOST_FUNCTIONS).astype(np.int8)
     return pa.table({**links, "function": function, "source_id": sources["id"], "source_centre": sources["centre"]})

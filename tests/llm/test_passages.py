@@ -1,3 +1,5 @@
+"""Removing repeated passages, against searches of all earlier texts."""
+
 import random
 from collections import Counter, defaultdict
 
@@ -10,7 +12,7 @@ from tallyworks.llm.passages import PassageRule, remove_repeated_passages
 from tallyworks.llm.queries import documents_without_repeats
 from tallyworks.llm.window_links import links_to_first_windows
 from tests.llm.support import DOCS, ODD_TEXTS, made_up_text, made_up_words, table_rows
-from tests.support import bag, data_folder, frame
+from tests.support import bag, data_folder, frame, losing_tasks
 
 
 def shingles(words: list[str]) -> list[tuple]:
@@ -124,6 +126,14 @@ def test_a_repeat_made_of_stock_phrases_is_found_although_others_hold_its_min_ha
     assert bag(rows) == [(101, "", 70, ((0, 70, 100),))]
 
 
+def test_no_exact_repeat_is_missed_among_texts_that_keep_repeating_a_few_lines(spark):
+    draw, lines = random.Random(0), [made_up_text(seed, 6 + seed) for seed in range(4)]
+    texts = {number: "\n".join(draw.choices(lines, k=14)) for number in range(200)}
+    for number in range(200, 260, 2):
+        texts |= {number: f"{made_up_text(number, 11)} " * 5, number + 1: "x " + f"{made_up_text(number, 11)} " * 5}
+    assert_sound_and_complete(remove_repeated_passages(frame(spark, DOCS, texts.items())).collect(), texts)
+
+
 def test_a_common_passage_gives_a_link_for_each_window_however_it_is_partitioned(spark, foreign_spark):
     common, draw = made_up_text(0, 60), random.Random(0)
     ids = draw.sample(range(1, 999), 400)
@@ -132,7 +142,7 @@ def test_a_common_passage_gives_a_link_for_each_window_however_it_is_partitioned
     assert links.count() < 400 * 8 * 4 and links.agg(F.mode("source_id")).first()[0] == min(texts)
     alone = links_to_first_windows(frame(spark, "id long, text string", texts.items()).repartition(40), 5, 46, 8)
     assert bag(links) == bag(alone)
-    rows = remove_repeated_passages(frame(foreign_spark, DOCS, texts.items()).repartition(5)).collect()
+    rows = remove_repeated_passages(losing_tasks(frame(foreign_spark, DOCS, texts.items()).repartition(5))).collect()
     assert_sound_and_complete(rows, texts)
     assert sorted(row.removed_words for row in rows) == [0] + [60] * 399
 

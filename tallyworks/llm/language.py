@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import offsets_of, owners, row_sums, runs, to_struct
 from tallyworks.llm.rows import folded, unfolded
-from tallyworks.llm.sampling import ClassSize, sample_per_label
+from tallyworks.llm.sampling import class_sizes, sample_per_label
 from tallyworks.llm.texts import SPACE, Words, calls_over, per_cell, whole_text
 
 UNDETERMINED = "und"
@@ -61,12 +61,9 @@ def fit_language_model(
     """
     labelled = docs.select(F.col(language).cast("string").alias("label"), whole_text(text).alias("text"))
     labelled = labelled.where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
-    found = labelled.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text"))).take(most_languages + 1)
-    if len(found) > most_languages:
-        raise ValueError(f"column {language} names more than {most_languages} languages")
-    if not found:
+    sizes = class_sizes(labelled, most_languages)
+    if not sizes:
         return LanguageModel([], np.ones(0), np.ones(_FEATURES, np.float32), np.zeros((_FEATURES, 0), np.float32))
-    sizes = {label: ClassSize(rows, text_bytes) for label, rows, text_bytes in found}
 
     counts = labelled.mapInArrow(_count_per_language, "label string, feature int, texts long, times long")
     counts = counts.groupBy("label", "feature").agg(F.sum("texts").alias("texts"), F.sum("times").alias("times"))

@@ -5,6 +5,7 @@ several most probable ones, whose vectors are reranked exactly. How many it must
 the data, so that number is chosen by measuring recall against brute force.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from tallyworks.llm.rows import uniform
 from tallyworks.llm.texts import per_cell
 from tallyworks.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _FEWEST_SAMPLED_PER_PARTITION = 16
 _QUERIES_PER_PRODUCT = 256
 
@@ -86,7 +89,10 @@ def recall_by_probes(index: LearnedIndex, queries: DataFrame, k: int, sample_row
 
 def probes_for_recall(index: LearnedIndex, queries: DataFrame, k: int, recall: float = 0.94) -> int:
     """The fewest probes whose measured recall is at least ``recall``."""
-    return int(np.searchsorted(recall_by_probes(index, queries, k), recall)) + 1
+    measured = recall_by_probes(index, queries, k)
+    probes = int(np.searchsorted(measured, min(recall, 1))) + 1
+    log.info("%d probes of %d partitions have a recall of %.3f", probes, len(measured), measured[probes - 1])
+    return probes
 
 
 def nearest_neighbours(

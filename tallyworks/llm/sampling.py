@@ -13,6 +13,20 @@ from tallyworks.llm.rows import uniform
 class ClassSize:
     rows: int
     text_bytes: int
+    lowest_draw: float
+
+    def share(self, most_rows: int, most_bytes: int) -> float:
+        """The share to draw. It takes in at least one text, even if the class is all copies of it."""
+        return max(min(most_rows / self.rows, most_bytes / max(self.text_bytes, 1)), self.lowest_draw)
+
+
+def class_sizes(labelled: DataFrame, most_labels: int) -> dict[str | int, ClassSize]:
+    """Measure each class of the (``label``, ``text``) rows."""
+    measures = F.count("*"), F.sum(F.octet_length("text")), F.min(uniform("text"))
+    found = labelled.groupBy("label").agg(*measures).orderBy("label").take(most_labels + 1)
+    if len(found) > most_labels:
+        raise ValueError(f"there are more than {most_labels} different labels")
+    return {label: ClassSize(*measured) for label, *measured in found}
 
 
 def sample_per_label(
@@ -23,9 +37,9 @@ def sample_per_label(
     A label gets at most ``most_rows`` whole texts, and at most ``most_bytes`` before its last one.
     ``sizes`` tells how large each class is, so that little more than the sample is shuffled.
     """
-    shares = {label: min(most_rows / size.rows, most_bytes / max(size.text_bytes, 1)) for label, size in sizes.items()}
+    shares = {label: size.share(most_rows, most_bytes) for label, size in sizes.items()}
     share = F.create_map(*[F.lit(value) for entry in shares.items() for value in entry])[F.col("label")]
-    drawn = labelled.select("label", "text", uniform("text").alias("draw")).where(F.col("draw") < share).distinct()
+    drawn = labelled.select("label", "text", uniform("text").alias("draw")).where(F.col("draw") <= share).distinct()
     earlier = Window.partitionBy("label").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     bytes_before = F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
     fits = (F.count("*").over(earlier) < most_rows) & (bytes_before < most_bytes)

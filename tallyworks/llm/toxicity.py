@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import ODD, mix, owners, runs, to_binary
 from tallyworks.llm.rows import folded, unfolded
-from tallyworks.llm.sampling import ClassSize, sample_per_label
+from tallyworks.llm.sampling import class_sizes, sample_per_label
 from tallyworks.llm.texts import Words, per_cell, whole_text
 
 # Weights are stored sparsely, so the space can be too large for even a long text to hit one by chance.
@@ -62,8 +62,7 @@ def fit_toxicity_model(
     """
     labelled = docs.select(F.col(label).try_cast("int").alias("label"), whole_text(text).alias("text"))
     labelled = labelled.where(F.col("label").isin(0, 1))
-    found = labelled.groupBy("label").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
-    sizes = {value: ClassSize(rows, text_bytes) for value, rows, text_bytes in found}
+    sizes = class_sizes(labelled, most_labels=2)
     clean, toxic = (sizes[value].rows if value in sizes else 0 for value in (0, 1))
     if not (clean and toxic):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), math.log((toxic + 1) / (clean + 1)))

@@ -1,3 +1,5 @@
+"""The stages from documents to packed sequences."""
+
 import random
 
 import pyarrow.parquet as pq

@@ -1,3 +1,5 @@
+"""Language identification: accuracy on held-out documents, and rejection."""
+
 import zlib
 
 import numpy as np
@@ -53,12 +55,16 @@ def test_nothing_to_learn_from_and_nothing_to_judge(spark):
     judged = identify_language(frame(spark, DOCS, [(1, "word"), (None, "")]), model)
     assert bag(judged) == bag([(1, "word", "und", 0.0, False), (None, "", "und", 0.0, True)])
     assert identify_language(frame(spark, DOCS, []), model).isEmpty()
-    with pytest.raises(ValueError, match="more than 1 languages"):
+    with pytest.raises(ValueError, match="more than 1 different labels"):
         fit_language_model(frame(spark, LABELLED, [("a", "a"), ("b", "b")]), most_languages=1)
 
 
+def test_a_language_that_is_all_copies_of_one_text_is_still_learned(spark):
+    assert fit_language_model(frame(spark, LABELLED, [("same words", "a")] * 500), sample_rows=1).languages == ["a"]
+
+
 def test_the_sample_keeps_both_bounds_even_if_the_classes_were_underestimated(spark):
     rows = [(label, f"{number:0{width}}") for label, width in (("short", 4), ("long", 100)) for number in range(500)]
-    sizes = dict.fromkeys(["short", "long"], ClassSize(1, 1))
+    sizes = dict.fromkeys(["short", "long"], ClassSize(1, 1, 0.0))
     sample = sample_per_label(frame(spark, "label string, text string", rows), sizes, most_rows=50, most_bytes=1000)
     assert dict(sample.groupBy("label").count().collect()) == {"short": 50, "long": 10}

@@ -1,3 +1,5 @@
+"""Packing against tokenising whole texts and placing pieces one by one."""
+
 import random
 import zlib
 from collections import Counter, defaultdict

@@ -1,3 +1,5 @@
+"""Exact and approximate search against brute force."""
+
 import math
 import random
 
@@ -55,7 +57,7 @@ def test_sparse_rows_with_many_ties_in_small_blocks(spark, largest):
 def test_exact_search_with_odd_vectors(spark):
     usable = [(1, [1.0, -0.01]), (1, [1.0, -0.01]), (1, [2.0, 0.0]), (2, []), (3, [0.5, 1.0, 9.0]), (4, [3e38, 0.0])]
     vectors = quantised(frame(spark, EMBEDDINGS, usable + UNUSABLE).withColumn("id", F.lit("clash")), 64)
-    found = top_inner_products(vectors.where("id = 1"), vectors, 20)
+    found = top_inner_products(vectors.where("id = 1"), vectors, 20, BlockSizes(queries=1, vectors=1))
     assert bag(found) == [(1, 1, 4, (1 << 63) - 1), (1, 2, 3, 64 * 32 - 64), (1, 3, 2, 0)]
     assert top_inner_products(vectors, vectors.limit(0), 5).isEmpty()
     assert top_inner_products(vectors.limit(0), vectors, 5).isEmpty()

@@ -1,3 +1,5 @@
+"""The rebuilt SentencePiece models against the original library."""
+
 import random
 import struct
 

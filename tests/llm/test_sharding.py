@@ -1,8 +1,9 @@
+"""Shards are even, gapless and in key order, whatever the sample was."""
+
 import random
 import zlib
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm.queries import document_shards

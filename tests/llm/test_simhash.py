@@ -1,3 +1,5 @@
+"""SimHash groups against comparing all pairs."""
+
 import random
 
 import numpy as np

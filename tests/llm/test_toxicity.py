@@ -1,3 +1,5 @@
+"""Toxicity scores: accuracy on held-out documents, and what the features can learn."""
+
 import random
 import zlib
 

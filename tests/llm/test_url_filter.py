@@ -1,3 +1,5 @@
+"""URL rules and blocklists. All addresses here are made up for the tests."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup_join
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.scratch import materialize, materialize_measuring
 
 
 def lowest_connected(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,8 +17,9 @@ def lowest_connected(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = materialize(ends.where(F.col("high") != F.col("low")).distinct())
     quiet_steps, step = 0, _large_star
     while quiet_steps < 2:
-        edges = materialize(step(edges).groupBy("high", "low").agg(F.max("moved").alias("moved")))
-        quiet_steps = quiet_steps + 1 if edges.where("moved").isEmpty() else 0
+        stepped = step(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        edges, counted = materialize_measuring(stepped, moved=F.count_if("moved"))
+        quiet_steps = 0 if counted["moved"] else quiet_steps + 1
         step = _small_star if step is _large_star else _large_star
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 

@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    files, location = hadoop_path(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def reads_files(rows: DataFrame) -> bool:
     return len(_input_files(rows)) > 0
 

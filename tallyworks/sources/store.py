@@ -25,6 +25,7 @@ from tallyworks.sources.scratch import new_folder
 DayFilter = Callable[[date | None], bool]
 
 FOLDERS_PER_MERGE = 4
+_MERGED_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -158,7 +159,8 @@ class TableStore:
             if entry["day_column"] or len(newest) < FOLDERS_PER_MERGE or len(set(map(_merges_of, newest))) > 1:
                 return
             rows = self._scan(table, entry, newest)
-            rows = _newest_revisions(rows, key) if key else rows.hint("rebalance")
+            size = sum(storage.size_in_bytes(self.spark, f"{self.root}/{folder}") for folder in newest)
+            rows = _newest_revisions(rows, key) if key else rows.coalesce(1 + size // _MERGED_FILE_BYTES)
             merged = self._write(append(table, rows), _merges_of(newest[0]) + 1)
             self._publish(base, {table: entry | {"folders": older + merged}}, {})
 

@@ -48,10 +48,12 @@ def test_rollup_twice_then_superseded(run, store, awkward, capsys):
     for _ in range(2):
         run("rollup", NOW, f"{awkward}/user_events.parquet")
     assert_matches_sql(daily_report(store.read("daily_states")).toArrow(), awkward, activity_sql.LIVE_DAILY_FIGURES)
+    assert store.superseded() == []
+    run("rollup", NOW, "--aggregate-days=10")
     capsys.readouterr()
     run("superseded")
-    (left_by_first_run,) = capsys.readouterr().out.splitlines()
-    assert left_by_first_run.startswith(f"{store.root}/daily_states/")
+    left_by_first_run = capsys.readouterr().out.splitlines()
+    assert left_by_first_run and all(folder.startswith(f"{store.root}/daily_states/") for folder in left_by_first_run)
 
 
 def test_audit(spark, run, awkward, tmp_path, capsys):
@@ -80,8 +82,9 @@ def test_archive_json_documents_by_another_rule(run, store, tmp_path):
     ]
     (tmp_path / "documents.json").write_text("\n".join(map(json.dumps, documents)))
     folders = [f"--documents={tmp_path}/documents.json", f"--reports={tmp_path}/reports"]
-    run("archive", "--as-of=2024-02-04T12:00", "--idle-days=2", *folders)
+    run("archive", "--as-of=2024-02-04T12:00", "--idle-days=2", f"--collection={tmp_path}/archived", *folders)
     assert store.read("archive").select("user_id").collect() == [(1,)]
+    assert json.loads(b"".join(files_under(tmp_path / "archived", "*.json").values()))["doc_id"] == 1
 
 
 def test_archive_then_compact(run, store, awkward, tmp_path):
@@ -122,3 +125,6 @@ def test_ingest_then_upload_and_download(run, tmp_path):
     run("upload", f"--folder={tmp_path}/published")
     run("download", f"--folder={tmp_path}/copy", "--pattern=sales_*")
     assert files_under(tmp_path / "copy") == {"sales_2025-10-01_12:00:00_filter.csv": b"product\nfridge\n"}
+    (tmp_path / "chosen.json").write_text('{"object_key": "sales_2025-10-01_12:00:00_filter.csv", "version_id": 1}')
+    run("download", f"--folder={tmp_path}/chosen", f"--versions={tmp_path}/chosen.json")
+    assert list(files_under(tmp_path / "chosen")) == ["sales_2025-10-01_12:00:00_filter_previous.csv"]

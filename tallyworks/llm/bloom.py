@@ -29,7 +29,8 @@ class BlockedBloom:
     def of(cls, rows: DataFrame, key: str, bits_per_key: float = 16, most_bytes: int = 32 << 20) -> "BlockedBloom":
         """The filter of the values in column ``key``. With 16 bits a key, about 0.1% of other values pass.
 
-        It never exceeds ``most_bytes``, which bounds its broadcast. More keys only let more values pass.
+        It never exceeds ``most_bytes``, which bounds its broadcast. More keys only let more values pass:
+        by default about 5% at 40 million keys, and nearly all at 200 million.
         """
         wanted = math.ceil(rows.count() * bits_per_key / 8 / _BLOCK_BYTES)
         count = max(1, min(wanted, most_bytes // _BLOCK_BYTES))

@@ -88,7 +88,7 @@ def remove_repeated_passages(
 
     Texts that are null or too short, and rows without an id, are left alone and are no source. Rows
     that share an id aren't compared with each other. Other columns pass through, unless they have the
-    name of an added one. Documents without a repeated passage are not shuffled.
+    name of an added one. A Bloom filter spares the documents without repeats the shuffles.
     """
     rows, whole = text_apart(docs, text, id=F.col(doc_id).cast("long")), whole_text("text")
     texts = rows.select("id", whole.alias("text")).where(F.isnotnull("id"))
@@ -131,7 +131,7 @@ def _per_document(rows: DataFrame, name: str, *keys: str) -> DataFrame:
 
 
 def _with_texts(requests: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Join ``requests`` to their documents' texts, shuffling hardly any text whose id isn't in ``ids``."""
+    """Join ``requests`` to their documents' texts, of which a filter of ``ids`` picks those to shuffle."""
     return BlockedBloom.of(ids, "id").split(texts, "id")[0].join(requests, "id")
 
 

@@ -76,7 +76,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the ``simhash_groups``, one with its smallest id, and all rows without an id.
 
-    The columns stay as they are. Documents that have no duplicate are not shuffled.
+    The columns stay as they are. A Bloom filter spares the documents without a duplicate the shuffle.
     """
     members = _members(docs, doc_id, text, shingle_words, max_distance, block_rows).where(F.isnotnull("id"))
     ids = members.groupBy("id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))

@@ -28,7 +28,7 @@ _FEWEST_TEXTS_PER_FEATURE = 2
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The optimiser's settings. ``l1`` and ``l2`` are the penalties for one pass over the sample."""
+    """The FTRL-proximal optimiser. ``l1`` and ``l2`` are the penalties for one pass over the sample."""
 
     alpha: float = 1.0
     beta: float = 1.0
@@ -36,6 +36,23 @@ class Ftrl:
     l2: float = 0.01
     passes: int = 4
 
+    def fit(self, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int) -> np.ndarray:
+        """Weights for examples given as coordinates and values. The last of ``size`` coordinates isn't penalised."""
+        z, squares, penalised = np.zeros(size), np.zeros(size), np.arange(size) < size - 1
+
+        def weights_at(places: np.ndarray | slice, passes: int) -> np.ndarray:
+            share = passes * penalised[places]
+            excess = z[places] - z[places].clip(-self.l1 * share, self.l1 * share)
+            return -excess / ((self.beta + np.sqrt(squares[places])) / self.alpha + self.l2 * share)
+
+        for passes in range(1, self.passes + 1):
+            for (places, values), label in zip(examples, labels.tolist()):
+                weights, before = weights_at(places, passes), squares[places]
+                gradient = (_sigmoid(weights @ values) - label) * values
+                squares[places] = after = before + gradient * gradient
+                z[places] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
+        return weights_at(slice(None), self.passes)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -104,6 +121,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _at_most_twice(features: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the occurrences by text and feature, and keep the first two of each."""
     keys = np.sort(owner << _FEATURE_BITS | features)
     keys = np.append(keys[:2], keys[2:][keys[2:] != keys[:-2]])
     return keys & ((1 << _FEATURE_BITS) - 1), keys >> _FEATURE_BITS
@@ -121,12 +139,13 @@ def _look_up(known: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.nd
     return found, places[found]
 
 
-def _sigmoid(margin):
+def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margin)
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     features, owner = _features(texts)
+    # Hardly any feature has a weight, and a table of bits rules the others out faster than a search.
     sieve = np.zeros(_SIEVE_SLOTS, bool)
     sieve[model.features & (_SIEVE_SLOTS - 1)] = True
     possible = sieve[features & (_SIEVE_SLOTS - 1)]
@@ -136,6 +155,7 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
 
 
 def _recurring(texts: list[np.ndarray]) -> np.ndarray:
+    """The features that enough texts have for something to be learned about them, sorted."""
     everything = np.concatenate([features[runs(features)[:-1]] for features in texts])
     everything.sort()
     reach = _FEWEST_TEXTS_PER_FEATURE - 1
@@ -144,7 +164,7 @@ def _recurring(texts: list[np.ndarray]) -> np.ndarray:
 
 
 def _train(texts: list[np.ndarray], labels: np.ndarray, optimiser: Ftrl, log_odds: float) -> ToxicityModel:
-    """Run FTRL-proximal over ``texts``, each given as its sorted features.
+    """Fit the model to ``texts``, each given as its sorted features.
 
     A feature's value is the logarithm of how much likelier it is in a toxic text (Wang and Manning,
     "Baselines and Bigrams", 2012), so the thousands of neutral words of a long text take tiny steps.
@@ -152,27 +172,13 @@ def _train(texts: list[np.ndarray], labels: np.ndarray, optimiser: Ftrl, log_odd
     known = _recurring(texts)
     rows = [_look_up(known, features)[1] for features in texts]
     value = _telling(rows, labels, len(known))
-    # The intercept is the last coordinate. Every text has it, and it isn't penalised.
-    rows = [np.unique(np.append(row[value[row] > 0], len(known)), return_counts=True) for row in rows]
-    value, penalised = np.append(value, 1.0), np.append(np.ones(len(known)), 0.0)
-    z, squares = np.zeros(len(value)), np.zeros(len(value))
-
-    def weights_at(places, passes: int) -> np.ndarray:
-        share = passes * penalised[places]
-        excess = z[places] - z[places].clip(-optimiser.l1 * share, optimiser.l1 * share)
-        return -excess / ((optimiser.beta + np.sqrt(squares[places])) / optimiser.alpha + optimiser.l2 * share)
-
-    for passes in range(1, optimiser.passes + 1):
-        for (row, times), label in zip(rows, labels.tolist()):
-            weights, values, before = weights_at(row, passes), value[row] * times, squares[row]
-            gradient = (_sigmoid(weights @ values) - label) * values
-            after = before + gradient * gradient
-            z[row] += gradient - (np.sqrt(after) - np.sqrt(before)) / optimiser.alpha * weights
-            squares[row] = after
-    *weights, intercept = weights_at(slice(None), optimiser.passes) * value
-    used = np.flatnonzero(weights)
+    # The intercept is the last coordinate, which every text has.
+    value = np.append(value, 1.0)
+    counted = (np.unique(np.append(row[value[row] > 0], len(known)), return_counts=True) for row in rows)
+    weights = value * optimiser.fit([(row, value[row] * times) for row, times in counted], labels, len(value))
+    used = np.flatnonzero(weights[:-1])
     sample_log_odds = math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))
-    return ToxicityModel(known[used], np.array(weights)[used], float(intercept) + log_odds - sample_log_odds)
+    return ToxicityModel(known[used], weights[used], float(weights[-1]) + log_odds - sample_log_odds)
 
 
 def _telling(rows: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:

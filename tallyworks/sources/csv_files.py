@@ -1,5 +1,7 @@
 """Headed CSV files: tolerant typed reading, and exports that read back exactly."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -12,6 +14,8 @@ from tallyworks.sources.objects import fetch_objects, list_objects
 from tallyworks.sources.store import no_rows
 from tallyworks.sources.tables import FILE_STREAM
 
+log = logging.getLogger(__name__)
+
 # Hadoop's default local file system fails on names with a colon. Other schemes ignore these.
 COLONS_IN_NAMES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -98,8 +102,11 @@ def _hidden_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
 def stream_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """``scan_csv`` over the files that are in ``folder`` and those that arrive later, each read whole.
 
-    A name that starts with ``_`` or ``.`` marks a file that is still being written, and is skipped.
+    A name that starts with ``_`` or ``.`` marks a file that is still being written, and is skipped. If
+    there are such files at the start, the log says so.
     """
+    if storage.has_child(spark, folder, _HIDDEN_FILES):
+        log.warning("the files %s in %s are not read until they are renamed", _HIDDEN_FILES, folder)
     reader = spark.readStream.schema(_as_text(schema)).options(**_INCOMING, **COLONS_IN_NAMES, **FILE_STREAM)
     return _typed(reader.csv(folder, multiLine=True), schema)
 

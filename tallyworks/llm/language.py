@@ -162,14 +162,18 @@ def _variety(counts: pa.Table, idf: np.ndarray) -> float:
 
 
 def _spherical_k_means(texts: pa.Array, idf: np.ndarray, clusters: int) -> np.ndarray:
-    """Up to ``clusters`` centroids of unit length, one in each row."""
+    """Up to ``clusters`` centroids of unit length, one in each row.
+
+    A cluster with under a third of an even share is dissolved. Mixed and mislabelled texts would
+    otherwise get a centroid of their own, and draw texts of other languages to it.
+    """
     parts = [_unit_vectors(portion, idf) for portion in _in_portions(texts)]
     features, weights = (np.concatenate([part[field] for part in parts]) for field in (0, 1))
     offsets = offsets_of(np.concatenate([np.diff(part[2]) for part in parts]))
     owner, nearest = owners(offsets), np.arange(len(texts)) % clusters
     for _ in range(_CLUSTERING_STEPS):
         sums = np.bincount(nearest[owner] * _FEATURES + features, weights, clusters * _FEATURES)
-        sums = sums.reshape(clusters, _FEATURES)[np.unique(nearest)]
+        sums = sums.reshape(clusters, _FEATURES)[3 * clusters * np.bincount(nearest, minlength=clusters) >= len(texts)]
         centroids = (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-30)).astype(np.float32)
         nearest = _cosines(features, weights, offsets, centroids.T.copy()).argmax(axis=1)
     return centroids

@@ -40,6 +40,12 @@ def test_a_language_written_in_two_scripts_gets_centroids_for_both(spark):
     assert all(row.lang_pred == row.lang and row.score > 0.95 for row in identify_language(unseen, model).collect())
 
 
+def test_a_few_mislabelled_texts_get_no_centroid(spark):
+    docs = [(made_up_text(seed, 100, "abcde" if seed > 2 else "vwxyz"), "x") for seed in range(100)]
+    judged = identify_language(rows := frame(spark, LABELLED, docs), fit_language_model(rows))
+    assert bag(judged.where("rejected").select("text", "lang")) == bag(docs[:3])
+
+
 def test_odd_texts_ties_and_clashing_columns(spark):
     model = fit_language_model(frame(spark, LABELLED, [("one two", "b"), ("one two", "a"), ("one two", "a")]))
     texts = [*ODD_TEXTS, *ODD_TEXTS, None, "12 ½ … 😀 \u0301"]

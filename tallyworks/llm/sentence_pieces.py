@@ -68,7 +68,7 @@ class _Codec:
         self.is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         self.begins_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
         self.surfaces = pa.array(model.surfaces(self.tokenizer), pa.binary())
-        self.encoded = WordMemo(self._encode_words)
+        self.encoded = WordMemo()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         # With a space before each text, every word begins with one, for which the dummy prefix will stand.
@@ -77,7 +77,7 @@ class _Codec:
         spaces = np.flatnonzero(data == SPACE)
         cuts = spaces[~MAY_END_A_SPACE[data[spaces - 1]] & self.by_words]
         words, word_offsets = cut_at(data, offsets, cuts[~np.isin(cuts + 1, offsets, kind="table")])
-        found = self.encoded.look_up(words)
+        found = self.encoded.look_up(words, self._encode_words)
         ids, id_offsets = rejoined(found["ids"], word_offsets, np.int32)
         if self.original is None:
             return to_struct(ids=to_lists(ids, id_offsets))

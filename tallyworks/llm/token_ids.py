@@ -36,14 +36,15 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.memo = WordMemo(self._encode_words if self.is_byte_level else self._encode_texts)
+        self.memo = WordMemo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets that deal them to the texts."""
         data, offsets = from_binary(texts, np.uint8)
         cuts = np.flatnonzero(_splits_between(data[:-1], data[1:])) + 1 if self.is_byte_level else offsets
         words, word_offsets = cut_at(data, offsets, cuts)
-        return rejoined(self.memo.look_up(words)["ids"], word_offsets, np.uint32)
+        found = self.memo.look_up(words, self._encode_words if self.is_byte_level else self._encode_texts)
+        return rejoined(found["ids"], word_offsets, np.uint32)
 
     def _ids(self, texts: pa.Array) -> list[list[int]]:
         use_threads(1)

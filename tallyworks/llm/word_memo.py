@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 from tallyworks.llm.arrays import from_binary, portions, to_binary
 
-CALL_BYTES = 4 << 20
+CALL_BYTES = 2 << 20
 
 _MOST_REMEMBERED_BYTES = 24 << 20
 _BYTES_PER_CONVERSION = 1 << 16
@@ -19,28 +19,25 @@ MAY_END_A_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in _SPAC
 
 
 class WordMemo:
-    """Remembers what ``convert`` made of byte strings. It takes an array of them and returns a row for each.
+    """Remembers a row of results for byte strings, and forgets them all whenever it has outgrown a fixed size."""
 
-    The memory is emptied whenever it has outgrown a fixed size.
-    """
-
-    def __init__(self, convert: Callable[[pa.Array], pa.Table]):
-        self.convert = convert
+    def __init__(self):
         self.forget()
 
     def forget(self) -> None:
         self.words, self.results = pa.array([], pa.binary()), []
 
-    def look_up(self, words: pa.Array) -> pa.Table:
-        """The converted row of each of ``words``."""
+    def look_up(self, words: pa.Array, convert: Callable[[pa.Array], pa.Table]) -> pa.Table:
+        """The row of each of ``words``. ``convert`` makes the rows of those that are new."""
         if self.words.nbytes + sum(table.nbytes for table in self.results) > _MOST_REMEMBERED_BYTES:
             self.forget()
         known = len(self.words)
         numbered = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
+        # Arrow would keep the pages of its hash table, which is several times as large as the words.
+        pa.default_memory_pool().release_unused()
         self.words, new = numbered.dictionary, numbered.dictionary[known:]
         batches = [new[portion] for portion in portions(from_binary(new, np.uint8)[1], _BYTES_PER_CONVERSION)]
-        converted = [self.convert(batch) for batch in batches or [new]]
-        self.results = [pa.concat_tables([*self.results, *converted]).combine_chunks()]
+        self.results = [pa.concat_tables([*self.results, *map(convert, batches or [new])]).combine_chunks()]
         return self.results[0].take(numbered.indices[known:])
 
 

@@ -107,10 +107,14 @@ def test_nulls_unknown_ids_empty_tables_and_clashing_columns(spark, model):
 
 
 def test_the_memo_converts_a_word_once_until_it_is_full(monkeypatch):
-    converted = []
-    memo = WordMemo(lambda words: converted.extend(words.to_pylist()) or pa.table({"n": pc.binary_length(words)}))
-    assert memo.look_up(pa.array([b"a", b"bb", b"a"]))["n"].to_pylist() == [1, 2, 1]
-    assert memo.look_up(pa.array([b"ccc", b"bb"]))["n"].to_pylist() == [3, 2]
+    memo, converted = WordMemo(), []
+
+    def lengths(words):
+        converted.extend(words.to_pylist())
+        return pa.table({"n": pc.binary_length(words)})
+
+    assert memo.look_up(pa.array([b"a", b"bb", b"a"]), lengths)["n"].to_pylist() == [1, 2, 1]
+    assert memo.look_up(pa.array([b"ccc", b"bb"]), lengths)["n"].to_pylist() == [3, 2]
     monkeypatch.setattr("tallyworks.llm.word_memo._MOST_REMEMBERED_BYTES", 1)
-    assert memo.look_up(pa.array([b"bb"]))["n"].to_pylist() == [2]
+    assert memo.look_up(pa.array([b"bb"]), lengths)["n"].to_pylist() == [2]
     assert converted == [b"a", b"bb", b"ccc", b"bb"]

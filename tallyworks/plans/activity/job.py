@@ -23,7 +23,7 @@ def create_tables(store: TableStore, anew: bool = False) -> None:
 
 
 def create_states(store: TableStore, anew: bool = False) -> None:
-    store.create(STATES, f"{STATE_SCHEMA}, stored_week date", "stored_week", anew)
+    store.create(STATES, f"{STATE_SCHEMA}, stored_month date", "stored_month", anew)
 
 
 def appended_events(events: DataFrame) -> Write:
@@ -32,8 +32,8 @@ def appended_events(events: DataFrame) -> Write:
 
 
 def appended_states(states: DataFrame) -> Write:
-    """The write that files states under their weeks, so that compaction can leave the quiet ones alone."""
-    return append(STATES, states.withColumn("stored_week", F.trunc("event_date", "week")), "stored_week")
+    """The write that files states under their months, so that compaction can leave the quiet ones alone."""
+    return append(STATES, states.withColumn("stored_month", F.trunc("event_date", "month")), "stored_month")
 
 
 def load_increment(store: TableStore, events: DataFrame, name: str) -> bool:
@@ -55,12 +55,12 @@ def compact_events(store: TableStore) -> None:
 
 
 def compact_states(store: TableStore, as_of: datetime, ttl_days: int = STATE_TTL_DAYS) -> None:
-    """Leave one state per day and type, and none of the expired days. Only the weeks that need it are rewritten."""
-    keys = store.read(STATES).groupBy("stored_week", *DAY_AND_TYPE).count()
+    """Leave one state per day and type, and none of the expired days. Only the months that need it are rewritten."""
+    keys = store.read(STATES).groupBy("stored_month", *DAY_AND_TYPE).count()
     untidy = keys.where((F.col("count") > 1) | ~lifecycle.is_live("event_date", ttl_days, as_of))
-    if weeks := set(untidy.select(F.collect_set("stored_week")).first()[0]):
-        live = lifecycle.unexpired(store.read(STATES, days=weeks.__contains__), "event_date", ttl_days, as_of)
-        store.commit(replace(appended_states(merge_states(live)), replaces=weeks.__contains__))
+    if months := set(untidy.select(F.collect_set("stored_month")).first()[0]):
+        live = lifecycle.unexpired(store.read(STATES, days=months.__contains__), "event_date", ttl_days, as_of)
+        store.commit(replace(appended_states(merge_states(live)), replaces=months.__contains__))
         store.purge(STATES)
 
 

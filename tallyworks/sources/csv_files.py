@@ -24,7 +24,8 @@ COLONS_IN_NAMES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "f
 # with CR is an empty one, which the comment setting skips.
 _INCOMING = {"header": "true", "escape": '"', "lineSep": "\n", "comment": "\r", "recursiveFileLookup": "true"}
 # The parser fails on a record with more fields than it has set room aside for, by default 20,480.
-_INCOMING["maxColumns"] = str(1 << 20)
+# It does so anew for every file, and room for a million made small files several times slower.
+_INCOMING["maxColumns"] = "100000"
 # Spark's readers pass over these names.
 _HIDDEN_FILES = "[_.]*.csv"
 _ONLY_SPACES = r"(?!\r)[\x00- ]++"

@@ -95,7 +95,7 @@ def test_the_streamed_rollup_counts_a_repeated_batch_once_and_survives_compactio
     assert report.collect() == [(day(100), "login", 2, 0, 2), (day(0), "", 1, 10, 2)]
 
 
-def test_compaction_rewrites_only_the_weeks_that_were_touched(spark, store):
+def test_compaction_rewrites_only_the_months_that_were_touched(spark, store):
     job.run_rollup_job(store, [("first", frame(spark, "user_events", [event(1, 100), event(1, 1)]))], NOW)
     before = set(store.read(job.STATES).inputFiles())
     report = job.run_rollup_job(store, [("second", frame(spark, "user_events", [event(2, 1)]))], NOW)

@@ -4,6 +4,7 @@ import json
 import os
 from array import array
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +30,10 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.is_byte_level = _is_plain_byte_level(json.loads(self.tokenizer.to_str()))
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.memo = WordMemo()
+        description = json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None}
+        self.description, self.tokenizer, self.memo = json.dumps(description), None, WordMemo()
+        self.is_byte_level = _is_plain_byte_level(description)
+        self.token_bytes = _token_lengths(description) if self.is_byte_level else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets that deal them to the texts."""
@@ -47,7 +44,9 @@ class TextEncoder:
         return rejoined(found["ids"], word_offsets, np.uint32)
 
     def _ids(self, texts: pa.Array) -> list[list[int]]:
-        use_threads(1)
+        if self.tokenizer is None:
+            use_threads(1)
+            self.tokenizer = Tokenizer.from_str(self.description)
         encodings = self.tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
@@ -73,6 +72,13 @@ def _splits_between(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return splits
 
 
+def _token_lengths(parts: dict) -> np.ndarray:
+    ids = parts["model"]["vocab"] | {token["content"]: token["id"] for token in parts["added_tokens"]}
+    lengths = np.zeros(max(ids.values()) + 1, np.int32)
+    lengths[list(ids.values())] = [len(token) for token in ids]
+    return lengths
+
+
 def _is_plain_byte_level(parts: dict) -> bool:
     """Whether the tokens spell every text exactly, a byte for each of their characters, and no added one can be cut."""
     splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]

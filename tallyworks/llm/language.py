@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import offsets_of, owners, row_sums, runs, to_struct
 from tallyworks.llm.rows import folded, unfolded
 from tallyworks.llm.sampling import class_sizes, sample_per_label
-from tallyworks.llm.texts import SPACE, Words, calls_over, per_cell, whole_text
+from tallyworks.llm.texts import SPACE, Words, bound_arrow_batches, calls_over, per_cell, whole_text
 
 UNDETERMINED = "und"
 
@@ -65,6 +65,7 @@ def fit_language_model(
     if not sizes:
         return LanguageModel([], np.ones(0), np.ones(_FEATURES, np.float32), np.zeros((_FEATURES, 0), np.float32))
 
+    bound_arrow_batches(docs.sparkSession)
     counts = labelled.mapInArrow(_count_per_language, "label string, feature int, texts long, times long")
     counts = counts.groupBy("label", "feature").agg(F.sum("texts").alias("texts"), F.sum("times").alias("times"))
     counts = counts.toArrow().sort_by("feature")

@@ -153,7 +153,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
     work = _per_document(compared.unionByName(suspects, allowMissingColumns=True), "candidates")
 
     returns = f"alike {_PASSAGES}, unexplained array<struct<first_word: long, digest: long>>"
-    outcome = per_cell(partial(_verify, rule), returns, F.col("text"), F.col("candidates"), call_bytes=1 << 20)
+    outcome = per_cell(partial(_verify, rule), returns, F.col("text"), F.col("candidates"))
     version = F.xxhash64("text").alias("version")
     outcomes = _with_texts(work, texts, candidates).select("id", version, outcome.alias("found"))
     return materialize(outcomes.select("id", "version", "found.*"))

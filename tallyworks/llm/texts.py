@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import ODD, from_binary, mix, offsets_of, portions, ranges, row_sums
@@ -16,10 +16,20 @@ SPACE = 0x20
 # The working arrays of this much text stay in the processor's cache.
 _CALL_BYTES = 1 << 18
 _MOST_TEXTS_PER_CALL = 4096
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 _LETTER_BYTES = bytes(b if b > 0x7F or chr(b).isalpha() else SPACE for b in range(256))
 _LETTER_AND_DIGIT_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else SPACE for b in range(256))
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    By default it is 64 MiB, of which each task holds several copies outside the heap. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def per_cell(compute: Callable[..., pa.Array], returns: str, *columns: Column, call_bytes: int = _CALL_BYTES) -> Column:
     """A column that tasks compute from Arrow arrays, the first of them of texts or lists.
 
@@ -32,6 +42,7 @@ def per_cell(compute: Callable[..., pa.Array], returns: str, *columns: Column, c
             for portion in calls_over(batch.flatten()[0], call_bytes):
                 yield compute(*batch[portion].flatten())
 
+    bound_arrow_batches(SparkSession.active())
     together = F.struct(*[column.alias(f"_{place}") for place, column in enumerate(columns)])
     # The results do repeat. The mark keeps Spark from computing them once more for a filter.
     return F.arrow_udf(in_portions, returns).asNondeterministic()(together)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import ODD, from_binary, mix, owners, ranges, runs, to_binary
 from tallyworks.llm.compact_windows import compact_windows, recurring_within
-from tallyworks.llm.texts import Words, calls_over
+from tallyworks.llm.texts import Words, bound_arrow_batches, calls_over
 from tallyworks.session import shuffle_partitions
 from tallyworks.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ _ORDINARY, _DELEGATE, _IN_CROWD = 0, 1, 2
 _CROWD = 16
 # The lowest bits of a signature are the number of its hash function.
 MOST_FUNCTIONS = 128
-_WINDOWS_PER_BATCH = 1 << 20
+_WINDOWS_PER_BATCH = 1 << 19
 _WINDOWS_PER_BUCKET = 1 << 20
 _FEWEST_BYTES_PER_WORD = 4
 
@@ -46,6 +46,7 @@ def links_to_first_windows(texts: DataFrame, shingle_words: int, width: int, fun
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = 2 * functions * text_bytes // (_FEWEST_BYTES_PER_WORD * width)
     buckets = max(4 * shuffle_partitions(texts.sparkSession), expected // _WINDOWS_PER_BUCKET)
+    bound_arrow_batches(texts.sparkSession)
     # Crowds depend on how rows fall into batches, so a retried task must get them in the same order.
     packed = texts.sortWithinPartitions("id", "text").mapInArrow(
         partial(_packed_windows, shingle_words, width, functions, buckets),

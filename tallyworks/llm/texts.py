@@ -1,6 +1,6 @@
 """Running vectorised functions over texts, and the word splitting that they share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,8 @@ SPACE = 0x20
 _CALL_BYTES = 1 << 18
 _MOST_TEXTS_PER_CALL = 4096
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+# The upper two bits of a UTF-8 byte that doesn't begin a character.
+_CONTINUATION_BYTE = 0b10
 _LETTER_BYTES = bytes(b if b > 0x7F or chr(b).isalpha() else SPACE for b in range(256))
 _LETTER_AND_DIGIT_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else SPACE for b in range(256))
 
@@ -107,6 +109,15 @@ class Words:
         mixed = mix((eight_bytes_at[places] << surplus_bits) + left.astype(np.uint64) * ODD)
         return row_sums(mixed, offsets_of(chunks))
 
+    def stems(self, lengths: Iterable[int]) -> Iterator["Words"]:
+        """For each of ``lengths``: the words that have at least so many characters, without the rest of them."""
+        characters = np.flatnonzero(self.data >> 6 != _CONTINUATION_BYTE)
+        first = np.searchsorted(characters, self.starts)
+        for length in lengths:
+            ends = characters.take(first + length, mode="clip")
+            kept = np.flatnonzero((ends <= self.ends) & (first + length < len(characters)))
+            yield Words(self.data, self.starts[kept], ends[kept], np.searchsorted(kept, self.offsets))
+
     def shingles(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of every ``length`` consecutive words of a text, and the offsets that deal them to texts."""
         hashes = self.hashes()

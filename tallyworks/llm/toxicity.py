@@ -1,11 +1,15 @@
 """Toxicity scores from a logistic regression that FTRL-proximal trains.
 
-The features are hashed words, word pairs and skip-grams, counted up to twice. Each has its own
-learning rate, and an L1 penalty leaves all but the telling ones at exactly zero (McMahan et al., "Ad Click
-Prediction: a View from the Trenches", 2013). Only the others travel to the executors.
+The features are hashed words, word pairs and skip-grams, counted up to twice, and the word stems that a text
+uses again and again. Stems carry what is learned about one inflected form over to the others, and their
+density tells a tirade from a passing mention.
+
+Each feature has its own learning rate, and an L1 penalty leaves all but the telling ones at exactly zero
+(McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013). Only those travel to the executors.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,8 +25,13 @@ from tallyworks.llm.texts import Words, per_cell, whole_text
 
 # Weights are stored sparsely, so the space can be too large for even a long text to hit one by chance.
 _FEATURE_BITS = 48
+_IN_FEATURE = (1 << _FEATURE_BITS) - 1
 _SIEVE_SLOTS = 1 << 18
 _WIDEST_SKIP = 1
+# Stemming by length needs no rules for any language.
+_STEM_LENGTHS = (4, 6)
+# A stem that is repeated is one feature for each of these shares of a text's words that it reaches.
+_DENSITIES = (0.005, 0.01)
 _FEWEST_TEXTS_PER_FEATURE = 2
 
 
@@ -117,14 +126,31 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         within = owner[distance:] == owner[:-distance]
         features.append(mix(hashes[:-distance] * ODD + hashes[distance:] + np.uint64(distance))[within])
         found_in.append(owner[distance:][within])
-    return (np.concatenate(features) >> (64 - _FEATURE_BITS)).view(np.int64), np.concatenate(found_in)
+    for stems in words.stems(_STEM_LENGTHS):
+        for stem_features, stem_owner in _by_density(stems, np.diff(words.offsets)):
+            features.append(stem_features)
+            found_in.append(stem_owner)
+    return _shortened(np.concatenate(features)), np.concatenate(found_in)
+
+
+def _by_density(stems: Words, word_counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of ``_DENSITIES``: a hash of the stems that reach it in a text, and the numbers of those texts."""
+    keys, times = np.unique(owners(stems.offsets) << _FEATURE_BITS | _shortened(stems.hashes()), return_counts=True)
+    hashes, owner = (keys & _IN_FEATURE).view(np.uint64), keys >> _FEATURE_BITS
+    for level, density in enumerate(_DENSITIES):
+        dense = times >= np.maximum(density * word_counts[owner], 2)
+        yield mix(hashes[dense] * ODD + np.uint64(level)), owner[dense]
+
+
+def _shortened(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _FEATURE_BITS)).view(np.int64)
 
 
 def _at_most_twice(features: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort the occurrences by text and feature, and keep the first two of each."""
     keys = np.sort(owner << _FEATURE_BITS | features)
     keys = np.append(keys[:2], keys[2:][keys[2:] != keys[:-2]])
-    return keys & ((1 << _FEATURE_BITS) - 1), keys >> _FEATURE_BITS
+    return keys & _IN_FEATURE, keys >> _FEATURE_BITS
 
 
 def _counted_features(texts: pa.Array) -> pa.Array:

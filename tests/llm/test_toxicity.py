@@ -2,11 +2,14 @@
 
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyworks.llm.queries import document_toxicity
+from tallyworks.llm.texts import Words
 from tallyworks.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.support import ODD_TEXTS, made_up_text, made_up_words, table_rows
 from tests.support import data_folder, frame
@@ -39,7 +42,7 @@ def test_held_out_documents_are_told_apart(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     unseen = [row for row in rows if row.held_out]
     clean, toxic = ([row.predicted for row in unseen if truth.get(row.doc_id) == label] for label in (0, 1))
-    assert np.mean(toxic) > 0.8 and np.mean(clean) < 0.01
+    assert np.mean(toxic) > 0.9 and np.mean(clean) < 0.01
 
 
 def test_words_pairs_and_skip_grams_are_learned_with_few_weights(spark, model):
@@ -48,6 +51,31 @@ def test_words_pairs_and_skip_grams_are_learned_with_few_weights(spark, model):
     assert len(model.weights) < 100
 
 
+def test_unseen_forms_of_an_insult_count_unless_they_are_rare_in_the_text(spark):
+    # The insult is made up for the test: "grübn" with any ending. Clean texts mention it once.
+    draw, harmless, endings = random.Random(1), made_up_words(1, 300), iter(made_up_words(2, 1000))
+
+    def text(insults: int, others: int = 100) -> str:
+        words = draw.choices(harmless, k=others) + [f"grübn{next(endings)}" for _ in range(insults)]
+        return " ".join(draw.sample(words, len(words)))
+
+    rows = [(text(4), 1) for _ in range(100)] + [(text(1), 0) for _ in range(400)]
+    stemmed = fit_toxicity_model(frame(spark, LABELLED, rows))
+    tirade, mention, scattered = scores(spark, stemmed, text(3), text(1), text(3, 5000))
+    assert max(mention, scattered) < 0.3 < 0.7 < tirade
+
+
+@pytest.mark.parametrize("length", [1, 4, 6])
+def test_stems_are_counted_in_characters(length):
+    def spelled(words: Words) -> list[list[str]]:
+        found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+        return [found[start:end] for start, end in pairwise(words.offsets)]
+
+    words = Words.of_letters(pa.array([*ODD_TEXTS, "end"]))
+    [stems] = words.stems([length])
+    assert spelled(stems) == [[word[:length] for word in text if len(word) >= length] for text in spelled(words)]
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     long = made_up_text(5, 100_000)
     clean, toxic = scores(spark, model, long, f"{long} grobnik")

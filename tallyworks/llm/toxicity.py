@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import ODD, mix, owners, runs, to_binary
+from tallyworks.llm.arrays import ODD, mix, owners, runs
 from tallyworks.llm.rows import folded, unfolded
 from tallyworks.llm.sampling import class_sizes, sample_per_label
-from tallyworks.llm.texts import Words, per_cell, whole_text
+from tallyworks.llm.texts import Words, calls_over, per_cell, whole_text
 
 # Weights are stored sparsely, so the space can be too large for even a long text to hit one by chance.
 _FEATURE_BITS = 48
@@ -94,14 +94,11 @@ def fit_toxicity_model(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), math.log((toxic + 1) / (clean + 1)))
 
     def train(sample: pa.Table) -> pa.Table:
-        order = np.lexsort((sample["label"].to_numpy(), sample["draw"].to_numpy()))
-        cells = sample["features"]
-        texts = [np.frombuffer(cells[row].as_buffer(), np.int64) for row in order.tolist()]
-        model = _train(texts, sample["label"].to_numpy()[order], optimiser, math.log(toxic / clean))
+        sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+        model = _train(sample["text"], sample["label"].to_numpy(), optimiser, math.log(toxic / clean))
         return pa.table({"features": [model.features], "weights": [model.weights], "intercept": [model.intercept]})
 
     sample = sample_per_label(labelled, sizes, sample_rows, sample_bytes)
-    sample = sample.select("label", "draw", per_cell(_counted_features, "binary", F.col("text")).alias("features"))
     columns = "features array<long>, weights array<double>, intercept double"
     [fitted] = sample.groupBy().applyInArrow(train, columns).collect()
     return ToxicityModel(np.array(fitted.features, np.int64), np.array(fitted.weights), fitted.intercept)
@@ -110,7 +107,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.7) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that the whole text is toxic, and ``predicted``, 1 from ``threshold`` up.
 
-    A text that is null or has no words gets the score of the intercept alone. Every row is scored by
+    A text that is null or has no words gets the score of the intercept alone. A word that the model knows
+    counts in a text of any length, an unseen form of it only where its stem is dense. Every row is scored by
     itself, and other columns pass through, unless they have the name of an added one.
     """
     scored = folded(docs, score=per_cell(partial(_score, model), "double", whole_text(text)))
@@ -153,9 +151,11 @@ def _at_most_twice(features: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
     return keys & _IN_FEATURE, keys >> _FEATURE_BITS
 
 
-def _counted_features(texts: pa.Array) -> pa.Array:
-    features, owner = _at_most_twice(*_features(texts))
-    return to_binary(features, np.searchsorted(owner, np.arange(len(texts) + 1)))
+def _counted_features(texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """Each text's sorted features. They are three times its size, so they are computed anew rather than kept."""
+    for portion in (texts[rows].combine_chunks() for rows in calls_over(texts)):
+        features, owner = _at_most_twice(*_features(portion))
+        yield from np.split(features, np.searchsorted(owner, np.arange(1, len(portion))))
 
 
 def _look_up(known: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,23 +180,27 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
     return pa.array(_sigmoid(model.intercept + np.bincount(owner[found], model.weights[places], len(texts))))
 
 
-def _recurring(texts: list[np.ndarray]) -> np.ndarray:
+def _recurring(texts: pa.ChunkedArray) -> np.ndarray:
     """The features that enough texts have for something to be learned about them, sorted."""
-    everything = np.concatenate([features[runs(features)[:-1]] for features in texts])
+    # One growing buffer goes back to the system when it is freed. Thousands of small arrays stay with the worker.
+    gathered = bytearray()
+    for features in _counted_features(texts):
+        gathered += features[runs(features)[:-1]].tobytes()
+    everything = np.frombuffer(gathered, np.int64)
     everything.sort()
     reach = _FEWEST_TEXTS_PER_FEATURE - 1
     repeated = everything[reach:][everything[reach:] == everything[:-reach]]
     return repeated[runs(repeated)[:-1]]
 
 
-def _train(texts: list[np.ndarray], labels: np.ndarray, optimiser: Ftrl, log_odds: float) -> ToxicityModel:
-    """Fit the model to ``texts``, each given as its sorted features.
+def _train(texts: pa.ChunkedArray, labels: np.ndarray, optimiser: Ftrl, log_odds: float) -> ToxicityModel:
+    """Fit the model to ``texts``, in their order.
 
     A feature's value is the logarithm of how much likelier it is in a toxic text (Wang and Manning,
     "Baselines and Bigrams", 2012), so the thousands of neutral words of a long text take tiny steps.
     """
     known = _recurring(texts)
-    rows = [_look_up(known, features)[1] for features in texts]
+    rows = [_look_up(known, features)[1].astype(np.int32) for features in _counted_features(texts)]
     value = _telling(rows, labels, len(known))
     # The intercept is the last coordinate, which every text has.
     value = np.append(value, 1.0)

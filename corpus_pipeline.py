@@ -16,7 +16,7 @@ from tallyworks.llm.passages import remove_repeated_passages
 from tallyworks.llm.queries import packing_manifest
 from tallyworks.llm.rows import folded, text_apart, unfolded
 from tallyworks.llm.simhash import drop_near_duplicates
-from tallyworks.llm.tables import read_corpus_table, read_documents, with_toxic_labels
+from tallyworks.llm.tables import read_corpus_table, read_documents
 from tallyworks.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallyworks.session import build_session
 from tallyworks.sources.scratch import materialize_result
@@ -36,8 +36,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text scores as one without any telling word does.
     """
-    labelled = with_toxic_labels(*[read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")])
-    scored = score_toxicity(folded(docs, text=F.col("text")), fit_toxicity_model(labelled))
+    corpus, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(folded(docs, text=F.col("text")), fit_toxicity_model(corpus, labels=labels))
     return unfolded(scored.where(F.col("predicted") == 0))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import offsets_of, owners, row_sums, runs, to_struct
 from tallyworks.llm.rows import folded, unfolded
-from tallyworks.llm.sampling import class_sizes, sample_per_label
+from tallyworks.llm.sampling import class_sizes, sample_per_label, text_digest
 from tallyworks.llm.texts import SPACE, Words, bound_arrow_batches, calls_over, per_cell, whole_text
 
 UNDETERMINED = "und"
@@ -60,7 +60,7 @@ def fit_language_model(
     takes 256 KiB a centroid, so more than ``most_languages`` are refused.
     """
     labelled = docs.select(F.col(language).cast("string").alias("label"), whole_text(text).alias("text"))
-    labelled = labelled.where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}")).select("*", *text_digest("text"))
     sizes = class_sizes(labelled, most_languages)
     if not sizes:
         return LanguageModel([], np.ones(0), np.ones(_FEATURES, np.float32), np.zeros((_FEATURES, 0), np.float32))

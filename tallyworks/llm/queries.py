@@ -11,7 +11,7 @@ from tallyworks.llm.passages import remove_repeated_passages
 from tallyworks.llm.sentence_pieces import encode_pieces
 from tallyworks.llm.sharding import assign_shards
 from tallyworks.llm.simhash import simhash_groups
-from tallyworks.llm.tables import read_corpus_table, read_documents, with_toxic_labels
+from tallyworks.llm.tables import read_corpus_table, read_documents
 from tallyworks.llm.token_ids import tokenizer_file
 from tallyworks.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -79,7 +79,7 @@ def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> Data
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model that hasn't seen the labels of the third that is ``held_out``."""
     docs, held_out = read_documents(spark, folder).select("doc_id", "text"), _in_fold(3, 1)
-    model = fit_toxicity_model(with_toxic_labels(docs, read_corpus_table(spark, folder, "labels").where(~held_out)))
+    model = fit_toxicity_model(docs, labels=read_corpus_table(spark, folder, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.rows import uniform
@@ -20,9 +20,14 @@ class ClassSize:
         return max(min(most_rows / self.rows, most_bytes / max(self.text_bytes, 1)), self.lowest_draw)
 
 
+def text_digest(text: Column | str) -> list[Column]:
+    """All that sampling needs to know of a text: its ``size`` in bytes and a random ``draw`` that copies share."""
+    return [F.octet_length(text).alias("size"), uniform(text).alias("draw")]
+
+
 def class_sizes(labelled: DataFrame, most_labels: int) -> dict[str | int, ClassSize]:
-    """Measure each class of the (``label``, ``text``) rows."""
-    measures = F.count("*"), F.sum(F.octet_length("text")), F.min(uniform("text"))
+    """Measure each class of rows that have a ``label`` and a ``text_digest``."""
+    measures = F.count("*"), F.sum("size"), F.min("draw")
     found = labelled.groupBy("label").agg(*measures).orderBy("label").take(most_labels + 1)
     if len(found) > most_labels:
         raise ValueError(f"there are more than {most_labels} different labels")
@@ -32,15 +37,15 @@ def class_sizes(labelled: DataFrame, most_labels: int) -> dict[str | int, ClassS
 def sample_per_label(
     labelled: DataFrame, sizes: Mapping[str | int, ClassSize], most_rows: int, most_bytes: int
 ) -> DataFrame:
-    """Draw a repeatable sample of the distinct (``label``, ``text``) rows, each with its random number ``draw``.
+    """Draw a repeatable sample of the distinct rows, which have a ``label`` and a ``text_digest``.
 
     A label gets at most ``most_rows`` whole texts, and at most ``most_bytes`` before its last one.
     ``sizes`` tells how large each class is, so that little more than the sample is shuffled.
     """
     shares = {label: size.share(most_rows, most_bytes) for label, size in sizes.items()}
     share = F.create_map(*[F.lit(value) for entry in shares.items() for value in entry])[F.col("label")]
-    drawn = labelled.select("label", "text", uniform("text").alias("draw")).where(F.col("draw") <= share).distinct()
+    drawn = labelled.where(F.col("draw") <= share).distinct()
     earlier = Window.partitionBy("label").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    bytes_before = F.coalesce(F.sum(F.octet_length("text")).over(earlier), F.lit(0))
+    bytes_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
     fits = (F.count("*").over(earlier) < most_rows) & (bytes_before < most_bytes)
     return drawn.withColumn("fits", fits).where("fits").drop("fits")

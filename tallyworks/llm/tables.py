@@ -1,10 +1,7 @@
 """The corpus tables: ``documents``, ``labels``, ``pages`` and ``embeddings``, each ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyworks.llm.bloom import BlockedBloom
-from tallyworks.operators.joins import lookup_join
 from tallyworks.session import cores
 from tallyworks.sources.scratch import materialize
 
@@ -19,12 +16,3 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     if docs.rdd.getNumPartitions() >= cores(spark):
         return docs
     return materialize(docs.repartition(cores(spark), "doc_id"))
-
-
-def with_toxic_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``text`` and ``toxic`` label of the documents that have one. Of differing labels the toxic one counts."""
-    known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
-    known = materialize(known.groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.max("toxic").alias("toxic")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    possible, _ = BlockedBloom.of(known, "id").split(texts, "id")
-    return lookup_join(possible, known, ["id"], "inner").select("text", "toxic")

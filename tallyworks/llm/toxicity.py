@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import ODD, mix, owners, runs
 from tallyworks.llm.rows import folded, unfolded
-from tallyworks.llm.sampling import class_sizes, sample_per_label
+from tallyworks.llm.sampling import class_sizes, sample_per_label, text_digest
 from tallyworks.llm.texts import Words, calls_over, per_cell, whole_text
+from tallyworks.operators.joins import lookup_join
+from tallyworks.sources.scratch import materialize
 
 # Weights are stored sparsely, so the space can be too large for even a long text to hit one by chance.
 _FEATURE_BITS = 48
@@ -79,15 +81,19 @@ def fit_toxicity_model(
     optimiser: Ftrl = Ftrl(),
     sample_rows: int = 3000,
     sample_bytes: int = 10 << 20,
+    labels: DataFrame | None = None,
+    doc_id: str = "doc_id",
 ) -> ToxicityModel:
     """Learn from the documents whose ``label`` is 0 or 1; the others are ignored.
 
+    The label is a column of ``docs`` or, if that table is given, of ``labels``, which is joined by ``doc_id``.
+    Of a document's differing labels there the toxic one counts. No text outside the sample is shuffled.
+
     Each class contributes at most ``sample_rows`` distinct whole texts and about ``sample_bytes``,
     which also bounds the model. The intercept is corrected to the classes' sizes among all labelled
     documents. Without both classes every text gets the smoothed share of toxic ones.
     """
-    labelled = docs.select(F.col(label).try_cast("int").alias("label"), whole_text(text).alias("text"))
-    labelled = labelled.where(F.col("label").isin(0, 1))
+    labelled = _labelled_digests(docs, labels, doc_id, text, label)
     sizes = class_sizes(labelled, most_labels=2)
     clean, toxic = (sizes[value].rows if value in sizes else 0 for value in (0, 1))
     if not (clean and toxic):
@@ -98,7 +104,10 @@ def fit_toxicity_model(
         model = _train(sample["text"], sample["label"].to_numpy(), optimiser, math.log(toxic / clean))
         return pa.table({"features": [model.features], "weights": [model.weights], "intercept": [model.intercept]})
 
-    sample = sample_per_label(labelled, sizes, sample_rows, sample_bytes)
+    # The broadcast has at most twice ``sample_rows`` digests.
+    chosen = F.broadcast(materialize(sample_per_label(labelled, sizes, sample_rows, sample_bytes)))
+    texts = docs.select(whole_text(text).alias("text"))
+    sample = texts.select("text", *text_digest("text")).join(chosen, ["size", "draw"]).distinct()
     columns = "features array<long>, weights array<double>, intercept double"
     [fitted] = sample.groupBy().applyInArrow(train, columns).collect()
     return ToxicityModel(np.array(fitted.features, np.int64), np.array(fitted.weights), fitted.intercept)
@@ -115,6 +124,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
     return unfolded(scored, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
 
 
+def _labelled_digests(docs: DataFrame, labels: DataFrame | None, doc_id: str, text: str, label: str) -> DataFrame:
+    """The ``label`` and ``text_digest`` of each document whose label is 0 or 1."""
+    value, key, digest = F.col(label).try_cast("int"), F.col(doc_id).cast("long"), text_digest(whole_text(text))
+    if labels is None:
+        return materialize(docs.where(value.isin(0, 1)).select(value.alias("label"), *digest))
+    known = materialize(labels.where(value.isin(0, 1)).groupBy(key.alias("id")).agg(F.max(value).alias("label")))
+    return lookup_join(materialize(docs.select(key.alias("id"), *digest)), known, ["id"], "inner").drop("id")
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every occurrence of a feature, and the number of its text."""
     words = Words.of_letters(texts, digits=True)

@@ -7,7 +7,7 @@ import pytest
 
 from tallyworks.llm.language import fit_language_model, identify_language
 from tallyworks.llm.queries import document_languages
-from tallyworks.llm.sampling import ClassSize, sample_per_label
+from tallyworks.llm.sampling import ClassSize, sample_per_label, text_digest
 from tallyworks.llm.tables import read_documents
 from tests.llm.support import DOCS, ODD_TEXTS, made_up_text, table_rows
 from tests.support import bag, data_folder, frame
@@ -72,5 +72,6 @@ def test_a_language_that_is_all_copies_of_one_text_is_still_learned(spark):
 def test_the_sample_keeps_both_bounds_even_if_the_classes_were_underestimated(spark):
     rows = [(label, f"{number:0{width}}") for label, width in (("short", 4), ("long", 100)) for number in range(500)]
     sizes = dict.fromkeys(["short", "long"], ClassSize(1, 1, 0.0))
-    sample = sample_per_label(frame(spark, "label string, text string", rows), sizes, most_rows=50, most_bytes=1000)
+    labelled = frame(spark, "label string, text string", rows).select("*", *text_digest("text"))
+    sample = sample_per_label(labelled, sizes, most_rows=50, most_bytes=1000)
     assert dict(sample.groupBy("label").count().collect()) == {"short": 50, "long": 10}

@@ -12,7 +12,7 @@ from tallyworks.llm.queries import document_toxicity
 from tallyworks.llm.texts import Words
 from tallyworks.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.support import ODD_TEXTS, made_up_text, made_up_words, table_rows
-from tests.support import data_folder, frame
+from tests.support import data_folder, frame, settings
 
 LABELLED = "text string, toxic int"
 
@@ -76,6 +76,21 @@ def test_stems_are_counted_in_characters(length):
     assert spelled(stems) == [[word[:length] for word in text if len(word) >= length] for text in spelled(words)]
 
 
+def test_a_table_of_labels_teaches_what_a_column_does(spark):
+    # The insult is made up for the test.
+    rows = [(n, made_up_text(n % 50, 20) + " grobnik" * (n % 4 == 0), int(n % 4 == 0)) for n in range(200)]
+    rows += [(200, None, 0), (201, "grobnik", None), (None, "grobnik", None)]
+    docs = frame(spark, "doc_id long, text string, toxic int", rows * 2)
+    odd_labels = [(0, 0), (1, 7), (None, 1), (999, 1)]
+    labels = frame(spark, "doc_id int, toxic int", [(doc_id, toxic) for doc_id, _, toxic in rows] + odd_labels)
+    expected = fit_toxicity_model(docs, sample_rows=20)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        clashing = docs.selectExpr("doc_id", "text", "0 AS toxic", "1 AS draw", "2 AS id")
+        found = fit_toxicity_model(clashing, sample_rows=20, labels=labels)
+    assert len(found.weights) > 0 and found.intercept == expected.intercept
+    assert dict(zip(found.features, found.weights)) == dict(zip(expected.features, expected.weights))
+
+
 def test_an_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     long = made_up_text(5, 100_000)
     clean, toxic = scores(spark, model, long, f"{long} grobnik")

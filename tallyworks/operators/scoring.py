@@ -11,10 +11,11 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.ordering import scan_in_order
 from tallyworks.sources.scratch import materialize
 
 INTERCEPT = "intercept"
@@ -22,7 +23,6 @@ INTERCEPT = "intercept"
 # Labels are hashed to this many coefficients, which bounds the optimizer. Two that collide share a weight.
 _SLOTS = 1 << 20
 _RIDGE_PENALTY = 0.01
-_SCORE_BINS = 10_000
 
 
 @dataclass(frozen=True)
@@ -88,12 +88,12 @@ def prediction_quality(scored: DataFrame, chance: Column, outcome: Column) -> Da
     """One row that judges the predictions whose outcome is known.
 
     ``constant_log_loss`` is the best that one fixed guess could do on these rows. The area under
-    the ROC curve is taken over ten thousand score bins, so only the bins are ever sorted.
+    the ROC curve is exact, with ties counting half. Only the distinct scores are sorted, in blocks.
     """
     loss = -F.ln(F.greatest(F.when(outcome, chance).otherwise(1 - chance), F.lit(1e-15)))
-    bins = (
+    ties = materialize(
         scored.where(outcome.isNotNull())
-        .groupBy(F.rint(chance * _SCORE_BINS).alias("bin"))
+        .groupBy(chance.alias("chance"))
         .agg(
             F.count_if(outcome).alias("yes"),
             F.count_if(~outcome).alias("no"),
@@ -101,14 +101,15 @@ def prediction_quality(scored: DataFrame, chance: Column, outcome: Column) -> Da
             F.sum(loss).alias("loss"),
         )
     )
-    beaten = F.sum("no").over(Window.orderBy("bin")) - F.col("no") / 2
+    ranked = scan_in_order(ties, [], ["chance"], total_before={"no_below": F.col("no")})
+    beaten = F.col("no_below") + F.col("no") / 2
     yes, no = F.sum("yes"), F.sum("no")
     share = F.try_divide(yes, yes + no)
-    return bins.withColumn("beaten", beaten).select(
+    return ranked.select(
         F.coalesce(yes + no, F.lit(0)).alias("rows"),
         share.alias("observed_share"),
         F.try_divide(F.sum("predicted"), yes + no).alias("predicted_share"),
         F.try_divide(F.sum("loss"), yes + no).alias("log_loss"),
         (-share * F.ln(share) - (1 - share) * F.ln(1 - share)).alias("constant_log_loss"),
-        F.try_divide(F.sum(F.col("yes") * F.col("beaten")), yes.cast("double") * no).alias("roc_auc"),
+        F.try_divide(F.sum(F.col("yes") * beaten), yes.cast("double") * no).alias("roc_auc"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import changes, columns, joins, ordering
 from tallyworks.operators.components import lowest_connected
 from tallyworks.operators.partitioning import on_all_cores
+from tallyworks.operators.scoring import prediction_quality
 from tallyworks.sources.scratch import materialize
 from tests.awkward_tables import NAN, TEXTS, around
 from tests.support import bag, frame, largest_task_share, losing_tasks, plan_of, settings
@@ -135,3 +136,14 @@ def test_maps_are_compared_whatever_the_order_of_their_keys(spark):
     )
     names = changes.changed_fields(F.col("old"), F.col("new"), pair.schema["old"].dataType)
     assert pair.select(names).first()[0] == ["other"]
+
+
+def test_the_area_under_the_roc_curve_tells_even_close_scores_apart(spark):
+    draw = Random(0)
+    rows = [(0.5 + step * 1e-9, draw.random() < step / 200) for step in draw.choices(range(200), k=600)]
+    yes, no = ([chance for chance, outcome in rows if outcome == wanted] for wanted in (True, False))
+    area = sum((high > low) + (high == low) / 2 for high in yes for low in no) / (len(yes) * len(no))
+    scored = frame(spark, "chance double, outcome boolean", [*rows, (0.9, None)])
+    for judged, expected in [(scored, (600, pytest.approx(area))), (scored.limit(0), (0, None))]:
+        quality = prediction_quality(judged, F.col("chance"), F.col("outcome")).first()
+        assert (quality.rows, quality.roc_auc) == expected

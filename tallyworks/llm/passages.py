@@ -4,11 +4,13 @@
 2. An interval join across the functions finds the passages for which enough of those min-hashes
    occur earlier. Every document in which one of them occurs first is a candidate source.
 3. The sources' shingles are fetched tile by tile, and exact Jaccard similarity verifies each passage.
-4. The first holder of a min-hash may share only a stock phrase with the passage. So passages whose
-   min-hashes all occur earlier, but which no source has word for word, are matched by their whole hash.
+4. The first holder of a min-hash may share only a stock phrase with the passage. So the passages
+   of step 2 that no source has word for word are matched with each other by their whole hash.
+5. ``passage_join`` compares those that still stand with all the others, and step 3 verifies what it finds.
 
 No exact repeat is missed: its first occurrence either holds one of its min-hashes first and just
-once, or takes part in step 4. A near repeat needs a source that holds one of its min-hashes first.
+once, or takes part in step 4. Likewise the source of a near repeat, if enough of their min-hashes
+agree, either holds one of them first or takes part in step 5.
 """
 
 from collections.abc import Iterator
@@ -37,6 +39,7 @@ from tallyworks.llm.arrays import (
 )
 from tallyworks.llm.bloom import BlockedBloom
 from tallyworks.llm.compact_windows import covered, overlapping, sliding_jaccard
+from tallyworks.llm.passage_join import margin, similar_passages
 from tallyworks.llm.rows import text_apart, unfolded
 from tallyworks.llm.texts import Words, calls_over, per_cell, whole_text
 from tallyworks.llm.window_links import MOST_FUNCTIONS, links_to_first_windows
@@ -82,9 +85,9 @@ def remove_repeated_passages(
     """Cut from each ``text`` the passages that are like one in a document with a smaller id.
 
     Added are ``removed_words`` and the ``passages`` found, each with its ``first_word`` (from 0), its
-    number of ``words`` and a ``source_id``; those of different sources may overlap. Words stand between
-    ASCII white space, and A-Z count as lower case. A passage goes with the white space after it, and
-    all else stays as it is. Repeats within one document stay too.
+    number of ``words`` and a ``source_id``; those of different sources may overlap, but one that the
+    others cover isn't listed. Words stand between ASCII white space, and A-Z count as lower case. A passage
+    goes with the white space after it, and all else stays as it is. Repeats within one document stay too.
 
     Texts that are null or too short, and rows without an id, are left alone and are no source. Rows
     that share an id aren't compared with each other. Other columns pass through, unless they have the
@@ -118,8 +121,31 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     firsts = materialize(firsts.where("source_id < last_id").drop("last_id"))
     exact = lookup_join(unexplained, firsts, ["digest"], "inner").where("source_id < id")
     exact = exact.select("id", "version", "first_word", F.lit(rule.words).alias("words"), "source_id")
-
-    parts = _per_document(checked.select("id", "version", F.inline("alike")).unionByName(exact), "parts", "version")
+    found = materialize(_united(checked, exact, rule))
+
+    further = materialize_result(texts.sparkSession, lambda: _further_candidates(checked, found, rule))
+    if further.isEmpty():
+        return found
+    return _united(_verified(texts, further, rule), found.select("id", "version", F.inline("passages")), rule)
+
+
+def _further_candidates(checked: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """Stretches around the unexplained passages that aren't wholly ``found`` yet, and are like an earlier one."""
+    docs = checked.where(F.size("unexplained") > 0).drop("alike").dropDuplicates(["id", "version"])
+    docs = docs.join(found, ["id", "version"], "left")
+    returns = "array<struct<first_word: long, digest: long, at: long, gone: boolean>>"
+    marked = per_cell(partial(_marked, rule), returns, F.col("unexplained"), F.col("passages"))
+    docs = materialize(docs.select("id", "version", "tokens", marked.alias("passages")))
+    # Neighbouring passages widen to the same stretch, in which verification finds where their run ends.
+    block = F.col("start") - F.col("start") % rule.width
+    start, end = F.greatest(block - rule.width, -F.col("shift"), F.lit(0)), block + 2 * rule.width
+    similar = similar_passages(docs, rule.width, rule.similarity)
+    return similar.select("id", start.alias("start"), end.alias("end"), "source_id", "shift").distinct()
+
+
+def _united(checked: DataFrame, settled: DataFrame, rule: PassageRule) -> DataFrame:
+    stretches = checked.select("id", "version", F.inline("alike")).unionByName(settled.withColumn("close", F.lit(True)))
+    parts = _per_document(stretches, "parts", "version")
     passages = per_cell(partial(_merged, rule), _PASSAGES, F.col("parts"))
     return parts.select("id", "version", passages.alias("passages")).where(F.size("passages") > 0)
 
@@ -136,7 +162,10 @@ def _with_texts(requests: DataFrame, texts: DataFrame, ids: DataFrame) -> DataFr
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each document with candidates: the stretches that are ``alike``, and its ``unexplained`` passages."""
+    """For each document with candidates: the stretches that are ``alike``, and its ``unexplained`` passages.
+
+    The shingles of those passages and their margins are its ``tokens``, in which each begins ``at`` some place.
+    """
     tiles = F.expr(f"sequence((start + shift) div {_STARTS_PER_TILE}, (end - 1 + shift) div {_STARTS_PER_TILE})")
     sourced = candidates.where(F.isnotnull("source_id")).withColumn("tile", F.explode(tiles))
     wanted = sourced.groupBy(F.col("source_id").alias("id")).agg(F.collect_set("tile").alias("tiles"))
@@ -152,7 +181,9 @@ def _verified(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
     suspects = candidates.where(F.isnull("source_id")).drop("shift")
     work = _per_document(compared.unionByName(suspects, allowMissingColumns=True), "candidates")
 
-    returns = f"alike {_PASSAGES}, unexplained array<struct<first_word: long, digest: long>>"
+    unexplained = "array<struct<first_word: long, digest: long, at: long>>"
+    alike = "array<struct<first_word: long, words: long, source_id: long, close: boolean>>"
+    returns = f"alike {alike}, unexplained {unexplained}, tokens array<int>"
     outcome = per_cell(partial(_verify, rule), returns, F.col("text"), F.col("candidates"))
     version = F.xxhash64("text").alias("version")
     outcomes = _with_texts(work, texts, candidates).select("id", version, outcome.alias("found"))
@@ -178,7 +209,7 @@ def _per_text(count: int, text: np.ndarray, **fields: np.ndarray) -> pa.Array:
 
 
 def _candidates(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The interval join. Its rows without a source are the stretches in which all min-hashes occur earlier."""
+    """The interval join. Its rows without a source are the stretches in which enough min-hashes occur earlier."""
     names = ["id", "start", "end", "source_id", "shift"]
     for docs in (batch[portion] for batch in batches for portion in calls_over(batch["links"])):
         links, offsets = from_lists(docs["links"])
@@ -186,12 +217,12 @@ def _candidates(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterato
         start, end, source, shift = _fields(links, "start", "end", "source_id", "shift")
         on_axis = (doc << _LANE_BITS) + start, (doc << _LANE_BITS) + end
 
-        first, after = covered(*on_axis, depth=rule.hashes)
+        first, after = covered(*on_axis, depth=rule.agreeing)
         nothing = pa.nulls(len(first), pa.int64())
         yield pa.record_batch([ids[first >> _LANE_BITS], first & _IN_LANE, after & _IN_LANE, nothing, nothing], names)
 
         start = np.maximum(start, -shift)
-        kept = overlapping(*on_axis, covered(*on_axis, depth=rule.agreeing)) & (source != ids[doc]) & (start < end)
+        kept = overlapping(*on_axis, (first, after)) & (source != ids[doc]) & (start < end)
         doc, source, shift, start, end = _merged_within([doc[kept], source[kept], shift[kept]], start[kept], end[kept])
         yield pa.record_batch([ids[doc], start, end, source, shift], names)
 
@@ -228,8 +259,15 @@ def _verify(rule: PassageRule, texts: pa.Array, candidates: pa.Array) -> pa.Arra
     unexplained[places[passages[differences[passages + rule.width] == differences[passages]]]] = False
     unexplained = np.flatnonzero(unexplained)
     holder = np.searchsorted(offsets, unexplained, "right") - 1
+    reach = margin(rule.width, rule.similarity)
+    low, high = covered(
+        np.maximum(unexplained - reach, offsets[holder]),
+        np.minimum(unexplained + rule.width + reach, offsets[holder + 1]),
+    )
+    kept = ranges(low, high - low)
+    kept_offsets = np.searchsorted(kept, offsets)
 
-    begin, last = _alike_stretches(ours, theirs, entry, passages, rule)
+    begin, last, close = _alike_stretches(ours, theirs, entry, passages, rule)
     return to_struct(
         alike=_per_text(
             len(texts),
@@ -237,17 +275,26 @@ def _verify(rule: PassageRule, texts: pa.Array, candidates: pa.Array) -> pa.Arra
             first_word=places[begin] - offsets[text[entry[begin]]],
             words=last - begin + rule.shingle_words,
             source_id=pc.struct_field(entries, "source_id").take(entry[begin]),
+            close=close,
         ),
         unexplained=_per_text(
-            len(texts), holder, first_word=unexplained - offsets[holder], digest=_digests(shingles, unexplained, rule)
+            len(texts),
+            holder,
+            first_word=unexplained - offsets[holder],
+            digest=_digests(shingles, unexplained, rule),
+            at=np.searchsorted(kept, unexplained) - kept_offsets[holder],
         ),
+        tokens=to_lists(shingles[kept].astype(_TOKEN).view(np.int32), kept_offsets),
     )
 
 
 def _alike_stretches(
     ours: np.ndarray, theirs: np.ndarray, entry: np.ndarray, passages: np.ndarray, rule: PassageRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last place of each run of similar passages, without outer shingles that the source lacks."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and last place of each run of similar passages, without outer shingles that the source lacks.
+
+    Third comes whether the run is close: the source has enough of its shingles even if recurring ones count each time.
+    """
     similar = passages[sliding_jaccard(ours, theirs, rule.width)[passages] >= rule.similarity]
     lanes = entry << _LANE_BITS
     starts, ends = covered(lanes[similar] + similar, lanes[similar] + similar + rule.width)
@@ -255,7 +302,8 @@ def _alike_stretches(
     shared[~shared] = np.isin((lanes + ours)[~shared], (lanes + theirs)[~shared])
     shared = np.flatnonzero(shared)
     low, high = np.searchsorted(shared, starts & _IN_LANE), np.searchsorted(shared, ends & _IN_LANE)
-    return shared[low[low < high]], shared[high[low < high] - 1]
+    begin, last = shared[low[low < high]], shared[high[low < high] - 1]
+    return begin, last, (high - low)[low < high] >= rule.similarity * (last - begin + 1)
 
 
 def _digests(shingles: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -266,16 +314,54 @@ def _digests(shingles: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.
     return digests.view(np.int64)
 
 
+def _marked(rule: PassageRule, unexplained: pa.Array, passages: pa.Array) -> pa.Array:
+    """Add to each unexplained passage whether all its words are ``gone`` with its document's ``passages``."""
+    (entries, offsets), (cuts, cut_offsets) = from_lists(unexplained), from_lists(passages)
+    cut_from, words = _fields(cuts, "first_word", "words")
+    cut_from += owners(cut_offsets) << _LANE_BITS
+    cut_from, cut_to = covered(cut_from, cut_from + words)
+    first, digest, at = _fields(entries, "first_word", "digest", "at")
+    starts = (owners(offsets) << _LANE_BITS) + first
+    gone = overlapping(starts, starts + 1, (cut_from, cut_to - rule.words + 1))
+    return to_lists(to_struct(first_word=first, digest=digest, at=at, gone=gone), offsets)
+
+
 def _merged(rule: PassageRule, parts: pa.Array) -> pa.Array:
-    """Each document's stretches, united source by source, that are long enough."""
+    """Each document's stretches, united source by source, that are long enough.
+
+    One that isn't ``close`` is listed only if its source accounts for a word that the close ones don't.
+    """
     entries, offsets = from_lists(parts)
     first, words, source = _fields(entries, "first_word", "words", "source_id")
-    doc, source, first, end = _merged_within([owners(offsets), source], first, first + words)
+    doc, close = owners(offsets), pc.struct_field(entries, "close").to_numpy(zero_copy_only=False)
+    starts, sure = (doc << _LANE_BITS) + first, close & (words >= rule.words)
+    cut_from, cut_to = covered(starts[sure], (starts + words)[sure])
+    adds_words = np.append(0, cut_to)[np.searchsorted(cut_from, starts, "right")] < starts + words
+    pair = (doc << _LANE_BITS) + np.unique(source, return_inverse=True)[1]
+    known_close = set(zip(starts[sure], words[sure], source[sure]))
+    listed = close | np.isin(pair, pair[adds_words])
+    doc, source, first, end = _merged_within([doc[listed], source[listed]], first[listed], (first + words)[listed])
     order = np.lexsort((source, first, doc))
     kept = order[(end - first)[order] >= rule.words]
+    starts, words = (doc[kept] << _LANE_BITS) + first[kept], (end - first)[kept]
+    close = np.array([stretch in known_close for stretch in zip(starts, words, source[kept])], bool)
+    kept = kept[_needed(starts, starts + words, close)]
     return _per_text(len(parts), doc[kept], first_word=first[kept], words=(end - first)[kept], source_id=source[kept])
 
 
+def _needed(starts: np.ndarray, ends: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """Which intervals, sorted by start, stay if those that the others cover go. Close and long ones go last."""
+    needed = np.ones(len(starts), bool)
+    lows, highs = np.searchsorted(np.maximum.accumulate(ends), starts, "right"), np.searchsorted(starts, ends)
+    crowded = np.flatnonzero(highs - lows > 1)[::-1]
+    for one in crowded[np.lexsort(((ends - starts)[crowded], close[crowded]))]:
+        needed[one] = False
+        others = lows[one] + np.flatnonzero(needed[lows[one] : highs[one]])
+        first, after = covered(starts[others], ends[others])
+        needed[one] = not ((first <= starts[one]) & (ends[one] <= after)).any()
+    return needed
+
+
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
     words, (entries, entry_offsets) = Words.between_spaces(texts), from_lists(passages)
     first, count = _fields(entries, "first_word", "words")

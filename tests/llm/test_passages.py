@@ -126,6 +126,31 @@ def test_a_repeat_made_of_stock_phrases_is_found_although_others_hold_its_min_ha
     assert bag(rows) == [(101, "", 70, ((0, 70, 100),))]
 
 
+def test_edited_copies_are_found_although_stock_phrases_hold_their_min_hashes(spark):
+    texts, expected = {}, []
+    for base, (put, taken) in {1000: (["changed"], 1), 2000: (["added"], 0), 3000: ([], 1)}.items():
+        passage = made_up_words(base, 70)
+        for start in range(66):
+            before, after = made_up_text(base + start + 1, 50), made_up_text(base + start + 501, 50)
+            texts[base + start] = " ".join([before, *passage[max(start - 15, 0) : start + 20], after])
+        edited = [*passage[:35], *put, *passage[35 + taken :]]
+        texts |= {base + 100: " ".join(passage), base + 101: " ".join(edited)}
+        expected.append((base + 101, "", len(edited), ((0, len(edited), base + 100),)))
+    rows = remove_repeated_passages(frame(spark, DOCS, texts.items())).where("removed_words > 0")
+    assert bag(rows) == bag(expected)
+
+
+@pytest.mark.parametrize("slots, values", [((15, 35), 400), ((7, 14, 21, 28, 35, 42), 3)])
+def test_a_filled_template_goes_if_any_earlier_filling_is_like_it(foreign_spark, slots, values):
+    template, draw, texts = made_up_words(0, 50), random.Random(0), {}
+    for number in range(300):
+        filled = [f"{word}{draw.randrange(values)}" if place in slots else word for place, word in enumerate(template)]
+        texts[number] = " ".join(filled)
+    rows = remove_repeated_passages(frame(foreign_spark, DOCS, texts.items()).repartition(3)).collect()
+    assert_sound_and_complete(rows, texts)
+    assert {(row.doc_id, place) for row in rows for place in removed_places(row)} == nearly_repeated(texts)
+
+
 def test_no_exact_repeat_is_missed_among_texts_that_keep_repeating_a_few_lines(spark):
     draw, lines = random.Random(0), [made_up_text(seed, 6 + seed) for seed in range(4)]
     texts = {number: "\n".join(draw.choices(lines, k=14)) for number in range(200)}

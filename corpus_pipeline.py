@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.language import fit_language_model, identify_language
 from tallyworks.llm.passages import remove_repeated_passages
-from tallyworks.llm.queries import packing_manifest
+from tallyworks.llm.queries import packed_pieces
 from tallyworks.llm.rows import folded, text_apart, unfolded
 from tallyworks.llm.simhash import drop_near_duplicates
 from tallyworks.llm.tables import read_corpus_table, read_documents
@@ -62,8 +62,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 1,024 tokens. A null text counts as empty."""
-    return packing_manifest(docs)
+    """Place every piece of every row, with its token ``ids``, in a sequence of 1,024. A null text counts as empty."""
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -86,7 +86,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the place of every piece")
+    parser.add_argument("output", help="a new folder for the token ids and the place of every piece")
     args = parser.parse_args()
     run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
 

@@ -71,9 +71,12 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_path: str | Non
 
 def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """The pieces of ``docs`` and their places, with a checksum for the ids, which then needn't be shuffled."""
-    path = tokenizer_path or tokenizer_file("byte_bpe_50k.json")
-    pieces = cut_into_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_best_fit(_checksummed_pieces(docs, tokenizer_path).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` with their ``ids`` and places, from which ``assemble_sequences`` builds the sequences."""
+    return pack_best_fit(_checksummed_pieces(docs, tokenizer_path), SEQUENCE_TOKENS)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,5 +98,10 @@ def approximate_neighbours(spark: SparkSession, folder: str, k: int = 20, query_
     return nearest_neighbours(index, queries, k, probes_for_recall(index, queries, k))
 
 
+def _checksummed_pieces(docs: DataFrame, tokenizer_path: str | None) -> DataFrame:
+    path = tokenizer_path or tokenizer_file("byte_bpe_50k.json")
+    return cut_into_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

@@ -2,11 +2,15 @@
 
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, pack_sequences, run
+from tallyworks.llm.packing import assemble_sequences
+from tallyworks.llm.token_ids import tokenizer_file
 from tallyworks.sources.scratch import materialize
-from tests.llm.support import made_up_text, table_rows
+from tests.llm.support import DOCS, made_up_text, table_rows
 from tests.support import arrow_table, data_folder, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,6 +46,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert kept["best_fit_packing"].keys() == shortened.keys()
 
 
+def test_the_sequences_can_be_built_from_the_last_stage_alone(spark):
+    texts = {number: made_up_text(number, words) for number, words in enumerate([0, 3, 40, 150, 900])}
+    packed = materialize(pack_sequences(spark, frame(spark, DOCS, texts.items()), data_folder("sf0.01")))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    found = {number: [] for number in texts}
+    for piece in packed.orderBy("piece").collect():
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert found == {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for n, text in texts.items()}
+    assert max(map(len, sequences.values())) == 1024
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     pq.write_table(arrow_table("doc_id long, quality int, toxic int", []), tmp_path / "labels.parquet")

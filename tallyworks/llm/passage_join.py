@@ -3,10 +3,14 @@
 With shingles ordered from rare to common, two similar passages share one of the first few of each
 (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). Joining on those loses
 no similar pair, and keeps apart the fillings of a template, which agree in most of their min-hashes.
+
+Overlapping passages mostly have the same rare shingles. Those that are joined on one occurrence of a
+shingle travel as one *bundle*, which holds their tokens once. They are told apart only where they are compared.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,22 +18,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import from_lists, offsets_of, owners, to_lists, to_struct
+from tallyworks.llm.arrays import from_binary, from_lists, offsets_of, owners, ranges, runs, to_binary, to_lists
 from tallyworks.llm.bloom import BlockedBloom
 from tallyworks.llm.texts import calls_over
-from tallyworks.operators.joins import lookup_join, salted_join
+from tallyworks.operators.joins import lookup_join
+from tallyworks.session import shuffle_partitions
 from tallyworks.sources.scratch import materialize
 
-_PREFIXED = (
-    "id long, start long, digest long, sought boolean, size long, tokens array<int>, margins array<int>, "
-    "prefix array<struct<token: long, place: long, suits_full: boolean>>"
+# A bundle's first passage begins at ``start`` and has the ``token`` at ``place``. The lists say how many
+# steps after it the passages begin. The ``tokens`` reach from its margin to that of the last passage.
+_BUNDLES = (
+    "id long, version long, start long, token long, place long, full boolean, suits_full boolean, "
+    "sought array<short>, sources array<short>, tokens binary"
 )
+_BUNDLE = ["id", "version", "start", "place", "steps", "tokens"]
+_PAIRS = "id long, version long, start long, has_first boolean, has_last boolean, source_id long, source_start long"
 _PASSAGES_PER_CALL = 4096
 _PASSAGES_PER_BLOCK = 512
 # No passage is missed for this number: one that so many sources don't settle meets all the others.
 _TRIED_FIRST = 16
 _ROUNDING = 1e-9
 
+_Passages = dict[str, np.ndarray]
+
 
 def margin(width: int, similarity: float) -> int:
     """The most shingles of a passage that a similar one can lack."""
@@ -40,27 +51,23 @@ def similar_passages(docs: DataFrame, width: int, similarity: float) -> DataFram
     """Rows that say that the passage at ``start`` in ``id`` is like the one ``shift`` further on in ``source_id``.
 
     A ``version`` of a document has ``tokens``, the shingles of its ``passages`` and their margins. Each
-    passage has its ``first_word``, a ``digest``, the place ``at`` which its tokens begin, and whether it is
-    ``gone`` already. All are sources. One that isn't gone gets a source that has its first and last shingle
-    too, if there is any, since outer shingles that a source lacks are not cut.
+    passage has its ``first_word``, the place ``at`` which its tokens begin, whether it is ``gone`` already,
+    and whether it is the ``original`` of all equal ones. Those are the sources. One that isn't gone gets a source
+    that has its first and last shingle too, if there is any, since outer shingles that a source lacks are not cut.
     """
-    passages = materialize(_with_counts(docs).mapInArrow(partial(_prefixed, width, similarity), _PREFIXED))
-    sought = _keyed(passages.where("sought"), width, 2 * F.col("full") + F.col("other_full")).drop("margins")
-    sources = _keyed(passages, width, 2 * F.col("other_full") + F.col("full"))
-    sources = BlockedBloom.of(sought, "key").split(sources, "key")[0]
-    described = [F.col(name).alias(f"source_{name}") for name in ("id", "start", "size", "tokens", "margins")]
-    distinct = sources.groupBy("key", "place", "digest").agg(F.min(F.struct(*described)).alias("first"))
-    sources = materialize(distinct.select("key", "place", "first.*"))
+    bundles = materialize(_with_counts(docs).mapInArrow(partial(_bundled, width, similarity), _BUNDLES))
+    sought = _keyed(bundles, "sought", 2 * F.col("full") + F.col("other_full"))
+    sources = _keyed(bundles, "sources", 2 * F.col("other_full") + F.col("full"))
+    keys = BlockedBloom.of(_meeting_keys(sought, sources), "key")
+    sought, sources = (materialize(keys.split(side, "key")[0]) for side in (sought, sources))
+    sought_blocks, source_blocks = _block_counts(sought), _block_counts(sources)
 
     # Edited copies of one text are mostly settled by its first few holders, and so never meet each other.
-    turn = F.row_number().over(Window.partitionBy("key", "place").orderBy("source_id", "source_start", "source_tokens"))
-    leading = sources.withColumn("turn", turn).where(F.col("turn") <= _TRIED_FIRST)
-    early = materialize(_matches(salted_join(sought, leading, ["key", "place"], "inner"), similarity))
-    rest = sought.join(early.where("has_first AND has_last"), ["id", "start", "digest"], "left_anti")
-    blocks = salted_join(_in_blocks(sources, "sources"), _in_blocks(rest, "sought"), ["key"], "inner")
-    pair = blocks.select(*[F.col(name)[0].alias(name) for name in ("sought", "sources")]).schema
-    pairs = blocks.mapInArrow(partial(_pairs_in_blocks, similarity), pair)
-    late = _matches(pairs.select("sought.*", "sources.*"), similarity)
+    blocks = _side_by_side(_in_blocks(sought, sought_blocks, "sought"), sought_blocks, _leading(sources))
+    early = materialize(_matches(blocks, width, similarity, leading_only=True))
+    rest = _in_blocks(_unsettled(sought, early.where("has_first AND has_last"), width), sought_blocks, "sought")
+    blocks = _side_by_side(_in_blocks(sources, source_blocks, "sources"), source_blocks, rest.drop("block"))
+    late = _matches(blocks, width, similarity, leading_only=False)
     return early.unionByName(late).selectExpr("id", "start", "source_id", "source_start - start AS shift")
 
 
@@ -76,55 +83,123 @@ def _with_counts(docs: DataFrame) -> DataFrame:
     return docs.join(counted, ["id", "version"])
 
 
-def _keyed(passages: DataFrame, width: int, pairing: Column) -> DataFrame:
-    """A row for each ``key`` under which a passage may meet a similar one.
+def _keyed(bundles: DataFrame, role: str, pairing: Column) -> DataFrame:
+    """A row for each ``key`` under which a bundle's passages in this ``role`` may meet a similar one.
 
     A passage is full if no shingle recurs in it. Most are, and fewer tokens suffice to meet those.
     """
-    rows = passages.select("id", "start", "digest", "size", "tokens", "margins", F.inline("prefix"))
+    rows = bundles.where(F.size(role) > 0).withColumns({"steps": F.col(role), "full": F.col("full").cast("int")})
     rows = rows.withColumn("other_full", F.explode(F.sequence(F.lit(0), F.col("suits_full").cast("int"))))
-    rows = rows.withColumn("full", (F.col("size") == width).cast("int"))
-    return rows.withColumn("key", 4 * F.col("token") + pairing).drop("token", "suits_full", "full", "other_full")
+    return rows.select((4 * F.col("token") + pairing).alias("key"), *_BUNDLE)
+
+
+def _meeting_keys(sought: DataFrame, sources: DataFrame) -> DataFrame:
+    """The keys under which some source is earlier than a passage that is sought."""
+    last = sought.groupBy("key").agg(F.max("id").alias("last_id"))
+    first = sources.groupBy("key").agg(F.min("id").alias("first_id"))
+    return materialize(last.join(first, "key").where("first_id < last_id").select("key"))
+
+
+def _leading(sources: DataFrame) -> DataFrame:
+    """For each ``key``, one block with the first few passages that have it at each place."""
+    names = ["key", "id", "version", "start", "place"]
+    passages = sources.select(*names, F.explode("steps").alias("step"))
+    aligned = Window.partitionBy("key", F.col("place") - F.col("step"))
+    turn = F.row_number().over(aligned.orderBy("id", F.col("start") + F.col("step"), "version"))
+    first = passages.withColumn("turn", turn).where(F.col("turn") <= _TRIED_FIRST).select(*names)
+    leading = sources.join(first, names, "left_semi")
+    return leading.groupBy("key").agg(F.collect_list(F.struct(*_BUNDLE)).alias("sources"))
+
+
+def _unsettled(sought: DataFrame, settled: DataFrame, width: int) -> DataFrame:
+    """The bundles without their ``settled`` passages, which begin less than ``width`` after the bundle does."""
+    tile, names = F.floor(F.col("start") / width), ["id", "version", "tile"]
+    nearby = settled.withColumn("tile", F.explode(F.array(tile - 1, tile)))
+    nearby = nearby.groupBy(*names).agg(F.collect_set("start").alias("settled"))
+    steps = F.filter("steps", lambda step: ~F.array_contains("settled", F.col("start") + step).eqNullSafe(True))
+    rest = sought.withColumn("tile", tile).join(nearby, names, "left").withColumn("steps", steps)
+    return rest.where(F.size("steps") > 0).select(*sought.columns)
+
+
+def _block_counts(bundles: DataFrame) -> DataFrame:
+    """The number of ``blocks`` of each ``key`` whose passages don't fit in one."""
+    blocks = F.ceil(F.sum(F.size("steps")) / _PASSAGES_PER_BLOCK).alias("blocks")
+    return materialize(bundles.groupBy("key").agg(blocks).where("blocks > 1"))
+
+
+def _in_blocks(bundles: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    """All bundles of each ``key``, in lists of bounded length that are numbered by ``block``."""
+    block = F.pmod(F.xxhash64("id", "version", "start"), F.coalesce("blocks", F.lit(1))).alias("block")
+    counted = lookup_join(bundles, counts, ["key"])
+    return counted.groupBy("key", block).agg(F.collect_list(F.struct(*_BUNDLE)).alias(name))
 
 
-def _in_blocks(rows: DataFrame, name: str) -> DataFrame:
-    """All passages of each ``key``, in lists of bounded length that are sorted by id and start."""
-    counts = rows.groupBy("key").agg(F.ceil(F.count("*") / _PASSAGES_PER_BLOCK).alias("blocks"))
-    counted = lookup_join(rows, materialize(counts.where("blocks > 1")), ["key"])
-    passage = F.struct(*rows.drop("key", "place").columns)
-    block = F.pmod(F.xxhash64(passage), F.coalesce("blocks", F.lit(1))).alias("block")
-    return counted.groupBy("key", block).agg(F.sort_array(F.collect_list(passage)).alias(name)).drop("block")
+def _side_by_side(blocks: DataFrame, counts: DataFrame, others: DataFrame) -> DataFrame:
+    """Join ``blocks`` to the ``others`` of their key, which are copied only to tasks that get one of its blocks."""
+    lanes = F.lit(shuffle_partitions(blocks.sparkSession))
+    used = F.sequence(F.lit(0), F.least(F.coalesce("blocks", F.lit(1)), lanes) - 1)
+    copies = lookup_join(others, counts, ["key"]).withColumn("lane", F.explode(used))
+    return blocks.withColumn("lane", F.col("block") % lanes).join(copies, ["key", "lane"]).select("sought", "sources")
 
 
-def _pairs_in_blocks(similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _matches(blocks: DataFrame, width: int, similarity: float, leading_only: bool) -> DataFrame:
+    """For each passage, the earliest similar source that has both its ends, either one, and neither."""
+    pairs = blocks.mapInArrow(partial(_pairs_in_blocks, width, similarity, leading_only), _PAIRS)
+    kinds = pairs.groupBy("id", "version", "start", "has_first", "has_last")
+    return kinds.agg(F.min(F.struct("source_id", "source_start")).alias("first")).select("*", "first.*").drop("first")
+
+
+def _pairs_in_blocks(
+    width: int, similarity: float, leading_only: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Of each two blocks, the pairs that ``_matches`` can choose. One matrix product compares them all."""
+    reach = margin(width, similarity)
     for batch in batches:
-        (sought, our_offsets), (sources, their_offsets) = from_lists(batch["sought"]), from_lists(batch["sources"])
-        ids, tokens = _matrices(sought, "id", "tokens")
-        source_ids, source_tokens, margins = _matrices(sources, "source_id", "source_tokens", "source_margins")
-        pairs = [np.zeros((2, 0), np.int64)]
-        for row in range(len(batch)):
-            ours, theirs = slice(*our_offsets[row : row + 2]), slice(*their_offsets[row : row + 2])
-            known = np.union1d(tokens[ours], source_tokens[theirs])
-            left, right = _holding(tokens[ours], known), _holding(source_tokens[theirs], known)
+        for ours, theirs in zip(*[_unbundled(batch[name], width, reach) for name in ("sought", "sources")]):
+            allowed = theirs["id"] < ours["id"][:, None]
+            if leading_only:
+                allowed &= (theirs["place"] == ours["place"][:, None]) & (_turns(theirs["place"]) < _TRIED_FIRST)
+            if not allowed.any():
+                continue
+            known = np.union1d(ours["tokens"], theirs["tokens"])
+            left, right = _holding(ours["tokens"], known), _holding(theirs["tokens"], known)
             needed = np.add.outer(left.sum(1), right.sum(1)) * (similarity / (1 + similarity)) - _ROUNDING
             in_both = left.any(0) & right.any(0)
             common = left[:, in_both].astype(np.float32) @ right[:, in_both].astype(np.float32).T
-            at, source = np.nonzero((common >= needed) & (source_ids[theirs].T < ids[ours]))
+            at, source = np.nonzero((common >= needed) & allowed)
             if len(at):
-                near, ends = right | _holding(margins[theirs], known), np.searchsorted(known, tokens[ours][:, [0, -1]])
-                kinds = 4 * at + 2 * near[source, ends[at, 0]] + near[source, ends[at, 1]]
-                earliest = np.unique(kinds, return_index=True)[1]
-                pairs.append([ours.start + at[earliest], theirs.start + source[earliest]])
-        at, source = np.hstack(pairs)
-        yield pa.record_batch({"sought": sought.take(at), "sources": sources.take(source)})
-
-
-def _matrices(entries: pa.Array, *names: str) -> list[np.ndarray]:
-    """Fields that are numbers or lists of one length, with a row for each entry."""
-    fields = [pc.struct_field(entries, name) for name in names]
-    flat = [field.flatten() if pa.types.is_list(field.type) else field for field in fields]
-    return [values.to_numpy().reshape(len(entries), len(values) // max(len(entries), 1)) for values in flat]
+                near = right | _holding(theirs["margins"], known)
+                first, last = (near[source, np.searchsorted(known, ours["tokens"][:, end])[at]] for end in (0, -1))
+                earliest = np.unique(4 * at + 2 * first + last, return_index=True)[1]
+                yield pa.record_batch(
+                    {name: ours[name][at[earliest]] for name in ("id", "version", "start")}
+                    | {"has_first": first[earliest], "has_last": last[earliest]}
+                    | {f"source_{name}": theirs[name][source[earliest]] for name in ("id", "start")}
+                )
+
+
+def _unbundled(blocks: pa.Array, width: int, reach: int) -> Iterator[_Passages]:
+    """The passages of each block, sorted by id and start. Each has a row of ``tokens`` and one of ``margins``."""
+    bundles, offsets = from_lists(blocks)
+    tokens, token_offsets = from_binary(pc.struct_field(bundles, "tokens"), np.int32)
+    steps, step_offsets = from_lists(pc.struct_field(bundles, "steps"))
+    steps, bundle = steps.to_numpy(), owners(step_offsets)
+    fields = {name: pc.struct_field(bundles, name).to_numpy()[bundle] for name in ("id", "version", "start", "place")}
+    fields["start"] += steps
+    fields["place"] -= steps
+    inside, beside = np.arange(width), np.r_[-reach:0, width : width + reach]
+    for low, high in pairwise(step_offsets[offsets]):
+        rows = low + np.lexsort([fields[name][low:high] for name in ("version", "start", "id")])
+        first = (token_offsets[bundle[rows]] + reach + steps[rows])[:, None]
+        passages = {name: values[rows] for name, values in fields.items()}
+        yield passages | {"tokens": tokens[first + inside], "margins": tokens[first + beside]}
+
+
+def _turns(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones come before it."""
+    order, turns = np.argsort(values, kind="stable"), np.empty(len(values), np.int64)
+    turns[order] = np.arange(len(values)) - np.searchsorted(values[order], values[order])
+    return turns
 
 
 def _holding(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -135,24 +210,12 @@ def _holding(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
     return held
 
 
-def _matches(pairs: DataFrame, similarity: float) -> DataFrame:
-    """For each passage, the earliest similar source that has both its ends, either one, and neither."""
-    needed = (F.col("size") + F.col("source_size")) * (similarity / (1 + similarity)) - _ROUNDING
-    common = F.size(F.array_intersect("tokens", "source_tokens"))
-    similar = pairs.where((F.col("source_id") < F.col("id")) & (common >= needed))
-    theirs = F.concat("source_tokens", "source_margins")
-    first, last = (F.array_contains(theirs, F.element_at("tokens", end)) for end in (1, -1))
-    kinds = similar.groupBy("id", "start", "digest", first.alias("has_first"), last.alias("has_last"))
-    return kinds.agg(F.min(F.struct("source_id", "source_start")).alias("first")).select("*", "first.*").drop("first")
-
-
-def _prefixed(width: int, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages that share one of their rarest shingles with another document."""
+def _bundled(width: int, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bundles of the passages that share one of their rarest shingles with another document."""
     reach = margin(width, similarity)
-    beside = np.r_[-reach:0, width : width + reach]
     for docs in (batch[portion] for batch in batches for portion in calls_over(batch["tokens"])):
         tokens, offsets = from_lists(docs["tokens"])
-        tokens, ids = tokens.to_numpy(), docs["id"].to_numpy()
+        tokens, ids, versions = tokens.to_numpy(), docs["id"].to_numpy(), docs["version"].to_numpy()
         doc, shared = _entries(docs["shared"])
         counts, earlier = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), bool)
         counts[offsets[doc] + shared["at"]] = np.minimum(shared["count"], np.iinfo(np.int32).max)
@@ -161,21 +224,30 @@ def _prefixed(width: int, similarity: float, batches: Iterator[pa.RecordBatch])
 
         doc, passages = _entries(docs["passages"])
         first = offsets[doc] + passages["at"]
-        for rows in np.split(np.arange(len(doc)), range(_PASSAGES_PER_CALL, len(doc), _PASSAGES_PER_CALL)):
-            places = first[rows, None] + np.arange(width)
-            margins = (first[rows, None] + beside).clip(offsets[doc[rows], None], offsets[doc[rows] + 1, None] - 1)
-            size, prefix = _prefixes(rarities[places], similarity)
+        sought = ~passages["gone"] & earlier[first] & earlier[first + width - 1]
+        involved = np.flatnonzero(sought | passages["original"])
+        for rows in np.split(involved, range(_PASSAGES_PER_CALL, len(involved), _PASSAGES_PER_CALL)):
+            row, place, full, suits_full = _prefixes(rarities[first[rows, None] + np.arange(width)], similarity)
+            bundle = 4 * (first[rows[row]] + place) + 2 * full + suits_full
+            order = np.argsort(bundle, kind="stable")
+            members, edges = rows[row[order]], runs(bundle[order])
+            entry, lead, last = order[edges[:-1]], members[edges[:-1]], members[edges[1:] - 1]
+            steps = (first[members] - first[lead][owners(edges)]).astype(np.int16)
+            lengths = first[last] - first[lead] + width + 2 * reach
+            holder = np.repeat(doc[lead], lengths)
+            places = ranges(first[lead] - reach, lengths).clip(offsets[holder], offsets[holder + 1] - 1)
             columns = {
-                "id": ids[doc[rows]],
-                "start": passages["first_word"][rows],
-                "digest": passages["digest"][rows],
-                "sought": ~passages["gone"][rows] & earlier[places[:, 0]] & earlier[places[:, -1]],
-                "size": size,
-                "tokens": to_lists(tokens[places].ravel(), np.arange(len(rows) + 1) * width),
-                "margins": to_lists(tokens[margins].ravel(), np.arange(len(rows) + 1) * len(beside)),
-                "prefix": prefix,
+                "id": ids[doc[lead]],
+                "version": versions[doc[lead]],
+                "start": passages["first_word"][lead],
+                "token": rarities[first[lead] + place[entry]] & 0xFFFFFFFF,
+                "place": place[entry],
+                "full": full[entry],
+                "suits_full": suits_full[entry],
             }
-            yield pa.record_batch(columns).filter(pc.greater(prefix.value_lengths(), 0))
+            for role, taken in (("sought", sought[members]), ("sources", passages["original"][members])):
+                columns[role] = to_lists(steps[taken], offsets_of(taken)[edges])
+            yield pa.record_batch(columns | {"tokens": to_binary(tokens[places], offsets_of(lengths))})
 
 
 def _entries(lists: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -185,9 +257,10 @@ def _entries(lists: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return owners(offsets), {field.name: values.to_numpy(zero_copy_only=False) for field, values in fields}
 
 
-def _prefixes(rarities: np.ndarray, similarity: float) -> tuple[np.ndarray, pa.Array]:
-    """Each row's number of distinct tokens, and those that can be the rarest it shares with a similar passage.
+def _prefixes(rarities: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The row and place of each token that can be the rarest which its row shares with a similar passage.
 
+    With them come whether the row is full, and whether that other passage can be.
     A rarity has the token in its lower half and the count, 0 if no other document has it, in the upper.
     """
     order = np.argsort(rarities, axis=1, kind="stable")
@@ -197,5 +270,5 @@ def _prefixes(rarities: np.ndarray, similarity: float) -> tuple[np.ndarray, pa.A
     most_common = size - distinct.cumsum(axis=1) + 1 + _ROUNDING
     kept = distinct & (ordered >> 32 > 0) & (most_common >= similarity * size)
     suits_full = most_common >= (size + rarities.shape[1]) * similarity / (1 + similarity)
-    entries = to_struct(token=ordered[kept] & 0xFFFFFFFF, place=order[kept], suits_full=suits_full[kept])
-    return size.ravel(), to_lists(entries, offsets_of(kept.sum(axis=1)))
+    row = np.nonzero(kept)[0]
+    return row, order[kept], size[row, 0] == rarities.shape[1], suits_full[kept]

@@ -44,6 +44,7 @@ from tallyworks.llm.rows import text_apart, unfolded
 from tallyworks.llm.texts import Words, calls_over, per_cell, whole_text
 from tallyworks.llm.window_links import MOST_FUNCTIONS, links_to_first_windows
 from tallyworks.operators.joins import lookup_join, salted_join
+from tallyworks.session import short_lived_shuffles
 from tallyworks.sources.scratch import materialize, materialize_result
 
 _STARTS_PER_TILE = 256
@@ -95,7 +96,8 @@ def remove_repeated_passages(
     """
     rows, whole = text_apart(docs, text, id=F.col(doc_id).cast("long")), whole_text("text")
     texts = rows.select("id", whole.alias("text")).where(F.isnotnull("id"))
-    found = materialize_result(docs.sparkSession, lambda: _repeated_passages(texts, rule))
+    with short_lived_shuffles(docs.sparkSession):
+        found = materialize_result(docs.sparkSession, lambda: _repeated_passages(texts, rule))
     possible, untouched = BlockedBloom.of(found, "id").split(rows, "id")
     matched = salted_join(possible.withColumn("version", F.xxhash64(whole)), found, ["id", "version"])
     shortened = matched.withColumn("cut", per_cell(_cut, "text string, words long", whole, F.col("passages")))
@@ -110,31 +112,36 @@ def remove_repeated_passages(
 
 def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The ``passages`` to remove from each ``version`` of a document, which is the hash of its text."""
-    links = links_to_first_windows(texts, rule.shingle_words, rule.width, rule.hashes)
-    links = _per_document(links, "links").where(F.size("links") >= rule.agreeing)
-    columns = "id long, start long, end long, source_id long, shift long"
-    candidates = links.mapInArrow(partial(_candidates, rule), columns)
-    checked = _verified(texts, materialize(candidates), rule)
+    candidates = materialize_result(texts.sparkSession, lambda: _first_candidates(texts, rule))
+    checked = _verified(texts, candidates, rule)
 
     unexplained = checked.select("id", "version", F.inline("unexplained"))
     firsts = unexplained.groupBy("digest").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id"))
     firsts = materialize(firsts.where("source_id < last_id").drop("last_id"))
-    exact = lookup_join(unexplained, firsts, ["digest"], "inner").where("source_id < id")
-    exact = exact.select("id", "version", "first_word", F.lit(rule.words).alias("words"), "source_id")
+    repeated = BlockedBloom.of(firsts, "digest").split(unexplained, "digest")[0]
+    exact = lookup_join(repeated, firsts, ["digest"], "inner").where("source_id < id")
+    exact = materialize(exact.select("id", "version", "first_word", F.lit(rule.words).alias("words"), "source_id"))
     found = materialize(_united(checked, exact, rule))
 
-    further = materialize_result(texts.sparkSession, lambda: _further_candidates(checked, found, rule))
+    further = materialize_result(texts.sparkSession, lambda: _further_candidates(checked, exact, found, rule))
     if further.isEmpty():
         return found
     return _united(_verified(texts, further, rule), found.select("id", "version", F.inline("passages")), rule)
 
 
-def _further_candidates(checked: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+def _first_candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    links = links_to_first_windows(texts, rule.shingle_words, rule.width, rule.hashes)
+    links = _per_document(links, "links").where(F.size("links") >= rule.agreeing)
+    return links.mapInArrow(partial(_candidates, rule), "id long, start long, end long, source_id long, shift long")
+
+
+def _further_candidates(checked: DataFrame, exact: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
     """Stretches around the unexplained passages that aren't wholly ``found`` yet, and are like an earlier one."""
     docs = checked.where(F.size("unexplained") > 0).drop("alike").dropDuplicates(["id", "version"])
-    docs = docs.join(found, ["id", "version"], "left")
-    returns = "array<struct<first_word: long, digest: long, at: long, gone: boolean>>"
-    marked = per_cell(partial(_marked, rule), returns, F.col("unexplained"), F.col("passages"))
+    copies = _per_document(exact.select("id", "version", "first_word"), "copies", "version")
+    docs = docs.join(found, ["id", "version"], "left").join(copies, ["id", "version"], "left")
+    returns = "array<struct<first_word: long, at: long, gone: boolean, original: boolean>>"
+    marked = per_cell(partial(_marked, rule), returns, F.col("unexplained"), F.col("passages"), F.col("copies"))
     docs = materialize(docs.select("id", "version", "tokens", marked.alias("passages")))
     # Neighbouring passages widen to the same stretch, in which verification finds where their run ends.
     block = F.col("start") - F.col("start") % rule.width
@@ -314,8 +321,11 @@ def _digests(shingles: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.
     return digests.view(np.int64)
 
 
-def _marked(rule: PassageRule, unexplained: pa.Array, passages: pa.Array) -> pa.Array:
-    """Add to each unexplained passage whether all its words are ``gone`` with its document's ``passages``."""
+def _marked(rule: PassageRule, unexplained: pa.Array, passages: pa.Array, copies: pa.Array) -> pa.Array:
+    """Say of each unexplained passage whether all its words are ``gone`` with its document's ``passages``.
+
+    It is an ``original`` unless it is among the ``copies`` of other documents, or repeats one of its own.
+    """
     (entries, offsets), (cuts, cut_offsets) = from_lists(unexplained), from_lists(passages)
     cut_from, words = _fields(cuts, "first_word", "words")
     cut_from += owners(cut_offsets) << _LANE_BITS
@@ -323,7 +333,11 @@ def _marked(rule: PassageRule, unexplained: pa.Array, passages: pa.Array) -> pa.
     first, digest, at = _fields(entries, "first_word", "digest", "at")
     starts = (owners(offsets) << _LANE_BITS) + first
     gone = overlapping(starts, starts + 1, (cut_from, cut_to - rule.words + 1))
-    return to_lists(to_struct(first_word=first, digest=digest, at=at, gone=gone), offsets)
+    order, original = np.lexsort((digest, owners(offsets))), np.zeros(len(starts), bool)
+    original[order[runs(owners(offsets), digest[order])[:-1]]] = True
+    copies, copy_offsets = from_lists(copies)
+    original &= ~np.isin(starts, (owners(copy_offsets) << _LANE_BITS) + _fields(copies, "first_word")[0])
+    return to_lists(to_struct(first_word=first, at=at, gone=gone, original=original), offsets)
 
 
 def _merged(rule: PassageRule, parts: pa.Array) -> pa.Array:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -62,8 +62,7 @@ def concurrently[T, R](spark: SparkSession, act: Callable[[T], R], items: Sequen
         return [job.result() for job in running]
 
 
-@contextmanager
-def many_small_files(spark: SparkSession) -> Iterator[None]:
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, a task lists many paths and reads hundreds of small files.
 
     By default Spark starts a task for each path that it lists and for every 32 files that it reads.
@@ -73,6 +72,20 @@ def many_small_files(spark: SparkSession) -> Iterator[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark),
         "spark.sql.files.openCostInBytes": 256 << 10,
     }
+    return _unless_set(spark, wanted)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark frees an action's shuffle files when it ends, unless the session has chosen otherwise.
+
+    By default they stay until the JVM happens to collect their plan, so those of a long job can add up.
+    It suits steps that are written to files, whose shuffles nothing reads again.
+    """
+    return _unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, wanted: Mapping[str, int | bool]) -> Iterator[None]:
     unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, wanted[name])

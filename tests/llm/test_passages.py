@@ -1,16 +1,20 @@
 """Removing repeated passages, against searches of all earlier texts."""
 
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.llm import passage_join
 from tallyworks.llm.compact_windows import compact_windows, covered, sliding_jaccard
 from tallyworks.llm.passages import PassageRule, remove_repeated_passages
 from tallyworks.llm.queries import documents_without_repeats
 from tallyworks.llm.window_links import links_to_first_windows
+from tallyworks.sources.scratch import materialize
 from tests.llm.support import DOCS, ODD_TEXTS, made_up_text, made_up_words, table_rows
 from tests.support import bag, data_folder, frame, losing_tasks
 
@@ -151,6 +155,32 @@ def test_a_filled_template_goes_if_any_earlier_filling_is_like_it(foreign_spark,
     assert {(row.doc_id, place) for row in rows for place in removed_places(row)} == nearly_repeated(texts)
 
 
+def shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_overlapping_passages_share_their_tokens_and_finished_steps_leave_no_shuffle_files(spark, monkeypatch):
+    words, draw = made_up_words(0, 1000), random.Random(0)
+    texts = {n: " ".join(f"{word}{n}" if draw.random() < 0.02 else word for word in words) for n in range(20)}
+    earlier_files, rows_with_tokens, left_over = shuffle_files(spark), [], set()
+
+    def watched(rows):
+        stored, deadline = materialize(rows), time.monotonic() + 5
+        # Spark removes the files in the background.
+        while (files := shuffle_files(spark) - earlier_files) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        left_over.update(files)
+        if "tokens" in stored.columns:
+            rows_with_tokens.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(passage_join, "materialize", watched)
+    assert_sound_and_complete(remove_repeated_passages(frame(spark, DOCS, texts.items())).collect(), texts)
+    assert 0 < max(rows_with_tokens) < len(texts) * len(words) / 4
+    assert not left_over
+
+
 def test_no_exact_repeat_is_missed_among_texts_that_keep_repeating_a_few_lines(spark):
     draw, lines = random.Random(0), [made_up_text(seed, 6 + seed) for seed in range(4)]
     texts = {number: "\n".join(draw.choices(lines, k=14)) for number in range(200)}

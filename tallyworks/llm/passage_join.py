@@ -32,7 +32,11 @@ _BUNDLES = (
     "sought array<short>, sources array<short>, tokens binary"
 )
 _BUNDLE = ["id", "version", "start", "place", "steps", "tokens"]
-_PAIRS = "id long, version long, start long, has_first boolean, has_last boolean, source_id long, source_start long"
+_KINDS = ["has_first", "has_last", "has_enough"]
+_PAIRS = (
+    "id long, version long, start long, has_first boolean, has_last boolean, has_enough boolean, "
+    "source_id long, source_start long"
+)
 _PASSAGES_PER_CALL = 4096
 _PASSAGES_PER_BLOCK = 512
 # No passage is missed for this number: one that so many sources don't settle meets all the others.
@@ -65,7 +69,7 @@ def similar_passages(docs: DataFrame, width: int, similarity: float) -> DataFram
     # Edited copies of one text are mostly settled by its first few holders, and so never meet each other.
     blocks = _side_by_side(_in_blocks(sought, sought_blocks, "sought"), sought_blocks, _leading(sources))
     early = materialize(_matches(blocks, width, similarity, leading_only=True))
-    rest = _in_blocks(_unsettled(sought, early.where("has_first AND has_last"), width), sought_blocks, "sought")
+    rest = _in_blocks(_unsettled(sought, early.where(" AND ".join(_KINDS)), width), sought_blocks, "sought")
     blocks = _side_by_side(_in_blocks(sources, source_blocks, "sources"), source_blocks, rest.drop("block"))
     late = _matches(blocks, width, similarity, leading_only=False)
     return early.unionByName(late).selectExpr("id", "start", "source_id", "source_start - start AS shift")
@@ -143,9 +147,12 @@ def _side_by_side(blocks: DataFrame, counts: DataFrame, others: DataFrame) -> Da
 
 
 def _matches(blocks: DataFrame, width: int, similarity: float, leading_only: bool) -> DataFrame:
-    """For each passage, the earliest similar source that has both its ends, either one, and neither."""
+    """For each passage, the earliest similar source that has both its ends, either one, and neither.
+
+    Sources that have enough of its shingles even if recurring ones count each time are a kind of their own.
+    """
     pairs = blocks.mapInArrow(partial(_pairs_in_blocks, width, similarity, leading_only), _PAIRS)
-    kinds = pairs.groupBy("id", "version", "start", "has_first", "has_last")
+    kinds = pairs.groupBy("id", "version", "start", *_KINDS)
     return kinds.agg(F.min(F.struct("source_id", "source_start")).alias("first")).select("*", "first.*").drop("first")
 
 
@@ -169,11 +176,14 @@ def _pairs_in_blocks(
             at, source = np.nonzero((common >= needed) & allowed)
             if len(at):
                 near = right | _holding(theirs["margins"], known)
-                first, last = (near[source, np.searchsorted(known, ours["tokens"][:, end])[at]] for end in (0, -1))
-                earliest = np.unique(4 * at + 2 * first + last, return_index=True)[1]
+                codes, enough = np.searchsorted(known, ours["tokens"]), common[at, source] >= width - reach
+                unsure = np.flatnonzero(~enough)
+                enough[unsure] = sum(near[source[unsure], code[at[unsure]]] for code in codes.T) >= width - reach
+                first, last = near[source, codes[at, 0]], near[source, codes[at, -1]]
+                earliest = np.unique(8 * at + 4 * first + 2 * last + enough, return_index=True)[1]
                 yield pa.record_batch(
                     {name: ours[name][at[earliest]] for name in ("id", "version", "start")}
-                    | {"has_first": first[earliest], "has_last": last[earliest]}
+                    | {name: kind[earliest] for name, kind in zip(_KINDS, (first, last, enough))}
                     | {f"source_{name}": theirs[name][source[earliest]] for name in ("id", "start")}
                 )
 

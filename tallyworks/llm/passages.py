@@ -53,6 +53,8 @@ _TOKEN = np.dtype("<u4")
 _LANE_BITS = 32
 _IN_LANE = (1 << _LANE_BITS) - 1
 _PASSAGES = "array<struct<first_word: long, words: long, source_id: long>>"
+# A stretch that stands ``apart`` isn't united with others, as its source would lack too much of the whole.
+_STRETCHES = "array<struct<first_word: long, words: long, source_id: long, apart: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class PassageRule:
 
     They are compared if ``agreeing`` of their ``hashes`` min-hashes occur earlier. With the defaults, a
     passage that just reaches the similarity has a chance of 99%, and a longer one has many such chances.
+    Where shingles recur in a stretch, the source must also have that share of them if they count each time.
     """
 
     words: int = 50
@@ -121,12 +124,12 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     repeated = BlockedBloom.of(firsts, "digest").split(unexplained, "digest")[0]
     exact = lookup_join(repeated, firsts, ["digest"], "inner").where("source_id < id")
     exact = materialize(exact.select("id", "version", "first_word", F.lit(rule.words).alias("words"), "source_id"))
-    found = materialize(_united(checked, exact, rule))
+    found = materialize(_united(checked, exact.withColumn("apart", F.lit(False)), rule))
 
     further = materialize_result(texts.sparkSession, lambda: _further_candidates(checked, exact, found, rule))
-    if further.isEmpty():
-        return found
-    return _united(_verified(texts, further, rule), found.select("id", "version", F.inline("passages")), rule)
+    if not further.isEmpty():
+        found = _united(_verified(texts, further, rule), found.select("id", "version", F.inline("passages")), rule)
+    return found.withColumn("passages", F.transform("passages", lambda stretch: stretch.dropFields("apart")))
 
 
 def _first_candidates(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -151,9 +154,9 @@ def _further_candidates(checked: DataFrame, exact: DataFrame, found: DataFrame,
 
 
 def _united(checked: DataFrame, settled: DataFrame, rule: PassageRule) -> DataFrame:
-    stretches = checked.select("id", "version", F.inline("alike")).unionByName(settled.withColumn("close", F.lit(True)))
+    stretches = checked.select("id", "version", F.inline("alike")).unionByName(settled)
     parts = _per_document(stretches, "parts", "version")
-    passages = per_cell(partial(_merged, rule), _PASSAGES, F.col("parts"))
+    passages = per_cell(partial(_merged, rule), _STRETCHES, F.col("parts"))
     return parts.select("id", "version", passages.alias("passages")).where(F.size("passages") > 0)
 
 
@@ -189,8 +192,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
     work = _per_document(compared.unionByName(suspects, allowMissingColumns=True), "candidates")
 
     unexplained = "array<struct<first_word: long, digest: long, at: long>>"
-    alike = "array<struct<first_word: long, words: long, source_id: long, close: boolean>>"
-    returns = f"alike {alike}, unexplained {unexplained}, tokens array<int>"
+    returns = f"alike {_STRETCHES}, unexplained {unexplained}, tokens array<int>"
     outcome = per_cell(partial(_verify, rule), returns, F.col("text"), F.col("candidates"))
     version = F.xxhash64("text").alias("version")
     outcomes = _with_texts(work, texts, candidates).select("id", version, outcome.alias("found"))
@@ -274,7 +276,7 @@ def _verify(rule: PassageRule, texts: pa.Array, candidates: pa.Array) -> pa.Arra
     kept = ranges(low, high - low)
     kept_offsets = np.searchsorted(kept, offsets)
 
-    begin, last, close = _alike_stretches(ours, theirs, entry, passages, rule)
+    begin, last, apart = _alike_stretches(ours, theirs, entry, passages, rule)
     return to_struct(
         alike=_per_text(
             len(texts),
@@ -282,7 +284,7 @@ def _verify(rule: PassageRule, texts: pa.Array, candidates: pa.Array) -> pa.Arra
             first_word=places[begin] - offsets[text[entry[begin]]],
             words=last - begin + rule.shingle_words,
             source_id=pc.struct_field(entries, "source_id").take(entry[begin]),
-            close=close,
+            apart=apart,
         ),
         unexplained=_per_text(
             len(texts),
@@ -300,7 +302,8 @@ def _alike_stretches(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first and last place of each run of similar passages, without outer shingles that the source lacks.
 
-    Third comes whether the run is close: the source has enough of its shingles even if recurring ones count each time.
+    The source must have enough of a run's shingles even if recurring ones count each time. If it doesn't, each of
+    the run's passages is judged by itself. Third comes whether a stretch is such a passage.
     """
     similar = passages[sliding_jaccard(ours, theirs, rule.width)[passages] >= rule.similarity]
     lanes = entry << _LANE_BITS
@@ -308,9 +311,21 @@ def _alike_stretches(
     shared = ours == theirs
     shared[~shared] = np.isin((lanes + ours)[~shared], (lanes + theirs)[~shared])
     shared = np.flatnonzero(shared)
-    low, high = np.searchsorted(shared, starts & _IN_LANE), np.searchsorted(shared, ends & _IN_LANE)
-    begin, last = shared[low[low < high]], shared[high[low < high] - 1]
-    return begin, last, (high - low)[low < high] >= rule.similarity * (last - begin + 1)
+    begin, last, close = _close_stretches(shared, starts & _IN_LANE, ends & _IN_LANE, rule.similarity)
+    single = similar[~close[np.searchsorted(starts, lanes[similar] + similar, "right") - 1]]
+    single_begin, single_last, _ = _close_stretches(shared, single, single + rule.width, rule.similarity)
+    order = np.argsort(np.append(begin, single_begin), kind="stable")
+    return np.append(begin, single_begin)[order], np.append(last, single_last)[order], order >= len(begin)
+
+
+def _close_stretches(
+    shared: np.ndarray, starts: np.ndarray, ends: np.ndarray, share: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and last ``shared`` place of the intervals in which such places have this ``share``, and which do."""
+    low, high = np.searchsorted(shared, starts), np.searchsorted(shared, ends)
+    close = low < high
+    close[low < high] = (high - low)[close] >= share * (shared[high[close] - 1] - shared[low[close]] + 1)
+    return shared[low[close]], shared[high[close] - 1], close
 
 
 def _digests(shingles: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -343,24 +358,24 @@ def _marked(rule: PassageRule, unexplained: pa.Array, passages: pa.Array, copies
 def _merged(rule: PassageRule, parts: pa.Array) -> pa.Array:
     """Each document's stretches, united source by source, that are long enough.
 
-    One that isn't ``close`` is listed only if its source accounts for a word that the close ones don't.
+    One that stands ``apart`` is listed as it is, and only if it accounts for a word that the others don't.
     """
     entries, offsets = from_lists(parts)
     first, words, source = _fields(entries, "first_word", "words", "source_id")
-    doc, close = owners(offsets), pc.struct_field(entries, "close").to_numpy(zero_copy_only=False)
-    starts, sure = (doc << _LANE_BITS) + first, close & (words >= rule.words)
+    doc, apart = owners(offsets), pc.struct_field(entries, "apart").to_numpy(zero_copy_only=False)
+    starts, end, sure = (doc << _LANE_BITS) + first, first + words, ~apart & (words >= rule.words)
     cut_from, cut_to = covered(starts[sure], (starts + words)[sure])
-    adds_words = np.append(0, cut_to)[np.searchsorted(cut_from, starts, "right")] < starts + words
-    pair = (doc << _LANE_BITS) + np.unique(source, return_inverse=True)[1]
+    single = apart & (np.append(0, cut_to)[np.searchsorted(cut_from, starts, "right")] < starts + words)
     known_close = set(zip(starts[sure], words[sure], source[sure]))
-    listed = close | np.isin(pair, pair[adds_words])
-    doc, source, first, end = _merged_within([doc[listed], source[listed]], first[listed], (first + words)[listed])
-    order = np.lexsort((source, first, doc))
+    united = _merged_within([doc[~apart], source[~apart]], first[~apart], end[~apart])
+    doc, source, first, end = np.hstack([united, [doc[single], source[single], first[single], end[single]]])
+    order = np.lexsort((end, source, first, doc))
     kept = order[(end - first)[order] >= rule.words]
     starts, words = (doc[kept] << _LANE_BITS) + first[kept], (end - first)[kept]
     close = np.array([stretch in known_close for stretch in zip(starts, words, source[kept])], bool)
     kept = kept[_needed(starts, starts + words, close)]
-    return _per_text(len(parts), doc[kept], first_word=first[kept], words=(end - first)[kept], source_id=source[kept])
+    listed = {"first_word": first[kept], "words": (end - first)[kept], "source_id": source[kept]}
+    return _per_text(len(parts), doc[kept], **listed, apart=kept >= len(united[0]))
 
 
 def _needed(starts: np.ndarray, ends: np.ndarray, close: np.ndarray) -> np.ndarray:

@@ -1,37 +1,54 @@
 """Cutting each member's events into sessions.
 
 Events that fall in one slice of time no longer than the gap can't be in different sessions. They
-are summed up before the shuffle, so even the busiest member brings one row per slice to the window.
+are summed up first, so even the busiest member brings only a few rows per slice to the window.
+
+Most slices and sessions hold few events, so a task that sums them keeps nearly all of its input in
+memory. The number of tasks therefore follows the number of events, and the scan sums nothing.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import EPOCH, at
+from tallyworks.session import cores
+
+_EVENTS_PER_TASK = 500_000
+# A burst of events in one slice is shared among up to this many tasks.
+_LANES = 32
 
 
 def sessions(events: DataFrame, member: str, time: str, gap: timedelta, **totals: Column) -> DataFrame:
     """Per session: its ``session_no`` from 1, ``session_start``, ``session_end`` and the sum of each of ``totals``.
 
     An event starts a session if it comes more than ``gap`` after the member's previous one. Events
-    without a time are left out.
+    without a time are left out. ``events`` is counted first, so ``materialize`` it if it is costly.
     """
     slice_length = max(gap // timedelta(microseconds=1), 1)
     moment = F.timestamp_diff("MICROSECOND", at(EPOCH), F.col(time))
-    sums = [F.sum(value).alias(name) for name, value in totals.items()]
+    tasks = max(cores(events.sparkSession), math.ceil(events.count() / _EVENTS_PER_TASK))
+    sums = [F.sum(name).alias(name) for name in totals]
+    sliced = events.where(F.isnotnull(time)).select(
+        member,
+        F.col(time).alias("_time"),
+        (moment - F.pmod(moment, F.lit(slice_length))).alias("_slice"),
+        (F.spark_partition_id() % _LANES).alias("_lane"),
+        *[value.alias(name) for name, value in totals.items()],
+    )
     slices = (
-        events.where(F.isnotnull(time))
-        .groupBy(member, moment - F.pmod(moment, F.lit(slice_length)))
-        .agg(F.min(time).alias("session_start"), F.max(time).alias("session_end"), *sums)
+        sliced.repartition(tasks, member, "_slice", "_lane")
+        .groupBy(member, "_slice", "_lane")
+        .agg(F.min("_time").alias("session_start"), F.max("_time").alias("session_end"), *sums)
+        .repartition(tasks, member)
     )
     in_order = Window.partitionBy(member).orderBy("session_start")
-    continues = F.col("session_start") <= F.lag("session_end").over(in_order) + F.lit(gap)
+    last_seen = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("session_start") <= last_seen + F.lit(gap)
     opened = slices.withColumn("opens", F.when(continues, 0).otherwise(1))
     numbered = opened.withColumn("session_no", F.sum("opens").over(in_order))
     return numbered.groupBy(member, "session_no").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        *[F.sum(name).alias(name) for name in totals],
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *sums
     )

@@ -1,5 +1,6 @@
 """Retention, the daily aggregates and the return forecast."""
 
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -8,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators import cohorts
+from tallyworks.functions.dates import at
+from tallyworks.operators import cohorts, sessions
 from tallyworks.plans.activity import job, queries, returns, rollup, sql
 from tallyworks.sources import storage
 from tallyworks.sources.store import TableStore
@@ -22,6 +24,7 @@ from tests.support import (
     data_folder,
     forget_last_batch,
     frame,
+    plan_of,
     run_sql,
     stopped_at,
     write_tables,
@@ -137,6 +140,24 @@ def test_only_a_pause_of_over_half_an_hour_ends_a_session(spark, tmp_path):
     assert bag(found) == [(1, 1, times[0], times[3], 4, 8), (1, 2, times[4], times[5], 2, 4)]
 
 
+def test_a_burst_that_is_scattered_over_many_splits_still_bridges_a_pause(spark):
+    times = [NOW + timedelta(seconds=second) for second in (0, 1799, 0, 60, 60, 120, 3599, 5400)]
+    splits = spark.sparkContext.parallelize([(None, time) for time in times], 4)
+    events = spark.createDataFrame(splits, "member long, time timestamp_ntz")
+    found = sessions.sessions(events, "member", "time", timedelta(minutes=30), actions=F.lit(1))
+    assert bag(found) == [(None, 1, times[0], times[6], 7), (None, 2, times[7], times[7], 1)]
+
+
+def test_sessions_of_more_events_take_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "_EVENTS_PER_TASK", 500, raising=False)
+    for count in (5_000, 25_000):
+        events = spark.range(count).select("id", at(NOW).alias("time"))
+        found = sessions.sessions(events, "id", "time", timedelta(minutes=30), actions=F.lit(1))
+        tasks = Counter(row.task for row in found.withColumn("task", F.spark_partition_id()).collect())
+        assert tasks.total() == count and max(tasks.values()) < 750
+        assert "Aggregate" not in plan_of(found.select("*")).rpartition("Exchange ")[2]
+
+
 def test_every_event_file_is_one_days_rows_in_order(spark, store, awkward):
     for part in increments(read_table(spark, awkward, "user_events"), "insert_batch"):
         store.commit(job.appended_events(part))

user_sessions: shuffle most events once instead of twice

Symptom: Cutting 4 million events (0.03 GB) into sessions wrote and read 126 MB of shuffle.
Evidence: A first shuffle of 57 MB, to sum events per half hour, only shrank 4.0 million rows to 3.4 million, which a second one of 69 MB then moved again by user.
Fix: Events go straight to the task that orders their user, and are summed first only if that user is very busy or most events come in bursts. A sample picks the route and never affects the result; ordering gets twice the tasks, as it now holds single events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 456 -> 389 s, shuffle 1.36 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 1.00 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 151 -> 126 MB; at 6 GB of input CPU 1685 -> 1306 s, shuffle 9.15 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 5.97 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 430 -> 287 s, shuffle 1.22 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.98 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 151 -> 122 MB.

@@ -1,10 +1,14 @@
 """Cutting each member's events into sessions.
 
-Events that fall in one slice of time no longer than the gap can't be in different sessions. They
-are summed up first, so even the busiest member brings only a few rows per slice to the window.
+Events that fall in one slice of time no longer than the gap can't be in different sessions. Summed
+up first, even the busiest member's events bring only a few rows per slice to the window. But that takes
+a second shuffle, so where slices hold few events it is done only for the busy members.
 
-Most slices and sessions hold few events, so a task that sums them keeps nearly all of its input in
-memory. The number of tasks therefore follows the number of events, and the scan sums nothing.
+A task that sums such slices, or their sessions, keeps nearly all of its input in memory. The number
+of tasks therefore follows the number of events, and the scan sums nothing.
+
+A sample shows how many events there are, who is busy and how full the slices are. It decides only how
+the work is divided, never the result.
 """
 
 import math
@@ -19,36 +23,72 @@ from tallyworks.session import cores
 _EVENTS_PER_TASK = 500_000
 # A burst of events in one slice is shared among up to this many tasks.
 _LANES = 32
+# The sample expects this many hits among a task's events. A member with a twentieth of them is busy.
+_HITS_PER_TASK = 1000
+_BUSY_HITS = _HITS_PER_TASK // 20
+# Busy members are listed by hash bucket, which bounds the list. Others in such a bucket count as busy too.
+_BUCKETS = 16_384
+# From this many events per slice, summing them first saves more sorting than its shuffle costs.
+_FULL_SLICE = 3
 
 
 def sessions(events: DataFrame, member: str, time: str, gap: timedelta, **totals: Column) -> DataFrame:
     """Per session: its ``session_no`` from 1, ``session_start``, ``session_end`` and the sum of each of ``totals``.
 
     An event starts a session if it comes more than ``gap`` after the member's previous one. Events
-    without a time are left out. ``events`` is counted first, so ``materialize`` it if it is costly.
+    without a time are left out. ``events`` is scanned up to three times, so ``materialize`` it if it is costly.
     """
     slice_length = max(gap // timedelta(microseconds=1), 1)
     moment = F.timestamp_diff("MICROSECOND", at(EPOCH), F.col(time))
-    tasks = max(cores(events.sparkSession), math.ceil(events.count() / _EVENTS_PER_TASK))
+    slice_start = moment - F.pmod(moment, F.lit(slice_length))
+    timed = events.where(F.isnotnull(time))
+    tasks, sum_first = _divide_work(timed, member, slice_start)
     sums = [F.sum(name).alias(name) for name in totals]
-    sliced = events.where(F.isnotnull(time)).select(
-        member,
-        F.col(time).alias("_time"),
-        (moment - F.pmod(moment, F.lit(slice_length))).alias("_slice"),
-        (F.spark_partition_id() % _LANES).alias("_lane"),
+    sliced = timed.select(
         *[value.alias(name) for name, value in totals.items()],
+        member,
+        F.col(time).alias("session_start"),
+        slice_start.alias("_slice"),
     )
     slices = (
-        sliced.repartition(tasks, member, "_slice", "_lane")
+        sliced.where(sum_first)
+        .withColumn("_lane", F.spark_partition_id() % _LANES)
+        .repartition(tasks, member, "_slice", "_lane")
         .groupBy(member, "_slice", "_lane")
-        .agg(F.min("_time").alias("session_start"), F.max("_time").alias("session_end"), *sums)
-        .repartition(tasks, member)
+        .agg(F.min("session_start").alias("session_start"), F.max("session_start").alias("session_end"), *sums)
+    )
+    # Single events are more rows to sort than slices, hence twice the tasks. They get their end after the shuffle.
+    spans = (
+        sliced.where(~sum_first)
+        .unionByName(slices, allowMissingColumns=True)
+        .drop("_slice", "_lane")
+        .repartition(2 * tasks, member)
+        .withColumn("session_end", F.coalesce("session_end", "session_start"))
     )
     in_order = Window.partitionBy(member).orderBy("session_start")
     last_seen = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("session_start") <= last_seen + F.lit(gap)
-    opened = slices.withColumn("opens", F.when(continues, 0).otherwise(1))
+    opened = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
     numbered = opened.withColumn("session_no", F.sum("opens").over(in_order))
     return numbered.groupBy(member, "session_no").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *sums
     )
+
+
+def _divide_work(events: DataFrame, member: str, slice_start: Column) -> tuple[int, Column]:
+    """How many tasks the events need, and which of them to sum up first. That condition is never null."""
+    share = min(_HITS_PER_TASK / _EVENTS_PER_TASK, 1.0)
+    bucket = F.pmod(F.hash(member), F.lit(_BUCKETS))
+    # Random hits show who is busy. All events of a few followed members show how full the slices are.
+    followed = bucket < share * _BUCKETS
+    sample = events.withColumn("_hit", F.rand(seed=0) < share).where(F.col("_hit") | followed)
+    members = sample.groupBy(member).agg(
+        F.count_if("_hit").alias("_hits"), F.count("*").alias("_events"), F.count_distinct(slice_start).alias("_slices")
+    )
+    busy = F.col("_hits") >= _BUSY_HITS
+    event_count, slice_count = (F.sum(F.when(followed & ~busy, F.col(name))) for name in ("_events", "_slices"))
+    hits, busy_buckets, sparse = members.agg(
+        F.sum("_hits"), F.collect_set(F.when(busy, bucket)), event_count < _FULL_SLICE * slice_count
+    ).first()
+    tasks = max(cores(events.sparkSession), math.ceil((hits or 0) / share / _EVENTS_PER_TASK))
+    return tasks, bucket.isin(busy_buckets) if sparse else F.lit(True)

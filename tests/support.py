@@ -128,6 +128,19 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(counts) / sum(counts)
 
 
+def shuffle_written(rows: DataFrame, unit: str) -> int:
+    """How many "Records" or "Bytes" all shuffles write while ``rows`` is computed."""
+
+    def below(node) -> int:
+        own = node.metrics().apply(f"shuffle{unit}Written").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = rows.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return below(plan)
+
+
 def files_under(folder: Path | str, pattern: str = "*") -> dict[str, bytes]:
     paths = (path for path in Path(folder).rglob(pattern) if path.is_file() and not path.name.startswith("."))
     return {str(path.relative_to(folder)): path.read_bytes() for path in paths}

@@ -26,6 +26,7 @@ from tests.support import (
     frame,
     plan_of,
     run_sql,
+    shuffle_written,
     stopped_at,
     write_tables,
 )
@@ -158,6 +159,41 @@ def test_sessions_of_more_events_take_more_tasks_instead_of_larger_ones(spark, m
         assert "Aggregate" not in plan_of(found.select("*")).rpartition("Exchange ")[2]
 
 
+def crowd(spark, member: str, second: str):
+    """Sessions of 20,000 events, whose member and time are given as SQL over their ``id``."""
+    time = F.timestamp_add("SECOND", F.expr(second), at(NOW))
+    events = spark.range(0, 20_000, 1, 4).select(F.expr(member).alias("member"), time.alias("time"))
+    return sessions.sessions(events, "member", "time", timedelta(minutes=30), actions=F.lit(1))
+
+
+def test_scattered_events_are_shuffled_once(spark):
+    assert shuffle_written(crowd(spark, "id % 5000", "id"), "Records") == 20_000
+
+
+@pytest.mark.parametrize("busy", ["-1", "null"])
+def test_only_a_busy_members_events_are_summed_before_they_are_ordered(spark, monkeypatch, busy):
+    monkeypatch.setattr(sessions, "_EVENTS_PER_TASK", 5_000)
+    found = crowd(spark, f"if(id % 5 = 0, {busy}, id % 5000)", "id")
+    assert 20_000 < shuffle_written(found, "Records") < 20_100
+    assert found.where(f"member <=> {busy}").select("session_no", "actions").collect() == [(1, 4_000)]
+
+
+def test_events_that_come_in_bursts_are_all_summed_before_they_are_ordered(spark):
+    assert shuffle_written(crowd(spark, "id div 5", "id % 5"), "Records") == 20_000 + 4_000
+
+
+@pytest.mark.parametrize("summed_first", ["true", "false", "member is null", "member <=> 1"])
+def test_odd_events_make_the_same_sessions_whoever_is_summed_first(spark, monkeypatch, summed_first):
+    monkeypatch.setattr(sessions, "_divide_work", lambda *_: (2, F.expr(summed_first)), raising=False)
+    first, edge, late = (NOW + timedelta(microseconds=micros) for micros in (0, 1_800_000_000, 3_600_000_001))
+    visits = [(late, None), (first, 2), (edge, None), (None, 9), (first, 2), (late, None), (edge, -1)]
+    rows = [(2, None, 5), *((member, *visit) for member in (None, 1) for visit in visits)]
+    events = frame(spark, "member long, time timestamp_ntz, points long", rows)
+    found = sessions.sessions(events, "member", "time", timedelta(minutes=30), actions=F.lit(1), spent=F.col("points"))
+    expected = [(1, first, edge, 4, 3), (2, late, late, 2, None)]
+    assert bag(found) == bag((member, *session) for member in (None, 1) for session in expected)
+
+
 def test_every_event_file_is_one_days_rows_in_order(spark, store, awkward):
     for part in increments(read_table(spark, awkward, "user_events"), "insert_batch"):
         store.commit(job.appended_events(part))

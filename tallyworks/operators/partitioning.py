@@ -1,11 +1,19 @@
-"""Giving every core a share of work that costs far more than moving its input."""
+"""Giving every core a share of the work, and no task too much of it."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyworks.session import cores
 
 # With this many splits for each core, the other cores stay busy while one works off a heavy split.
 _ENOUGH_SPLITS_PER_CORE = 4
+# The sample expects this many hits among a task's rows. A key with a twentieth of them is busy.
+_HITS_PER_TASK = 1000
+_BUSY_HITS = _HITS_PER_TASK // 20
+# Busy keys are listed by hash bucket, which bounds the list. Others in such a bucket count as busy too.
+_BUCKETS = 16_384
 
 
 def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
@@ -17,3 +25,29 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     if rows.isStreaming or rows.rdd.getNumPartitions() >= _ENOUGH_SPLITS_PER_CORE * tasks:
         return rows
     return rows.repartition(tasks, *keys)
+
+
+def divide_work(rows: DataFrame, key: str, group: Column, rows_per_task: int, full_group: float) -> tuple[int, Column]:
+    """For a shuffle by ``key``: how many tasks it needs, and which rows to sum up per key and ``group`` first.
+
+    Those are the rows of busy keys, which would swamp a task. Unless the other keys' groups are seen to
+    average under ``full_group`` rows, it is all rows. The condition is never null, and the same for all of
+    a key's rows. Both answers come from a sample, so no result should depend on them.
+    """
+    share = min(_HITS_PER_TASK / rows_per_task, 1.0)
+    bucket = F.pmod(F.hash(key), F.lit(_BUCKETS))
+    # Random hits show which keys are busy. All rows of a few followed keys show how full the groups are.
+    followed = bucket < share * _BUCKETS
+    sample = rows.withColumn("_hit", F.rand(seed=0) < share).where(F.col("_hit") | followed)
+    keys = sample.groupBy(key).agg(
+        F.count_if("_hit").alias("_hits"),
+        F.count("*").alias("_rows"),
+        F.approx_count_distinct(F.when(followed, group), rsd=0.1).alias("_groups"),
+    )
+    busy = F.col("_hits") >= _BUSY_HITS
+    row_count, group_count = (F.sum(F.when(followed & ~busy, F.col(name))) for name in ("_rows", "_groups"))
+    hits, busy_buckets, sparse = keys.agg(
+        F.sum("_hits"), F.collect_set(F.when(busy, bucket)), row_count < full_group * group_count
+    ).first()
+    tasks = max(cores(rows.sparkSession), math.ceil((hits or 0) / share / rows_per_task))
+    return tasks, bucket.isin(busy_buckets) if sparse else F.lit(True)

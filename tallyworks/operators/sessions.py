@@ -11,23 +11,17 @@ A sample shows how many events there are, who is busy and how full the slices ar
 the work is divided, never the result.
 """
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import EPOCH, at
-from tallyworks.session import cores
+from tallyworks.operators.partitioning import divide_work
 
 _EVENTS_PER_TASK = 500_000
 # A burst of events in one slice is shared among up to this many tasks.
 _LANES = 32
-# The sample expects this many hits among a task's events. A member with a twentieth of them is busy.
-_HITS_PER_TASK = 1000
-_BUSY_HITS = _HITS_PER_TASK // 20
-# Busy members are listed by hash bucket, which bounds the list. Others in such a bucket count as busy too.
-_BUCKETS = 16_384
 # From this many events per slice, summing them first saves more sorting than its shuffle costs.
 _FULL_SLICE = 3
 
@@ -42,7 +36,7 @@ def sessions(events: DataFrame, member: str, time: str, gap: timedelta, **totals
     moment = F.timestamp_diff("MICROSECOND", at(EPOCH), F.col(time))
     slice_start = moment - F.pmod(moment, F.lit(slice_length))
     timed = events.where(F.isnotnull(time))
-    tasks, sum_first = _divide_work(timed, member, slice_start)
+    tasks, sum_first = divide_work(timed, member, slice_start, _EVENTS_PER_TASK, _FULL_SLICE)
     sums = [F.sum(name).alias(name) for name in totals]
     sliced = timed.select(
         *[value.alias(name) for name, value in totals.items()],
@@ -73,22 +67,3 @@ def sessions(events: DataFrame, member: str, time: str, gap: timedelta, **totals
     return numbered.groupBy(member, "session_no").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *sums
     )
-
-
-def _divide_work(events: DataFrame, member: str, slice_start: Column) -> tuple[int, Column]:
-    """How many tasks the events need, and which of them to sum up first. That condition is never null."""
-    share = min(_HITS_PER_TASK / _EVENTS_PER_TASK, 1.0)
-    bucket = F.pmod(F.hash(member), F.lit(_BUCKETS))
-    # Random hits show who is busy. All events of a few followed members show how full the slices are.
-    followed = bucket < share * _BUCKETS
-    sample = events.withColumn("_hit", F.rand(seed=0) < share).where(F.col("_hit") | followed)
-    members = sample.groupBy(member).agg(
-        F.count_if("_hit").alias("_hits"), F.count("*").alias("_events"), F.count_distinct(slice_start).alias("_slices")
-    )
-    busy = F.col("_hits") >= _BUSY_HITS
-    event_count, slice_count = (F.sum(F.when(followed & ~busy, F.col(name))) for name in ("_events", "_slices"))
-    hits, busy_buckets, sparse = members.agg(
-        F.sum("_hits"), F.collect_set(F.when(busy, bucket)), event_count < _FULL_SLICE * slice_count
-    ).first()
-    tasks = max(cores(events.sparkSession), math.ceil((hits or 0) / share / _EVENTS_PER_TASK))
-    return tasks, bucket.isin(busy_buckets) if sparse else F.lit(True)

@@ -9,11 +9,17 @@ from tallyworks.functions.dates import calendar_features
 from tallyworks.functions.numbers import exact_money_mean, exact_sum, round_money
 from tallyworks.operators.columns import one_row_each
 from tallyworks.operators.ordering import number_rows, rank_descending, top_rows
+from tallyworks.operators.partitioning import divide_work
+from tallyworks.session import sorted_aggregates
 from tallyworks.sources.scratch import materialize
 
 TOP_CATEGORIES = 5
 TOP_CUSTOMERS = 10
 
+_SALES_PER_TASK = 100_000
+# A shuffled row of totals is about as wide as this many sales, so it saves nothing if it stands for fewer.
+_FULL_GROUP = 2.5
+
 
 def with_calendar_features(sales: DataFrame) -> DataFrame:
     """Add ``day_of_week`` and ``transaction_month``; both are null for an undated sale."""
@@ -95,17 +101,29 @@ def report_lines(sales: DataFrame) -> DataFrame:
 
 
 def customer_profiles(sales: DataFrame) -> DataFrame:
-    """One row per known customer: their purchases, lifetime value, active period and rank by value."""
-    profiles = (
-        sales.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("sale_count"),
-            F.sum("quantity").alias("total_quantity"),
-            exact_sum(F.col("total_spent")).alias("clv"),
-            F.count_distinct("category").alias("category_count"),
-            F.min("transaction_date").alias("first_date"),
-            F.max("transaction_date").alias("last_date"),
-        )
+    """One row per known customer: their purchases, lifetime value, active period and rank by value.
+
+    A distinct count makes Spark shuffle all the totals twice, per customer and category. That pays only
+    for busy customers, or where a split has several sales of each such pair. Other sales are shuffled
+    once, as they are. ``sales`` is scanned up to three times, so ``materialize`` it if it is costly.
+    """
+    known = sales.where(F.col("customer_id").isNotNull())
+    placed = known.withColumn("_split", F.spark_partition_id())
+    tasks, sum_first = divide_work(placed, "customer_id", F.struct("_split", "category"), _SALES_PER_TASK, _FULL_GROUP)
+    dealt = known.where(~sum_first).repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    occasional = _purchases(dealt, F.size(F.collect_set("category")).cast("long"))
+    frequent = _purchases(known.where(sum_first), F.count_distinct("category"))
+    with sorted_aggregates(sales.sparkSession):
+        profiles = materialize(occasional.unionByName(frequent))
+    return rank_descending(profiles, round_money(F.col("clv")), "clv_rank")
+
+
+def _purchases(sales: DataFrame, category_count: Column) -> DataFrame:
+    return sales.groupBy("customer_id").agg(
+        F.count("*").alias("sale_count"),
+        F.sum("quantity").alias("total_quantity"),
+        exact_sum(F.col("total_spent")).alias("clv"),
+        category_count.alias("category_count"),
+        F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"),
     )
-    return rank_descending(materialize(profiles), round_money(F.col("clv")), "clv_rank")

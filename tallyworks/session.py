@@ -84,6 +84,14 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
 
 
+def sorted_aggregates(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark sums sorted rows one group at a time, unless the session has chosen otherwise.
+
+    By default it ignores their order, and hashes or sorts them again in memory.
+    """
+    return _unless_set(spark, {"spark.sql.execution.replaceHashWithSortAgg": True})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, wanted: Mapping[str, int | bool]) -> Iterator[None]:
     unset = [name for name in wanted if spark.conf.get(name, None) is None]

@@ -184,7 +184,7 @@ def test_events_that_come_in_bursts_are_all_summed_before_they_are_ordered(spark
 
 @pytest.mark.parametrize("summed_first", ["true", "false", "member is null", "member <=> 1"])
 def test_odd_events_make_the_same_sessions_whoever_is_summed_first(spark, monkeypatch, summed_first):
-    monkeypatch.setattr(sessions, "_divide_work", lambda *_: (2, F.expr(summed_first)), raising=False)
+    monkeypatch.setattr(sessions, "divide_work", lambda *_: (2, F.expr(summed_first)), raising=False)
     first, edge, late = (NOW + timedelta(microseconds=micros) for micros in (0, 1_800_000_000, 3_600_000_001))
     visits = [(late, None), (first, 2), (edge, None), (None, 9), (first, 2), (late, None), (edge, -1)]
     rows = [(2, None, 5), *((member, *visit) for member in (None, 1) for visit in visits)]

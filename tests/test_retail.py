@@ -12,11 +12,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.scoring import with_probability
-from tallyworks.plans.retail import cleaning, job, models, queries
+from tallyworks.plans.retail import cleaning, job, models, queries, reports
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.store import TableStore
 from tallyworks.streaming.retail import clean_arriving_exports, start_top_customers
 from tests.awkward_tables import NAN, TEXTS
-from tests.support import Feed, bag, counting_reads, data_folder, forget_last_batch, frame, write_tables
+from tests.support import (
+    Feed,
+    bag,
+    counting_reads,
+    data_folder,
+    forget_last_batch,
+    frame,
+    plan_of,
+    shuffle_written,
+    write_tables,
+)
 
 SHORT = ["category", "item", "price_per_unit", "quantity", "total_spent"]
 HEADER = ",".join(job.EXPORT_COLUMNS)
@@ -221,3 +232,62 @@ def test_segments_are_tight_and_numbered_by_value(spark, tmp_path):
 def test_customers_who_are_all_alike_share_the_first_segment(spark, store, customers):
     rows = frame(spark, "retail_sales", [purchase(name, -1.0, transaction_date=queries.TODAY) for name in customers])
     assert bag(models.segment_customers(rows, store, queries.TODAY)) == bag((name, 0, 1, -1.0, 1) for name in customers)
+
+
+def summing_of_profiles(spark, customer: str) -> tuple[int, str]:
+    """The rows shuffled and the plan run to sum up 20,000 sales, whose customer is given as SQL over their ``id``."""
+    lines = spark.range(0, 20_000, 1, 4).selectExpr(
+        f"string({customer}) AS customer_id",
+        "string(id % 7) AS category",
+        "int(id % 3) AS quantity",
+        "id / 100 AS total_spent",
+        "date_from_unix_date(int(id)) AS transaction_date",
+    )
+    seen = []
+
+    def watched(rows):
+        seen.append((shuffle_written(rows, "Records"), plan_of(rows)))
+        return materialize(rows)
+
+    with mock.patch.object(reports, "materialize", watched):
+        assert reports.customer_profiles(lines).agg(F.sum("sale_count")).first()[0] == 20_000
+    return seen[0]
+
+
+def test_occasional_customers_sales_are_shuffled_once_and_summed_in_order(spark):
+    shuffled, plan = summing_of_profiles(spark, "id % 5000")
+    assert shuffled == 20_000
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
+
+
+def test_a_busy_customers_sales_are_summed_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(reports, "_SALES_PER_TASK", 5_000, raising=False)
+    shuffled, _ = summing_of_profiles(spark, "if(id % 5 = 0, -1, id % 5000)")
+    assert 16_000 < shuffled < 16_100
+
+
+def test_regular_customers_sales_are_all_summed_before_the_shuffle(spark):
+    shuffled, _ = summing_of_profiles(spark, "id % 700")
+    assert shuffled == 4 * 700 + 700
+
+
+@pytest.mark.parametrize("summed_first", ["true", "false", "customer_id = 'a'"])
+def test_odd_sales_make_the_same_profiles_whoever_is_summed_first(spark, monkeypatch, summed_first):
+    monkeypatch.setattr(reports, "divide_work", lambda *_: (2, F.expr(summed_first)), raising=False)
+    early, late = date(2025, 1, 1), date(2025, 2, 1)
+    rows = [
+        *[("a", "A", 1, 0.1, late)] * 2,
+        ("a", "a", -1, 0.1, None),
+        ("a", "", 2, 0.705, early),
+        ("a", None, None, None, None),
+        ("", None, 1, 1.01, None),
+        ("A", "A", None, None, early),
+        (None, "A", 1, 9.0, early),
+    ]
+    columns = "customer_id string, category string, quantity int, total_spent double, transaction_date date"
+    assert bag(reports.customer_profiles(frame(spark, columns, rows))) == [
+        ("", 1, 1, 1.01, 0, None, None, 1),
+        ("A", 1, None, None, 1, early, early, None),
+        ("a", 5, 3, 1.005, 3, early, late, 1),
+    ]
+    assert reports.customer_profiles(frame(spark, columns, [])).isEmpty()
